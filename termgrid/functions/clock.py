@@ -28,30 +28,33 @@ def is_time(text: Column | str, strict: bool = False) -> Column:
 def time_text(text: Column | str, strict: bool = False) -> Column:
     """A time written ``HH:mm:ss``, the form in which text order is time order."""
     text = as_column(text)
-    padded = F.when(F.instr(text, ":") == 2, F.concat(F.lit("0"), text)).otherwise(text)
-    return F.when(is_time(text, strict), F.rpad(padded, 8, ":00"))
+    size = F.octet_length(text)
+    padded = F.when(size == 8, text).otherwise(
+        F.rpad(F.when(size == 5, text).otherwise(F.concat(F.lit("0"), text)), 8, ":00")
+    )
+    return F.when(is_time(text, strict), padded)
 
 
-def time_seconds(text: Column | str, strict: bool = False) -> Column:
-    """A time as seconds after midnight."""
-    whole = F.concat(text, F.lit(":00"))
-    hours, minutes, seconds = (_piece(whole, ":", number).cast("int") for number in (1, 2, 3))
-    return F.when(is_time(text, strict), hours * HOUR + minutes * 60 + seconds)
+def time_digits(text: Column | str) -> Column:
+    """A time as the number ``HHmmss``, its cheapest form to compare and to shuffle."""
+    scale = F.when(F.octet_length(text) > 5, 1).otherwise(100)
+    return F.when(is_time(text), F.replace(text, F.lit(":")).cast("int") * scale)
 
 
-def clock_text(seconds: Column | str) -> Column:
-    """Seconds after midnight written ``HH:mm:ss``."""
-    seconds = as_column(seconds)
-    hh, mm, ss = (
-        F.lpad(part.cast("int").cast("string"), 2, "0")
-        for part in (seconds / HOUR, seconds % HOUR / 60, seconds % 60)
-    )
-    return F.concat(hh, F.lit(":"), mm, F.lit(":"), ss)
+def seconds_of(digits: str) -> Column:
+    """The seconds after midnight of a column of ``time_digits``."""
+    return F.expr(f"int({digits} div 10000 * {HOUR} + {digits} div 100 % 100 * 60 + {digits} % 100)")
+
+
+def clock_text(seconds: str) -> Column:
+    """An SQL expression for seconds after midnight, written ``HH:mm:ss``."""
+    parts = f"{seconds} div {HOUR}", f"{seconds} div 60 % 60", f"{seconds} % 60"
+    return F.expr(" || ':' || ".join(f"substr(string(100 + {part}), 2)" for part in parts))
 
 
 def date_value(text: Column | str) -> Column:
     """The calendar day that ``day/month/year`` stands for."""
-    iso = F.concat_ws("-", *(_piece(text, "/", number) for number in (3, 2, 1)))
+    iso = F.array_join(F.reverse(F.split(text, "/")), "-")
     return F.when(as_column(text).rlike(_DATE), iso.try_cast("date"))
 
 
@@ -69,7 +72,3 @@ def utc_hour(moment: Column | str) -> Column:
     """The start of the UTC hour of a timestamp, whatever the session's time zone."""
     seconds = F.unix_seconds(moment)
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(HOUR)))
-
-
-def _piece(text: Column | str, separator: str, number: int) -> Column:
-    return F.substring_index(F.substring_index(text, separator, number), separator, -1)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from termgrid.schema import FEATURE_LISTS, NO_ROOM_NEEDED
 
 # Tab, LF, VT, FF, CR, the byte order mark and every Unicode separator.
-WHITE_SPACE = r"[\t\n\x0B\f\r﻿\p{Z}]"
+WHITE_SPACE = r"[\t\n\x0B\f\r\x{FEFF}\p{Z}]"
+
+# Text without any of these characters has no white space but the space, which is quick to check.
+_UNCOMMON = r"[^\x20-\x7E\xA1-\x{167F}]"
 
 
 def as_column(value: Column | str) -> Column:
@@ -55,12 +57,15 @@ def list_items(text: Column | str) -> Column:
 
     An empty piece is the item ''. A null or '' list has no items.
     """
-    return _items(text, F.trim(text), " ")
+    return _split(text, _without_spaces(text))
 
 
 def clean_list_items(text: Column | str) -> Column:
     """Like ``list_items``, as the row-wise load reads them: stripped of all white space."""
-    return _items(text, strip_white_space(text), WHITE_SPACE)
+    tidy = F.when(
+        as_column(text).rlike(_UNCOMMON), _tighten_commas(strip_white_space(text), WHITE_SPACE)
+    )
+    return _split(text, tidy.otherwise(_without_spaces(text)))
 
 
 def member_groups(class_group_name: Column | str) -> Column:
@@ -74,18 +79,28 @@ def lists_features() -> Column:
 
 
 def comparable_name(text: Column | str) -> Column:
-    """A name without its differences in Unicode form, case and white space."""
+    """A name without its differences in Unicode form, case and white space.
+
+    Spark has no function for form NFC, so this calls the ICU library that Spark ships with.
+    """
+    normalizer = F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose")
+    composed = F.when(F.isnotnull(text), F.java_method(*normalizer, text, F.lit(False)))
+    return F.regexp_replace(F.lower(composed), WHITE_SPACE, "")
+
+
+def _split(text: Column | str, tidy: Column) -> Column:
+    return F.when(as_column(text) != "", F.array_distinct(F.split(tidy, ","))).otherwise(F.array())
 
-    @F.pandas_udf("string")
-    def composed(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC")
 
-    return F.regexp_replace(F.lower(composed(text)), WHITE_SPACE, "")
+def _without_spaces(text: Column | str) -> Column:
+    """Nearly all lists have at most one space after a comma, and need no regular expression."""
+    text, trimmed = as_column(text), F.trim(text)
+    untidy = F.when(text.contains(" ,") | text.contains(",  "), _tighten_commas(trimmed, " "))
+    return untidy.otherwise(F.replace(trimmed, F.lit(", "), F.lit(",")))
 
 
-def _items(text: Column | str, stripped: Column, padding: str) -> Column:
-    pieces = F.split(stripped, f"(?:{_whole_run(padding)})?,{padding}*+")
-    return F.when(as_column(text) != "", F.array_distinct(pieces)).otherwise(F.array())
+def _tighten_commas(text: Column, padding: str) -> Column:
+    return F.regexp_replace(text, f"(?:{_whole_run(padding)})?,{padding}*+", ",")
 
 
 def _whole_run(character: str) -> str:

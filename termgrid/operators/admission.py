@@ -8,187 +8,183 @@ Instead of loading versions one by one, all are judged at once against a guess o
 and the verdicts become the next guess until they no longer change. A verdict only depends on
 lower versions, so the settled verdicts are exactly those of loading in order. That takes one
 iteration per link in the longest chain of versions that decide each other's fate, however many
-versions there are, and each iteration only reads the names that could become ambiguous at all.
+versions there are.
+
+The iterations work on *claims*: the subjects or shifts that one version puts under one name. Only
+none, one and several need telling apart, so a claim keeps just the ``lowest`` and the ``highest``
+fingerprint of its members, and claims merge by minimum and maximum. The stored tables are the
+claims of a version that comes before all others and cannot fail.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.operators.history import over_earlier_versions
-from termgrid.operators.partitioning import join_lookup
-from termgrid.runtime import materialize, scratch_tables
+from termgrid.operators.history import VERSIONS_PER_BLOCK, over_earlier_versions
+from termgrid.operators.partitioning import join_lookup, union_all
+from termgrid.runtime import concurrently, materialize, scratch_tables
+
+_STORED = f"{-(2**63)}L AS version_id"
+_SUBJECTS = "CASE WHEN lowest IS NULL THEN 0 WHEN lowest = highest THEN 1 ELSE 2 END AS subjects"
+_FAILS = "lists_features AND (lowest != highest OR split)"
 
 
 def ambiguous_versions(
     descriptions: DataFrame,
+    versions: int,
     programs: DataFrame,
     subjects: DataFrame,
     groups: DataFrame,
     shifts: DataFrame,
 ) -> DataFrame:
-    """The ``version_id`` of each failing version and its first ambiguous ``turno``.
+    """The ``version_id`` of each failing version with its ``fault`` and ``cause``.
 
-    ``descriptions`` are the ``shift_descriptions`` of the versions that are otherwise sound; the
-    other arguments are the tables as they stand before these versions.
+    ``descriptions`` are the different rows of at most that many ``versions``, all otherwise sound,
+    with a flag ``lists_features``. The other arguments are the tables before these versions.
     """
-    with scratch_tables(descriptions.sparkSession) as keep:
-        subject_claims = keep(_subject_claims(descriptions, programs, subjects))
-        shift_claims = _shift_claims(descriptions, subjects, groups, shifts)
-        shift_claims = keep(_contested(shift_claims, subject_claims))
+    spark = descriptions.sparkSession
+    with scratch_tables(spark) as keep:
+        subject_claims, shift_claims = concurrently(
+            spark,
+            lambda: keep(_subject_claims(descriptions, programs, subjects)),
+            lambda: keep(_shift_claims(descriptions, subjects, groups, shifts)),
+        )
+        if versions > VERSIONS_PER_BLOCK:
+            shift_claims = keep(_contested(subject_claims, shift_claims))
+            subject_claims = keep(_named_in(shift_claims, subject_claims, "unidade_execucao"))
 
         # The first guess lets no version see another, which is right for nearly all of them.
-        failing = keep(_judge(subject_claims, shift_claims, None))
+        verdicts = _judge(subject_claims, shift_claims, _alone)
         while True:
-            guess, failing = failing, keep(_judge(subject_claims, shift_claims, failing))
-            changed = guess.union(failing).groupBy("version_id").count().where("count = 1")
-            if changed.isEmpty():
-                return materialize(failing)
+            guess = verdicts.where("turno IS NOT NULL")
+            verdicts = keep(_judge(subject_claims, shift_claims, _after_earlier(guess, versions)))
+            if verdicts.where("guessed != (turno IS NOT NULL)").isEmpty():
+                return materialize(as_faults(verdicts.where("guessed")))
 
 
-def _subject_claims(descriptions: DataFrame, programs: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Per version and subject name: the subjects stored under it, and those the version may add.
+def as_faults(ambiguous: DataFrame) -> DataFrame:
+    """Word a ``version_id`` and its ambiguous ``turno`` as a ``fault`` and a ``cause``."""
+    return ambiguous.selectExpr(
+        "version_id", "'ambiguous_shift' AS fault", "'several shifts are named ' || turno AS cause"
+    )
 
-    A set of new subjects is summed up by its ``lowest`` and ``highest`` member, which is enough to
-    tell none from one from several, also after sets have been merged.
-    """
-    programs = programs.select("program_id", F.col("name").alias("curso"))
-    subjects = subjects.select("program_id", F.col("name").alias("unidade_execucao"))
-    namesakes = programs.groupBy("curso").agg(F.count("*").alias("programs"))
-    already_teaching = (
-        subjects.distinct()
-        .join(programs, "program_id")
-        .groupBy("unidade_execucao", "curso")
-        .agg(F.count("*").alias("teaching"))
+
+def _subject_claims(descriptions: DataFrame, programs: DataFrame, subjects: DataFrame) -> DataFrame:
+    """One claim per version and subject name. Its programme tells a subject from its namesakes."""
+    described = _with_namesakes(descriptions.where("unidade_execucao IS NOT NULL"), "curso", programs)
+    stored = subjects.selectExpr(_STORED, "subject_id", "name AS unidade_execucao", "program_id")
+    stored = _named_in(descriptions, stored, "unidade_execucao").join(
+        programs.selectExpr("program_id", "name AS curso"), "program_id", "left"
     )
-    stored = subjects.groupBy("unidade_execucao").agg(F.count("*").alias("stored_subjects"))
-
-    named = descriptions.where("unidade_execucao IS NOT NULL")
-    named = join_lookup(named, namesakes, "curso", "left")
-    named = join_lookup(named, already_teaching, ["unidade_execucao", "curso"], "left")
-    lacking = F.expr("coalesce(programs, 1) - coalesce(teaching, 0)")
-    claims = named.groupBy("version_id", "unidade_execucao").agg(
-        *_bounds(F.col("curso"), F.when(F.isnotnull("curso"), lacking))
+    member = "if(curso IS NULL AND subject_id IS NULL, NULL, xxhash64(curso) & ~1)"
+    several = "bool_or(namesakes <=> true) OR count(subject_id) > 1"
+    return (
+        union_all([described, stored])
+        .groupBy("version_id", "unidade_execucao")
+        .agg(F.expr(f"min({member}) AS lowest"), F.expr(f"max({member}) + int({several}) highest"))
     )
-    return join_lookup(claims, stored, "unidade_execucao", "left").fillna(0, "stored_subjects")
 
 
 def _shift_claims(
     descriptions: DataFrame, subjects: DataFrame, groups: DataFrame, shifts: DataFrame
 ) -> DataFrame:
-    """The descriptions of named shifts, with what is stored under their names."""
-    subjects = subjects.select("subject_id", F.col("name").alias("unidade_execucao"))
-    groups = groups.select("class_group_id", F.col("name").alias("turma"))
-    namesakes = groups.groupBy("turma").agg(F.count("*").alias("groups"))
+    """The makings of the claims to shift names, which also depend on how many subjects there are.
+
+    Shifts with one ``member``, the names of their subject and group, differ in ``variant``.
+    """
+    described = _with_namesakes(descriptions.where("turno IS NOT NULL"), "turma", groups)
     stored = (
-        shifts.join(subjects, "subject_id", "left")
-        .join(groups, "class_group_id", "left")
-        .groupBy(F.col("name").alias("turno"))
-        .agg(
-            F.count("*").alias("stored_shifts"),
-            F.min(_member(_identity(), F.lit(1))).alias("stored_shift"),
-        )
+        _named_in(descriptions, shifts.selectExpr(_STORED, "*", "name AS turno"), "turno")
+        .join(subjects.selectExpr("subject_id", "name AS unidade_execucao"), "subject_id", "left")
+        .join(groups.selectExpr("class_group_id", "name AS turma"), "class_group_id", "left")
     )
-    claims = join_lookup(descriptions.where("turno IS NOT NULL"), namesakes, "turma", "left")
-    return join_lookup(claims, stored, "turno", "left").withColumns(
-        {
-            "groups": F.expr("if(turma IS NULL, 0, coalesce(groups, 1))"),
-            "stored_shifts": F.coalesce("stored_shifts", F.lit(0)),
-        }
+    return union_all([described, stored]).selectExpr(
+        "version_id",
+        "turno",
+        "unidade_execucao",
+        "lists_features",
+        "shift_id IS NOT NULL AS stored",
+        "CASE WHEN turma IS NULL THEN 0 WHEN namesakes THEN 2 ELSE 1 END AS groups",
+        "xxhash64(unidade_execucao, turma) & ~1 AS member",
+        "coalesce(shift_id, inscritos_no_turno, 0) AS variant",
     )
 
 
-def _contested(shift_claims: DataFrame, subject_claims: DataFrame) -> DataFrame:
-    """The claims to names that list features and are ambiguous under some choice of versions."""
-    most_subjects = subject_claims.groupBy("unidade_execucao").agg(
-        (F.max("stored_subjects") + _size(F.min("lowest"), F.max("highest"))).alias("subjects")
-    )
-    at_most = _per_version(join_lookup(shift_claims, most_subjects, "unidade_execucao", "left"))
+def _with_namesakes(rows: DataFrame, field: str, dimension: DataFrame) -> DataFrame:
+    """Add ``namesakes``, which is true if the name in ``field`` is stored more than once."""
+    names = dimension.groupBy(F.col("name").alias(field)).agg(F.expr("count(*) > 1 AS namesakes"))
+    return join_lookup(rows, names.where("namesakes"), field, "left")
+
+
+def _named_in(users: DataFrame, rows: DataFrame, field: str) -> DataFrame:
+    return join_lookup(rows, users.select(field).distinct(), field, "left_semi")
+
+
+def _contested(subject_claims: DataFrame, shift_claims: DataFrame) -> DataFrame:
+    """Narrow a long history to the names that would fail a version if all claims held at once."""
+    merged = [F.min("lowest").alias("lowest"), F.max("highest").alias("highest")]
+    most = subject_claims.groupBy("unidade_execucao").agg(*merged)
+    most = most.selectExpr("unidade_execucao", _SUBJECTS)
     names = (
-        at_most.groupBy("turno", "stored_shifts", "stored_shift")
-        .agg(
-            F.min("lowest").alias("lowest"),
-            F.max("highest").alias("highest"),
-            F.bool_or("split").alias("split"),
-            F.bool_or("lists_features").alias("lists_features"),
-        )
-        .where(_fails())
+        _per_version(join_lookup(shift_claims, most, "unidade_execucao", "left"))
+        .groupBy("turno")
+        .agg(*merged, *(F.bool_or(flag).alias(flag) for flag in ("split", "lists_features")))
+        .where(_FAILS)
     )
-    return join_lookup(shift_claims, names.select("turno"), "turno", "left_semi")
+    return _named_in(names, shift_claims, "turno")
 
 
-def _judge(subject_claims: DataFrame, shift_claims: DataFrame, failing: DataFrame | None):
-    """The versions that fail if exactly those in ``failing``, or all, add nothing for others."""
-    subjects = _after_earlier(subject_claims, "unidade_execucao", failing).select(
-        "version_id",
-        "unidade_execucao",
-        (F.col("stored_subjects") + _size(F.col("lowest"), F.col("highest"))).alias("subjects"),
-    )
-    proposed = _per_version(shift_claims.join(subjects, ["version_id", "unidade_execucao"], "left"))
+def _judge(
+    subject_claims: DataFrame, shift_claims: DataFrame, merge: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    """Per version, its first ambiguous ``turno`` if any, and whether it was ``guessed`` to fail."""
+    subject = ["version_id", "unidade_execucao"]
+    subjects = merge(subject_claims, "unidade_execucao").selectExpr(*subject, _SUBJECTS)
     return (
-        _after_earlier(proposed, "turno", failing)
-        .where(_fails())
+        merge(_per_version(join_lookup(shift_claims, subjects, subject, "left")), "turno")
         .groupBy("version_id")
-        .agg(F.min("turno").alias("turno"))
+        .agg(F.expr(f"min(if({_FAILS}, turno, NULL)) turno"), F.expr("count(guessed) > 0 guessed"))
     )
 
 
 def _per_version(claims: DataFrame) -> DataFrame:
-    """The shifts that each version proposes under a name; ``split`` if enrolments differ."""
-    shifts = F.col("subjects") * F.col("groups")
-    enrollment = F.when(shifts > 0, F.col("inscritos_no_turno"))
-    return claims.groupBy("version_id", "turno", "stored_shifts", "stored_shift").agg(
-        *_bounds(_identity(), shifts),
-        (F.min(enrollment) != F.max(enrollment)).alias("split"),
-        F.bool_or("lists_features").alias("lists_features"),
+    """One claim per version and shift name; it is ``split`` if it has several variants."""
+    shifts = "if(stored, 1, subjects * groups)"
+    member, variant = (f"if({shifts} > 0, {column}, NULL)" for column in ("member", "variant"))
+    return claims.groupBy("version_id", "turno").agg(
+        F.expr(f"min({member}) AS lowest"),
+        F.expr(f"max({member} + int({shifts} > 1)) AS highest"),
+        F.expr(f"min({variant}) != max({variant}) AS split"),
+        F.expr("bool_or(lists_features) AS lists_features"),
     )
 
 
-def _after_earlier(claims: DataFrame, name: str, failing: DataFrame | None) -> DataFrame:
-    """Merge into each claim those that the surviving earlier versions made to the same name."""
-    if failing is None:
-        return claims
-    marked = claims.join(failing.selectExpr("version_id", "true AS fails"), "version_id", "left")
-    counts = F.isnull("fails") & F.isnotnull("lowest")
-    totals = {
-        "lowest_before": (F.min, F.when(counts, F.col("lowest"))),
-        "highest_before": (F.max, F.when(counts, F.col("highest"))),
-    }
-    merged = {
-        "lowest": F.least("lowest", "lowest_before"),
-        "highest": F.greatest("highest", "highest_before"),
-    }
-    if "split" in claims.columns:
-        # Enrolments only tell shifts apart in the version that first adds them.
-        totals["first"] = (F.min, F.when(counts, F.struct("version_id", "split")))
-        merged["split"] = F.coalesce("first.split", "split")
-    return over_earlier_versions(marked, name, **totals).withColumns(merged)
-
-
-def _fails() -> Column:
-    different = _size(F.least("lowest", "stored_shift"), F.greatest("highest", "stored_shift")) > 1
-    return F.col("lists_features") & (
-        different | F.expr("stored_shifts > 1 OR (stored_shifts = 0 AND split)")
-    )
-
-
-def _identity() -> Column:
-    return F.struct("unidade_execucao", "turma")
-
+def _alone(claims: DataFrame, name: str) -> DataFrame:
+    return claims.withColumn("guessed", F.lit(None))
 
-def _member(identity: Column, copy: Column) -> Column:
-    return F.struct(identity.alias("identity"), copy.cast("bigint").alias("copy"))
 
+def _after_earlier(guess: DataFrame, versions: int) -> Callable[[DataFrame, str], DataFrame]:
+    """Merges into each claim those of the earlier versions that are not guessed to fail."""
+    failing = guess.selectExpr("version_id", "true AS guessed")
 
-def _bounds(identity: Column, copies: Column) -> list[Column]:
-    """Aggregate to the ``lowest`` and ``highest`` member of ``copies`` rows per identity."""
-    return [
-        F.min(F.when(copies > 0, _member(identity, F.lit(1)))).alias("lowest"),
-        F.max(F.when(copies > 0, _member(identity, copies))).alias("highest"),
-    ]
-
-
-def _size(lowest: Column, highest: Column) -> Column:
-    """0, 1, or 2 for several."""
-    return F.when(lowest.isNull(), 0).when(lowest == highest, 1).otherwise(2)
+    def merge(claims: DataFrame, name: str) -> DataFrame:
+        standing = "if(guessed IS NULL AND lowest IS NOT NULL, {}, NULL)"
+        totals = {
+            "lowest_before": ("min", standing.format("lowest")),
+            "highest_before": ("max", standing.format("highest")),
+        }
+        merged = {
+            "lowest": F.least("lowest", "lowest_before"),
+            "highest": F.greatest("highest", "highest_before"),
+        }
+        if "split" in claims.columns:
+            # Enrolments only tell shifts apart in the version that first adds them.
+            totals["first"] = ("min", standing.format("(version_id, split)"))
+            merged["split"] = F.coalesce("first.split", "split")
+        marked = join_lookup(claims, failing, "version_id", "left")
+        return over_earlier_versions(marked, name, totals, versions).withColumns(merged)
+
+    return merge

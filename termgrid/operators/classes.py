@@ -26,16 +26,15 @@ def build_classes(
     """One class per row and combination of a shift, a room and a weekday with the row's names.
 
     Shifts match by name alone. A row without a shift makes no class; an unknown room or weekday
-    leaves that id null. The columns of ``rows`` are kept.
+    leaves that id null. The columns of ``rows`` are kept, and the ``enrollment``, ``capacity`` and
+    ``weekday_name`` that the quality rules need are added.
     """
+    rooms = rooms.selectExpr("room_id", "name AS sala_aula", "capacity")
+    weekdays = weekdays.selectExpr("weekday_id", "abbreviation dia_da_semana", "name weekday_name")
     return (
-        join_by_name(with_class_times(rows), "turno", shifts, "shift_id")
-        .join(rooms.selectExpr("room_id", "name AS sala_aula"), "sala_aula", "left")
-        .join(
-            weekdays.selectExpr("weekday_id", "abbreviation AS dia_da_semana"),
-            "dia_da_semana",
-            "left",
-        )
+        join_by_name(with_class_times(rows), "turno", shifts, "shift_id", "enrollment")
+        .join(rooms, "sala_aula", "left")
+        .join(weekdays, "dia_da_semana", "left")
     )
 
 

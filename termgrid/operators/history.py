@@ -2,46 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.operators.partitioning import union_all
 
-# Version ids that differ only in this many low bits form a block.
-_BLOCK_BITS = 16
+# The most versions of one key that a window ever holds.
+VERSIONS_PER_BLOCK = 2**16
 
 
 def over_earlier_versions(
-    rows: DataFrame, key: str, **totals: tuple[Callable[[str], Column], Column]
+    rows: DataFrame, key: str, totals: Mapping[str, tuple[str, str]], versions: int | None = None
 ) -> DataFrame:
     """Add running totals over the earlier versions of each key; its first version gets nulls.
 
-    ``rows`` has one row per key and ``version_id``. Each total is given as ``name=(aggregate,
-    value)`` with ``F.min``, ``F.max`` or ``F.sum`` as the aggregate.
+    ``rows`` has one row per key and ``version_id``. ``totals`` gives each new column its aggregate
+    (min, max or sum) and the SQL expression to aggregate.
 
-    A key may occur in every version there is, so its history is cut into blocks of bounded size.
-    Each block starts from one extra row that sums up the blocks before it.
+    A key may occur in every version there is, so its history is cut into blocks of bounded size,
+    each starting from one extra row that sums up the blocks before it. That is skipped if the
+    number of ``versions`` is known to fit one block.
     """
 
-    def running(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: aggregate(name).over(earlier) for name, (aggregate, _) in totals.items()}
+    def running(window: str) -> dict[str, Column]:
+        earlier = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return {name: F.expr(f"{how}({name}) OVER ({earlier})") for name, (how, _) in totals.items()}
 
-    blocked = rows.withColumns(
-        {"_block": F.shiftright("version_id", _BLOCK_BITS)}
-        | {name: value for name, (_, value) in totals.items()}
-    )
+    rows = rows.withColumns({name: F.expr(value) for name, (_, value) in totals.items()})
+    if versions is not None and versions <= VERSIONS_PER_BLOCK:
+        return rows.withColumns(running(f"PARTITION BY {key} ORDER BY version_id"))
+
+    blocked = rows.withColumn("_block", F.expr(f"version_id div {VERSIONS_PER_BLOCK}"))
     carried_in = (
         blocked.groupBy(key, "_block")
-        .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in totals.items()))
-        .withColumns(running(Window.partitionBy(key).orderBy("_block")))
+        .agg(*(F.expr(f"{how}({name}) AS {name}") for name, (how, _) in totals.items()))
+        .withColumns(running(f"PARTITION BY {key} ORDER BY _block"))
     )
-    within_block = Window.partitionBy(key, "_block").orderBy(F.asc_nulls_first("version_id"))
     return (
         union_all([blocked, carried_in])
-        .withColumns(running(within_block))
+        .withColumns(running(f"PARTITION BY {key}, _block ORDER BY version_id NULLS FIRST"))
         .where("version_id IS NOT NULL")
         .drop("_block")
     )
@@ -49,7 +50,8 @@ def over_earlier_versions(
 
 def with_previous(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """Add ``previous``: the ``version_id`` and ``columns`` of the key's version before."""
-    return over_earlier_versions(rows, key, previous=(F.max, F.struct("version_id", *columns)))
+    values = ", ".join(["version_id", *columns])
+    return over_earlier_versions(rows, key, {"previous": ("max", f"struct({values})")})
 
 
 def runs_of_value(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -63,7 +65,7 @@ def runs_of_value(rows: DataFrame, key: str, value: str) -> DataFrame:
     marked = with_previous(rows, key, value).select(
         key, "version_id", F.when(changed, run).alias("begun")
     )
-    placed = over_earlier_versions(marked, key, running=(F.max, F.col("begun")))
+    placed = over_earlier_versions(marked, key, {"running": ("max", "begun")})
 
     # A version belongs to one run, and ends the one before if it begins its own.
     belongs = F.struct(F.coalesce("begun", "running").alias("run"), F.lit(False).alias("ends"))

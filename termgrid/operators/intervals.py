@@ -10,23 +10,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termgrid.functions.clock import HOUR, time_seconds
+from termgrid.functions.clock import HOUR, seconds_of, time_digits
 from termgrid.operators.partitioning import join_lookup, with_costly_columns
 from termgrid.runtime import materialize
 
 HALF_HOUR = HOUR // 2
 
-# A timeline with more owners than this has its pairs worked out by several tasks.
-_OWNERS_PER_STRIPE = 256
+# The pairs of a timeline are worked out in one stripe for every so many intervals on it.
+_INTERVALS_PER_STRIPE = 1024
+_MOST_STRIPES = 1024
 
 
 def timed(classes: DataFrame) -> DataFrame:
     """The classes that have a date and end after they start, with ``starts`` and ``ends``."""
-    return with_costly_columns(
-        classes.where("class_date IS NOT NULL"),
-        starts=time_seconds("start_time"),
-        ends=time_seconds("end_time"),
-    ).where("ends > starts")
+    dated = classes.where("class_date IS NOT NULL")
+    return (
+        with_costly_columns(dated, starts=time_digits("start_time"), ends=time_digits("end_time"))
+        .where("ends > starts")
+        .withColumns({"starts": seconds_of("starts"), "ends": seconds_of("ends")})
+    )
 
 
 def per_hour(intervals: DataFrame) -> DataFrame:
@@ -72,17 +74,17 @@ def running_totals(intervals: DataFrame, day: Sequence[str], **weights: Column)
 
 
 def contested(intervals: DataFrame, day: Sequence[str], owner: str) -> DataFrame:
-    """The intervals of the few timelines on which two owners touch the same half hour.
+    """The intervals of the few timelines that have several owners and use a half hour twice.
 
     Only these can clash. Adds the number of ``stripes`` that ``clashing_bookings`` needs.
     """
+    used_twice = "sum(bit_count(busy)) > bit_count(bit_or(busy))"
     days = (
-        intervals.groupBy(*day, owner)
-        .agg(F.bit_or(half_hours()).alias("busy"))
+        intervals.withColumn("busy", half_hours())
         .groupBy(*day)
         .agg(
-            F.expr("sum(bit_count(busy)) > bit_count(bit_or(busy)) AS contested"),
-            F.ceil(F.count("*") / _OWNERS_PER_STRIPE).alias("stripes"),
+            F.expr(f"{used_twice} AND min({owner}) != max({owner}) AS contested"),
+            F.expr(f"least(count(*) div {_INTERVALS_PER_STRIPE} + 1, {_MOST_STRIPES}) AS stripes"),
         )
         .where("contested")
     )

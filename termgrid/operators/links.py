@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.functions.text import list_items
-from termgrid.operators.partitioning import join_lookup
+from termgrid.operators.partitioning import join_lookup, key_list, with_costly_columns
 from termgrid.runtime import materialize
 from termgrid.schema import FEATURE_LISTS
 
 # Rows that agree on these are one slot, and the bulk load pools their features.
 SLOT = ["version_id", "turno", "start_time", "end_time", "class_date"]
+_HAS_SLOT = " AND ".join(f"{column} IS NOT NULL" for column in SLOT)
 
 Items = Callable[[str], Column]
 
@@ -25,39 +26,40 @@ def own_features(rows: DataFrame, items: Items, *keep: str) -> DataFrame:
     )
 
 
-def slot_features(classes: DataFrame, class_id: str) -> DataFrame:
-    """Each class with every ``feature_type`` and ``feature_name`` listed in its slot, once.
+class SlotPools:
+    """The features of rows as the bulk load sees them: pooled within each slot.
 
-    A class that lacks a time or a date has no slot and no features. Few classes share their slot,
-    so only those are pooled; all others need no more than their own lists.
+    ``rows`` has the columns of ``SLOT`` and both feature lists, and is read several times. A row
+    with a null in its slot has no features. Few rows share their slot, so only those are pooled;
+    all others need no more than their own lists.
     """
-    slotted = classes.select(class_id, *SLOT, *FEATURE_LISTS.values()).dropna(subset=SLOT)
-    sharing = materialize(sharing_a_slot(slotted))
-    pooled = own_features(sharing, list_items, *SLOT).distinct()
-    borrowed = join_lookup(
-        _typed_lists(sharing, class_id, *SLOT).withColumn("own", list_items("listed")),
-        pooled,
-        [*SLOT, "feature_type"],
-    ).where("NOT array_contains(own, feature_name)")
-    own = own_features(slotted, list_items, class_id, "version_id")
-    return own.union(borrowed.select(own.columns))
-
-
-def sharing_a_slot(rows: DataFrame) -> DataFrame:
-    """The rows that are not alone in their slot."""
-    shared = rows.groupBy(*SLOT).count().where("count > 1")
-    return join_lookup(rows, shared, SLOT, "left_semi")
-
-
-def missing_in_slot(rows: DataFrame) -> DataFrame:
-    """Per slot, how many of its pooled requested items are ``missing`` from its real ones."""
-    return (
-        own_features(rows, list_items, *SLOT)
-        .groupBy(*SLOT, "feature_name")
-        .agg(F.expr("bool_and(feature_type = 'requested')").alias("missing"))
-        .groupBy(*SLOT)
-        .agg(F.count_if("missing").cast("int").alias("missing"))
-    )
+
+    def __init__(self, rows: DataFrame):
+        # A hash is cheaper to count than a slot, and a collision only pools a row with itself.
+        hashed = rows.withColumn("hash", F.xxhash64(*SLOT))
+        counts = hashed.where(_HAS_SLOT).groupBy("hash").count()
+        shared = key_list(counts.where("count > 1").select("hash"))
+        self._alone = hashed.join(shared, "hash", "left_anti").drop("hash")
+        self._sharing = materialize(hashed.join(shared, "hash", "left_semi").drop("hash"))
+
+    def features(self, row_id: str) -> DataFrame:
+        """Each row's id and version with every ``feature_type`` and ``feature_name`` of its slot."""
+        own = own_features(self._alone.where(_HAS_SLOT), list_items, row_id, "version_id")
+        pooled = own_features(self._sharing, list_items, *SLOT).distinct()
+        return own.union(join_lookup(self._sharing, pooled, SLOT).select(own.columns))
+
+    def with_missing(self) -> DataFrame:
+        """The rows with ``missing_by_slot``: how many pooled requested items are not real ones."""
+        own = F.when(F.expr(_HAS_SLOT), missing_in_row(list_items)).otherwise(0)
+        per_slot = (
+            own_features(self._sharing, list_items, *SLOT)
+            .groupBy(*SLOT, "feature_name")
+            .agg(F.expr("bool_and(feature_type = 'requested') AS missing"))
+            .groupBy(*SLOT)
+            .agg(F.expr("int(count_if(missing)) AS missing_by_slot"))
+        )
+        pooled = join_lookup(self._sharing, per_slot, SLOT, "left").fillna(0, "missing_by_slot")
+        return with_costly_columns(self._alone, missing_by_slot=own).unionByName(pooled)
 
 
 def missing_in_row(items: Items) -> Column:

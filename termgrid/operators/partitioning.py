@@ -8,7 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termgrid.runtime import materialize
+
 _MORE_THAN_ANY_PARTITION_COUNT = 2**30
+_MOST_KEYS_TO_BROADCAST = 1_000_000
 
 
 def join_lookup(
@@ -25,6 +28,15 @@ def join_lookup(
     return rows.join(lookup.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), keys, how)
 
 
+def key_list(keys: DataFrame) -> DataFrame:
+    """Compute one numeric column of keys once, for semi and anti joins with many rows.
+
+    The keys are counted, and broadcast only if they are few. Otherwise the joins shuffle.
+    """
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= _MOST_KEYS_TO_BROADCAST else keys
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all cores by ``keys``, ahead of work that is heavy for their size."""
     spark = rows.sparkSession
@@ -32,6 +44,17 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def on_all_cores(rows: DataFrame, position: str) -> DataFrame:
+    """Deal out a table that is too small to be scanned by all cores; leave a larger one alone.
+
+    Rows go in runs of neighbouring ``position``, which keeps partial aggregation effective.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.select(position).rdd.getNumPartitions() * 2 > cores:
+        return rows
+    return rows.repartition(cores, F.shiftright(position, 10))
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, where Spark would repeat them in each filter."""
     values = F.struct(*(column.alias(name) for name, column in columns.items()))

@@ -11,20 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termgrid.functions.text import list_items, lists_features
+from termgrid.functions.text import list_items
 from termgrid.schema import FEATURE_LISTS, NATURAL_KEYS
 
 
-def shift_descriptions(rows: DataFrame) -> DataFrame:
-    """Each different way in which a version describes a shift, and if it ``lists_features``.
-
-    All dimensions but the features can be registered from this far smaller table.
-    """
-    return rows.groupBy(
-        "version_id", "curso", "unidade_execucao", "turno", "turma", _enrollment()
-    ).agg(F.bool_or(lists_features()).alias("lists_features"))
-
-
 def new_programs(rows: DataFrame, programs: DataFrame) -> DataFrame:
     """The programmes that ``rows`` name and ``programs`` lacks."""
     proposals = rows.select("version_id", F.col("curso").alias("name"))
@@ -58,7 +48,7 @@ def new_shifts(
     """
     key = NATURAL_KEYS["shifts"]
     described = rows.select(
-        "version_id", "turno", "unidade_execucao", "turma", _enrollment()
+        "version_id", "turno", "unidade_execucao", "turma", "inscritos_no_turno"
     ).distinct()
     with_subject = join_by_name(described, "unidade_execucao", subjects, "subject_id")
     proposals = join_by_name(with_subject, "turma", groups, "class_group_id").selectExpr(
@@ -66,7 +56,7 @@ def new_shifts(
         "turno AS name",
         "subject_id",
         "class_group_id",
-        "inscritos_no_turno AS enrollment",
+        "coalesce(inscritos_no_turno, 0) AS enrollment",
     )
     by_arrival = Window.partitionBy(*key, _version_if_nameless()).orderBy("version_id")
     return (
@@ -78,11 +68,6 @@ def new_shifts(
     )
 
 
-def feature_lists(rows: DataFrame) -> DataFrame:
-    """The different pairs of feature lists of each version, which is all ``new_features`` needs."""
-    return rows.select("version_id", *FEATURE_LISTS.values()).distinct()
-
-
 def new_features(rows: DataFrame, features: DataFrame) -> DataFrame:
     """The items of either feature list that ``features`` lacks."""
     lists = rows.groupBy(*FEATURE_LISTS.values()).agg(F.min("version_id").alias("version_id"))
@@ -91,13 +76,23 @@ def new_features(rows: DataFrame, features: DataFrame) -> DataFrame:
     return _earliest(proposals).join(features, "name", "left_anti")
 
 
-def join_by_name(rows: DataFrame, field: str, dimension: DataFrame, id_column: str) -> DataFrame:
-    """Repeat each row for every id that the dimension holds under the name in ``field``.
+# Each takes the rows, the table's parents and the table as stored.
+NEW_ROWS = {
+    "academic_programs": new_programs,
+    "subjects": new_subjects,
+    "class_groups": new_class_groups,
+    "shifts": new_shifts,
+    "room_features": new_features,
+}
+
+
+def join_by_name(rows: DataFrame, field: str, dimension: DataFrame, *columns: str) -> DataFrame:
+    """Repeat each row with the ``columns`` of every dimension row that has the name in ``field``.
 
     A dimension row that has a ``version_id`` is hidden from the versions before that one.
     """
-    since = F.col("version_id") if "version_id" in dimension.columns else F.lit(None)
-    named = dimension.select(id_column, F.col("name").alias(field), since.alias("since"))
+    since = "version_id" if "version_id" in dimension.columns else "NULL"
+    named = dimension.selectExpr(*columns, f"name AS {field}", f"{since} AS since")
     return rows.join(named, field).where("since IS NULL OR since <= version_id").drop("since")
 
 
@@ -112,7 +107,3 @@ def _earliest(proposals: DataFrame) -> DataFrame:
 
 def _version_if_nameless() -> Column:
     return F.when(F.isnull("name"), F.col("version_id"))
-
-
-def _enrollment() -> Column:
-    return F.coalesce("inscritos_no_turno", F.lit(0)).alias("inscritos_no_turno")

@@ -1,279 +1,250 @@
 """New places for the weekly series that have a quality issue or a clash.
 
-A *series* is all classes of a shift in one version that share a room, a day of the week and their
-times. It moves as a whole and stays in its weeks. A place is open to it if, on all its dates, the
-room suits it and is free and its students have no other class. Places that moves vacate stay
-blocked, so planners can adopt any selection of the moves.
+Each term of a version is a weekly timetable. A *series* is the classes of a shift in one term that
+share a room, a day of the week and their times; it moves as a whole and stays in its weeks. A place
+is open to it if the room suits it and, in no week of the term, the room or its students are busy
+then. Places that moves vacate stay blocked, so planners can adopt any selection of the moves.
+
+Times are bitmaps of half hours, and rooms are bitmaps as in ``vacancies``.
 """
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.functions.clock import CLOSES, OPENS, time_seconds, week_start
+from termgrid.functions.clock import CLOSES, OPENS, clock_text, week_start
 from termgrid.operators import vacancies
 from termgrid.operators.intervals import HALF_HOUR, displaced, half_hours
-from termgrid.operators.partitioning import join_lookup, spread, union_all
-from termgrid.operators.rules import RULES, UNWANTED_START
-from termgrid.runtime import materialize, scratch_tables
+from termgrid.operators.partitioning import join_lookup, spread, union_all, with_costly_columns
+from termgrid.operators.rules import RULES, UNWANTED_START, UNWANTED_WEEKDAY
+from termgrid.runtime import concurrently, materialize, scratch_tables
+
+SERIES = ["version_id", "term", "shift_id", "series"]
 
-SERIES = ["version_id", "series"]
+# The problems that only another room can solve.
+HOUSING_PROBLEMS = "array('overcrowded', 'inadequate')"
 
-# A series may move to any day from Monday to Friday, or stay on its own.
-_DAYS = "array_union(sequence(0, 4), array(series.weekday))"
+_PROBLEMS = [*RULES, "room_clash", "group_clash"]
+_DAY = ["version_id", "term", "weekday"]
+_TIME = ["weekday", "starts", "ends"]
 
 # Series without a room keep this imaginary word of one room, which is never booked.
 _NO_ROOM = -(2**63)
 
 
-def series_key() -> Column:
-    """What the classes of one series of a version have in common."""
-    return F.struct("shift_id", "room_id", F.weekday("class_date").alias("weekday"), "starts", "ends")
-
+def with_series(classes: DataFrame, members: DataFrame) -> DataFrame:
+    """Add each timed class's ``term``, ``weekday``, ``series`` and ``attendees``.
 
-def troubled_series(classes: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
-    """The series that should move, with their ``problems`` and what a new place must offer.
-
-    ``classes`` are timed classes with their ``series`` and the flags of the quality rules;
-    ``members`` lists each shift's student groups. Of two clashing series only one has to move.
+    Terms begin in February and in August. The attendees are fingerprints of the student groups in
+    the shift's ``members``, or of the shift itself if it has none.
     """
-    interval = [*SERIES, "class_date", "shift_id", "starts", "ends"]
+    shifted = F.add_months(week_start("class_date"), -1)
+    groups = "transform(members, name -> xxhash64(name))"
+    return (
+        classes.join(members, "shift_id", "left")
+        .withColumn("weekday", F.weekday("class_date"))
+        .withColumns(
+            {
+                "term": F.year(shifted) * 2 + (F.month(shifted) > 6).cast("int"),
+                "series": F.xxhash64(*_TIME, "room_id"),
+                "attendees": F.expr(f"if(size(members) > 0, {groups}, array(xxhash64(shift_id)))"),
+            }
+        )
+        .drop("members")
+    )
 
-    def clashing(claims: DataFrame, resource: str, problem: str) -> DataFrame:
-        day = ["version_id", resource, "class_date"]
-        losers = displaced(claims.select(*interval, resource).dropna(subset=resource), day, "shift_id")
-        return losers.select(*SERIES, F.lit(problem).alias("problem"))
 
-    broken = classes.unpivot(SERIES, RULES, "problem", "broken").where("broken").drop("broken")
-    problems = union_all(
-        [
-            broken,
-            clashing(classes, "room_id", "room_clash"),
-            clashing(classes.join(members, "shift_id"), "member_group", "group_clash"),
-        ]
-    )
+def describe_series(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per series, with its ``problems`` and what a new place would have to offer.
+
+    ``classes`` carry the flags of the quality rules. Of two clashing series only one is blamed.
+    """
+    claims = classes.selectExpr(
+        *SERIES,
+        "class_date",
+        "starts",
+        "ends",
+        "posexplode(concat(array(room_id), attendees)) AS (place, resource)",
+    ).selectExpr("* EXCEPT (place)", "place = 0 AS room_clash", "place > 0 AS group_clash")
+    day = ["version_id", "room_clash", "resource", "class_date"]
+    clashes = displaced(claims.where("resource IS NOT NULL"), day, "shift_id")
     requests = classes.join(links.where("feature_type = 'requested'"), "schedule_id")
-    facts = [
-        problems,
-        requests.select(*SERIES, "feature_id"),
-        classes.select(*SERIES, "enrollment", "saturday", week_start("class_date").alias("week")),
-    ]
+    found = ", ".join(f"if(bool_or({problem}), '{problem}', NULL)" for problem in _PROBLEMS)
+    shared = [*_TIME, "room_id", "enrollment", "attendees"]
     return (
-        union_all(fact.distinct() for fact in facts)
+        union_all([classes, clashes, requests.select(*SERIES, "feature_id")])
         .groupBy(*SERIES)
         .agg(
-            F.sort_array(F.collect_set("problem")).alias("problems"),
+            *(F.any_value(column, True).alias(column) for column in shared),
+            F.bool_or(F.col("weekday_name").eqNullSafe(UNWANTED_WEEKDAY)).alias("saturday"),
             F.sort_array(F.collect_set("feature_id")).alias("features"),
-            F.collect_set("week").alias("weeks"),
-            F.max("enrollment").alias("enrollment"),
-            F.max("saturday").alias("saturday"),
+            F.expr(f"array_compact(array({found})) AS problems"),
         )
-        .where("size(problems) > 0")
     )
 
 
-def open_places(
-    troubled: DataFrame,
-    classes: DataFrame,
-    members: DataFrame,
-    packed: DataFrame,
-    equipped: DataFrame,
-) -> DataFrame:
-    """Every ``weekday``, time and word of ``rooms`` that a troubled series could move to."""
-    days = spread(troubled, *SERIES).selectExpr("*", f"explode({_DAYS}) AS weekday")
-    dates = days.selectExpr(*SERIES, "weekday", "explode(weeks) AS week").withColumn(
-        "class_date", F.date_add("week", "weekday")
-    )
-    allowed = _allowed_rooms(troubled, packed, equipped)
-    length = "series.ends - series.starts"
-    starts = f"array_union(sequence({OPENS}, {CLOSES}, {HALF_HOUR}), array(series.starts))"
-    unwanted = F.expr("weekday = series.weekday AND saturday") & (
-        F.col("starts") == time_seconds(F.lit(UNWANTED_START))
-    )
-    possible = (
-        "if(same_time, NOT array_contains(problems, 'group_clash'), "
-        f"starts >= {OPENS} AND ends <= {CLOSES} AND during & coalesce(students_busy, 0L) = 0)"
-    )
-    free = (
-        "aggregate(coalesce(rooms_busy, array()), rooms, "
-        "(free, busy) -> if(busy.during & during = 0, free, free & ~busy.rooms))"
-    )
-    return (
-        days.join(_students_busy(dates, classes, members), [*SERIES, "weekday"], "left")
-        .join(allowed, SERIES)
-        .join(_rooms_busy(dates, classes, packed), [*SERIES, "weekday", "word"], "left")
-        .transform(spread, *SERIES)
-        .selectExpr("*", f"explode({starts}) AS starts")
-        .selectExpr(
-            "*",
-            f"starts + {length} AS ends",
-            "weekday = series.weekday AND starts = series.starts AS same_time",
-        )
-        .withColumn("during", half_hours())
-        .where(F.expr(possible) & ~unwanted)
-        .selectExpr(
-            *SERIES,
-            "weekday",
-            "starts",
-            "ends",
-            "same_time",
-            "word",
-            "own",
-            f"explode(array({free})) AS rooms",
-        )
-        .where("rooms != 0")
-    )
-
+def choose_moves(series: DataFrame, packed: DataFrame, equipped: DataFrame) -> DataFrame:
+    """A new ``weekday``, ``starts``, ``ends`` and ``room_id`` for series that have problems.
 
-def choose_moves(places: DataFrame, members: DataFrame, packed: DataFrame) -> DataFrame:
-    """One place per series, as ``weekday``, ``starts``, ``ends`` and ``room_id``.
-
-    In each turn every series bids for its least disruptive place. Of the bids that need one room
-    or one group of students in the same weekly half hour, one wins, and the places that winners
-    take are closed. The turns end when no series has a place left.
+    In each turn every waiting series bids for its least disruptive open place. Of the bids that
+    need one room or one group of students in the same half hour, one wins and is booked. The turns
+    end when no series has an open place left.
     """
-    with scratch_tables(places.sparkSession) as keep:
-        places, moves = keep(places), []
+    spark = series.sparkSession
+    seated = series.join(packed.drop("capacity"), ["version_id", "room_id"], "left").withColumns(
+        {"word": F.expr(f"coalesce(word, {_NO_ROOM}L)"), "bit": F.expr("coalesce(bit, 1L)")}
+    )
+    with scratch_tables(spark) as keep:
+        standing, waiting = concurrently(
+            spark,
+            lambda: keep(seated.select(*SERIES, *_TIME, "word", "bit", "attendees")),
+            lambda: keep(_with_allowed_rooms(seated.where("size(problems) > 0"), packed, equipped)),
+        )
+        moves = []
         for turn in itertools.count():
-            moves.append(keep(_winners(_bids(places, turn), members)))
-            places = keep(_still_open(places, moves[-1], members))
-            if places.isEmpty():
+            bids = keep(_bids(_open_places(waiting, union_all([standing, *moves])), turn))
+            losers = keep(_losers(bids))
+            moves.append(bids.join(losers, SERIES, "left_anti"))
+            if losers.isEmpty():
                 break
+            waiting, *moves = concurrently(
+                spark,
+                lambda: keep(waiting.join(losers, SERIES, "left_semi")),
+                lambda: keep(union_all(moves)),
+            )
         chosen = union_all(moves).join(packed, [*vacancies.WORD, "bit"], "left")
-        return materialize(chosen.select(*SERIES, "weekday", "starts", "ends", "room_id"))
+        return materialize(chosen.select(*SERIES, *_TIME, "room_id"))
 
 
-def _allowed_rooms(troubled: DataFrame, packed: DataFrame, equipped: DataFrame) -> DataFrame:
-    """Per series and word, the ``rooms`` it may use and the bit of its ``own`` room."""
-    series = troubled.selectExpr(
-        "*",
-        "series.room_id",
-        "arrays_overlap(problems, array('overcrowded', 'inadequate')) AS badly_housed",
-    )
-    seeking = series.where("room_id IS NOT NULL OR badly_housed")
-    profiles = seeking.select(*vacancies.PROFILE).distinct()
-    others = seeking.join(vacancies.suitable(profiles, packed, equipped), vacancies.PROFILE)
-    own = series.join(packed, ["version_id", "room_id"], "left").selectExpr(
-        *SERIES, "badly_housed", f"coalesce(word, {_NO_ROOM}L) AS word", "coalesce(bit, 1L) AS own"
-    )
+def _with_allowed_rooms(troubled: DataFrame, packed: DataFrame, equipped: DataFrame) -> DataFrame:
+    """One row per series and word, with the ``rooms`` it may use and the bit of its ``own``.
+
+    A badly housed series may stay in its room if a new time would at least solve another problem.
+    """
+    badly_housed = F.expr(f"arrays_overlap(problems, {HOUSING_PROBLEMS})")
+    troubled = troubled.withColumn("badly_housed", badly_housed)
+    may_stay = f"size(array_except(problems, {HOUSING_PROBLEMS})) > 0"
+    seeking = troubled.where("room_id IS NOT NULL OR badly_housed").drop("word", "bit")
+    suitable = vacancies.suitable(seeking.select(*vacancies.PROFILE).distinct(), packed, equipped)
+    others = seeking.join(suitable, vacancies.PROFILE).selectExpr(*SERIES, "word", "rooms", "0L own")
     return (
-        union_all([own, others.select(*SERIES, "badly_housed", "word", "rooms")])
-        .fillna(0, ["own", "rooms"])
-        .groupBy(*SERIES, "badly_housed", "word")
+        others.union(troubled.selectExpr(*SERIES, "word", "0L", "bit"))
+        .groupBy(*SERIES, "word")
         .agg(F.bit_or("own").alias("own"), F.bit_or("rooms").alias("rooms"))
-        .selectExpr(*SERIES, "word", "own", "if(badly_housed, rooms & ~own, rooms | own) AS rooms")
+        .join(troubled.drop("word"), SERIES)
+        .selectExpr(
+            *SERIES,
+            "word",
+            "own",
+            f"if({may_stay}, rooms | own, rooms & ~own) AS rooms",
+            "badly_housed",
+            f"struct({', '.join(_TIME)}) AS old",
+            "attendees",
+            "saturday",
+            "NOT array_contains(problems, 'group_clash') AS may_keep_time",
+        )
         .where("rooms != 0")
     )
 
 
-def _attendees(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Repeat rows per ``attendee``: each student group, or the shift if it has no known group."""
-    return (
-        rows.withColumn("shift_id", F.col("series.shift_id"))
-        .join(members, "shift_id", "left")
-        .withColumn("attendee", F.expr("coalesce('group ' || member_group, 'shift ' || shift_id)"))
+def _open_places(waiting: DataFrame, booked: DataFrame) -> DataFrame:
+    """Every start, on its own day or Monday to Friday, at which a series finds free ``rooms``."""
+    booked = booked.withColumn("during", half_hours())
+    rooms_busy = (
+        booked.where(f"word != {_NO_ROOM}L")
+        .groupBy(*_DAY, "word", "during")
+        .agg(F.bit_or("bit").alias("rooms"))
+        .groupBy(*_DAY, "word")
+        .agg(F.expr("collect_list((during, rooms)) AS rooms_busy"))
     )
-
-
-def _students_busy(dates: DataFrame, classes: DataFrame, members: DataFrame) -> DataFrame:
-    """Per series and weekday, the half hours in which its students have a class in any week."""
-    day = ["version_id", "attendee", "class_date"]
-    busy = _attendees(classes, members).groupBy(*day).agg(F.bit_or(half_hours()).alias("during"))
-    return (
-        join_lookup(_attendees(dates, members), busy, day)
+    attendee = ["version_id", "term", "attendee"]
+    attendees_busy = (
+        booked.selectExpr("*", "explode(attendees) AS attendee")
+        .groupBy(*attendee, "weekday")
+        .agg(F.bit_or("during").alias("during"))
+    )
+    students_busy = (
+        waiting.selectExpr(*SERIES, "explode(attendees) AS attendee")
+        .transform(join_lookup, attendees_busy, attendee)
         .groupBy(*SERIES, "weekday")
         .agg(F.bit_or("during").alias("students_busy"))
     )
 
-
-def _rooms_busy(dates: DataFrame, classes: DataFrame, packed: DataFrame) -> DataFrame:
-    """Per series, weekday and word, the rooms booked in any week, for each run of half hours."""
-    day = ["version_id", "class_date"]
-    busy = (
-        vacancies.bookings(classes, packed)
-        .groupBy(*day, "word", half_hours().alias("during"))
-        .agg(F.bit_or("bit").alias("rooms"))
+    starts = f"array_union(sequence({OPENS}, {CLOSES}, {HALF_HOUR}), array(old.starts))"
+    attendable = f"starts >= {OPENS} AND ends <= {CLOSES} AND during & nvl(students_busy, 0) = 0"
+    unwanted = F.expr("saturday AND weekday = old.weekday") & (clock_text("starts") == UNWANTED_START)
+    free = F.expr(
+        "aggregate(nvl(rooms_busy, array()), rooms, "
+        "(free, busy) -> if(busy.during & during = 0, free, free & ~busy.rooms))"
     )
     return (
-        join_lookup(dates, busy, day)
-        .groupBy(*SERIES, "weekday", "word", "during")
-        .agg(F.bit_or("rooms").alias("rooms"))
-        .groupBy(*SERIES, "weekday", "word")
-        .agg(F.collect_list(F.struct("during", "rooms")).alias("rooms_busy"))
+        waiting.selectExpr("*", "explode(array_union(sequence(0, 4), array(old.weekday))) weekday")
+        .join(students_busy, [*SERIES, "weekday"], "left")
+        .transform(join_lookup, rooms_busy, [*_DAY, "word"], "left")
+        .transform(spread, *SERIES)
+        .selectExpr("*", f"explode({starts}) AS starts")
+        .selectExpr(
+            "*",
+            "starts + old.ends - old.starts AS ends",
+            "weekday = old.weekday AND starts = old.starts AS same_time",
+        )
+        .withColumn("during", half_hours())
+        .where(F.expr(f"if(same_time, may_keep_time, {attendable})") & ~unwanted)
+        .transform(with_costly_columns, free=free)
+        .where("free != 0")
     )
 
 
 def _bids(places: DataFrame, turn: int) -> DataFrame:
-    """Prefer the same time, then the same day, then the same room, then the nearest start.
+    """Prefer a place that solves all problems, then the same time, the same day, the same room.
 
-    The first turn asks for the tightest room. Later turns begin at a hashed one, so that the
-    losers do not all meet again.
+    The first turn goes on to ask for the nearest start and the tightest room. Later turns choose
+    among them by hash, so that the losers do not all meet again.
     """
-    luck = F.xxhash64("series", "weekday", "starts", "word", F.lit(turn))
-    disruption = F.struct(
-        F.expr("NOT same_time"),
-        F.expr("weekday != series.weekday"),
-        F.expr("rooms & own = 0"),
-        F.expr("abs(starts - series.starts)"),
-        luck,
-    )
-    from_bit = f"int(pmod(xxhash64(series, {turn}), 64))" if turn else "0"
-    preferred = f"coalesce(nullif(rooms & own, 0), nullif(rooms & shiftleft(-1L, {from_bit}), 0), rooms)"
-    place = F.struct("weekday", "starts", "ends", "same_time", "word", "own", "rooms")
+    best = "nvl(nullif(free & if(badly_housed, ~own, own), 0), free) AS best"
+    ranking = [
+        "badly_housed AND best = own",
+        "NOT same_time",
+        "weekday != old.weekday",
+        "best != own",
+        "0" if turn else "abs(starts - old.starts)",
+        f"xxhash64(shift_id, series, weekday, starts, word, {turn})",
+    ]
+    from_bit = f"int(pmod(xxhash64(shift_id, series, {turn}), 64))" if turn else "0"
+    room = vacancies.lowest_bit(F.expr(f"nvl(nullif(best & shiftleft(-1L, {from_bit}), 0), best)"))
+    # A series that keeps its time has its students already.
+    place = "weekday, starts, ends, word, best, if(same_time, NULL, attendees) AS attendees"
     return (
-        places.groupBy(*SERIES)
-        .agg(F.min_by(place, disruption).alias("place"))
+        places.selectExpr("*", best)
+        .groupBy(*SERIES)
+        .agg(F.expr(f"min_by(struct({place}), struct({', '.join(ranking)})) AS place"))
         .select(*SERIES, "place.*")
-        .withColumn("bit", vacancies.lowest_bit(F.expr(preferred)))
-        .drop("own", "rooms")
+        .withColumn("bit", room)
+        .drop("best")
     )
 
 
-def _winners(bids: DataFrame, members: DataFrame) -> DataFrame:
-    rooms = _in_rooms(bids).withColumn("resource", F.expr("concat('room ', word, ' ', bit)"))
-    students = _attendees(bids.where("NOT same_time"), members)
-    claims = union_all([rooms, students.withColumnRenamed("attendee", "resource")]).selectExpr(
-        *SERIES,
-        "resource",
-        "weekday",
-        f"explode(sequence(starts div {HALF_HOUR}, (ends - 1) div {HALF_HOUR})) AS half_hour",
-        "struct(xxhash64(series), series) AS priority",
+def _losers(bids: DataFrame) -> DataFrame:
+    """The series whose bid is not the first, in a hashed order, in some half hour it claims."""
+    room = f"if(word = {_NO_ROOM}L, NULL, xxhash64(word, bit))"
+    claims = (
+        bids.selectExpr("*", f"explode(array_append(nvl(attendees, array()), {room})) AS resource")
+        .where("resource IS NOT NULL")
+        .selectExpr(
+            *SERIES,
+            "weekday",
+            "resource",
+            f"explode(sequence(starts div {HALF_HOUR}, (ends - 1) div {HALF_HOUR})) AS half_hour",
+            "(xxhash64(shift_id, series), shift_id, series) AS priority",
+        )
     )
-    cell = ["version_id", "resource", "weekday", "half_hour"]
+    cell = [*_DAY, "resource", "half_hour"]
     disputed = (
         claims.groupBy(*cell)
         .agg(F.min("priority").alias("winner"), F.count("*").alias("bids"))
         .where("bids > 1")
     )
-    losers = join_lookup(claims, disputed, cell).where("priority != winner")
-    return bids.join(losers, SERIES, "left_anti")
-
-
-def _still_open(places: DataFrame, winners: DataFrame, members: DataFrame) -> DataFrame:
-    waiting = places.join(winners, SERIES, "left_anti")
-    day = ["version_id", "attendee", "weekday"]
-    taken = (
-        _attendees(winners.where("NOT same_time"), members)
-        .groupBy(*day)
-        .agg(F.bit_or(half_hours()).alias("during"))
-    )
-    students_busy = (
-        _attendees(waiting.select(*SERIES, "weekday").distinct(), members)
-        .transform(join_lookup, taken, day)
-        .groupBy(*SERIES, "weekday")
-        .agg(F.bit_or("during").alias("students_busy"))
-    )
-    students_free = half_hours().bitwiseAND(F.coalesce("students_busy", F.lit(0))) == 0
-    attendable = (
-        waiting.join(students_busy, [*SERIES, "weekday"], "left")
-        .where(F.col("same_time") | students_free)
-        .drop("students_busy")
-    )
-    return vacancies.vacant(attendable, waiting, _in_rooms(winners), day="weekday")
-
-
-def _in_rooms(bids: DataFrame) -> DataFrame:
-    return bids.where(F.col("word") != _NO_ROOM)
+    return join_lookup(claims, disputed, cell).where("priority != winner").select(*SERIES)

@@ -24,12 +24,23 @@ UNWANTED_START = "08:00:00"
 RULES = list(ISSUE_TYPES)
 
 
+def overcrowded() -> Column:
+    """Whether a class's ``enrollment`` exceeds its ``capacity``."""
+    return F.expr("coalesce(enrollment > capacity, false)")
+
+
+def unwanted(weekday_name: str = UNWANTED_WEEKDAY, start: str = UNWANTED_START) -> Column:
+    """Whether a class's ``weekday_name`` and ``start_time`` are those of the unwanted slot."""
+    at_that_time = time_text("start_time").eqNullSafe(start)
+    return F.when(F.col("weekday_name") == weekday_name, at_that_time).otherwise(False)
+
+
 def with_overcrowded(classes: DataFrame, shifts: DataFrame, rooms: DataFrame) -> DataFrame:
     """Flag classes whose shift's ``enrollment`` exceeds their room's ``capacity``; add both."""
     return (
         classes.join(shifts.select("shift_id", "enrollment"), "shift_id", "left")
         .join(rooms.select("room_id", "capacity"), "room_id", "left")
-        .withColumn("overcrowded", F.expr("coalesce(enrollment > capacity, false)"))
+        .withColumn("overcrowded", overcrowded())
     )
 
 
@@ -53,20 +64,10 @@ def with_inadequate(classes: DataFrame, links: DataFrame) -> DataFrame:
     return classes.join(lacking, "schedule_id", "left").fillna(False, "inadequate")
 
 
-def with_unwanted(
-    classes: DataFrame,
-    weekdays: DataFrame,
-    weekday_name: str = UNWANTED_WEEKDAY,
-    start: str = UNWANTED_START,
-) -> DataFrame:
-    """Flag classes that start at eight on Saturday, going by their weekday and not their date."""
-    days = weekdays.where(F.col("name") == weekday_name).selectExpr("weekday_id", "true AS on_day")
-    unwanted = F.when(F.col("on_day"), time_text("start_time") == start)
-    return (
-        classes.join(days, "weekday_id", "left")
-        .withColumn("unwanted", F.coalesce(unwanted, F.lit(False)))
-        .drop("on_day")
-    )
+def with_unwanted(classes: DataFrame, weekdays: DataFrame) -> DataFrame:
+    """Flag classes at eight on Saturday, going by their ``weekday_name`` and not their date."""
+    names = weekdays.selectExpr("weekday_id", "name AS weekday_name")
+    return classes.join(names, "weekday_id", "left").withColumn("unwanted", unwanted())
 
 
 def with_all_rules(

@@ -67,25 +67,24 @@ def similar_sets(members: DataFrame, min_overlap: float) -> DataFrame:
 
 
 def _sketches(members: DataFrame) -> DataFrame:
-    """Per set its ``size``, its ``bands``, its ``lowest`` hashes and the ``family`` they make."""
-    members = materialize(members.select("set_id", "hash").distinct())
-    bands = ", ".join(
-        "xxhash64({}, {})".format(
-            band,
-            ", ".join(f"min(xxhash64(hash, {band}, {row}))" for row in range(_HASHES_PER_BAND)),
-        )
-        for band in range(_BANDS)
-    )
-    banded = members.groupBy("set_id").agg(
-        F.count("*").alias("size"), F.expr(f"array({bands})").alias("bands")
-    )
-    lowest = (
-        members.withColumn("rank", F.row_number().over(Window.partitionBy("set_id").orderBy("hash")))
+    """Per set its ``size``, its ``lowest`` hashes, the ``family`` they make and its ``bands``.
+
+    The low bits of a hash assign it to a band, and a band's value stands for its first hashes.
+    """
+    members = members.select("set_id", "hash").distinct()
+    sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy("hash"))
+    enough = f"slice(lowest, 1, {4 * _BANDS * _HASHES_PER_BAND})"
+    first = f"slice(filter({enough}, hash -> pmod(hash, {_BANDS}) = band), 1, {_HASHES_PER_BAND})"
+    bands = f"filter(transform(sequence(0, {_BANDS - 1}), band -> {first}), b -> size(b) > 0)"
+    return (
+        members.withColumn("rank", rank)
         .where(F.col("rank") <= _SKETCH_SIZE)
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list("hash")).alias("lowest"))
+        .join(sizes, "set_id", "full")
+        .selectExpr("*", "xxhash64(lowest) family", f"transform({bands}, b -> xxhash64(b)) bands")
     )
-    return banded.join(lowest, "set_id").withColumn("family", F.xxhash64("bands", "lowest"))
 
 
 def _candidates(families: DataFrame) -> DataFrame:

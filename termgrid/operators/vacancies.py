@@ -90,25 +90,22 @@ def bookings(classes: DataFrame, packed: DataFrame) -> DataFrame:
     return classes.join(packed, ["version_id", "room_id"]).select(*SPAN, "word", "bit")
 
 
-def vacant(
-    options: DataFrame, spans: DataFrame, booked: DataFrame, day: str = "class_date"
-) -> DataFrame:
+def vacant(options: DataFrame, spans: DataFrame, booked: DataFrame) -> DataFrame:
     """Take from each option's ``rooms`` those booked during its span; drop options left empty.
 
     ``spans`` lists at least the spans that occur in ``options``.
     """
-    span = ["version_id", day, "starts", "ends"]
-    occupied = per_hour(booked.groupBy(*span, "word").agg(F.bit_or("bit").alias("busy")))
+    occupied = per_hour(booked.groupBy(*SPAN, "word").agg(F.bit_or("bit").alias("busy")))
     occupied = occupied.withColumnsRenamed({"starts": "busy_from", "ends": "busy_until"})
     busy = (
-        per_hour(spans.select(*span).distinct())
-        .join(occupied, ["version_id", day, "hour"])
+        per_hour(spans.select(*SPAN).distinct())
+        .join(occupied, ["version_id", "class_date", "hour"])
         .where("starts < busy_until AND busy_from < ends")
-        .groupBy(*span, "word")
+        .groupBy(*SPAN, "word")
         .agg(F.bit_or("busy").alias("busy"))
     )
     return (
-        join_lookup(options, busy, [*span, "word"], "left")
+        join_lookup(options, busy, [*SPAN, "word"], "left")
         .withColumn("rooms", F.expr("rooms & ~coalesce(busy, 0L)"))
         .where("rooms != 0")
         .drop("busy")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.functions.clock import date_value, time_text, weekday_abbreviation
-from termgrid.functions.text import list_items
+from termgrid.functions.text import list_items, room_name
 from termgrid.operators.history import with_previous
 from termgrid.operators.links import missing_in_row
 from termgrid.operators.partitioning import join_lookup, union_all
@@ -22,7 +22,7 @@ _P90_DEVIATIONS = 1.2816
 _LEAST_SPREAD = 0.03
 
 _UNDATED_FIELDS = [name for name in FIELD_NAMES if name != "dia"]
-_TEXT_FIELDS = [field.name for field in FIELDS if field.kind == "text"]
+_NAMES_AND_NUMBERS = [field.name for field in FIELDS if field.kind in ("text", "integer")]
 
 
 def flag_anomalous_versions(
@@ -97,12 +97,15 @@ def _shares(rows: DataFrame, **conditions: Column) -> DataFrame:
 
 
 def _row_signals(rows: DataFrame) -> DataFrame:
+    blanks = {f"blank_{f}": F.expr(f"coalesce(string({f}), '') = ''") for f in _UNDATED_FIELDS}
+    # A class that needs no room has no capacity to state.
+    blanks["blank_lotacao"] &= room_name("sala_aula").isNotNull()
     return _shares(
         rows,
         overfull=F.expr("inscritos_no_turno > lotacao"),
         lacking_features=missing_in_row(list_items) > 0,
         backwards=time_text("fim") <= time_text("inicio"),
-        **{f"blank_{f}": F.expr(f"coalesce(string({f}), '') = ''") for f in _UNDATED_FIELDS},
+        **blanks,
     )
 
 
@@ -117,14 +120,16 @@ def _date_signals(dates: DataFrame) -> DataFrame:
 def _misplaced(rows: DataFrame) -> DataFrame:
     """How often, averaged over rows, versions put a field's kind of text in other fields.
 
-    The kind of a text is its first word, or for a code such as ``AB-12`` its shape, ``A-9``.
+    The kind of a text is its first word, a number is its own kind, and a code such as ``AB-12``
+    goes by its shape, ``A-9``.
     """
-    word = F.regexp_extract("value", r"\A\p{L}?\p{Ll}++(?![0-9-])", 0)
+    word = F.regexp_extract("value", r"\A(\p{L}?\p{Ll}++(?![0-9-])|-?[0-9]++\z)", 0)
     shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "A"), "[0-9]+", "9")
+    texts = [F.col(field).cast("string") for field in _NAMES_AND_NUMBERS]
     used = (
-        rows.unpivot(["version_id", "rows"], _TEXT_FIELDS, "field", "value")
+        rows.unpivot(["version_id", "rows"], texts, "field", "value")
         .where("value != ''")
-        .groupBy("version_id", "field", F.when(word != "", word).otherwise(shape).alias("kind"))
+        .groupBy("version_id", "field", F.coalesce(F.nullif(word, F.lit("")), shape).alias("kind"))
         .agg(F.sum("rows").alias("rows"))
     )
     homes = (

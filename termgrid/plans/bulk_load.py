@@ -7,20 +7,21 @@ ones are written together, and one publication shows their rows and all statuses
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.functions.faults import bulk_fault
-from termgrid.operators import registration
+from termgrid.functions.text import lists_features
+from termgrid.operators import registration, rules
 from termgrid.operators.admission import ambiguous_versions
 from termgrid.operators.classes import build_classes
-from termgrid.operators.links import slot_features, with_feature_ids, with_feature_names
-from termgrid.operators.partitioning import union_all, with_costly_columns
-from termgrid.operators.rules import ISSUE_TYPES, issues, with_all_rules
+from termgrid.operators.links import SlotPools, with_feature_ids, with_feature_names
+from termgrid.operators.partitioning import key_list, on_all_cores, union_all
 from termgrid.plans import views
 from termgrid.runtime import concurrently, materialize, new_folder
-from termgrid.schema import FEATURE_LISTS, columns_of
-from termgrid.sources.uploads import NO_FILE_FAULTS, first_faults, read_by_position
+from termgrid.schema import FEATURE_LISTS, SHIFT_FIELDS, columns_of
+from termgrid.sources import landing, uploads
 from termgrid.sources.warehouse import Load, Warehouse
 
 # The column of a version's outcome that counts the rows it added to each table.
@@ -35,6 +36,13 @@ ROW_COUNTS = {
 }
 
 
+class _Judgement(NamedTuple):
+    """Every version's ``status`` and ``cause``, and the different rows of the processed ones."""
+
+    verdicts: DataFrame
+    descriptions: DataFrame
+
+
 def process_pending_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -50,10 +58,29 @@ def process_pending_versions(
         "new_shifts",
         "classes",
         "feature_links",
-        f"{' + '.join(ISSUE_TYPES)} AS issues",
+        f"{' + '.join(rules.RULES)} AS issues",
     )
 
 
+def process_landed_files(
+    spark: SparkSession, data_dir: str, landing_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the ``schedule_<version>.csv`` files of a folder whose versions are not finished yet."""
+    warehouse = Warehouse.for_output(spark, data_dir, out_dir)
+    files = landing.read_files(spark.read, landing_dir)
+    return load_uploads(warehouse, views.unfinished(warehouse, files))
+
+
+def preview_pending_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which status the next pass would give each pending version, and why, loading nothing.
+
+    Unlike a check of single files, this also finds the versions that an earlier one would fail.
+    """
+    tables = Warehouse(spark, data_dir)
+    records = uploads.read_by_position(views.pending_uploads(tables))
+    return _judge(tables, records, "record_no").verdicts
+
+
 def resume_pending_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -73,21 +100,7 @@ def resume_pending_versions(
         views.with_names(published, published.read_written("schedules")),
         published.read_written("schedule_features"),
         published.read("room_features"),
-    ).select(
-        "version_id",
-        "program_name",
-        "subject_name",
-        "shift_name",
-        "class_group_name",
-        "enrollment",
-        "room_name",
-        "weekday_name",
-        "start_time",
-        "end_time",
-        "class_date",
-        "requested_features",
-        "real_features",
-    )
+    ).select(views.TIMETABLE_COLUMNS)
 
 
 def backfill_staged_versions(
@@ -100,7 +113,9 @@ def backfill_staged_versions(
     """
     source = Warehouse(spark, data_dir)
     outcomes = backfill(
-        *map(source.read, ("staging_rows", "class_rooms", "weekdays")),
+        on_all_cores(source.read("staging_rows"), "row_id"),
+        source.read("class_rooms"),
+        source.read("weekdays"),
         out_dir or new_folder(spark, "output"),
     )
     return outcomes.drop("cause")
@@ -110,36 +125,23 @@ def backfill(rows: DataFrame, rooms: DataFrame, weekdays: DataFrame, out_dir: st
     """Load staged rows into an empty folder, or into one that an earlier backfill began."""
     warehouse = Warehouse(rows.sparkSession, out_dir)
     if not warehouse.has("class_rooms"):
-        seed = warehouse.begin()
-        seed.append("class_rooms", rooms)
-        seed.append("weekdays", weekdays)
-        seed.publish()
-    return load_staged_rows(warehouse, rows)
+        with warehouse.begin() as load:
+            load.append("class_rooms", rooms)
+            load.append("weekdays", weekdays)
+    records = uploads.with_staged_fault(views.unfinished(warehouse, rows), "length", "time", "date")
+    with warehouse.begin() as load:
+        return set_statuses(load, _write_versions(load, records, "row_id"))
 
 
 def load_uploads(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Load and publish the ``binary_file`` of each ``version_id``, and return the outcomes."""
-    load = warehouse.begin()
-    outcomes = set_statuses(load, write_uploads(load, files))
-    load.publish()
-    return outcomes
-
-
-def load_staged_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Load and publish the staged versions that are not finished yet, and return the outcomes."""
-    rows = views.unfinished(warehouse, rows)
-    load = warehouse.begin()
-    faults = staged_faults(rows, "length", "time", "date")
-    outcomes = set_statuses(load, _write_versions(load, rows, rows, faults))
-    load.publish()
-    return outcomes
+    with warehouse.begin() as load:
+        return set_statuses(load, write_uploads(load, files))
 
 
 def write_uploads(load: Load, files: DataFrame) -> DataFrame:
     """Write the rows of the sound files, still unpublished, and return every file's outcome."""
-    records = materialize(read_by_position(files))
-    rows, headers = records.where("record_no > 0"), records.where("record_no = 0")
-    return _write_versions(load, rows, headers, first_faults(records))
+    return _write_versions(load, materialize(uploads.read_by_position(files)), "record_no")
 
 
 def set_statuses(load: Load, outcomes: DataFrame) -> DataFrame:
@@ -147,125 +149,117 @@ def set_statuses(load: Load, outcomes: DataFrame) -> DataFrame:
     return load.upsert(views.VERSION_OUTCOMES, outcomes, ["version_id"])
 
 
-def staged_faults(rows: DataFrame, *rules: str) -> DataFrame:
-    """The first ``fault`` and its ``cause`` for each staged version that breaks one of ``rules``."""
-    checked = with_costly_columns(rows, found=bulk_fault(rules))
-    return first_faults(checked.select("version_id", "row_id", "found.*"), "row_id")
-
-
-def _write_versions(
-    load: Load, rows: DataFrame, versions: DataFrame, faults: DataFrame
-) -> DataFrame:
-    """Write the sound versions without publishing them, and return the outcome of every version.
-
-    ``versions`` names every ``version_id`` taken, also those without ``rows``. ``faults`` holds
-    those already known to be faulty.
-    """
-    spark, stored = rows.sparkSession, load.warehouse.read_or_empty
-    versions = versions.select("version_id").distinct().join(faults, "version_id", "left")
-    versions, descriptions, lists = concurrently(
+def _write_versions(load: Load, records: DataFrame, position: str) -> DataFrame:
+    """Write the sound versions without publishing them, and return the outcome of every version."""
+    spark, stored = records.sparkSession, load.warehouse.read_or_empty
+    (verdicts, descriptions), _ = concurrently(
         spark,
-        lambda: materialize(versions),
-        lambda: materialize(registration.shift_descriptions(rows)),
-        lambda: materialize(registration.feature_lists(rows)),
+        lambda: _judge(load.warehouse, records, position),
+        lambda: load.look_up_ids(*(table for table in ROW_COUNTS if table != "schedule_features")),
     )
-    ambiguous = ambiguous_versions(
-        descriptions.join(versions.where("fault IS NULL"), "version_id", "left_semi"),
-        *map(stored, ("academic_programs", "subjects", "class_groups", "shifts")),
+    added, accepted = concurrently(
+        spark,
+        lambda: _write_dimensions(load, descriptions),
+        lambda: key_list(verdicts.where("status = 'processed'").select("version_id")),
     )
-    verdicts = materialize(_verdicts(versions, ambiguous))
-
-    def accepted(part: DataFrame) -> DataFrame:
-        return part.join(verdicts.where("status = 'processed'"), "version_id", "left_semi")
-
-    added = _write_dimensions(load, accepted(descriptions), accepted(lists))
     added |= _write_facts(
         load,
-        accepted(rows),
+        records.where("NOT is_header").join(accepted, "version_id", "left_semi"),
         shifts=union_all([stored("shifts"), added["shifts"]]),
         features=union_all([stored("room_features"), added["room_features"]]),
     )
     return verdicts.join(_counts(added), "version_id", "left").fillna(0)
 
 
-def _verdicts(versions: DataFrame, ambiguous: DataFrame) -> DataFrame:
-    status = (
-        F.when(F.col("fault").isin(*NO_FILE_FAULTS), "pending")
-        .when(F.isnull("fault") & F.isnull("turno"), "processed")
-        .otherwise("error")
+def _judge(tables: Warehouse, records: DataFrame, position: str) -> _Judgement:
+    """Settle the verdicts on a summary of the records that lacks their dates, times and rooms."""
+    described = ["version_id", *SHIFT_FIELDS, "inscritos_no_turno", *FEATURE_LISTS.values()]
+    kinds = records.groupBy(*described, "is_header", "fault", "field_name")
+    summary = materialize(kinds.agg(F.min(position).alias(position)))
+
+    versions = summary.select("version_id").distinct()
+    faults = uploads.first_faults(summary, position)
+    version_count, sound = concurrently(
+        tables.spark,
+        versions.count,
+        lambda: materialize(summary.where("NOT is_header").join(faults, "version_id", "left_anti")),
+    )
+    ambiguous = ambiguous_versions(
+        sound.withColumn("lists_features", lists_features()),
+        version_count,
+        *map(tables.read_or_empty, ("academic_programs", "subjects", "class_groups", "shifts")),
     )
-    cause = F.coalesce("cause", F.concat(F.lit("several shifts are named "), "turno"))
-    return versions.join(ambiguous, "version_id", "left").select(
-        "version_id", status.alias("status"), cause.alias("cause")
+    verdicts = versions.join(union_all([faults, ambiguous]), "version_id", "left")
+    return _Judgement(
+        verdicts.select("version_id", uploads.status_by_fault().alias("status"), "cause"),
+        sound.join(ambiguous, "version_id", "left_anti"),
     )
 
 
-def _write_dimensions(
-    load: Load, descriptions: DataFrame, lists: DataFrame
-) -> dict[str, DataFrame]:
+def _write_dimensions(load: Load, descriptions: DataFrame) -> dict[str, DataFrame]:
+    """Register what is missing, parents first, and return the rows added to each table."""
     stored, added = load.warehouse.read_or_empty, {}
 
-    def register(table: str, new_rows: DataFrame) -> DataFrame:
+    def register(table: str, *parents: DataFrame) -> DataFrame:
+        new_rows = registration.NEW_ROWS[table](descriptions, *parents, stored(table))
         added[table] = load.create(table, new_rows)
         return union_all([stored(table), added[table]])
 
-    def subjects() -> DataFrame:
-        new_programs = registration.new_programs(descriptions, stored("academic_programs"))
-        programs = register("academic_programs", new_programs)
-        new_subjects = registration.new_subjects(descriptions, programs, stored("subjects"))
-        return register("subjects", new_subjects)
-
-    def groups() -> DataFrame:
-        new_groups = registration.new_class_groups(descriptions, stored("class_groups"))
-        return register("class_groups", new_groups)
-
-    def features() -> DataFrame:
-        return register("room_features", registration.new_features(lists, stored("room_features")))
-
-    all_subjects, all_groups, _ = concurrently(load.warehouse.spark, subjects, groups, features)
-    register(
-        "shifts", registration.new_shifts(descriptions, all_subjects, all_groups, stored("shifts"))
+    subjects, groups, _ = concurrently(
+        load.warehouse.spark,
+        lambda: register("subjects", register("academic_programs")),
+        lambda: register("class_groups"),
+        lambda: register("room_features"),
     )
+    register("shifts", subjects, groups)
     return added
 
 
 def _write_facts(
     load: Load, rows: DataFrame, shifts: DataFrame, features: DataFrame
 ) -> dict[str, DataFrame]:
+    """Write the classes, their links and their issues, and return the rows added to each table."""
     rooms, weekdays = map(load.warehouse.read_or_empty, ("class_rooms", "weekdays"))
     schedule_id, *class_columns = columns_of("schedules")
+    for_rules = ["turno", *FEATURE_LISTS.values(), "enrollment", "capacity", "weekday_name"]
     classes = load.with_new_ids(
-        "schedules",
-        build_classes(rows, shifts, rooms, weekdays).select(
-            *class_columns, "turno", *FEATURE_LISTS.values()
-        ),
+        "schedules", build_classes(rows, shifts, rooms, weekdays).select(*class_columns, *for_rules)
     )
-
-    def write_classes() -> DataFrame:
-        return load.append("schedules", classes.select(schedule_id, *class_columns), by_version=True)
-
-    def write_links_and_issues() -> tuple[DataFrame, DataFrame]:
-        links = with_feature_ids(slot_features(classes, schedule_id), features)
-        links = load.append("schedule_features", links, by_version=True)
-        raised = issues(with_all_rules(classes, shifts, rooms, weekdays, links))
-        return links, load.append("quality_issues", raised, by_version=True)
-
-    schedules, (links, raised) = concurrently(
-        rows.sparkSession, write_classes, write_links_and_issues
+    added = {}
+
+    def write(table: str, new_rows: DataFrame) -> None:
+        added[table] = load.append(table, new_rows, by_version=True)
+
+    def write_links_and_issues() -> None:
+        pools = SlotPools(classes)
+        links = with_feature_ids(pools.features(schedule_id), features)
+        flags = {
+            "overcrowded": rules.overcrowded(),
+            "inadequate": F.col("missing_by_slot") > 0,
+            "unwanted": rules.unwanted(),
+        }
+        concurrently(
+            rows.sparkSession,
+            lambda: write("schedule_features", links),
+            lambda: write("quality_issues", rules.issues(pools.with_missing().withColumns(flags))),
+        )
+
+    concurrently(
+        rows.sparkSession,
+        write_links_and_issues,
+        lambda: write("schedules", classes.select(schedule_id, *class_columns)),
     )
-    return {"schedules": schedules, "schedule_features": links, "quality_issues": raised}
+    return added
 
 
 def _counts(added: dict[str, DataFrame]) -> DataFrame:
     """Per version, the rows written to each table and the issues of each type."""
-
-    def tally(table: str, kind: Column) -> DataFrame:
-        return added[table].select("version_id", kind.alias("kind"))
-
-    kinds = ROW_COUNTS | {issue_type: rule for rule, issue_type in ISSUE_TYPES.items()}
-    rows = [tally(table, F.lit(table)) for table in ROW_COUNTS]
+    ones = [added[table].selectExpr("version_id", f"1 {ROW_COUNTS[table]}") for table in ROW_COUNTS]
+    issues = added["quality_issues"].selectExpr(
+        "version_id", *(f"int(issue_type = '{t}') {rule}" for rule, t in rules.ISSUE_TYPES.items())
+    )
     return (
-        union_all([*rows, tally("quality_issues", F.col("issue_type"))])
+        union_all([*ones, issues])
         .groupBy("version_id")
-        .agg(*(F.expr(f"count_if(kind = '{kind}') AS {name}") for kind, name in kinds.items()))
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*ROW_COUNTS.values(), *rules.RULES)))
     )

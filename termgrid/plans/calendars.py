@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termgrid.functions.clock import clock_text
 from termgrid.operators.classes import with_class_times
 from termgrid.operators.intervals import running_totals, sweep, timed
+from termgrid.operators.partitioning import on_all_cores
 from termgrid.plans import views
 from termgrid.sources.warehouse import Warehouse
 
@@ -29,10 +30,8 @@ def current_timetable(spark: SparkSession, data_dir: str, out_dir: str | None =
         "start_time",
         "end_time",
     )
-    load = warehouse.begin()
-    written = load.replace("current_timetable", timetable)
-    load.publish()
-    return written
+    with warehouse.begin() as load:
+        return load.replace("current_timetable", timetable)
 
 
 def peak_concurrent_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def peak_concurrent_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("starting").alias("classes"),
             F.max("running").alias("peak_classes"),
-            clock_text(F.expr("min_by(moment, (-running, moment))")).alias("peak_time"),
+            clock_text("min_by(moment, (-running, moment))").alias("peak_time"),
             F.max("students").alias("peak_students"),
         )
     )
@@ -54,9 +53,8 @@ def peak_concurrent_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_group_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each student group's day: time in class, gaps and the longest unbroken stretch."""
-    tables = Warehouse(spark, data_dir)
+    classes = views.attended_classes(Warehouse(spark, data_dir))
     day = ["version_id", "member_group", "class_date"]
-    classes = views.timed_classes(tables).join(views.shift_members(tables), "shift_id")
     so_far = Window.partitionBy(*day).orderBy("starts").rowsBetween(Window.unboundedPreceding, 0)
     return (
         sweep(classes, day, F.count("*").alias("classes"))
@@ -69,8 +67,8 @@ def class_group_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*day)
         .agg(
             F.sum("classes").alias("classes"),
-            clock_text(F.min("starts")).alias("first_start"),
-            clock_text(F.max("ends")).alias("last_end"),
+            clock_text("min(starts)").alias("first_start"),
+            clock_text("max(ends)").alias("last_end"),
             F.expr("int(max(ends) - min(starts) - sum(gap)) AS busy_seconds"),
             F.expr("max(ends - block_start) AS longest_block_seconds"),
             F.expr("int(sum(gap)) AS idle_seconds"),
@@ -82,23 +80,18 @@ def class_group_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_class_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold staged classes into series that recur every seven days; a skipped week ends one."""
     pattern = ["version_id", "turno", "sala_aula", "start_time", "end_time"]
-    dates = (
-        with_class_times(Warehouse(spark, data_dir).read("staging_rows"))
-        .dropna(subset=["turno", "start_time", "end_time", "class_date"])
-        .select(*pattern, "class_date")
-        .distinct()
-        .withColumn("weekday", F.weekday("class_date"))
-    )
-    # A window holds each date once, so the calendar bounds it. Within a series the date and its
-    # rank rise together, which makes their difference a key for the series.
-    rank = F.row_number().over(Window.partitionBy(*pattern, "weekday").orderBy("class_date"))
+    rows = with_class_times(on_all_cores(Warehouse(spark, data_dir).read("staging_rows"), "row_id"))
+
+    def lacking_neighbour(days: int) -> str:
+        return f"sort_array(array_except(dates, transform(dates, day -> day - {days})))"
+
+    # A set holds each date once, so the calendar bounds it. On one weekday, the n-th date without
+    # a class the week before and the n-th without one the week after enclose a series.
+    series = f"arrays_zip({lacking_neighbour(-7)}, {lacking_neighbour(7)})"
     return (
-        dates.withColumn("series", F.unix_date("class_date") - 7 * rank)
-        .groupBy(*pattern, "weekday", "series")
-        .agg(
-            F.min("class_date").alias("first_date"),
-            F.max("class_date").alias("last_date"),
-            F.count("*").alias("sessions"),
-        )
-        .drop("weekday", "series")
+        rows.dropna(subset=["turno", "start_time", "end_time", "class_date"])
+        .groupBy(*pattern, F.weekday("class_date"))
+        .agg(F.collect_set("class_date").alias("dates"))
+        .selectExpr(*pattern, f"inline({series}) AS (first_date, last_date)")
+        .withColumn("sessions", F.expr("datediff(last_date, first_date) div 7 + 1"))
     )

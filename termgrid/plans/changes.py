@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.operators.classes import with_class_times
+from termgrid.functions.clock import date_value, time_digits
 from termgrid.operators.history import runs_of_value, with_previous
+from termgrid.operators.partitioning import on_all_cores, with_costly_columns
 from termgrid.operators.resolution import first_per_key
 from termgrid.operators.rules import RULES, count_by_rule
 from termgrid.plans import views
@@ -29,10 +30,8 @@ def shift_enrollment_history(
         .agg(F.min("row_id").alias("row_id"))
     )
     per_version = materialize(first_per_key(stated, ["turno", "version_id"], "row_id"))
-    load = warehouse.begin()
-    history = load.replace("enrollment_history", runs_of_value(per_version, "turno", "enrollment"))
-    load.publish()
-    return history
+    with warehouse.begin() as load:
+        return load.replace("enrollment_history", runs_of_value(per_version, "turno", "enrollment"))
 
 
 def class_changes_between_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,17 +48,20 @@ def class_changes_between_versions(spark: SparkSession, data_dir: str) -> DataFr
         "version_id AS later",
         "explode(array(previous.version_id, version_id)) AS version_id",
     )
-    step, slot = ["turno", "later", "earlier"], ["class_date", "start_time", "end_time"]
+    slot = {"day": date_value("dia"), "starts": time_digits("inicio"), "ends": time_digits("fim")}
+    # Rows that are all kept need no pairing by slot; dropping their slot folds them into one.
+    open_slot = [F.expr(f"if(before = after, NULL, {part})") for part in slot]
+    step = ["turno", "later", "earlier"]
     sums = [F.sum(count).alias(count) for count in ("before", "after")]
     return (
-        with_class_times(rows)
+        with_costly_columns(on_all_cores(rows, "row_id"), **slot)
         .join(roles, ["turno", "version_id"])
         .groupBy(*step, *slot, "sala_aula")
         .agg(
             F.expr("count_if(version_id = earlier) AS before"),
             F.expr("count_if(version_id = later) AS after"),
         )
-        .groupBy(*step, *slot)
+        .groupBy(*step, *open_slot)
         .agg(*sums, F.expr("sum(least(before, after)) AS kept"))
         .groupBy(*step)
         .agg(*sums, F.sum("kept").alias("kept"), F.expr("sum(least(before, after)) AS paired"))

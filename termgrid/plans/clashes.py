@@ -91,8 +91,7 @@ def _room_clashes(tables: Warehouse) -> DataFrame:
 
 
 def _group_clashes(tables: Warehouse) -> DataFrame:
-    attended = views.timed_classes(tables).join(views.shift_members(tables), "shift_id")
-    return _shift_clashes(attended, "member_group")
+    return _shift_clashes(views.attended_classes(tables), "member_group")
 
 
 def _shift_clashes(classes: DataFrame, resource: str) -> DataFrame:

@@ -39,9 +39,8 @@ def merge_latest_enrollments(
         .withColumnRenamed("enrollment", "old_enrollment")
         .withColumn("enrollment", F.coalesce("latest.inscritos_no_turno", "old_enrollment"))
     )
-    load = warehouse.begin()
-    load.replace("shifts", merged.select(shifts.columns))
-    load.publish()
+    with warehouse.begin() as load:
+        load.replace("shifts", merged.select(shifts.columns))
     return merged.selectExpr(
         "shift_id",
         "old_enrollment",
@@ -80,14 +79,13 @@ def merge_duplicate_rooms(
         .select(classes.columns)
     )
 
-    load = warehouse.begin()
-    remaining = merged.where("room_id = survivor_id").drop("survivor_id")
-    concurrently(
-        spark,
-        lambda: load.replace("class_rooms", remaining),
-        lambda: load.replace("schedules", moved, by_version=True),
-    )
-    load.publish()
+    with warehouse.begin() as load:
+        remaining = merged.where("room_id = survivor_id").drop("survivor_id")
+        concurrently(
+            spark,
+            lambda: load.replace("class_rooms", remaining),
+            lambda: load.replace("schedules", moved, by_version=True),
+        )
 
     usage = classes.groupBy("room_id").agg(F.count("*").alias("classes_moved"))
     merged_away = usage.join(moves, "room_id", "left_semi")
@@ -104,13 +102,12 @@ def purge_unpublished_classes(
     kept = classes.join(views.processed_versions(warehouse), "version_id", "left_semi")
     kept_links = links.join(kept.select("schedule_id", "version_id"), "schedule_id")
 
-    load = warehouse.begin()
-    concurrently(
-        spark,
-        lambda: load.replace("schedules", kept.select(classes.columns), by_version=True),
-        lambda: load.replace("schedule_features", kept_links, by_version=True),
-    )
-    load.publish()
+    with warehouse.begin() as load:
+        concurrently(
+            spark,
+            lambda: load.replace("schedules", kept.select(classes.columns), by_version=True),
+            lambda: load.replace("schedule_features", kept_links, by_version=True),
+        )
 
     return (
         classes.join(links.groupBy("schedule_id").count(), "schedule_id", "left")

@@ -38,10 +38,8 @@ def refresh_quality_issues(
 ) -> DataFrame:
     """Replace ``quality_issues`` with what the three rules now find in the processed versions."""
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    load = warehouse.begin()
-    written = load.replace("quality_issues", rules.issues(_flagged(warehouse)), by_version=True)
-    load.publish()
-    return written
+    with warehouse.begin() as load:
+        return load.replace("quality_issues", rules.issues(_flagged(warehouse)), by_version=True)
 
 
 def version_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

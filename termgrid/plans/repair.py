@@ -9,7 +9,6 @@ from termgrid.functions.clock import clock_text, weekday_abbreviation
 from termgrid.operators import repair, vacancies
 from termgrid.operators.partitioning import join_lookup
 from termgrid.operators.resolution import first_per_key
-from termgrid.operators.rules import UNWANTED_WEEKDAY
 from termgrid.plans import views
 from termgrid.runtime import concurrently, materialize
 from termgrid.sources.warehouse import Warehouse
@@ -21,33 +20,32 @@ def repair_timetable(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Propose a successor to each processed version that moves its troubled weekly series.
 
     Writes and gives ``proposed_schedules``: every class with its proposed place, its old one, the
-    ``problems`` of its series and the ``change`` made: none, room, time, room_and_time, or
-    unresolved if no place was open. Series without a problem never move, and no move causes a
-    new issue or clash.
+    ``change`` made (none, room, time or room_and_time), the ``problems`` of its series and the
+    ``problems_left`` for want of an open place. Series without a problem never move, and no move
+    causes a new issue or clash.
     """
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    links, members = warehouse.read("schedule_features"), views.shift_members(warehouse)
-    weekdays = warehouse.read("weekdays")
-    saturdays = weekdays.select("weekday_id", (F.col("name") == UNWANTED_WEEKDAY).alias("saturday"))
-    classes = materialize(
-        views.with_rules(warehouse, views.timed_classes(warehouse))
-        .join(saturdays, "weekday_id", "left")
-        .fillna(False, "saturday")
-        .withColumn("series", repair.series_key())
+    links = warehouse.read("schedule_features")
+    flagged = views.with_rules(warehouse, views.timed_classes(warehouse))
+    classes = materialize(repair.with_series(flagged, views.shift_groups(warehouse)))
+
+    def describe_rooms() -> tuple[DataFrame, DataFrame]:
+        packed = vacancies.pack_rooms(classes, warehouse.read("class_rooms"))
+        return packed, materialize(vacancies.equipment(classes, links, packed))
+
+    series, rooms = concurrently(
+        spark, lambda: materialize(repair.describe_series(classes, links)), describe_rooms
     )
-    troubled, packed = concurrently(
-        spark,
-        lambda: materialize(repair.troubled_series(classes, members, links)),
-        lambda: vacancies.pack_rooms(classes, warehouse.read("class_rooms")),
+    moves = repair.choose_moves(series, *rooms)
+    fates = (
+        series.where("size(problems) > 0")
+        .select(*repair.SERIES, "problems")
+        .join(moves.select(*repair.SERIES, F.struct("*").alias("to")), repair.SERIES, "left")
     )
-    equipped = vacancies.equipment(classes, links, packed)
-    places = repair.open_places(troubled, classes, members, packed, equipped)
-    moves = repair.choose_moves(places, members, packed)
-
-    affected = _with_new_place(classes.join(troubled.drop("enrollment"), repair.SERIES), moves, weekdays)
+    affected = _new_places(classes.join(fates, repair.SERIES), warehouse.read("weekdays"))
     proposal = (
         views.processed_classes(warehouse)
-        .join(affected.select("schedule_id", "problems", "change", "new"), "schedule_id", "left")
+        .join(affected, "schedule_id", "left")
         .withColumn("new", F.coalesce("new", F.struct(*_PLACE)))
         .selectExpr(
             "schedule_id",
@@ -57,20 +55,19 @@ def repair_timetable(spark: SparkSession, data_dir: str, out_dir: str | None = N
             "room_id AS old_room_id",
             "class_date AS old_class_date",
             "start_time AS old_start_time",
-            "coalesce(problems, array()) AS problems",
             "coalesce(change, 'none') AS change",
+            "coalesce(problems, array()) AS problems",
+            "coalesce(problems_left, array()) AS problems_left",
         )
     )
-    load = warehouse.begin()
-    written = load.replace("proposed_schedules", proposal, by_version=True)
-    load.publish()
-    return written
+    with warehouse.begin() as load:
+        return load.replace("proposed_schedules", proposal, by_version=True)
 
 
-def _with_new_place(classes: DataFrame, moves: DataFrame, weekdays: DataFrame) -> DataFrame:
-    """Add the ``change`` that befalls each class and its ``new`` place, null if it stays."""
-    moves = moves.select(*repair.SERIES, F.struct("weekday", "starts", "ends", "room_id").alias("to"))
+def _new_places(classes: DataFrame, weekdays: DataFrame) -> DataFrame:
+    """Each class's ``change`` and ``new`` place, given where its series goes ``to``, if anywhere."""
     day_ids = weekdays.selectExpr("abbreviation", "weekday_id AS new_weekday_id")
+    day_ids = first_per_key(day_ids, ["abbreviation"], "new_weekday_id")
     new = F.struct(
         "to.room_id",
         F.expr("if(new_date = class_date, weekday_id, new_weekday_id) AS weekday_id"),
@@ -79,20 +76,18 @@ def _with_new_place(classes: DataFrame, moves: DataFrame, weekdays: DataFrame) -
         clock_text("to.ends").alias("end_time"),
     )
     change = (
-        F.when(F.isnull("to"), "unresolved")
+        F.when(F.isnull("to"), "none")
         .when(F.expr("to.room_id <=> room_id"), "time")
         .when(F.expr("new_date = class_date AND to.starts = starts"), "room")
         .otherwise("room_and_time")
     )
+    left = F.when(F.col("change") == "none", F.col("problems")).when(
+        F.col("change") == "time", F.expr(f"array_intersect(problems, {repair.HOUSING_PROBLEMS})")
+    )
     return (
-        classes.join(moves, repair.SERIES, "left")
-        .withColumn("new_date", F.expr("date_add(class_date, to.weekday - series.weekday)"))
+        classes.withColumn("new_date", F.expr("date_add(class_date, to.weekday - weekday)"))
         .withColumn("abbreviation", weekday_abbreviation("new_date"))
-        .transform(
-            join_lookup,
-            first_per_key(day_ids, ["abbreviation"], "new_weekday_id"),
-            "abbreviation",
-            "left",
-        )
+        .transform(join_lookup, day_ids, "abbreviation", "left")
         .withColumns({"change": change, "new": F.when(F.isnotnull("to"), new)})
+        .select("schedule_id", "new", "change", "problems", left.alias("problems_left"))
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termgrid.functions.clock import CLOSES, OPENS, clock_text, week_start
 from termgrid.operators import vacancies
 from termgrid.operators.intervals import sweep
-from termgrid.operators.partitioning import spread, union_all
+from termgrid.operators.partitioning import join_lookup, spread
 from termgrid.operators.rules import with_inadequate, with_overcrowded
 from termgrid.plans import views
 from termgrid.runtime import concurrently, materialize
@@ -56,27 +56,35 @@ def free_room_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         views.timed_classes(Warehouse(spark, data_dir)).select(*_ROOM_DAY, "starts", "ends")
     )
     in_rooms = classes.where("room_id IS NOT NULL")
-    # Teaching days travel as one list per year, and unfold only once the rooms are spread out.
-    years = (
-        classes.select("version_id", "class_date")
-        .distinct()
-        .groupBy("version_id", F.year("class_date"))
-        .agg(F.collect_list("class_date").alias("days"))
+    while_open = f"starts < {CLOSES} AND ends > {OPENS}"
+
+    # A free period ends where a class starts, or follows the day's last start.
+    is_last = F.lead("starts").over(Window.partitionBy(*_ROOM_DAY).orderBy("starts")).isNull()
+    before = f"greatest(reach, {OPENS}), starts"
+    after = f"if(is_last, greatest(reach, ends), NULL), {CLOSES}"
+    around_classes = (
+        sweep(in_rooms.where(while_open), _ROOM_DAY)
+        .withColumn("is_last", is_last)
+        .selectExpr(*_ROOM_DAY, f"stack(2, {before}, {after}) AS (begins, until)")
     )
-    rooms = in_rooms.select("version_id", "room_id").distinct().join(years, "version_id")
-    # Closing time acts as a last class of no length, so every free period ends where one starts.
-    closings = spread(rooms, "version_id", "room_id").selectExpr(
-        "version_id", "room_id", "explode(days) class_date", f"{CLOSES} starts", f"{CLOSES} ends"
+
+    # Days travel as one set per year, and unfold only once the rooms are spread over the cluster.
+    year = F.year("class_date").alias("year")
+    years = classes.groupBy("version_id", year).agg(F.collect_set("class_date").alias("taught"))
+    used = in_rooms.groupBy("version_id", "room_id").agg(
+        F.expr(f"collect_set(if({while_open}, class_date, NULL)) AS used")
+    )
+    whole_days = spread(join_lookup(used, years, "version_id"), "version_id", "room_id").selectExpr(
+        "version_id", "room_id", "explode(array_except(taught, used))", str(OPENS), str(CLOSES)
     )
     return (
-        sweep(union_all([in_rooms.where(F.col("starts") < CLOSES), closings]), _ROOM_DAY)
-        .withColumn("free_from", F.greatest("reach", F.lit(OPENS)))
-        .where("starts > free_from")
+        around_classes.union(whole_days)
+        .where("until > begins")
         .select(
             *_ROOM_DAY,
-            clock_text("free_from").alias("free_from"),
-            clock_text("starts").alias("free_until"),
-            (F.col("starts") - F.col("free_from")).alias("free_seconds"),
+            clock_text("begins").alias("free_from"),
+            clock_text("until").alias("free_until"),
+            F.expr("until - begins AS free_seconds"),
         )
     )
 

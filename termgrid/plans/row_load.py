@@ -18,8 +18,9 @@ from termgrid.operators.partitioning import join_lookup, union_all, with_costly_
 from termgrid.operators.resolution import first_per_key, normalise, until_first_bad
 from termgrid.plans import views
 from termgrid.runtime import concurrently, materialize
-from termgrid.schema import FEATURE_LISTS, id_of
-from termgrid.sources.uploads import NO_FILE_FAULTS, first_faults, read_by_header
+from termgrid.schema import FEATURE_LISTS, NATURAL_KEYS, SHIFT_FIELDS, id_of
+from termgrid.sources import landing
+from termgrid.sources.uploads import first_faults, read_by_header, status_by_fault
 from termgrid.sources.warehouse import Load, Warehouse
 
 # What the sender of a batch is told.
@@ -27,7 +28,6 @@ BATCH_LOADED = "Batch de %d linhas processado com sucesso."
 BATCH_FAILED = "Erro no processamento do lote."
 
 BATCH = ["version_id", "batch_no"]
-SHIFT_FIELDS = ["curso", "unidade_execucao", "turno", "turma"]
 
 
 def load_row_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,6 +44,15 @@ def import_uploads_by_header(
     return import_files(warehouse, views.pending_uploads(warehouse)).drop("status", "cause")
 
 
+def import_landed_files(
+    spark: SparkSession, data_dir: str, landing_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Import by header name the ``schedule_<version>.csv`` files of a folder, each one once."""
+    warehouse = Warehouse.for_output(spark, data_dir, out_dir)
+    files = landing.read_files(spark.read, landing_dir)
+    return import_files(warehouse, views.unfinished(warehouse, files))
+
+
 def validate_batch_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -51,13 +60,12 @@ def validate_batch_rows(
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
     rows = materialize(with_rejection(warehouse.read("batch_rows").distinct()))
     loadable = rows.where("reason IS NULL").drop("reason", "bad_value")
-    load = warehouse.begin()
-    _, rejected = concurrently(
-        spark,
-        lambda: load.replace("loadable_rows", loadable),
-        lambda: load.replace("rejected_rows", rows.where("reason IS NOT NULL")),
-    )
-    load.publish()
+    with warehouse.begin() as load:
+        _, rejected = concurrently(
+            spark,
+            lambda: load.replace("loadable_rows", loadable),
+            lambda: load.replace("rejected_rows", rows.where("reason IS NOT NULL")),
+        )
     return rejected.select("row_id", *BATCH, "reason", "bad_value")
 
 
@@ -88,9 +96,8 @@ def find_or_create_shifts(
     descriptions = _shift_descriptions(rows, "row_id")
     stored = warehouse.read_or_empty("shifts").selectExpr("shift_id", "shift_id stored_shift_id")
 
-    load = warehouse.begin()
-    resolved = _resolve_shifts(load, descriptions, "row_id")
-    load.publish()
+    with warehouse.begin() as load:
+        resolved = _resolve_shifts(load, descriptions, "row_id")
 
     return (
         descriptions.groupBy(F.col("turno").alias("name"))
@@ -118,9 +125,8 @@ def find_or_create_rooms(
     named = materialize(_named_rooms(normalise(warehouse.read("batch_rows")), "row_id"))
     stored = first_per_key(warehouse.read_or_empty("class_rooms"), ["name"], "room_id")
 
-    load = warehouse.begin()
-    find_or_create(load, "class_rooms", named.drop("row_id"), ["name"])
-    load.publish()
+    with warehouse.begin() as load:
+        find_or_create(load, "class_rooms", named.drop("row_id"), ["name"])
 
     return (
         named.withColumnRenamed("capacity", "stated")
@@ -147,9 +153,8 @@ def find_or_create_weekdays(
     )
     stored = first_per_key(warehouse.read_or_empty("weekdays"), ["abbreviation"], "weekday_id")
 
-    load = warehouse.begin()
-    find_or_create(load, "weekdays", used.select("abbreviation"), ["abbreviation"])
-    load.publish()
+    with warehouse.begin() as load:
+        find_or_create(load, "weekdays", used.select("abbreviation"), ["abbreviation"])
 
     return used.join(stored, "abbreviation", "left").selectExpr(
         "abbreviation", "weekday_id AS stored_weekday_id", "name", "first_row_id", "row_count"
@@ -170,11 +175,10 @@ def link_features_by_row(
         "feature_id", "feature_id AS stored_feature_id"
     )
 
-    load = warehouse.begin()
-    features = _resolve_features(load, rows).withColumnRenamed("name", "feature_name")
-    links = join_lookup(own_features(rows, clean_list_items, "row_id"), features, "feature_name")
-    links = load.replace("batch_row_features", links)
-    load.publish()
+    with warehouse.begin() as load:
+        features = _resolve_features(load, rows).withColumnRenamed("name", "feature_name")
+        links = join_lookup(own_features(rows, clean_list_items, "row_id"), features, "feature_name")
+        links = load.replace("batch_row_features", links)
 
     return links.join(stored, "feature_id", "left").select(
         "row_id", "feature_type", "feature_name", "stored_feature_id"
@@ -201,14 +205,13 @@ def load_batches(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
         .withColumn("message", message.otherwise(BATCH_FAILED))
     )
 
-    load = warehouse.begin()
-    fresh = views.not_written_yet(warehouse, "schedules", rows.where("loaded"))
-    _, outcomes = concurrently(
-        warehouse.spark,
-        lambda: write_rows(load, fresh, "row_id"),
-        lambda: load.upsert("batch_outcomes", outcomes, BATCH),
-    )
-    load.publish()
+    with warehouse.begin() as load:
+        fresh = views.not_written_yet(warehouse, "schedules", rows.where("loaded"))
+        _, outcomes = concurrently(
+            warehouse.spark,
+            lambda: write_rows(load, fresh, "row_id"),
+            lambda: load.upsert("batch_outcomes", outcomes, BATCH),
+        )
     return outcomes
 
 
@@ -220,7 +223,7 @@ def import_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     parsed = materialize(read_by_header(files))
     unreadable = first_faults(parsed)
-    readable = parsed.where("record_no > 0").join(unreadable, "version_id", "left_anti")
+    readable = parsed.where("NOT is_header").join(unreadable, "version_id", "left_anti")
     checked = with_costly_columns(readable.drop("fault", "field_name"), found=import_fault())
     checked = materialize(checked.select("*", "found.*").drop("found"))
     records = until_first_bad(checked, ["version_id"], "record_no", "fault IS NOT NULL")
@@ -239,29 +242,23 @@ def import_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         faults.withColumn("outcome", F.lit(outcome))
         for outcome, faults in (("unreadable", unreadable), ("failed", first_faults(checked)))
     )
-    status = (
-        F.when(F.isnull("fault"), "processed")
-        .when(F.col("fault").isin(*NO_FILE_FAULTS), "pending")
-        .otherwise("error")
-    )
     outcomes = (
-        parsed.where("record_no = 0")
+        parsed.where("is_header")
         .select("version_id")
         .join(failures, "version_id", "left")
-        .select("version_id", status.alias("status"), "cause", "outcome")
+        .select("version_id", status_by_fault().alias("status"), "cause", "outcome")
         .join(counts, "version_id", "left")
         .fillna("loaded", "outcome")
         .fillna(0)
     )
 
-    load = warehouse.begin()
-    loaded = records.where("loaded").withColumn("record", F.struct("version_id", "record_no"))
-    _, outcomes = concurrently(
-        warehouse.spark,
-        lambda: write_rows(load, loaded, "record"),
-        lambda: load.upsert(views.VERSION_OUTCOMES, outcomes, ["version_id"]),
-    )
-    load.publish()
+    with warehouse.begin() as load:
+        loaded = records.where("loaded").withColumn("record", F.struct("version_id", "record_no"))
+        _, outcomes = concurrently(
+            warehouse.spark,
+            lambda: write_rows(load, loaded, "record"),
+            lambda: load.upsert(views.VERSION_OUTCOMES, outcomes, ["version_id"]),
+        )
     return outcomes
 
 
@@ -276,19 +273,21 @@ def write_rows(load: Load, rows: DataFrame, order: str) -> None:
     The column ``order`` says which row is first, and is kept with each class as its origin.
     """
     times = ["start_time", "end_time", "class_date"]
-    classes = load.with_new_ids(
-        "schedules",
-        normalise(rows).select(
-            order,
-            "version_id",
-            *SHIFT_FIELDS,
-            "enrollment",
-            "room_name",
-            "capacity",
-            F.col("dia_da_semana").alias("abbreviation"),
-            *times,
-            *FEATURE_LISTS.values(),
-        ),
+    typed = normalise(rows).select(
+        order,
+        "version_id",
+        *SHIFT_FIELDS,
+        "enrollment",
+        "room_name",
+        "capacity",
+        F.col("dia_da_semana").alias("abbreviation"),
+        *times,
+        *FEATURE_LISTS.values(),
+    )
+    classes, _ = concurrently(
+        rows.sparkSession,
+        lambda: load.with_new_ids("schedules", typed),
+        lambda: load.look_up_ids(*NATURAL_KEYS),
     )
 
     def write_classes() -> None:

@@ -5,33 +5,31 @@ Run into the same ``out_dir``, each step sees what the earlier ones added.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.functions.text import lists_features
-from termgrid.operators import registration
+from termgrid.operators import admission, registration
 from termgrid.operators.classes import build_classes, with_class_times
-from termgrid.operators.links import SLOT, slot_features, with_feature_ids
-from termgrid.operators.partitioning import join_lookup, union_all
-from termgrid.plans.bulk_load import staged_faults
+from termgrid.operators.links import SLOT, SlotPools, with_feature_ids
+from termgrid.operators.partitioning import join_lookup, on_all_cores, union_all
 from termgrid.runtime import materialize
 from termgrid.schema import FEATURE_LISTS, columns_of
+from termgrid.sources.uploads import first_faults, with_staged_fault
 from termgrid.sources.warehouse import Warehouse
 
 
 def register_programs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the programmes that staged versions name and the stored table lacks."""
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    added = _register(warehouse, "academic_programs", registration.new_programs)
+    added = _register(warehouse, "academic_programs")
     return added.select("version_id", "name", "program_id")
 
 
 def register_subjects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the subjects that staged versions name under a stored programme that lacks them."""
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    added = _register(warehouse, "subjects", registration.new_subjects, "academic_programs")
+    added = _register(warehouse, "subjects", "academic_programs")
     return added.select("version_id", "name", "program_id", "subject_id")
 
 
@@ -40,14 +38,14 @@ def register_class_groups(
 ) -> DataFrame:
     """Add the class groups that staged versions name and the stored table lacks."""
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    added = _register(warehouse, "class_groups", registration.new_class_groups)
+    added = _register(warehouse, "class_groups")
     return added.select("name", "version_id", "class_group_id")
 
 
 def register_shifts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the shifts that staged versions describe; the first version sets the enrolment."""
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    added = _register(warehouse, "shifts", registration.new_shifts, "subjects", "class_groups")
+    added = _register(warehouse, "shifts", "subjects", "class_groups")
     return added.select(
         "version_id", "name", "subject_id", "class_group_id", "enrollment", "shift_id"
     )
@@ -56,7 +54,7 @@ def register_shifts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def register_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the room features that staged versions request or report and the stored table lacks."""
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    added = _register(warehouse, "room_features", registration.new_features)
+    added = _register(warehouse, "room_features")
     return added.select("name", "version_id", "feature_id")
 
 
@@ -68,19 +66,18 @@ def build_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
     rows = warehouse.read("staging_rows")
-    load = warehouse.begin()
-    skipped = load.replace("schedules_refused", staged_faults(rows, "time", "date"))
-    if warehouse.has_written("schedules"):
-        built = warehouse.read_written("schedules").select("version_id").distinct()
-        skipped = union_all([skipped, built])
-
-    schedule_id, *class_columns = columns_of("schedules")
-    classes = build_classes(
-        rows.join(skipped, "version_id", "left_anti"),
-        *map(warehouse.read, ("shifts", "class_rooms", "weekdays")),
-    )
-    written = load.create("schedules", classes.select("row_id", *class_columns), by_version=True)
-    load.publish()
+    with warehouse.begin() as load:
+        skipped = load.replace("schedules_refused", _unreadable_versions(rows))
+        if warehouse.has_written("schedules"):
+            built = warehouse.read_written("schedules").select("version_id").distinct()
+            skipped = union_all([skipped, built])
+
+        schedule_id, *class_columns = columns_of("schedules")
+        classes = build_classes(
+            on_all_cores(rows, "row_id").join(skipped, "version_id", "left_anti"),
+            *map(warehouse.read, ("shifts", "class_rooms", "weekdays")),
+        )
+        written = load.create("schedules", classes.select("row_id", *class_columns), by_version=True)
     return written.select("row_id", *class_columns, schedule_id)
 
 
@@ -101,32 +98,30 @@ def link_features_by_slot(
         .select("version_id", "turno")
         .distinct()
         .transform(join_lookup, shift_names.where("count > 1"), "turno")
-        .selectExpr("version_id", "concat('several shifts are named ', turno) AS cause")
-    )
-    refused = (
-        union_all([staged_faults(rows, "time", "date"), ambiguous])
         .groupBy("version_id")
-        .agg(F.min("cause").alias("cause"))
-    )
-
-    load = warehouse.begin()
-    refused = load.replace("staged_row_features_refused", refused)
-    classes = materialize(
-        with_class_times(rows.join(refused, "version_id", "left_anti"))
-        .transform(join_lookup, shift_names, "turno", "left_semi")
-        .select("row_id", *SLOT, *FEATURE_LISTS.values())
+        .agg(F.min("turno").alias("turno"))
     )
-    links = with_feature_ids(slot_features(classes, "row_id"), warehouse.read("room_features"))
-    links = load.replace("staged_row_features", links, by_version=True)
-    load.publish()
+    refused = union_all([_unreadable_versions(rows), admission.as_faults(ambiguous)])
+
+    with warehouse.begin() as load:
+        refused = load.replace("staged_row_features_refused", refused)
+        classes = materialize(
+            with_class_times(on_all_cores(rows, "row_id").join(refused, "version_id", "left_anti"))
+            .transform(join_lookup, shift_names, "turno", "left_semi")
+            .select("row_id", *SLOT, *FEATURE_LISTS.values())
+        )
+        named = SlotPools(classes).features("row_id")
+        links = with_feature_ids(named, warehouse.read("room_features"))
+        links = load.replace("staged_row_features", links, by_version=True)
     return links.select("row_id", "feature_id", "feature_type", "version_id")
 
 
-def _register(
-    warehouse: Warehouse, table: str, new_rows: Callable[..., DataFrame], *parents: str
-) -> DataFrame:
+def _unreadable_versions(rows: DataFrame) -> DataFrame:
+    return first_faults(with_staged_fault(on_all_cores(rows, "row_id"), "time", "date"), "row_id")
+
+
+def _register(warehouse: Warehouse, table: str, *parents: str) -> DataFrame:
     inputs = map(warehouse.read, ("staging_rows", *parents))
-    load = warehouse.begin()
-    added = load.create(table, new_rows(*inputs, warehouse.read_or_empty(table)))
-    load.publish()
-    return added
+    new_rows = registration.NEW_ROWS[table](*inputs, warehouse.read_or_empty(table))
+    with warehouse.begin() as load:
+        return load.create(table, new_rows)

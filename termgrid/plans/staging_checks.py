@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.functions.clock import weekday_abbreviation
-from termgrid.functions.text import (
-    clean_list_items,
-    comparable_name,
-    list_items,
-    lists_features,
-    room_name,
-)
+from termgrid.functions.text import clean_list_items, comparable_name, lists_features, room_name
 from termgrid.operators.classes import with_class_times
-from termgrid.operators.links import SLOT, missing_in_row, missing_in_slot, sharing_a_slot
-from termgrid.operators.partitioning import join_lookup, union_all, with_costly_columns
+from termgrid.operators.links import SLOT, SlotPools, missing_in_row
+from termgrid.operators.partitioning import join_lookup, on_all_cores, union_all
 from termgrid.operators.resolution import first_per_key
 from termgrid.operators.similarity import within_one_edit
 from termgrid.runtime import materialize
@@ -244,19 +238,15 @@ def compare_feature_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     The row-wise load strips all white space and looks at a row's own lists. The bulk load strips
     spaces and pools the lists of a slot.
     """
+    staged = on_all_cores(Warehouse(spark, data_dir).read("staging_rows"), "row_id")
     rows = materialize(
-        with_class_times(Warehouse(spark, data_dir).read("staging_rows")).select(
-            "row_id", *SLOT, *FEATURE_LISTS.values()
-        )
+        with_class_times(staged)
+        .withColumn("missing_by_row", missing_in_row(clean_list_items))
+        .select("row_id", *SLOT, *FEATURE_LISTS.values(), "missing_by_row")
     )
-    has_slot = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in SLOT))
-    by_slot = F.when(has_slot, F.coalesce("missing", missing_in_row(list_items))).otherwise(0)
     return (
-        with_costly_columns(
-            join_lookup(rows, missing_in_slot(sharing_a_slot(rows)), SLOT, "left"),
-            missing_by_row=missing_in_row(clean_list_items),
-            missing_by_slot=by_slot,
-        )
+        SlotPools(rows)
+        .with_missing()
         .where("(missing_by_row = 0) != (missing_by_slot = 0)")
         .select("row_id", "version_id", "turno", "missing_by_row", "missing_by_slot")
     )

@@ -134,17 +134,16 @@ def _write_sound_files(warehouse: Warehouse, table: str, records: DataFrame) ->
     records = materialize(records)
     refused = uploads.first_faults(records)
     sound = (
-        records.where("record_no > 0")
+        records.where("NOT is_header")
         .join(refused, "version_id", "left_anti")
         .select("version_id", "record_no", *FIELD_NAMES)
     )
-    load = warehouse.begin()
-    written, _ = concurrently(
-        warehouse.spark,
-        lambda: load.replace(table, sound, by_version=True),
-        lambda: load.replace(f"{table}_refused", refused),
-    )
-    load.publish()
+    with warehouse.begin() as load:
+        written, _ = concurrently(
+            warehouse.spark,
+            lambda: load.replace(table, sound, by_version=True),
+            lambda: load.replace(f"{table}_refused", refused),
+        )
     return written
 
 

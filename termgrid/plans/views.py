@@ -14,6 +14,23 @@ from termgrid.sources.warehouse import Warehouse
 # The upload queue belongs to whoever uploads. Loads record the statuses they set in this table.
 VERSION_OUTCOMES = "version_outcomes"
 
+# A class as its readers know it, without any id of the model.
+TIMETABLE_COLUMNS = [
+    "version_id",
+    "program_name",
+    "subject_name",
+    "shift_name",
+    "class_group_name",
+    "enrollment",
+    "room_name",
+    "weekday_name",
+    "start_time",
+    "end_time",
+    "class_date",
+    "requested_features",
+    "real_features",
+]
+
 
 def version_statuses(tables: Warehouse) -> DataFrame:
     """Each version's ``status``: the one a load has set, or else the one in the upload queue."""
@@ -111,9 +128,13 @@ def shift_programs(tables: Warehouse) -> DataFrame:
     )
 
 
-def shift_members(tables: Warehouse) -> DataFrame:
-    """One row per shift and ``member_group`` of students that attends it."""
-    members = tables.read("class_groups").select(
-        "class_group_id", F.explode(member_groups("name")).alias("member_group")
-    )
-    return tables.read("shifts").join(members, "class_group_id").select("shift_id", "member_group")
+def shift_groups(tables: Warehouse) -> DataFrame:
+    """The student groups that are the ``members`` of each shift whose class group is stored."""
+    groups = tables.read("class_groups").withColumn("members", member_groups("name"))
+    return tables.read("shifts").join(groups, "class_group_id").select("shift_id", "members")
+
+
+def attended_classes(tables: Warehouse) -> DataFrame:
+    """The timed classes, repeated for each ``member_group`` of students that attends them."""
+    members = shift_groups(tables).selectExpr("shift_id", "explode(members) AS member_group")
+    return timed_classes(tables).join(members, "shift_id")

@@ -32,6 +32,9 @@ FIELDS = (
 )
 FIELD_NAMES = [field.name for field in FIELDS]
 
+# The fields that say whose shift a row belongs to.
+SHIFT_FIELDS = ["curso", "unidade_execucao", "turno", "turma"]
+
 # Words with a fixed meaning in uploads: the room of a class that needs none, and the weekday
 # abbreviations from Monday to Sunday.
 NO_ROOM_NEEDED = "Não necessita de sala"

@@ -12,8 +12,9 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from termgrid.runtime import materialize
 from termgrid.sources import filesystem
@@ -22,10 +23,14 @@ _FILE_NAME = "schedule_{}.csv"
 _RECEIPT = "version_id bigint, file_name string, sha256 string"
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``version_id`` and ``binary_file`` of every file in a landing folder."""
+def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The ``version_id`` and ``binary_file`` of every file with content in a landing folder.
+
+    ``reader`` is ``spark.read`` or ``spark.readStream``.
+    """
     return (
-        spark.read.format("binaryFile")
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .load(str(folder), pathGlobFilter=_FILE_NAME.format("*"))
         .select(
             F.regexp_extract("path", r"_(-?[0-9]+)\.csv\z", 1)

@@ -4,8 +4,8 @@ The files arrive as the ``binary_file`` of a ``version_id`` and are taken apart
 functions. Spark's CSV source will not do: it skips blank lines, repairs invalid UTF-8 and open
 quotes silently, and cannot say which record of which file is at fault.
 
-Both readers give one row per record. The header is ``record_no`` 0 and carries the fault of the
-file as a whole, so that every file has a row even if it has no content.
+Both readers give one row per record. The header, ``record_no`` 0 with ``is_header`` set, carries
+the fault of the file as a whole, so that every file has a row even if it has no content.
 """
 
 from __future__ import annotations
@@ -23,10 +23,7 @@ from termgrid.schema import FIELDS
 
 HEADER_LINE = ";".join(field.header for field in FIELDS)
 
-# The faults of a version whose file has not arrived, as opposed to a file that is wrong.
-NO_FILE_FAULTS = ("missing", "empty")
-
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORD = r'((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))*+)\r?\n'
 _FIELD = r'((?:[^";]++|"[^"]*+")*+);'
 _QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
@@ -83,6 +80,12 @@ def read_by_header(files: DataFrame) -> DataFrame:
     return _with_fault(_records(headed), values, too_wide)
 
 
+def with_staged_fault(rows: DataFrame, *rules: str) -> DataFrame:
+    """Make records of rows that were read elsewhere, with the first of ``rules`` they break."""
+    checked = with_costly_columns(rows, found=bulk_fault(rules))
+    return checked.selectExpr(*rows.columns, "false AS is_header", "found.*")
+
+
 def first_faults(records: DataFrame, position: str = "record_no") -> DataFrame:
     """One row per faulty version: its first ``fault`` and a ``cause`` to show the uploader."""
     first = F.min(F.struct(F.col(position).alias("at"), "fault", "field_name"))
@@ -101,6 +104,15 @@ def first_faults(records: DataFrame, position: str = "record_no") -> DataFrame:
     )
 
 
+def status_by_fault() -> Column:
+    """The status that a version's ``fault`` earns it. A file that has not arrived is no error."""
+    return (
+        F.when(F.isnull("fault"), "processed")
+        .when(F.col("fault").isin("missing", "empty"), "pending")
+        .otherwise("error")
+    )
+
+
 def format_record(values: Sequence[Column]) -> Column:
     """The record that reads back as ``values``, without its line end."""
 
@@ -156,4 +168,5 @@ def _fields(record: Column) -> Column:
 def _with_fault(records: DataFrame, values: list[Column], record_fault: Column) -> DataFrame:
     found = F.when(F.col("record_no") == 0, fault(F.col("file_fault"))).otherwise(record_fault)
     checked = with_costly_columns(records, found=found)
-    return checked.select("version_id", "record_no", *values, "found.*")
+    is_header = F.expr("record_no = 0 AS is_header")
+    return checked.select("version_id", "record_no", is_header, *values, "found.*")

@@ -1,9 +1,9 @@
 """A folder of Parquet tables whose changes become visible all at once.
 
 A folder may hold plain tables, ``<table>.parquet``, and tables written by jobs. A job writes new
-Parquet folders under ``<table>/`` and then one small manifest under ``_published/`` that lists
-the folders each table now consists of. Readers only follow the latest manifest, so they never see
-the files of a job that is still running or has died, and nothing is ever overwritten.
+Parquet folders, its *parts*, under ``<table>/`` and then one small manifest under ``_published/``
+that lists the parts each table now consists of. Readers only follow the latest manifest, so they
+never see the files of a job that is still running or has died. Nothing is overwritten or deleted.
 
 A warehouse may stand on a *base*, the folder its job read from. Tables that it has not replaced
 then include the base's rows without copying them. The base's model tables must not change.
@@ -17,23 +17,27 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termgrid.operators.partitioning import union_all
 from termgrid.runtime import materialize, new_folder
 from termgrid.schema import TABLES, columns_of, id_of
 from termgrid.sources import filesystem
 
-# Tables that are read by version are spread over this many folders and sorted by version in each
-# file. A folder per version would mean one tiny file for every upload ever made.
-VERSION_BUCKETS = 16
+# Tables that are read by version are partitioned into this many buckets of versions and sorted by
+# version in each file. A folder per version would mean a tiny file for every upload ever made.
+VERSION_BUCKETS = 8
+
+# So many parts of one size are merged into one, which keeps a table's parts logarithmic in number.
+PARTS_PER_MERGE = 16
 
 
 @dataclass
 class _Table:
-    parts: list[str] = field(default_factory=list)
+    # Each part, oldest first, with the number of loads whose rows it holds.
+    parts: dict[str, int] = field(default_factory=dict)
     columns: dict[str, str] = field(default_factory=dict)
     replaces_base: bool = False
     by_version: bool = False
@@ -44,7 +48,8 @@ class _Table:
 class _Manifest:
     base: str | None = None
     tables: dict[str, _Table] = field(default_factory=dict)
-    highest_ids: dict[str, int] = field(default_factory=dict)
+    # Per id column: the number of a load, and the highest id in use before that load.
+    id_marks: dict[str, tuple[int, int]] = field(default_factory=dict)
     stream_batches: dict[str, int] = field(default_factory=dict)
 
     @classmethod
@@ -68,6 +73,7 @@ class Warehouse:
         if base is not None and (base := filesystem.qualified(spark, str(base))) != self.folder:
             self._manifest.base = base
         self._base = Warehouse(spark, self._manifest.base) if self._manifest.base else None
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def for_output(cls, spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
@@ -84,31 +90,33 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table, with its declared columns if it has any."""
-        rows = self.read_with_origin(table)
-        return rows.selectExpr(*columns_of(table)) if table in TABLES else rows
-
-    def read_with_origin(self, table: str) -> DataFrame:
-        """All rows of a table, including the columns in which loads note where a row is from."""
-        return self._scan(table, self._existing_paths(table))
+        if table not in self._opened:
+            rows = self.read_with_origin(table)
+            self._opened[table] = rows.selectExpr(*columns_of(table)) if table in TABLES else rows
+        return self._opened[table]
 
     def read_or_empty(self, table: str) -> DataFrame:
         """A table of the model, without rows if nothing has been loaded into it yet."""
         if self.has(table):
             return self.read(table)
-        no_row = F.lit(None).cast(f"struct<{TABLES[table]}>").alias("row")
-        return self.spark.range(0).select(no_row).select("row.*").limit(0)
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns_of(table).items())
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
+
+    def read_with_origin(self, table: str) -> DataFrame:
+        """All rows of a table, including the columns in which loads note where a row is from."""
+        return self._scan(table, self._existing_paths(table)).drop("_load")
 
     def read_written(self, table: str) -> DataFrame:
         """Like ``read_with_origin``, but only the rows published in this very folder."""
-        return self._scan(table, self._own_paths(table))
+        return self._scan(table, self._own_paths(table)).drop("_load")
 
     def read_version(self, table: str, version_id: int) -> DataFrame:
         """The rows published here for one version, opening only the files that can hold them."""
         paths = self._own_paths(table)
-        if self._manifest.tables[table].by_version:
+        if self._entry(table).by_version:
             buckets = (f"{path}/bucket={version_id % VERSION_BUCKETS}" for path in paths)
             paths = [bucket for bucket in buckets if filesystem.exists(self.spark, bucket)]
-        return self._scan(table, paths).where(F.col("version_id") == version_id)
+        return self._scan(table, paths).drop("_load").where(F.col("version_id") == version_id)
 
     def feed_of(self, table: str) -> str:
         """Where the files of an incoming table arrive: its plain file or folder."""
@@ -127,12 +135,10 @@ class Warehouse:
         columns = (columns_of(table) if table in TABLES else {}) | entry.columns
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-        if not entry.upsert_key:
+        if not entry.upsert_key or len(paths) == 1:
             return rows
-        if len(paths) > 1:
-            newest_first = Window.partitionBy(*entry.upsert_key).orderBy(F.desc("_load"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("_load", "_age")
+        age = F.row_number().over(Window.partitionBy(*entry.upsert_key).orderBy(F.desc("_load")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _entry(self, table: str) -> _Table:
         if self.has_written(table):
@@ -146,8 +152,8 @@ class Warehouse:
         return paths
 
     def _paths(self, table: str) -> list[str]:
-        own = self._own_paths(table) if self.has_written(table) else []
-        if own and self._manifest.tables[table].replaces_base:
+        own = self._own_paths(table)
+        if own and self._entry(table).replaces_base:
             return own
         plain = f"{self.folder}/{table}.parquet"
         if filesystem.exists(self.spark, plain):
@@ -155,7 +161,8 @@ class Warehouse:
         return [*self._base._paths(table), *own] if self._base else own
 
     def _own_paths(self, table: str) -> list[str]:
-        return [f"{self.folder}/{part}" for part in self._manifest.tables[table].parts]
+        parts = self._entry(table).parts if self.has_written(table) else ()
+        return [f"{self.folder}/{part}" for part in parts]
 
     def _loads_so_far(self) -> int:
         return self._number + (self._base._loads_so_far() if self._base else 0)
@@ -176,20 +183,36 @@ class Warehouse:
 
 
 class Load:
-    """Changes to the tables of a warehouse that nobody sees before ``publish``.
+    """Changes to the tables of a warehouse that nobody sees before they are published.
 
-    Every writing method returns the rows as written. Different tables may be written from
-    different threads. A load that is never published needs no undoing.
+    Used in a ``with`` block, a load is published when the block ends without an error. One that is
+    never published needs no undoing. Every writing method returns the rows as written, and
+    different tables may be written from different threads.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self._number = warehouse._number + 1
         self._manifest = copy.deepcopy(warehouse._manifest)
+        self._numbered_tables: set[str] = set()
+
+    def __enter__(self) -> Load:
+        return self
+
+    def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        if error_type is None:
+            self.publish()
 
     def append(self, table: str, rows: DataFrame, by_version: bool = False) -> DataFrame:
-        """Add rows to a table."""
-        return self._write(table, _cluster_by_version(rows) if by_version else rows, by_version)
+        """Add rows to a table; ``by_version`` lays them out for ``Warehouse.read_version``."""
+        part = self._write_part(table, rows, by_version)
+        inherited = _Table(columns=dict(self.warehouse._entry(table).columns))
+        entry = self._manifest.tables.setdefault(table, inherited)
+        entry.by_version = by_version and (entry.by_version or not entry.parts)
+        entry.parts[part] = 1
+        entry.columns.update(rows.dtypes)
+        reader = self.warehouse.spark.read.schema(rows.schema)
+        return reader.parquet(f"{self.warehouse.folder}/{part}", recursiveFileLookup=True)
 
     def replace(self, table: str, rows: DataFrame, by_version: bool = False) -> DataFrame:
         """Make ``rows`` the whole content of a table."""
@@ -205,13 +228,23 @@ class Load:
 
     def create(self, table: str, rows: DataFrame, by_version: bool = False) -> DataFrame:
         """Add rows to a table of the model under new ids."""
-        rows = _cluster_by_version(rows) if by_version else rows
-        written = self._write(table, self._numbered(rows, id_of(table)), by_version)
-        return self._note_ids(written, id_of(table))
+        return self.append(table, self._numbered(table, rows), by_version)
 
     def with_new_ids(self, table: str, rows: DataFrame) -> DataFrame:
-        """Give rows new ids of a table ahead of writing, so that other tables can share them."""
-        return self._note_ids(materialize(self._numbered(rows, id_of(table))), id_of(table))
+        """Give rows their ids before they are appended to a table, so that others can use them."""
+        return materialize(self._numbered(table, rows))
+
+    def look_up_ids(self, *tables: str) -> None:
+        """Find the highest ids in use in one Spark job; else each table needs a job of its own."""
+        marks = self._manifest.id_marks
+        stale = [table for table in tables if marks.get(id_of(table), (0, 0))[0] != self._number]
+        highest = {}
+        if in_use := [rows for table in stale for rows in self._ids_in_use(table)]:
+            ids = union_all(in_use)
+            highest = ids.selectExpr(*(f"max({c}) AS {c}" for c in ids.columns)).first().asDict()
+        for column in map(id_of, stale):
+            _, before = marks.get(column, (0, 0))
+            marks[column] = self._number, max(before, highest.get(column) or 0)
 
     def note_stream_batch(self, stream: str, batch_id: int) -> None:
         """Record that this load holds a micro-batch, so that a replay of it can be skipped."""
@@ -219,52 +252,61 @@ class Load:
 
     def publish(self) -> None:
         """Show all changes to readers. Raises ``FileExistsError`` if another writer came first."""
+        for table in self._manifest.tables:
+            self._merge_small_parts(table)
         warehouse = self.warehouse
         text = json.dumps(asdict(self._manifest), indent=1)
         filesystem.create_text(warehouse.spark, warehouse._manifest_path(self._number), text)
         warehouse._number, warehouse._manifest = self._number, self._manifest
-
-    def _write(self, table: str, rows: DataFrame, by_version: bool) -> DataFrame:
-        part = f"{table}/{self._number:010d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.warehouse.folder}/{part}"
-        rows.write.parquet(path, partitionBy="bucket" if by_version else None)
-
-        schema = (rows.drop("bucket") if by_version else rows).schema
-        inherited = _Table(columns=dict(self.warehouse._entry(table).columns))
-        entry = self._manifest.tables.setdefault(table, inherited)
-        entry.by_version = by_version and (entry.by_version or not entry.parts)
-        entry.parts.append(part)
-        entry.columns.update({column.name: column.dataType.simpleString() for column in schema})
-        return self.warehouse.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-
-    def _numbered(self, rows: DataFrame, column: str) -> DataFrame:
-        """Number rows above every id in use.
+        warehouse._opened.clear()
+
+    def _merge_small_parts(self, table: str) -> None:
+        """Without this, a stream would leave its readers one more folder per micro-batch."""
+        entry = self._manifest.tables[table]
+        while len(entry.parts) >= PARTS_PER_MERGE:
+            latest = list(entry.parts)[-PARTS_PER_MERGE:]
+            if entry.parts[latest[0]] > entry.parts[latest[-1]]:
+                break
+            rows = self.warehouse._scan(table, [f"{self.warehouse.folder}/{p}" for p in latest])
+            merged = self._write_part(table, rows.hint("rebalance"), entry.by_version)
+            entry.parts[merged] = sum(entry.parts.pop(part) for part in latest)
+
+    def _write_part(self, table: str, rows: DataFrame, by_version: bool) -> str:
+        part = f"{_part_prefix(table, self._number)}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write
+        if by_version:
+            bucketed = rows.selectExpr("*", f"pmod(version_id, {VERSION_BUCKETS}) AS bucket")
+            writer = bucketed.sortWithinPartitions("bucket", "version_id").write.partitionBy("bucket")
+        writer.parquet(f"{self.warehouse.folder}/{part}")
+        return part
+
+    def _numbered(self, table: str, rows: DataFrame) -> DataFrame:
+        """Number rows above every id in use, which a load can do once per table.
 
         Each task numbers its own rows, and a retried task may do so in another order. The result
         must therefore go straight to storage, and be read from there by whatever needs the ids.
         """
-        if column not in self._manifest.highest_ids:
-            self._manifest.highest_ids[column] = self._highest_stored(column)
-        first = F.lit(self._manifest.highest_ids[column] + 1)
-        return rows.select((F.monotonically_increasing_id() + first).alias(column), "*")
-
-    def _highest_stored(self, column: str) -> int:
-        """Ids that point nowhere count too, or a new row would adopt a deleted row's classes."""
-        tables = [table for table in TABLES if column in columns_of(table)]
-        ids = (self.warehouse.read_or_empty(table).select(column) for table in tables)
-        return reduce(DataFrame.union, ids).agg(F.max(column)).first()[0] or 0
-
-    def _note_ids(self, rows: DataFrame, column: str) -> DataFrame:
-        highest = rows.agg(F.max(column)).first()[0]
-        if highest is not None:
-            self._manifest.highest_ids[column] = highest
-        return rows
-
-
-def _cluster_by_version(rows: DataFrame) -> DataFrame:
-    """Rebalancing splits a bucket that a very large version has filled over many files."""
-    return (
-        rows.withColumn("bucket", F.pmod("version_id", F.lit(VERSION_BUCKETS)))
-        .hint("rebalance", "bucket")
-        .sortWithinPartitions("bucket", "version_id")
-    )
+        if table in self._numbered_tables:
+            raise ValueError(f"This load has already given out ids of {table}.")
+        self._numbered_tables.add(table)
+        self.look_up_ids(table)
+        column = id_of(table)
+        _, highest = self._manifest.id_marks[column]
+        return rows.selectExpr(f"monotonically_increasing_id() + {highest + 1}L AS {column}", "*")
+
+    def _ids_in_use(self, table: str) -> list[DataFrame]:
+        """Where a table's highest id can be: in what was added since the last look, or anywhere.
+
+        Ids that point nowhere count too, or a new row would adopt a deleted row's classes.
+        """
+        warehouse, column = self.warehouse, id_of(table)
+        if column in self._manifest.id_marks and warehouse.has_written(table):
+            since = f"{warehouse.folder}/{_part_prefix(table, self._manifest.id_marks[column][0])}"
+            recent = [path for path in warehouse._own_paths(table) if path > since]
+            return [warehouse._scan(table, recent).select(column)]
+        users = [user for user in TABLES if column in columns_of(user) and warehouse.has(user)]
+        return [warehouse.read(user).select(column) for user in users]
+
+
+def _part_prefix(table: str, load_number: int) -> str:
+    return f"{table}/{load_number:010d}"

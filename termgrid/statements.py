@@ -18,9 +18,14 @@ def sql_statements(without_ids: bool = False) -> dict[str, str]:
     SQL cannot predict the ids that a job gives new rows. ``without_ids`` adds the statements for
     such jobs, which leave that column out.
     """
-    views = (_PACKAGE / "shared_views.sql").read_text(encoding="utf-8")
     return {
-        path.name.partition(".")[0]: f"{views}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.name.partition(".")[0]: with_shared_views(path.read_text(encoding="utf-8"))
         for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
         if without_ids or not path.name.endswith(".without_ids.sql")
     }
+
+
+def with_shared_views(select: str) -> str:
+    """Make one complete statement of a query that uses the shared views."""
+    views = (_PACKAGE / "shared_views.sql").read_text(encoding="utf-8")
+    return f"{views}SELECT * FROM (\n{select}\n)"

@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from termgrid.schema import TABLES
 from termgrid.sources.warehouse import Load, Warehouse
 
+POLL_INTERVAL = "5 seconds"
+
 Handler = Callable[[Load, DataFrame], None]
 
 
@@ -36,10 +38,9 @@ def start(
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > warehouse.last_stream_batch(name):
-            load = warehouse.begin()
-            handle(load, batch)
-            load.note_stream_batch(name, batch_id)
-            load.publish()
+            with warehouse.begin() as load:
+                handle(load, batch)
+                load.note_stream_batch(name, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termgrid.plans import views
 from termgrid.plans.bulk_load import set_statuses, write_uploads
+from termgrid.sources import landing
 from termgrid.sources.warehouse import Load, Warehouse
 from termgrid.streaming import feed
 
-POLL_INTERVAL = "5 seconds"
 
-
-def start_watcher(warehouse: Warehouse, interval: str | None = POLL_INTERVAL) -> StreamingQuery:
+def start_watcher(
+    warehouse: Warehouse, interval: str | None = feed.POLL_INTERVAL
+) -> StreamingQuery:
     """Start loading pending versions as files are added to ``schedule_versions``.
 
     A failed version publishes nothing but its status. A finished version is never loaded again;
@@ -50,7 +51,24 @@ def watch_pending_versions(
     )
 
 
+def watch_landing_folder(
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Load ``schedule_<version>.csv`` files as they are moved into a folder; give the outcomes."""
+    warehouse = Warehouse.for_output(spark, data_dir, out_dir)
+    files = landing.read_files(spark.readStream, landing_dir)
+    feed.start(warehouse, "landing", files, _load_files, interval).awaitTermination()
+    return warehouse.read_written(views.VERSION_OUTCOMES)
+
+
 def _load_arrivals(load: Load, arrivals: DataFrame) -> None:
     latest_file = F.expr("max_by(binary_file, (length(binary_file) > 0, uploaded_at))")
-    files = arrivals.groupBy("version_id").agg(latest_file.alias("binary_file"))
+    _load_files(load, arrivals.groupBy("version_id").agg(latest_file.alias("binary_file")))
+
+
+def _load_files(load: Load, files: DataFrame) -> None:
     set_statuses(load, write_uploads(load, views.unfinished(load.warehouse, files)))
