@@ -15,30 +15,34 @@ def frequent_bundles(requests: DataFrame, one_in: int) -> DataFrame:
     ``requests`` has a ``schedule_id``, a ``feature_id`` and whether the request is ``met``. Gives
     ``feature_ids``, ``requesting_classes``, ``satisfied_classes`` and ``support``.
 
-    Classes with the same requests are counted as one weighted basket. Sets then grow by one
-    feature per level, and only those found frequent grow further, so a long basket never has all
-    its subsets listed.
+    Rare features are dropped first, and classes left with the same requests count as one weighted
+    basket. Sets then grow by one feature per level, and only those found frequent grow further, so
+    a long basket never has all its subsets listed.
     """
-    baskets = (
+    with scratch_tables(requests.sparkSession) as keep:
+        requests = keep(requests)
+        total = requests.select("schedule_id").distinct().count()
+        least = -(-total // one_in)
+        common = requests.groupBy("feature_id").count().where(F.col("count") >= least)
+        growing = keep(_baskets(join_lookup(requests, common, "feature_id", "left_semi")))
+        levels = []
+        while not levels or not growing.isEmpty():
+            levels.append(grown := _grow(growing))
+            unfinished = grown.where("size(rest) > 0")
+            growing = keep(join_lookup(unfinished, _count(grown, least), "feature_ids", "left_semi"))
+        support = F.try_divide("requesting_classes", F.lit(total))
+        return materialize(_count(union_all(levels), least).withColumn("support", support))
+
+
+def _baskets(requests: DataFrame) -> DataFrame:
+    """The different requests of classes, each as the ``rest`` that an empty set can grow by."""
+    return (
         requests.groupBy("schedule_id")
         .agg(F.expr("sort_array(collect_list((feature_id, met))) AS rest"))
         .groupBy("rest")
         .agg(F.count("*").alias("classes"))
         .selectExpr("*", "cast(array() AS array<bigint>) AS feature_ids", "true AS satisfied")
     )
-    with scratch_tables(requests.sparkSession) as keep:
-        growing, levels = keep(baskets), []
-        total = growing.agg(F.sum("classes")).first()[0] or 0
-        while True:
-            grown = _grow(growing)
-            frequent = _count(grown).where(F.col("requesting_classes") * one_in >= total)
-            levels.append(frequent)
-            unfinished = grown.where("size(rest) > 0")
-            growing = keep(join_lookup(unfinished, frequent, "feature_ids", "left_semi"))
-            if growing.isEmpty():
-                break
-        support = F.try_divide("requesting_classes", F.lit(total))
-        return materialize(union_all(levels).withColumn("support", support))
 
 
 def _grow(sets: DataFrame) -> DataFrame:
@@ -51,8 +55,12 @@ def _grow(sets: DataFrame) -> DataFrame:
     )
 
 
-def _count(sets: DataFrame) -> DataFrame:
-    return sets.groupBy("feature_ids").agg(
-        F.sum("classes").alias("requesting_classes"),
-        F.expr("sum(if(satisfied, classes, 0)) AS satisfied_classes"),
+def _count(sets: DataFrame, least: int) -> DataFrame:
+    return (
+        sets.groupBy("feature_ids")
+        .agg(
+            F.sum("classes").alias("requesting_classes"),
+            F.expr("sum(if(satisfied, classes, 0)) AS satisfied_classes"),
+        )
+        .where(F.col("requesting_classes") >= least)
     )

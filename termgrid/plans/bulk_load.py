@@ -17,7 +17,7 @@ from termgrid.operators import registration, rules
 from termgrid.operators.admission import ambiguous_versions
 from termgrid.operators.classes import build_classes
 from termgrid.operators.links import SlotPools, with_feature_ids, with_feature_names
-from termgrid.operators.partitioning import key_list, on_all_cores, union_all
+from termgrid.operators.partitioning import join_lookup, key_list, on_all_cores, union_all
 from termgrid.plans import views
 from termgrid.runtime import concurrently, materialize, new_folder
 from termgrid.schema import FEATURE_LISTS, SHIFT_FIELDS, columns_of
@@ -179,11 +179,8 @@ def _judge(tables: Warehouse, records: DataFrame, position: str) -> _Judgement:
 
     versions = summary.select("version_id").distinct()
     faults = uploads.first_faults(summary, position)
-    version_count, sound = concurrently(
-        tables.spark,
-        versions.count,
-        lambda: materialize(summary.where("NOT is_header").join(faults, "version_id", "left_anti")),
-    )
+    faultless = join_lookup(summary.where("NOT is_header"), faults, "version_id", "left_anti")
+    version_count, sound = concurrently(tables.spark, versions.count, lambda: materialize(faultless))
     ambiguous = ambiguous_versions(
         sound.withColumn("lists_features", lists_features()),
         version_count,

@@ -223,7 +223,7 @@ def import_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     parsed = materialize(read_by_header(files))
     unreadable = first_faults(parsed)
-    readable = parsed.where("NOT is_header").join(unreadable, "version_id", "left_anti")
+    readable = join_lookup(parsed.where("NOT is_header"), unreadable, "version_id", "left_anti")
     checked = with_costly_columns(readable.drop("fault", "field_name"), found=import_fault())
     checked = materialize(checked.select("*", "found.*").drop("found"))
     records = until_first_bad(checked, ["version_id"], "record_no", "fault IS NOT NULL")

@@ -135,7 +135,7 @@ def _write_sound_files(warehouse: Warehouse, table: str, records: DataFrame) ->
     refused = uploads.first_faults(records)
     sound = (
         records.where("NOT is_header")
-        .join(refused, "version_id", "left_anti")
+        .transform(join_lookup, refused, "version_id", "left_anti")
         .select("version_id", "record_no", *FIELD_NAMES)
     )
     with warehouse.begin() as load:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termgrid.functions.text import member_groups
 from termgrid.operators.classes import describe_shifts, in_latest_version
 from termgrid.operators.intervals import timed
+from termgrid.operators.partitioning import join_lookup
 from termgrid.operators.rules import with_all_rules
 from termgrid.sources.warehouse import Warehouse
 
@@ -49,7 +50,7 @@ def unfinished(tables: Warehouse, rows: DataFrame) -> DataFrame:
     if not tables.has(VERSION_OUTCOMES):
         return rows
     finished = tables.read(VERSION_OUTCOMES).where("status != 'pending'")
-    return rows.join(finished, "version_id", "left_anti")
+    return join_lookup(rows, finished, "version_id", "left_anti")
 
 
 def not_written_yet(tables: Warehouse, table: str, rows: DataFrame) -> DataFrame:

@@ -134,7 +134,12 @@ class Warehouse:
         entry = self._entry(table)
         columns = (columns_of(table) if table in TABLES else {}) | entry.columns
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        # A plain table may keep columns in its folder names, whereas a part's buckets are no column.
+        plain = [path for path in paths if path.endswith(".parquet")]
+        scans = [self.spark.read.schema(schema).parquet(path).selectExpr(*columns) for path in plain]
+        if (parts := paths[len(plain) :]) or not plain:
+            scans.append(self.spark.read.schema(schema).parquet(*parts, recursiveFileLookup=True))
+        rows = union_all(scans)
         if not entry.upsert_key or len(paths) == 1:
             return rows
         age = F.row_number().over(Window.partitionBy(*entry.upsert_key).orderBy(F.desc("_load")))

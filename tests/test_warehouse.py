@@ -44,6 +44,12 @@ def test_a_missing_table_is_an_error(warehouse):
         warehouse.read("quality_issues")
 
 
+def test_a_plain_table_may_be_partitioned_by_a_column(spark, tmp_path):
+    subjects = spark.sql("SELECT 1L AS subject_id, 'Ótica' AS name, 2L AS program_id")
+    subjects.write.partitionBy("subject_id").parquet(str(tmp_path / "subjects.parquet"))
+    assert bag(Warehouse(spark, tmp_path).read("subjects")) == bag([(1, "Ótica", 2)])
+
+
 def test_many_loads_keep_ids_unique_upserts_current_and_parts_few(spark, warehouse, monkeypatch):
     monkeypatch.setattr(storage, "PARTS_PER_MERGE", 3)
     for number in range(10):
