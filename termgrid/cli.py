@@ -35,7 +35,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(JOBS.items()):
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _add_parameters(command, job)
         command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")

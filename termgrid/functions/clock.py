@@ -43,7 +43,8 @@ def time_digits(text: Column | str) -> Column:
 
 def seconds_of(digits: str) -> Column:
     """The seconds after midnight of a column of ``time_digits``."""
-    return F.expr(f"int({digits} div 10000 * {HOUR} + {digits} div 100 % 100 * 60 + {digits} % 100)")
+    hours, minutes, seconds = f"{digits} div 10000", f"{digits} div 100 % 100", f"{digits} % 100"
+    return F.expr(f"int({hours} * {HOUR} + {minutes} * 60 + {seconds})")
 
 
 def clock_text(seconds: str) -> Column:

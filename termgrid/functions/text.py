@@ -10,9 +10,6 @@ from termgrid.schema import FEATURE_LISTS, NO_ROOM_NEEDED
 # Tab, LF, VT, FF, CR, the byte order mark and every Unicode separator.
 WHITE_SPACE = r"[\t\n\x0B\f\r\x{FEFF}\p{Z}]"
 
-# Text without any of these characters has no white space but the space, which is quick to check.
-_UNCOMMON = r"[^\x20-\x7E\xA1-\x{167F}]"
-
 
 def as_column(value: Column | str) -> Column:
     """A column given either as itself or by its name."""
@@ -62,10 +59,13 @@ def list_items(text: Column | str) -> Column:
 
 def clean_list_items(text: Column | str) -> Column:
     """Like ``list_items``, as the row-wise load reads them: stripped of all white space."""
-    tidy = F.when(
-        as_column(text).rlike(_UNCOMMON), _tighten_commas(strip_white_space(text), WHITE_SPACE)
-    )
-    return _split(text, tidy.otherwise(_without_spaces(text)))
+    thorough = _tighten_commas(strip_white_space(text), WHITE_SPACE)
+    return _split(text, F.when(is_plain(text), _without_spaces(text)).otherwise(thorough))
+
+
+def is_plain(text: Column | str) -> Column:
+    """A quick test that is only true of texts without any white space other than the space."""
+    return ~as_column(text).rlike(r"[^\x20-\x7E\xA1-\x{167F}]")
 
 
 def member_groups(class_group_name: Column | str) -> Column:

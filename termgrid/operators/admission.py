@@ -74,7 +74,7 @@ def as_faults(ambiguous: DataFrame) -> DataFrame:
 
 def _subject_claims(descriptions: DataFrame, programs: DataFrame, subjects: DataFrame) -> DataFrame:
     """One claim per version and subject name. Its programme tells a subject from its namesakes."""
-    described = _with_namesakes(descriptions.where("unidade_execucao IS NOT NULL"), "curso", programs)
+    described = _with_namesakes(descriptions.dropna(subset="unidade_execucao"), "curso", programs)
     stored = subjects.selectExpr(_STORED, "subject_id", "name AS unidade_execucao", "program_id")
     stored = _named_in(descriptions, stored, "unidade_execucao").join(
         programs.selectExpr("program_id", "name AS curso"), "program_id", "left"
@@ -95,7 +95,7 @@ def _shift_claims(
 
     Shifts with one ``member``, the names of their subject and group, differ in ``variant``.
     """
-    described = _with_namesakes(descriptions.where("turno IS NOT NULL"), "turma", groups)
+    described = _with_namesakes(descriptions.dropna(subset="turno"), "turma", groups)
     stored = (
         _named_in(descriptions, shifts.selectExpr(_STORED, "*", "name AS turno"), "turno")
         .join(subjects.selectExpr("subject_id", "name AS unidade_execucao"), "subject_id", "left")

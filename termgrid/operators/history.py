@@ -27,8 +27,8 @@ def over_earlier_versions(
     """
 
     def running(window: str) -> dict[str, Column]:
-        earlier = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return {name: F.expr(f"{how}({name}) OVER ({earlier})") for name, (how, _) in totals.items()}
+        earlier = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        return {name: F.expr(f"{how}({name}) {earlier}") for name, (how, _) in totals.items()}
 
     rows = rows.withColumns({name: F.expr(value) for name, (_, value) in totals.items()})
     if versions is not None and versions <= VERSIONS_PER_BLOCK:

@@ -103,11 +103,8 @@ def displaced(intervals: DataFrame, day: Sequence[str], owner: str) -> DataFrame
         .agg(F.max(F.struct("ends", owner)).alias("alongside"))
         .withColumn("before", F.max("alongside").over(earlier))
     )
-    return (
-        join_lookup(rows, holders, [*day, "starts"])
-        .where(f"alongside.{owner} != {owner} OR before.{owner} != {owner} AND before.ends > starts")
-        .select(intervals.columns)
-    )
+    held = f"alongside.{owner} != {owner} OR (before.{owner} != {owner} AND before.ends > starts)"
+    return join_lookup(rows, holders, [*day, "starts"]).where(held).select(intervals.columns)
 
 
 def clashing_bookings(intervals: DataFrame, day: Sequence[str], owner: str) -> DataFrame:
@@ -121,10 +118,9 @@ def clashing_bookings(intervals: DataFrame, day: Sequence[str], owner: str) -> D
     hourly = per_hour(intervals.groupBy(*intervals.columns).agg(F.count("*").alias("copies")))
     every_stripe = F.explode(F.expr("sequence(0L, stripes - 1)"))
     own_stripe = F.pmod(F.xxhash64(owner), "stripes")
-    a, b = (
-        hourly.select(*day, "hour", stripe.alias("stripe"), F.struct(*booking, "copies").alias(side))
-        for side, stripe in (("a", every_stripe), ("b", own_stripe))
-    )
+    whole = F.struct(*booking, "copies")
+    a = hourly.select(*day, "hour", every_stripe.alias("stripe"), whole.alias("a"))
+    b = hourly.select(*day, "hour", own_stripe.alias("stripe"), whole.alias("b"))
     begins = "greatest(a.starts, b.starts)"
     return (
         a.join(b, [*day, "hour", "stripe"])

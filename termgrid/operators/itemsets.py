@@ -27,9 +27,9 @@ def frequent_bundles(requests: DataFrame, one_in: int) -> DataFrame:
         growing = keep(_baskets(join_lookup(requests, common, "feature_id", "left_semi")))
         levels = []
         while not levels or not growing.isEmpty():
-            levels.append(grown := _grow(growing))
-            unfinished = grown.where("size(rest) > 0")
-            growing = keep(join_lookup(unfinished, _count(grown, least), "feature_ids", "left_semi"))
+            levels.append(_grow(growing))
+            unfinished, frequent = levels[-1].where("size(rest) > 0"), _count(levels[-1], least)
+            growing = keep(join_lookup(unfinished, frequent, "feature_ids", "left_semi"))
         support = F.try_divide("requesting_classes", F.lit(total))
         return materialize(_count(union_all(levels), least).withColumn("support", support))
 

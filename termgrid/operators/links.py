@@ -14,7 +14,7 @@ from termgrid.schema import FEATURE_LISTS
 
 # Rows that agree on these are one slot, and the bulk load pools their features.
 SLOT = ["version_id", "turno", "start_time", "end_time", "class_date"]
-_HAS_SLOT = " AND ".join(f"{column} IS NOT NULL" for column in SLOT)
+HAS_SLOT = " AND ".join(f"{column} IS NOT NULL" for column in SLOT)
 
 Items = Callable[[str], Column]
 
@@ -37,20 +37,22 @@ class SlotPools:
     def __init__(self, rows: DataFrame):
         # A hash is cheaper to count than a slot, and a collision only pools a row with itself.
         hashed = rows.withColumn("hash", F.xxhash64(*SLOT))
-        counts = hashed.where(_HAS_SLOT).groupBy("hash").count()
+        counts = hashed.where(HAS_SLOT).groupBy("hash").count()
         shared = key_list(counts.where("count > 1").select("hash"))
         self._alone = hashed.join(shared, "hash", "left_anti").drop("hash")
         self._sharing = materialize(hashed.join(shared, "hash", "left_semi").drop("hash"))
 
     def features(self, row_id: str) -> DataFrame:
-        """Each row's id and version with every ``feature_type`` and ``feature_name`` of its slot."""
-        own = own_features(self._alone.where(_HAS_SLOT), list_items, row_id, "version_id")
+        """Each row's id and version per ``feature_type`` and ``feature_name`` of its slot."""
+        own = own_features(self._alone.where(HAS_SLOT), list_items, row_id, "version_id")
         pooled = own_features(self._sharing, list_items, *SLOT).distinct()
         return own.union(join_lookup(self._sharing, pooled, SLOT).select(own.columns))
 
     def with_missing(self) -> DataFrame:
-        """The rows with ``missing_by_slot``: how many pooled requested items are not real ones."""
-        own = F.when(F.expr(_HAS_SLOT), missing_in_row(list_items)).otherwise(0)
+        """Add ``missing_by_slot``, the pooled requested items that are not real ones, and whether
+        the row is ``alone`` in its slot.
+        """
+        own = F.when(F.expr(HAS_SLOT), missing_in_row(list_items)).otherwise(0)
         per_slot = (
             own_features(self._sharing, list_items, *SLOT)
             .groupBy(*SLOT, "feature_name")
@@ -59,7 +61,8 @@ class SlotPools:
             .agg(F.expr("int(count_if(missing)) AS missing_by_slot"))
         )
         pooled = join_lookup(self._sharing, per_slot, SLOT, "left").fillna(0, "missing_by_slot")
-        return with_costly_columns(self._alone, missing_by_slot=own).unionByName(pooled)
+        alone = with_costly_columns(self._alone.selectExpr("*", "true alone"), missing_by_slot=own)
+        return alone.unionByName(pooled.selectExpr("*", "false alone"))
 
 
 def missing_in_row(items: Items) -> Column:

@@ -129,9 +129,10 @@ def _with_allowed_rooms(troubled: DataFrame, packed: DataFrame, equipped: DataFr
     may_stay = f"size(array_except(problems, {HOUSING_PROBLEMS})) > 0"
     seeking = troubled.where("room_id IS NOT NULL OR badly_housed").drop("word", "bit")
     suitable = vacancies.suitable(seeking.select(*vacancies.PROFILE).distinct(), packed, equipped)
-    others = seeking.join(suitable, vacancies.PROFILE).selectExpr(*SERIES, "word", "rooms", "0L own")
     return (
-        others.union(troubled.selectExpr(*SERIES, "word", "0L", "bit"))
+        seeking.join(suitable, vacancies.PROFILE)
+        .selectExpr(*SERIES, "word", "rooms", "0L AS own")
+        .union(troubled.selectExpr(*SERIES, "word", "0L AS rooms", "bit AS own"))
         .groupBy(*SERIES, "word")
         .agg(F.bit_or("own").alias("own"), F.bit_or("rooms").alias("rooms"))
         .join(troubled.drop("word"), SERIES)
@@ -175,7 +176,8 @@ def _open_places(waiting: DataFrame, booked: DataFrame) -> DataFrame:
 
     starts = f"array_union(sequence({OPENS}, {CLOSES}, {HALF_HOUR}), array(old.starts))"
     attendable = f"starts >= {OPENS} AND ends <= {CLOSES} AND during & nvl(students_busy, 0) = 0"
-    unwanted = F.expr("saturday AND weekday = old.weekday") & (clock_text("starts") == UNWANTED_START)
+    on_saturday = F.expr("saturday AND weekday = old.weekday")
+    unwanted = on_saturday & (clock_text("starts") == UNWANTED_START)
     free = F.expr(
         "aggregate(nvl(rooms_busy, array()), rooms, "
         "(free, busy) -> if(busy.during & during = 0, free, free & ~busy.rooms))"

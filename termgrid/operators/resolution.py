@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termgrid.functions.faults import rejection
 from termgrid.functions.text import room_name, stated_capacity, stated_enrollment
 from termgrid.operators.classes import with_class_times
-from termgrid.operators.partitioning import join_lookup
+from termgrid.operators.partitioning import join_lookup, with_costly_columns
 
 
 def normalise(rows: DataFrame) -> DataFrame:
@@ -32,6 +33,11 @@ def normalise(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_rejection(rows: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a batch row cannot be loaded, if any, and the ``bad_value``."""
+    return with_costly_columns(rows, rejection=rejection()).select(*rows.columns, "rejection.*")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """For each key without a null, the row with the lowest ``order``."""
     others = [column for column in rows.columns if column not in (*key, order)]

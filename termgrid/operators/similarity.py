@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termgrid.operators.partitioning import join_lookup
+from termgrid.operators.partitioning import join_lookup, spread, with_costly_columns
 from termgrid.runtime import materialize
 
 # Two sets that overlap by 0.8 agree on one of 16 bands of 4 min-hashes 9,998 times in 10,000.
@@ -104,13 +104,16 @@ def _candidates(families: DataFrame) -> DataFrame:
 
 
 def _estimate(pairs: DataFrame, families: DataFrame) -> DataFrame:
-    """The lowest hashes of the union are a fair sample of it; count those that both sets have."""
+    """Up to the lower of their limits two sketches hold every hash of both sets: a fair sample."""
+    limit = f"if(size(lowest) < {_SKETCH_SIZE}, NULL, array_max(lowest))"
     for side in "ab":
-        sketch = families.selectExpr(f"family AS family_{side}", f"lowest AS {side}")
-        pairs = join_lookup(pairs, sketch, f"family_{side}")
-    sample = f"slice(sort_array(array_union(a, b)), 1, {_SKETCH_SIZE})"
-    return pairs.selectExpr("*", f"explode(array({sample})) AS sample").selectExpr(
-        "family_a",
-        "family_b",
-        "size(array_intersect(array_intersect(sample, a), b)) / size(sample) AS overlap",
+        family = f"family_{side}"
+        sketch = families.selectExpr("family", "lowest", limit).toDF(family, side, f"to_{side}")
+        pairs = join_lookup(pairs, sketch, family)
+    beyond = "size(filter(if(to_a <=> least(to_a, to_b), b, a), hash -> hash > least(to_a, to_b)))"
+    return (
+        spread(pairs, "family_a", "family_b")
+        .transform(with_costly_columns, both=F.size(F.array_intersect("a", "b")))
+        .transform(with_costly_columns, either=F.expr(f"size(a) + size(b) - {beyond} - both"))
+        .selectExpr("family_a", "family_b", "both / either AS overlap")
     )

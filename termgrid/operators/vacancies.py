@@ -67,7 +67,7 @@ def equipment(classes: DataFrame, links: DataFrame, packed: DataFrame) -> DataFr
 def large_enough(profiles: DataFrame, packed: DataFrame) -> DataFrame:
     """Each profile with every ``word`` that has ``rooms`` for its ``enrollment``."""
     words = packed.groupBy(*WORD).agg(F.expr("collect_list((capacity, bit)) AS members"))
-    fitting = "aggregate(members, 0L, (fit, room) -> fit | if(room.capacity >= enrollment, room.bit, 0))"
+    fitting = "aggregate(members, 0L, (fit, r) -> fit | if(r.capacity >= enrollment, r.bit, 0))"
     return (
         join_lookup(profiles, words, "version_id")
         .where("array_max(members.capacity) >= enrollment")
@@ -181,7 +181,9 @@ def _hand_out(bids: DataFrame) -> DataFrame:
     """Serve the bids with the fewest choices first, each with its smallest room still free."""
 
     def serve(served: Column, bid: Column) -> Column:
-        during = F.filter(served, lambda s: (s["starts"] < bid["ends"]) & (bid["starts"] < s["ends"]))
+        during = F.filter(
+            served, lambda other: (other["starts"] < bid["ends"]) & (bid["starts"] < other["ends"])
+        )
         free = F.aggregate(
             during, bid["rooms"], lambda rooms, other: rooms.bitwiseAND(F.bitwise_not(other["bit"]))
         )

@@ -53,11 +53,8 @@ def flag_anomalous_versions(
         spark, lambda: counted(*_UNDATED_FIELDS), lambda: counted("dia", "dia_da_semana")
     )
     lineage = materialize(_previous_versions(rows))
-    signals = materialize(
-        union_all(
-            [_row_signals(rows), _date_signals(dates), _misplaced(rows), _lost_programs(rows, lineage)]
-        )
-    )
+    own_signals = [_row_signals(rows), _date_signals(dates), _misplaced(rows)]
+    signals = materialize(union_all([*own_signals, _lost_programs(rows, lineage)]))
     norms = signals.groupBy("signal").agg(F.percentile_approx("share", [0.5, 0.9]).alias("norm"))
     spread = f"greatest((norm[1] - norm[0]) / {_P90_DEVIATIONS}, {_LEAST_SPREAD})"
     reason = F.when(F.col("score") >= threshold, F.col("signal"))
@@ -161,11 +158,11 @@ def _previous_versions(rows: DataFrame) -> DataFrame:
 
 
 def _lost_programs(rows: DataFrame, lineage: DataFrame) -> DataFrame:
-    programs = rows.where("curso IS NOT NULL").groupBy("version_id", "curso").agg(
-        F.sum("rows").alias("rows")
-    )
+    named = rows.where("curso IS NOT NULL")
+    programs = named.groupBy("version_id", "curso").agg(F.sum("rows").alias("rows"))
+    before = programs.withColumnRenamed("version_id", "previous_version_id")
     return (
-        lineage.join(programs.withColumnRenamed("version_id", "previous_version_id"), "previous_version_id")
+        lineage.join(before, "previous_version_id")
         .join(programs.withColumnRenamed("rows", "rows_now"), ["version_id", "curso"], "left")
         .transform(_shares, lost_programs=F.isnull("rows_now"))
     )

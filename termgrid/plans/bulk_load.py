@@ -179,8 +179,8 @@ def _judge(tables: Warehouse, records: DataFrame, position: str) -> _Judgement:
 
     versions = summary.select("version_id").distinct()
     faults = uploads.first_faults(summary, position)
-    faultless = join_lookup(summary.where("NOT is_header"), faults, "version_id", "left_anti")
-    version_count, sound = concurrently(tables.spark, versions.count, lambda: materialize(faultless))
+    rest = join_lookup(summary.where("NOT is_header"), faults, "version_id", "left_anti")
+    version_count, sound = concurrently(tables.spark, versions.count, lambda: materialize(rest))
     ambiguous = ambiguous_versions(
         sound.withColumn("lists_features", lists_features()),
         version_count,

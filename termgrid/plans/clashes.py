@@ -95,7 +95,7 @@ def _group_clashes(tables: Warehouse) -> DataFrame:
 
 
 def _shift_clashes(classes: DataFrame, resource: str) -> DataFrame:
-    """Each overlap of two shifts on a resource, with the number of ``class_pairs`` it stands for."""
+    """Each overlap of two shifts on a resource, with its number of ``class_pairs``."""
     day = ["version_id", resource, "class_date"]
     intervals = contested(classes.select(*day, "shift_id", "starts", "ends"), day, "shift_id")
     return clashing_bookings(intervals, day, "shift_id").selectExpr(

@@ -65,7 +65,7 @@ def repair_timetable(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _new_places(classes: DataFrame, weekdays: DataFrame) -> DataFrame:
-    """Each class's ``change`` and ``new`` place, given where its series goes ``to``, if anywhere."""
+    """Each class's ``change`` and ``new`` place, given where its series goes ``to``."""
     day_ids = weekdays.selectExpr("abbreviation", "weekday_id AS new_weekday_id")
     day_ids = first_per_key(day_ids, ["abbreviation"], "new_weekday_id")
     new = F.struct(

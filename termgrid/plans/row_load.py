@@ -6,19 +6,17 @@ only its own row's features, and keeps the rows that precede a bad one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.functions.faults import import_fault, rejection
+from termgrid.functions.faults import import_fault
 from termgrid.functions.text import clean_list_items
 from termgrid.operators.links import own_features, with_feature_ids
 from termgrid.operators.partitioning import join_lookup, union_all, with_costly_columns
-from termgrid.operators.resolution import first_per_key, normalise, until_first_bad
-from termgrid.plans import views
+from termgrid.operators.resolution import normalise, until_first_bad, with_rejection
+from termgrid.plans import entities, views
 from termgrid.runtime import concurrently, materialize
-from termgrid.schema import FEATURE_LISTS, NATURAL_KEYS, SHIFT_FIELDS, id_of
+from termgrid.schema import FEATURE_LISTS, NATURAL_KEYS, SHIFT_FIELDS
 from termgrid.sources import landing
 from termgrid.sources.uploads import first_faults, read_by_header, status_by_fault
 from termgrid.sources.warehouse import Load, Warehouse
@@ -53,138 +51,6 @@ def import_landed_files(
     return import_files(warehouse, views.unfinished(warehouse, files))
 
 
-def validate_batch_rows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Split batch rows into ``loadable_rows`` and ``rejected_rows``, and give the rejects."""
-    warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    rows = materialize(with_rejection(warehouse.read("batch_rows").distinct()))
-    loadable = rows.where("reason IS NULL").drop("reason", "bad_value")
-    with warehouse.begin() as load:
-        _, rejected = concurrently(
-            spark,
-            lambda: load.replace("loadable_rows", loadable),
-            lambda: load.replace("rejected_rows", rows.where("reason IS NOT NULL")),
-        )
-    return rejected.select("row_id", *BATCH, "reason", "bad_value")
-
-
-def normalise_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the enrolment, room, capacity, times and date out of each batch row's loose text."""
-    return (
-        normalise(Warehouse(spark, data_dir).read("batch_rows"))
-        .select(
-            "row_id",
-            "version_id",
-            "enrollment",
-            "room_name",
-            "capacity",
-            "start_time",
-            "end_time",
-            "class_date",
-        )
-        .distinct()
-    )
-
-
-def find_or_create_shifts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Resolve each shift name in the batches to one shift, creating it from its first row."""
-    warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    rows = normalise(warehouse.read("batch_rows").dropna(subset=SHIFT_FIELDS))
-    descriptions = _shift_descriptions(rows, "row_id")
-    stored = warehouse.read_or_empty("shifts").selectExpr("shift_id", "shift_id stored_shift_id")
-
-    with warehouse.begin() as load:
-        resolved = _resolve_shifts(load, descriptions, "row_id")
-
-    return (
-        descriptions.groupBy(F.col("turno").alias("name"))
-        .agg(F.min("row_id").alias("first_row_id"))
-        .join(resolved, "name")
-        .join(stored, "shift_id", "left")
-        .join(views.shift_names(warehouse), "shift_id")
-        .select(
-            "name",
-            "stored_shift_id",
-            "first_row_id",
-            "program_name",
-            "subject_name",
-            "class_group_name",
-            "enrollment",
-        )
-    )
-
-
-def find_or_create_rooms(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Resolve each room named in the batches, creating it with its first row's capacity."""
-    warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    named = materialize(_named_rooms(normalise(warehouse.read("batch_rows")), "row_id"))
-    stored = first_per_key(warehouse.read_or_empty("class_rooms"), ["name"], "room_id")
-
-    with warehouse.begin() as load:
-        find_or_create(load, "class_rooms", named.drop("row_id"), ["name"])
-
-    return (
-        named.withColumnRenamed("capacity", "stated")
-        .join(stored, "name", "left")
-        .selectExpr(
-            "name",
-            "room_id AS stored_room_id",
-            "row_id AS first_row_id",
-            "if(room_id IS NULL, stated, capacity) AS capacity",
-        )
-    )
-
-
-def find_or_create_weekdays(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Resolve each weekday abbreviation in the batches, creating a nameless weekday if need be."""
-    warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    used = materialize(
-        warehouse.read("batch_rows")
-        .where("dia_da_semana IS NOT NULL")
-        .groupBy(F.col("dia_da_semana").alias("abbreviation"))
-        .agg(F.min("row_id").alias("first_row_id"), F.count_distinct("row_id").alias("row_count"))
-    )
-    stored = first_per_key(warehouse.read_or_empty("weekdays"), ["abbreviation"], "weekday_id")
-
-    with warehouse.begin() as load:
-        find_or_create(load, "weekdays", used.select("abbreviation"), ["abbreviation"])
-
-    return used.join(stored, "abbreviation", "left").selectExpr(
-        "abbreviation", "weekday_id AS stored_weekday_id", "name", "first_row_id", "row_count"
-    )
-
-
-def link_features_by_row(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Link each sound batch row to the features in its own lists, creating the unknown ones.
-
-    The links replace the table ``batch_row_features``.
-    """
-    warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    sound = with_rejection(warehouse.read("batch_rows")).where("reason IS NULL")
-    rows = materialize(sound.select("row_id", *FEATURE_LISTS.values()).distinct())
-    stored = warehouse.read_or_empty("room_features").selectExpr(
-        "feature_id", "feature_id AS stored_feature_id"
-    )
-
-    with warehouse.begin() as load:
-        features = _resolve_features(load, rows).withColumnRenamed("name", "feature_name")
-        links = join_lookup(own_features(rows, clean_list_items, "row_id"), features, "feature_name")
-        links = load.replace("batch_row_features", links)
-
-    return links.join(stored, "feature_id", "left").select(
-        "row_id", "feature_type", "feature_name", "stored_feature_id"
-    )
-
-
 def load_batches(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Load and publish batches of rows, and return their rows of the table ``batch_outcomes``.
 
@@ -262,11 +128,6 @@ def import_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return outcomes
 
 
-def with_rejection(rows: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a batch row cannot be loaded, if any, and the ``bad_value``."""
-    return with_costly_columns(rows, rejection=rejection()).select(*rows.columns, "rejection.*")
-
-
 def write_rows(load: Load, rows: DataFrame, order: str) -> None:
     """Write a class and its links for each sound row, and whatever the rows name anew.
 
@@ -292,66 +153,25 @@ def write_rows(load: Load, rows: DataFrame, order: str) -> None:
 
     def write_classes() -> None:
         abbreviations = classes.select("abbreviation").distinct()
-        named_rooms = _named_rooms(classes, order).drop(order)
+        named_rooms = entities.named_rooms(classes, order).drop(order)
+        descriptions = entities.shift_descriptions(classes, order)
         shifts, rooms, weekdays = concurrently(
             rows.sparkSession,
-            lambda: _resolve_shifts(load, _shift_descriptions(classes, order), order),
-            lambda: find_or_create(load, "class_rooms", named_rooms, ["name"]),
-            lambda: find_or_create(load, "weekdays", abbreviations, ["abbreviation"]),
+            lambda: entities.resolve_shifts(load, materialize(descriptions), order),
+            lambda: entities.find_or_create(load, "class_rooms", named_rooms, ["name"]),
+            lambda: entities.find_or_create(load, "weekdays", abbreviations, ["abbreviation"]),
         )
-        found = join_lookup(classes, shifts.withColumnRenamed("name", "turno"), "turno")
-        found = join_lookup(found, rooms.withColumnRenamed("name", "room_name"), "room_name", "left")
-        found = join_lookup(found, weekdays, "abbreviation").select(
-            "schedule_id", "version_id", "shift_id", "room_id", "weekday_id", *times, order
+        found = (
+            join_lookup(classes, shifts.toDF("turno", "shift_id"), "turno")
+            .transform(join_lookup, rooms.toDF("room_name", "room_id"), "room_name", "left")
+            .transform(join_lookup, weekdays, "abbreviation")
+            .select("schedule_id", "version_id", "shift_id", "room_id", "weekday_id", *times, order)
         )
         load.append("schedules", found, by_version=True)
 
     def write_links() -> None:
         named = own_features(classes, clean_list_items, "schedule_id", "version_id")
-        links = with_feature_ids(named, _resolve_features(load, classes))
+        links = with_feature_ids(named, entities.resolve_features(load, classes))
         load.append("schedule_features", links, by_version=True)
 
     concurrently(rows.sparkSession, write_classes, write_links)
-
-
-def find_or_create(load: Load, table: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Create the ``wanted`` rows, one per key, that a table lacks; return the id of every key."""
-    stored = load.warehouse.read_or_empty(table).select(*key, id_of(table))
-    created = load.create(table, wanted.join(stored, list(key), "left_anti"))
-    return first_per_key(stored, key, id_of(table)).union(created.select(stored.columns))
-
-
-def _shift_descriptions(rows: DataFrame, order: str) -> DataFrame:
-    return materialize(rows.groupBy(*SHIFT_FIELDS, "enrollment").agg(F.min(order).alias(order)))
-
-
-def _resolve_shifts(load: Load, descriptions: DataFrame, order: str) -> DataFrame:
-    def by_name(table: str, field: str) -> DataFrame:
-        names = descriptions.select(F.col(field).alias("name")).distinct()
-        return find_or_create(load, table, names, ["name"]).withColumnRenamed("name", field)
-
-    def with_subjects() -> DataFrame:
-        found = join_lookup(descriptions, by_name("academic_programs", "curso"), "curso")
-        found = found.withColumnRenamed("unidade_execucao", "name")
-        key = ["name", "program_id"]
-        subjects = find_or_create(load, "subjects", found.select(*key).distinct(), key)
-        return join_lookup(found, subjects, key)
-
-    described, groups = concurrently(
-        descriptions.sparkSession, with_subjects, lambda: by_name("class_groups", "turma")
-    )
-    proposals = join_lookup(described, groups, "turma").selectExpr(
-        "turno AS name", "subject_id", "class_group_id", "enrollment", order
-    )
-    wanted = first_per_key(proposals, ["name"], order).drop(order)
-    return find_or_create(load, "shifts", wanted, ["name"])
-
-
-def _named_rooms(rows: DataFrame, order: str) -> DataFrame:
-    return first_per_key(rows.selectExpr("room_name AS name", "capacity", order), ["name"], order)
-
-
-def _resolve_features(load: Load, rows: DataFrame) -> DataFrame:
-    lists = rows.select(*FEATURE_LISTS.values()).distinct()
-    names = own_features(lists, clean_list_items).selectExpr("feature_name AS name").distinct()
-    return find_or_create(load, "room_features", names, ["name"])

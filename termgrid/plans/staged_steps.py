@@ -77,8 +77,9 @@ def build_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             on_all_cores(rows, "row_id").join(skipped, "version_id", "left_anti"),
             *map(warehouse.read, ("shifts", "class_rooms", "weekdays")),
         )
-        written = load.create("schedules", classes.select("row_id", *class_columns), by_version=True)
-    return written.select("row_id", *class_columns, schedule_id)
+        classes = classes.selectExpr("row_id AS staged_row_id", *class_columns)
+        written = load.create("schedules", classes, by_version=True)
+    return written.selectExpr("staged_row_id AS row_id", *class_columns, schedule_id)
 
 
 def link_features_by_slot(

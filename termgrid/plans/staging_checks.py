@@ -6,10 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.functions.clock import weekday_abbreviation
-from termgrid.functions.text import clean_list_items, comparable_name, lists_features, room_name
+from termgrid.functions.text import (
+    clean_list_items,
+    comparable_name,
+    is_plain,
+    lists_features,
+    room_name,
+)
 from termgrid.operators.classes import with_class_times
-from termgrid.operators.links import SLOT, SlotPools, missing_in_row
-from termgrid.operators.partitioning import join_lookup, on_all_cores, union_all
+from termgrid.operators.links import HAS_SLOT, SLOT, SlotPools, missing_in_row
+from termgrid.operators.partitioning import (
+    join_lookup,
+    on_all_cores,
+    union_all,
+    with_costly_columns,
+)
 from termgrid.operators.resolution import first_per_key
 from termgrid.operators.similarity import within_one_edit
 from termgrid.runtime import materialize
@@ -93,7 +104,8 @@ def profile_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account per version for the rows that the shift lookup would drop, keep or multiply."""
     tables = Warehouse(spark, data_dir)
-    used = tables.read("staging_rows").groupBy("version_id", "turno").agg(F.count("*").alias("rows"))
+    staged = tables.read("staging_rows")
+    used = staged.groupBy("version_id", "turno").agg(F.count("*").alias("rows"))
     kinds = {
         "rows_without_turno": "turno IS NULL",
         "rows_unknown_shift": "turno IS NOT NULL AND stored_shifts = 0",
@@ -109,7 +121,7 @@ def reconcile_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(rows * stored_shifts) AS matched_pairs"),
             F.max("stored_shifts").alias("max_matches"),
         )
-        .withColumn("fanout", F.expr("try_divide(matched_pairs, rows_one_shift + rows_many_shifts)"))
+        .selectExpr("*", "try_divide(matched_pairs, rows_one_shift + rows_many_shifts) AS fanout")
     )
 
 
@@ -239,14 +251,14 @@ def compare_feature_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     spaces and pools the lists of a slot.
     """
     staged = on_all_cores(Warehouse(spark, data_dir).read("staging_rows"), "row_id")
-    rows = materialize(
-        with_class_times(staged)
-        .withColumn("missing_by_row", missing_in_row(clean_list_items))
-        .select("row_id", *SLOT, *FEATURE_LISTS.values(), "missing_by_row")
-    )
+    rows = materialize(with_class_times(staged).select("row_id", *SLOT, *FEATURE_LISTS.values()))
+    both_lists = F.concat_ws("", *FEATURE_LISTS.values())
+    read_alike = F.expr(f"alone AND {HAS_SLOT}") & is_plain(both_lists)
     return (
         SlotPools(rows)
         .with_missing()
+        .where(~read_alike)
+        .transform(with_costly_columns, missing_by_row=missing_in_row(clean_list_items))
         .where("(missing_by_row = 0) != (missing_by_slot = 0)")
         .select("row_id", "version_id", "turno", "missing_by_row", "missing_by_slot")
     )
@@ -266,7 +278,8 @@ def stale_overcrowding_verdicts(spark: SparkSession, data_dir: str) -> DataFrame
     }
     return (
         tables.read("staging_rows")
-        .groupBy("version_id", "turno", "sala_aula", F.expr("inscritos_no_turno > lotacao by_upload"))
+        .withColumn("by_upload", F.expr("inscritos_no_turno > lotacao"))
+        .groupBy("version_id", "turno", "sala_aula", "by_upload")
         .agg(F.count("*").alias("rows"))
         .transform(join_lookup, first_per_key(shifts, ["turno"], "shift_id"), "turno", "left")
         .transform(join_lookup, first_per_key(rooms, ["sala_aula"], "room_id"), "sala_aula", "left")

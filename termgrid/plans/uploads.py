@@ -85,7 +85,7 @@ def find_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     repeated = (
         digests.groupBy("digest")
-        .agg(F.min(F.struct("version_id", "status")).alias("original"), F.count("*").alias("copies"))
+        .agg(F.expr("min((version_id, status)) AS original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     return (

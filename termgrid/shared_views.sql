@@ -75,7 +75,7 @@ batched AS (
     SELECT
         r.*,
         coalesce(students.number, 0) AS enrollment,
-        CASE WHEN r.sala_aula NOT IN ('', 'Não necessita de sala') THEN r.sala_aula END AS room_name,
+        CASE WHEN sala_aula NOT IN ('', 'Não necessita de sala') THEN sala_aula END AS room_name,
         CASE WHEN room_name IS NOT NULL THEN nullif(seats.number, 0) END AS capacity,
         s.padded AS start_time, e.padded AS end_time, s.seconds AS starts, e.seconds AS ends,
         d.class_date,

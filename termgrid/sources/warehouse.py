@@ -134,11 +134,12 @@ class Warehouse:
         entry = self._entry(table)
         columns = (columns_of(table) if table in TABLES else {}) | entry.columns
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        # A plain table may keep columns in its folder names, whereas a part's buckets are no column.
+        reader = self.spark.read.schema(schema)
+        # A plain table may keep columns in its folder names, whereas a part's bucket is no column.
         plain = [path for path in paths if path.endswith(".parquet")]
-        scans = [self.spark.read.schema(schema).parquet(path).selectExpr(*columns) for path in plain]
+        scans = [reader.parquet(path).selectExpr(*columns) for path in plain]
         if (parts := paths[len(plain) :]) or not plain:
-            scans.append(self.spark.read.schema(schema).parquet(*parts, recursiveFileLookup=True))
+            scans.append(reader.parquet(*parts, recursiveFileLookup=True))
         rows = union_all(scans)
         if not entry.upsert_key or len(paths) == 1:
             return rows
@@ -280,8 +281,8 @@ class Load:
         part = f"{_part_prefix(table, self._number)}-{uuid.uuid4().hex[:12]}"
         writer = rows.write
         if by_version:
-            bucketed = rows.selectExpr("*", f"pmod(version_id, {VERSION_BUCKETS}) AS bucket")
-            writer = bucketed.sortWithinPartitions("bucket", "version_id").write.partitionBy("bucket")
+            rows = rows.selectExpr("*", f"pmod(version_id, {VERSION_BUCKETS}) AS bucket")
+            writer = rows.sortWithinPartitions("bucket", "version_id").write.partitionBy("bucket")
         writer.parquet(f"{self.warehouse.folder}/{part}")
         return part
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.functions.clock import is_time, utc_hour
@@ -45,7 +43,7 @@ def stream_register_dimensions(
 def stream_issue_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep ``issue_alerts``: the quality issues of each row, judged on its own numbers and lists."""
+    """Keep ``issue_alerts``: each row's quality issues, judged on its own numbers and lists."""
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
     rows = normalise(_deliveries(warehouse)).select(
         "row_id",
@@ -124,9 +122,16 @@ def _register_names(load: Load, deliveries: DataFrame) -> None:
         .join(stored, ["kind", "name"], "left_anti")
         .distinct()
     )
-    fresh = load.append("new_name_rows", views.not_written_yet(warehouse, "new_name_rows", mentions))
-    counts = fresh.selectExpr("kind", "name", "row_id AS first_row_id", "1L AS row_count")
-    _accumulate(load, "new_names", counts, ["kind", "name"], first_row_id=F.min, row_count=F.sum)
+    fresh = views.not_written_yet(warehouse, "new_name_rows", mentions)
+    counts = load.append("new_name_rows", fresh).selectExpr(
+        "kind", "name", "row_id AS first_row_id", "1L AS row_count"
+    )
+    totals = (
+        _with_earlier(warehouse, "new_names", counts, ["name", "kind"])
+        .groupBy("kind", "name")
+        .agg(F.min("first_row_id").alias("first_row_id"), F.sum("row_count").alias("row_count"))
+    )
+    load.upsert("new_names", totals, ["kind", "name"])
 
 
 def _raise_alerts(load: Load, rows: DataFrame) -> None:
@@ -153,12 +158,12 @@ def _count_intake(load: Load, deliveries: DataFrame) -> None:
     """``intake_rows`` remembers the rows seen, and ``batch_intake`` counts them per batch."""
     warehouse = load.warehouse
     batch = ["hour_start", "version_id", "batch_no"]
-    rows = materialize(deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries")))
+    rows = materialize(deliveries.groupBy(*deliveries.columns).count())
     fresh = views.not_written_yet(warehouse, "intake_rows", rows)
     counts = union_all(
         [
-            rows.selectExpr(*batch, "deliveries", "0L AS distinct_rows", "0L AS bad_time_rows"),
-            fresh.selectExpr(*batch, "1L AS distinct_rows", "bigint(bad_time) AS bad_time_rows"),
+            rows.selectExpr(*batch, "count deliveries", "0L distinct_rows", "0L bad_time_rows"),
+            fresh.selectExpr(*batch, "1L distinct_rows", "bigint(bad_time) bad_time_rows"),
         ]
     )
     sums = [F.sum(count).alias(count) for count in ("deliveries", "distinct_rows", "bad_time_rows")]
@@ -190,14 +195,6 @@ def _find_clashes(load: Load, deliveries: DataFrame) -> None:
     load.append("room_clashes", clashes)
 
 
-def _accumulate(
-    load: Load, table: str, rows: DataFrame, key: list[str], **merge: Callable[[str], Column]
-) -> None:
-    """Fold rows into a table's running totals, writing only the keys that they touch."""
-    totals = (aggregate(column).alias(column) for column, aggregate in merge.items())
-    load.upsert(table, _with_earlier(load.warehouse, table, rows, key).groupBy(*key).agg(*totals), key)
-
-
 def _with_earlier(warehouse: Warehouse, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
     """``rows`` together with the published rows of a table that share a key with them."""
     if not warehouse.has_written(table):

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termgrid.operators.resolution import with_rejection
 from termgrid.plans import views
-from termgrid.plans.row_load import with_rejection, write_rows
+from termgrid.plans.row_load import write_rows
 from termgrid.runtime import concurrently, materialize
 from termgrid.sources.warehouse import Load, Warehouse
 from termgrid.streaming import feed

@@ -6,7 +6,7 @@ Values come from small pools, so that names collide and classes overlap all the
 import datetime
 import random
 
-from termgrid.schema import FIELD_NAMES, FIELDS
+from termgrid.schema import FIELD_NAMES, FIELDS, NO_ROOM_NEEDED
 from tests.tables import upload_file
 
 LARGEST = 2**31 - 1
@@ -51,7 +51,7 @@ def odd_tables(seed):
             "fim": pick([pick(TIMES[3:], [None, *LOOSE_TIMES])], BAD_TIMES, bad),
             "dia": pick([pick(DATES, [None, ""])], BAD_DATES, bad),
             "caracteristicas_pedidas": listed(),
-            "sala_aula": pick(ROOMS[:3], [None, "Não necessita de sala", *ROOMS, *MISSPELT_ROOMS], 0.4),
+            "sala_aula": pick(ROOMS[:3], [None, NO_ROOM_NEEDED, *ROOMS, *MISSPELT_ROOMS], 0.4),
             "lotacao": pick([20, 30, 60], [None, 0, -1, -LARGEST - 1]),
             "caracteristicas_reais": listed(),
         }
@@ -84,7 +84,9 @@ def odd_tables(seed):
         batch_rows += [row(0.03) | pick([{}], [numbers], 0.5) | delivery] * pick([1], [2, 3], 0.2)
     dice.shuffle(batch_rows)
 
-    staging_rows = [row(0.001) | {"version_id": v} for v in staged for _ in range(dice.randint(1, 70))]
+    staging_rows = [
+        row(0.001) | {"version_id": v} for v in staged for _ in range(dice.randint(1, 70))
+    ]
     staging_rows += dice.choices(staging_rows, k=60)
 
     room_ids = [-1, *range(1, 90), 70_000, 70_001]
@@ -104,9 +106,9 @@ def odd_tables(seed):
         for schedule_id in range(700)
     ]
     schedules += [(700 + n, *dice.choice(schedules)[1:]) for n in range(40)]
+    types = ["requested", "real", "real"]
     links = [
-        (dice.randrange(750), pick(feature_ids, [8]), pick(["requested", "real", "real"], ["other"]))
-        for _ in range(1500)
+        (dice.randrange(750), pick(feature_ids, [8]), pick(types, ["other"])) for _ in range(1500)
     ]
 
     return {
@@ -114,7 +116,9 @@ def odd_tables(seed):
         "staging_rows": [r | {"row_id": row_id} for row_id, r in enumerate(staging_rows)],
         "batch_rows": batch_rows,
         "academic_programs": list(enumerate(["Física", "Química", "Química", None, "", None], 1)),
-        "subjects": [(n, pick([SUBJECTS[n % 9]]), pick([1, 2], [3, 40], 0.3)) for n in range(1, 13)],
+        "subjects": [
+            (n, pick([SUBJECTS[n % 9]]), pick([1, 2], [3, 40], 0.3)) for n in range(1, 13)
+        ],
         "class_groups": list(enumerate([*GROUPS[:-1], "A", ""], 1)),
         "shifts": [
             (

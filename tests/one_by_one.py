@@ -110,8 +110,9 @@ def by_header(content):
     file_fault, records = parse_file(content)
     if file_fault:
         return None
+    widest = max(map(len, records))
     header, *records = records
-    if any(header.count(f.header) != 1 for f in FIELDS) or any(len(r) > len(header) for r in records):
+    if any(header.count(f.header) != 1 for f in FIELDS) or widest > len(header):
         return None
     return [{f.name: dict(zip(header, r)).get(f.header) or "" for f in FIELDS} for r in records]
 
@@ -239,7 +240,7 @@ class Model:
             for row in rows
         }
         proposals = [
-            ({"name": name, "subject_id": s["subject_id"], "class_group_id": g["class_group_id"]}, n)
+            (dict(name=name, subject_id=s["subject_id"], class_group_id=g["class_group_id"]), n)
             for name, subject, group, n in described
             for s in self.find("subjects", name=subject)
             for g in self.find("class_groups", name=group)

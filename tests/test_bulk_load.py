@@ -50,9 +50,8 @@ def tangled_tables(seed, schools=40):
         programs = stored("academic_programs", [(name("P", 2),) for _ in some()])
         groups = stored("class_groups", [(name("G", 2) or "",) for _ in some()])
         subjects = stored("subjects", [(name("S", 3), dice.choice(programs)) for _ in some()])
-        stored(
-            "shifts", [(name("T", 4), dice.choice(subjects), dice.choice(groups), 5) for _ in some()]
-        )
+        shifts = [(name("T", 4), dice.choice(subjects), dice.choice(groups), 5) for _ in some()]
+        stored("shifts", shifts)
         for _ in range(8):
             rows = [
                 timetable_row(
@@ -65,7 +64,8 @@ def tangled_tables(seed, schools=40):
                 )
                 for _ in range(dice.randint(1, 3))
             ]
-            tables["schedule_versions"].append((next(version_ids), "pending", None, upload_file(rows)))
+            version = next(version_ids), "pending", None, upload_file(rows)
+            tables["schedule_versions"].append(version)
     return tables
 
 
@@ -102,7 +102,8 @@ def test_every_failure_has_a_cause(spark, loaded):
 
 
 def test_reports_see_the_loaded_versions(spark, loaded):
-    scores = {row["version_id"]: row for row in dicts(quality.version_quality_scorecard(spark, loaded[0]))}
+    scorecard = quality.version_quality_scorecard(spark, loaded[0])
+    scores = {row["version_id"]: row for row in dicts(scorecard)}
     for outcome in loaded[1]:
         if outcome["status"] != "processed":
             assert outcome["version_id"] not in scores
@@ -138,7 +139,7 @@ def test_a_preview_of_a_history_too_long_for_one_block_foresees_the_statuses(
 
 
 def test_a_failed_version_leaves_nothing_that_could_fail_the_next(spark, tmp_path):
-    chain = [[listing(turno=f"T{n}", turma="A"), listing(turno=f"T{n + 1}", turma="B")] for n in range(6)]
+    chain = [[listing(turno=f"T{n}"), listing(turno=f"T{n + 1}", turma="F2")] for n in range(6)]
     folder = write_tables(tmp_path, schedule_versions=pending(*chain))
     outcomes = bulk_load.preview_pending_versions(spark, folder).orderBy("version_id").collect()
     assert [row.status for row in outcomes] == ["processed", "error"] * 3

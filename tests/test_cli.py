@@ -24,10 +24,10 @@ def test_files_from_a_folder_become_a_model_that_reports_can_read(spark, tmp_pat
     seed, landing, report = (tmp_path / name for name in ("seed", "landing", "report"))
     write_table(seed / "class_rooms.parquet", "class_rooms", [(1, "A1", 10)])
     landing.mkdir()
-    commands = [["process_landed_files"], ["watch_landing_folder", "--once"], ["import_landed_files"]]
+    commands = ["process_landed_files", "watch_landing_folder --once", "import_landed_files"]
     for version_id, command in enumerate(commands, 1):
         (landing / f"schedule_{version_id}.csv").write_bytes(upload_file([timetable_row()] * 2))
-        cli.main([*command, str(seed), str(landing), "--out-dir", out_dir])
+        cli.main([*command.split(), str(seed), str(landing), "--out-dir", out_dir])
 
     cli.main(["version_quality_scorecard", out_dir, "--save", str(report)])
     scores = spark.read.parquet(str(report)).select("version_id", "classes", "overcrowded")

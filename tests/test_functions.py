@@ -7,9 +7,12 @@ from termgrid.functions import clock, text
 from tests import odd_tables, one_by_one
 
 # Made-up and deliberately corrupted texts.
-TIMES = [*odd_tables.TIMES, *odd_tables.LOOSE_TIMES, *odd_tables.BAD_TIMES, "8", "008:00", "8:0", None]
-DATES = [*odd_tables.DATES, *odd_tables.BAD_DATES, "29/2/2024", "29/2/2100", "1/1/0000", "0/1/2026", ""]
-NUMBERS = [*odd_tables.LOOSE_NUMBERS, "2147483647", "2147483648", "-2147483648", " +5 ", "\t5", "1e3", None]
+TIMES = [*odd_tables.TIMES, *odd_tables.LOOSE_TIMES, *odd_tables.BAD_TIMES]
+TIMES += ["8", "008:00", "8:0", None]
+DATES = [*odd_tables.DATES, *odd_tables.BAD_DATES]
+DATES += ["29/2/2024", "29/2/2100", "1/1/0000", "0/1/2026", ""]
+NUMBERS = [*odd_tables.LOOSE_NUMBERS]
+NUMBERS += ["2147483647", "2147483648", "-2147483648", " +5 ", "\t5", "1e3", None]
 LISTS = [None, ""] + [
     "".join(pieces)
     for length in range(1, 6)
@@ -39,7 +42,8 @@ def test_texts_are_read_as_by_hand(spark, function, expected, texts):
 
 
 @pytest.mark.parametrize(
-    ("function", "padding"), [(text.list_items, " "), (text.clean_list_items, one_by_one.WHITE_SPACE)]
+    ("function", "padding"),
+    [(text.list_items, " "), (text.clean_list_items, one_by_one.WHITE_SPACE)],
 )
 def test_every_short_list_is_split_as_by_hand(spark, function, padding):
     lists = LISTS + [f"{space}a{space},{space}b" for space in one_by_one.WHITE_SPACE + "\x85\x1f"]

@@ -70,7 +70,8 @@ def test_room_profiles_are_exact_and_clusters_repeatable(spark, odd_dir):
             avg((isodow(class_date) >= 6)::INTEGER)
         FROM timed WHERE room_id IS NOT NULL GROUP BY room_id"""
     rooms = learning.cluster_room_usage(spark, odd_dir)
-    assert bag(rooms.drop("cluster_no")) == bag(connect(odd_dir).sql(with_shared_views(profiles)).fetchall())
+    expected = connect(odd_dir).sql(with_shared_views(profiles)).fetchall()
+    assert bag(rooms.drop("cluster_no")) == bag(expected)
     assert bag(learning.cluster_room_usage(spark, odd_dir)) == bag(rooms)
 
 
@@ -83,7 +84,8 @@ def test_models_cope_with_a_single_shift(spark, tmp_path, shift_id, estimate):
         class_rooms=[(1, "A1", 20)],
         schedules=[(1, 1, shift_id, 1, None, "9:00", "10:00", datetime.date(2025, 10, 6))],
     )
-    assert learning.estimate_missing_enrollments(spark, folder).first()[-1] == pytest.approx(estimate)
+    shift = learning.estimate_missing_enrollments(spark, folder).first()
+    assert shift.estimated_enrollment == pytest.approx(estimate)
     assert 0 < learning.predict_overcrowding_risk(spark, folder).first().risk < 1
     assert learning.cluster_room_usage(spark, folder).first().cluster_no == 0
 
@@ -118,7 +120,8 @@ def test_damaged_versions_are_flagged_for_the_right_reason(spark, medium_dir, tm
     )
     folder = write_tables(tmp_path, staging_rows=filter(None, rows))
     reasons = {r["version_id"]: r["reasons"] for r in dicts(flag_anomalous_versions(spark, folder))}
-    assert [signal for version, signal in harmed.items() if signal in reasons[version]] == list(damage)
+    noticed = [signal for version, signal in harmed.items() if signal in reasons[version]]
+    assert noticed == list(damage)
 
 
 def test_every_odd_version_gets_a_finite_score(spark, odd_dir):

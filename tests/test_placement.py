@@ -61,7 +61,8 @@ REPAIR_BREACHES = {
         SELECT * FROM result r FULL JOIN processed p USING (schedule_id)
         WHERE (change <> 'none')
             IS DISTINCT FROM ((r.room_id, r.weekday_id, r.class_date, r.start_time, r.end_time)
-                IS DISTINCT FROM (p.room_id, p.weekday_id, p.class_date, p.start_time, p.end_time))""",
+                IS DISTINCT FROM (p.room_id, p.weekday_id, p.class_date, p.start_time, p.end_time))
+    """,
     "a move solves nothing": """
         SELECT * FROM proposed WHERE moved AND len(problems_left) >= len(problems)""",
     "an issue is overlooked": """
@@ -149,7 +150,12 @@ def test_repair_makes_the_smallest_change_that_helps(spark, tmp_path):
         weekdays=[(1, "Segunda-feira", "Seg"), (2, "Terça-feira", "Ter"), (6, "Sábado", "Sáb")],
         class_groups=[(1, "A"), (2, "B"), (3, "B, C")],
         class_rooms=[(1, "Small", 10), (2, "Medium", 40), (3, "Large", 90)],
-        shifts=[(1, "Big", 1, 1, 30), (2, "Early", 1, 1, 5), (3, "Long", 1, 2, 5), (4, "Joint", 1, 3, 5)],
+        shifts=[
+            (1, "Big", 1, 1, 30),
+            (2, "Early", 1, 1, 5),
+            (3, "Long", 1, 2, 5),
+            (4, "Joint", 1, 3, 5),
+        ],
         schedules=[
             *weekly(10, 1, 1, 1, "09:00:00", "10:00:00"),
             *weekly(20, 2, 1, 6, "08:00:00", "08:30:00"),
@@ -159,7 +165,8 @@ def test_repair_makes_the_smallest_change_that_helps(spark, tmp_path):
     )
     proposal = dicts(repair_timetable(spark, folder))
     assert len(proposal) == 12 and all(r["class_date"] == r["old_class_date"] for r in proposal)
-    assert {(r["shift_id"], r["change"], r["room_id"], r["start_time"], *r["problems"]) for r in proposal} == {
+    shown = ["shift_id", "change", "room_id", "start_time"]
+    assert {(*map(row.get, shown), *row["problems"]) for row in proposal} == {
         (1, "room", 2, "09:00:00", "overcrowded"),
         (2, "time", 1, "08:30:00", "unwanted"),
         (3, "none", 2, "09:00:00"),

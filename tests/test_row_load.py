@@ -18,7 +18,8 @@ def assert_holds_model(spark, out_dir, model):
     )
     assert bag(classes.select(views.TIMETABLE_COLUMNS)) == bag(model.timetable())
     assert bag(classes.select("room_name", "capacity", "weekday_abbreviation")) == bag(
-        (c.room.get("name"), c.room.get("capacity"), c.weekday["abbreviation"]) for c in model.classes
+        (c.room.get("name"), c.room.get("capacity"), c.weekday["abbreviation"])
+        for c in model.classes
     )
     for table in NATURAL_KEYS:
         ids = [row[0] for row in warehouse.read(table).collect()]
@@ -26,7 +27,8 @@ def assert_holds_model(spark, out_dir, model):
 
 
 def batch_rows_in_order(folder):
-    return [row for _, row in sorted({r["row_id"]: r for r in read_table(folder, "batch_rows")}.items())]
+    rows = {row["row_id"]: row for row in read_table(folder, "batch_rows")}
+    return [rows[row_id] for row_id in sorted(rows)]
 
 
 def test_batches_load_as_row_by_row_and_only_once(spark, odd_dir, out_dir):
@@ -73,9 +75,11 @@ def test_files_import_as_record_by_record(spark, request, tables, out_dir):
 def test_an_import_sets_statuses_with_causes_and_is_not_repeated(spark, tmp_path, out_dir):
     files = [upload_file([timetable_row()]), upload_file([timetable_row(fim="10h")]), b"x", None]
     queue = [(n, "pending", None, content) for n, content in enumerate(files, 1)]
-    row_load.import_uploads_by_header(spark, write_tables(tmp_path, schedule_versions=queue), out_dir)
+    folder = write_tables(tmp_path, schedule_versions=queue)
+    row_load.import_uploads_by_header(spark, folder, out_dir)
     warehouse = Warehouse(spark, out_dir)
-    assert bag(warehouse.read(views.VERSION_OUTCOMES).select("version_id", "status", "cause")) == bag(
+    outcomes = warehouse.read(views.VERSION_OUTCOMES)
+    assert bag(outcomes.select("version_id", "status", "cause")) == bag(
         [
             (1, "processed", None),
             (2, "error", "time in fim at record_no 1"),

@@ -39,7 +39,9 @@ def crash_while_publishing(monkeypatch, run, afterwards):
 
 
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if name.startswith("stream_")])
-def test_late_and_repeated_rows_count_once_across_crashes(spark, name, tmp_path, out_dir, monkeypatch):
+def test_late_and_repeated_rows_count_once_across_crashes(
+    spark, name, tmp_path, out_dir, monkeypatch
+):
     tables = odd_tables(seed=2)
     rows = tables.pop("batch_rows")
     folder = write_tables(tmp_path, **tables, batch_rows=rows[0::3])
@@ -57,7 +59,8 @@ def test_late_and_repeated_rows_count_once_across_crashes(spark, name, tmp_path,
     if name == "stream_row_batches":
         rejects = connection.sql(STATEMENTS["validate_batch_rows"])
         warehouse = Warehouse(spark, out_dir)
-        assert bag(warehouse.read("quarantined_rows").select(rejects.columns)) == bag(rejects.fetchall())
+        quarantined = warehouse.read("quarantined_rows")
+        assert bag(quarantined.select(rejects.columns)) == bag(rejects.fetchall())
         links = connection.sql(STATEMENTS["link_features_by_row"]).fetchall()
         assert warehouse.read_written("schedule_features").distinct().count() == len(links)
 
@@ -83,7 +86,7 @@ def test_the_watcher_publishes_the_same_issues_however_the_queue_is_cut(
     assert expected and bag(run()) == bag(expected)
 
 
-def test_a_running_watcher_loads_a_file_that_comes_later_and_no_version_twice(spark, tmp_path, out_dir):
+def test_a_running_watcher_loads_a_late_file_and_no_version_twice(spark, tmp_path, out_dir):
     sound = upload_file([timetable_row()])
     first = [(1, "pending", None, None), (2, "pending", None, b'"'), (3, "pending", None, sound)]
     folder = write_tables(tmp_path, schedule_versions=first)

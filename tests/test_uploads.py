@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -37,7 +38,8 @@ FILES = [
     upload_file([timetable_row(curso="", turma='say "hi";\r\nbye', dia="")]),
     upload_file([timetable_row(inicio="8:00", inscritos_no_turno=" +7 ")]),
     upload_file([timetable_row(turno="😀" * 255)]),
-    upload_file([timetable_row(turno="é" * 256, lotacao="x"), timetable_row(dia_da_semana="x" * 51)]),
+    upload_file([timetable_row(turno="é" * 256, lotacao="x")]),
+    upload_file([ROW, timetable_row(dia_da_semana="x" * 51)]),
     upload_file([timetable_row(lotacao="", fim="x"), timetable_row(inicio="", fim="24:00")]),
     upload_file([timetable_row(dia="31/02/2026")]),
     upload_file([ROW], header='"any\nheader"'),
@@ -83,7 +85,7 @@ def numbered(rows_by_version):
 
 
 def refused(spark, out_dir, table):
-    return {row["version_id"] for row in dicts(Warehouse(spark, out_dir).read(table)) if row["cause"]}
+    return {r["version_id"] for r in dicts(Warehouse(spark, out_dir).read(table)) if r["cause"]}
 
 
 def test_reading_by_position(spark, folder, out_dir):
@@ -124,10 +126,10 @@ def test_landed_files_equal_the_uploads_also_after_a_rerun(spark, corpus_dir, tm
 
 def test_exported_files_hold_the_header_and_the_records_also_after_a_rerun(spark, odd_dir, out_dir):
     for _ in range(2):
-        expected = {}
-        for row in uploads.export_timetable_files(spark, odd_dir, out_dir).sort("schedule_id").collect():
-            name = f"schedule_{row.version_id}.csv"
-            expected[name] = f"{expected.get(name, HEADER_LINE + chr(10))}{row.record}\n"
+        records = uploads.export_timetable_files(spark, odd_dir, out_dir)
+        expected = defaultdict(lambda: f"{HEADER_LINE}\n")
+        for row in records.sort("schedule_id").collect():
+            expected[f"schedule_{row.version_id}.csv"] += f"{row.record}\n"
         assert {p.name: p.read_bytes().decode() for p in Path(out_dir).iterdir()} == expected
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from termgrid.plans import calendars, maintenance, quality, row_load, staged_steps
+from termgrid.plans import batch_steps, calendars, maintenance, quality, staged_steps
 from termgrid.sources import warehouse as storage
 from termgrid.sources.warehouse import Warehouse
 from tests.tables import bag, dicts, timetable_row, write_tables
@@ -80,8 +80,8 @@ def test_reading_a_version_opens_only_its_bucket(spark, warehouse):
     [
         (calendars.current_timetable, "current_timetable"),
         (quality.refresh_quality_issues, "quality_issues"),
-        (row_load.find_or_create_rooms, "class_rooms"),
-        (row_load.link_features_by_row, "batch_row_features"),
+        (batch_steps.find_or_create_rooms, "class_rooms"),
+        (batch_steps.link_features_by_row, "batch_row_features"),
         (staged_steps.build_schedule, "schedules"),
         (staged_steps.link_features_by_slot, "staged_row_features"),
         (staged_steps.register_class_groups, "class_groups"),
