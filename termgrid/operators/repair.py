@@ -90,8 +90,9 @@ def choose_moves(series: DataFrame, packed: DataFrame, equipped: DataFrame) -> D
     """A new ``weekday``, ``starts``, ``ends`` and ``room_id`` for series that have problems.
 
     In each turn every waiting series bids for its least disruptive open place. Of the bids that
-    need one room or one group of students in the same half hour, one wins and is booked. The turns
-    end when no series has an open place left.
+    need one room or one group of students in the same half hour, one wins and is booked. A series
+    first tries other times only in its most promising words, and in all the rest if it finds
+    nothing there. The turns end when no series has an open place left.
     """
     spark = series.sparkSession
     seated = series.join(packed.drop("capacity"), ["version_id", "room_id"], "left").withColumns(
@@ -106,15 +107,10 @@ def choose_moves(series: DataFrame, packed: DataFrame, equipped: DataFrame) -> D
         moves = []
         for turn in itertools.count():
             bids = keep(_bids(_open_places(waiting, union_all([standing, *moves])), turn))
-            losers = keep(_losers(bids))
-            moves.append(bids.join(losers, SERIES, "left_anti"))
-            if losers.isEmpty():
+            moves.append(keep(bids.join(_losers(bids), SERIES, "left_anti")))
+            waiting = keep(_still_waiting(waiting, bids, moves[-1]))
+            if waiting.isEmpty():
                 break
-            waiting, *moves = concurrently(
-                spark,
-                lambda: keep(waiting.join(losers, SERIES, "left_semi")),
-                lambda: keep(union_all(moves)),
-            )
         chosen = union_all(moves).join(packed, [*vacancies.WORD, "bit"], "left")
         return materialize(chosen.select(*SERIES, *_TIME, "room_id"))
 
@@ -129,18 +125,24 @@ def _with_allowed_rooms(troubled: DataFrame, packed: DataFrame, equipped: DataFr
     may_stay = f"size(array_except(problems, {HOUSING_PROBLEMS})) > 0"
     seeking = troubled.where("room_id IS NOT NULL OR badly_housed").drop("word", "bit")
     suitable = vacancies.suitable(seeking.select(*vacancies.PROFILE).distinct(), packed, equipped)
-    return (
+    allowed = (
         seeking.join(suitable, vacancies.PROFILE)
         .selectExpr(*SERIES, "word", "rooms", "0L AS own")
         .union(troubled.selectExpr(*SERIES, "word", "0L AS rooms", "bit AS own"))
         .groupBy(*SERIES, "word")
         .agg(F.bit_or("own").alias("own"), F.bit_or("rooms").alias("rooms"))
-        .join(troubled.drop("word"), SERIES)
+    )
+    richest = allowed.groupBy(*SERIES).agg(
+        F.expr("max_by(word, (bit_count(rooms), xxhash64(series, word))) AS richest")
+    )
+    return (
+        allowed.join(troubled.drop("word").join(richest, SERIES), SERIES)
         .selectExpr(
             *SERIES,
             "word",
             "own",
             f"if({may_stay}, rooms | own, rooms & ~own) AS rooms",
+            "own != 0 OR word = richest AS any_time",
             "badly_housed",
             f"struct({', '.join(_TIME)}) AS old",
             "attendees",
@@ -151,30 +153,21 @@ def _with_allowed_rooms(troubled: DataFrame, packed: DataFrame, equipped: DataFr
     )
 
 
-def _open_places(waiting: DataFrame, booked: DataFrame) -> DataFrame:
-    """Every start, on its own day or Monday to Friday, at which a series finds free ``rooms``."""
-    booked = booked.withColumn("during", half_hours())
-    rooms_busy = (
-        booked.where(f"word != {_NO_ROOM}L")
-        .groupBy(*_DAY, "word", "during")
-        .agg(F.bit_or("bit").alias("rooms"))
-        .groupBy(*_DAY, "word")
-        .agg(F.expr("collect_list((during, rooms)) AS rooms_busy"))
-    )
-    attendee = ["version_id", "term", "attendee"]
-    attendees_busy = (
-        booked.selectExpr("*", "explode(attendees) AS attendee")
-        .groupBy(*attendee, "weekday")
-        .agg(F.bit_or("during").alias("during"))
-    )
-    students_busy = (
-        waiting.selectExpr(*SERIES, "explode(attendees) AS attendee")
-        .transform(join_lookup, attendees_busy, attendee)
-        .groupBy(*SERIES, "weekday")
-        .agg(F.bit_or("during").alias("students_busy"))
+def _still_waiting(waiting: DataFrame, bids: DataFrame, winners: DataFrame) -> DataFrame:
+    """Losers try again. A series that found no place goes on to the words it has not searched."""
+    return (
+        waiting.join(winners, SERIES, "left_anti")
+        .join(bids.selectExpr(*SERIES, "true AS lost"), SERIES, "left")
+        .where("lost OR NOT any_time")
+        .withColumn("any_time", F.expr("any_time OR lost IS NULL"))
+        .drop("lost")
     )
 
-    starts = f"array_union(sequence({OPENS}, {CLOSES}, {HALF_HOUR}), array(old.starts))"
+
+def _open_places(waiting: DataFrame, booked: DataFrame) -> DataFrame:
+    """Every start, on its own day or Monday to Friday, at which a series finds free ``rooms``."""
+    weekdays = "array_union(array(old.weekday), if(any_time, sequence(0, 4), array()))"
+    other_starts = f"if(any_time, sequence({OPENS}, {CLOSES}, {HALF_HOUR}), array())"
     attendable = f"starts >= {OPENS} AND ends <= {CLOSES} AND during & nvl(students_busy, 0) = 0"
     on_saturday = F.expr("saturday AND weekday = old.weekday")
     unwanted = on_saturday & (clock_text("starts") == UNWANTED_START)
@@ -183,11 +176,12 @@ def _open_places(waiting: DataFrame, booked: DataFrame) -> DataFrame:
         "(free, busy) -> if(busy.during & during = 0, free, free & ~busy.rooms))"
     )
     return (
-        waiting.selectExpr("*", "explode(array_union(sequence(0, 4), array(old.weekday))) weekday")
-        .join(students_busy, [*SERIES, "weekday"], "left")
-        .transform(join_lookup, rooms_busy, [*_DAY, "word"], "left")
+        waiting.selectExpr("*", f"explode({weekdays}) AS weekday")
+        .join(_students_busy(waiting, booked), [*SERIES, "weekday"], "left")
+        .transform(join_lookup, _rooms_busy(booked), [*_DAY, "word"], "left")
+        .withColumn("rooms_busy", F.expr("filter(rooms_busy, busy -> busy.rooms & rooms != 0)"))
         .transform(spread, *SERIES)
-        .selectExpr("*", f"explode({starts}) AS starts")
+        .selectExpr("*", f"explode(array_union(array(old.starts), {other_starts})) AS starts")
         .selectExpr(
             "*",
             "starts + old.ends - old.starts AS ends",
@@ -200,6 +194,34 @@ def _open_places(waiting: DataFrame, booked: DataFrame) -> DataFrame:
     )
 
 
+def _rooms_busy(booked: DataFrame) -> DataFrame:
+    """Per day and word, a list of the half hours ``during`` which some ``rooms`` are booked."""
+    return (
+        booked.where(f"word != {_NO_ROOM}L")
+        .groupBy(*_DAY, "word", half_hours().alias("during"))
+        .agg(F.bit_or("bit").alias("rooms"))
+        .groupBy(*_DAY, "word")
+        .agg(F.expr("collect_list((during, rooms)) AS rooms_busy"))
+    )
+
+
+def _students_busy(waiting: DataFrame, booked: DataFrame) -> DataFrame:
+    """Per waiting series and weekday, the half hours in which any of its attendees is booked."""
+    attendee = ["version_id", "term", "attendee"]
+    busy = (
+        booked.selectExpr("*", "explode(attendees) AS attendee")
+        .groupBy(*attendee, "weekday")
+        .agg(F.bit_or(half_hours()).alias("during"))
+    )
+    return (
+        waiting.where("any_time")
+        .selectExpr(*SERIES, "explode(attendees) AS attendee")
+        .transform(join_lookup, busy, attendee)
+        .groupBy(*SERIES, "weekday")
+        .agg(F.bit_or("during").alias("students_busy"))
+    )
+
+
 def _bids(places: DataFrame, turn: int) -> DataFrame:
     """Prefer a place that solves all problems, then the same time, the same day, the same room.
 

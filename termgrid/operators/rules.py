@@ -31,8 +31,9 @@ def overcrowded() -> Column:
 
 def unwanted(weekday_name: str = UNWANTED_WEEKDAY, start: str = UNWANTED_START) -> Column:
     """Whether a class's ``weekday_name`` and ``start_time`` are those of the unwanted slot."""
-    at_that_time = time_text("start_time").eqNullSafe(start)
-    return F.when(F.col("weekday_name") == weekday_name, at_that_time).otherwise(False)
+    on_that_day = F.col("weekday_name") == weekday_name
+    at_that_time = time_text("start_time") == time_text(F.lit(start))
+    return F.coalesce(on_that_day & at_that_time, F.lit(False))
 
 
 def with_overcrowded(classes: DataFrame, shifts: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -64,10 +65,10 @@ def with_inadequate(classes: DataFrame, links: DataFrame) -> DataFrame:
     return classes.join(lacking, "schedule_id", "left").fillna(False, "inadequate")
 
 
-def with_unwanted(classes: DataFrame, weekdays: DataFrame) -> DataFrame:
-    """Flag classes at eight on Saturday, going by their ``weekday_name`` and not their date."""
+def with_unwanted(classes: DataFrame, weekdays: DataFrame, **slot: str) -> DataFrame:
+    """Flag classes in the ``unwanted`` slot, going by their ``weekday_name`` and not their date."""
     names = weekdays.selectExpr("weekday_id", "name AS weekday_name")
-    return classes.join(names, "weekday_id", "left").withColumn("unwanted", unwanted())
+    return classes.join(names, "weekday_id", "left").withColumn("unwanted", unwanted(**slot))
 
 
 def with_all_rules(

@@ -34,10 +34,11 @@ ROW_COUNTS = {
     "schedules": "classes",
     "schedule_features": "feature_links",
 }
+_COUNTS = [*ROW_COUNTS.values(), *rules.RULES]
 
 
 class _Judgement(NamedTuple):
-    """Every version's ``status`` and ``cause``, and the different rows of the processed ones."""
+    """Each version's ``status``, ``cause`` and ``records``, and the processed ones' summary."""
 
     verdicts: DataFrame
     descriptions: DataFrame
@@ -118,7 +119,7 @@ def backfill_staged_versions(
         source.read("weekdays"),
         out_dir or new_folder(spark, "output"),
     )
-    return outcomes.drop("cause")
+    return outcomes.select("version_id", "status", *_COUNTS)
 
 
 def backfill(rows: DataFrame, rooms: DataFrame, weekdays: DataFrame, out_dir: str) -> DataFrame:
@@ -157,6 +158,9 @@ def _write_versions(load: Load, records: DataFrame, position: str) -> DataFrame:
         lambda: _judge(load.warehouse, records, position),
         lambda: load.look_up_ids(*(table for table in ROW_COUNTS if table != "schedule_features")),
     )
+    if descriptions.isEmpty():
+        return verdicts.selectExpr("*", *(f"0L AS {count}" for count in _COUNTS))
+
     added, accepted = concurrently(
         spark,
         lambda: _write_dimensions(load, descriptions),
@@ -175,9 +179,11 @@ def _judge(tables: Warehouse, records: DataFrame, position: str) -> _Judgement:
     """Settle the verdicts on a summary of the records that lacks their dates, times and rooms."""
     described = ["version_id", *SHIFT_FIELDS, "inscritos_no_turno", *FEATURE_LISTS.values()]
     kinds = records.groupBy(*described, "is_header", "fault", "field_name")
-    summary = materialize(kinds.agg(F.min(position).alias(position)))
+    summary = materialize(
+        kinds.agg(F.min(position).alias(position), F.expr("count_if(NOT is_header) AS records"))
+    )
 
-    versions = summary.select("version_id").distinct()
+    versions = summary.groupBy("version_id").agg(F.sum("records").alias("records"))
     faults = uploads.first_faults(summary, position)
     rest = join_lookup(summary.where("NOT is_header"), faults, "version_id", "left_anti")
     version_count, sound = concurrently(tables.spark, versions.count, lambda: materialize(rest))
@@ -188,7 +194,7 @@ def _judge(tables: Warehouse, records: DataFrame, position: str) -> _Judgement:
     )
     verdicts = versions.join(union_all([faults, ambiguous]), "version_id", "left")
     return _Judgement(
-        verdicts.select("version_id", uploads.status_by_fault().alias("status"), "cause"),
+        verdicts.select("version_id", uploads.status_by_fault(), "cause", "records"),
         sound.join(ambiguous, "version_id", "left_anti"),
     )
 
@@ -258,5 +264,5 @@ def _counts(added: dict[str, DataFrame]) -> DataFrame:
     return (
         union_all([*ones, issues])
         .groupBy("version_id")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*ROW_COUNTS.values(), *rules.RULES)))
+        .agg(*(F.expr(f"sum({count}) AS {count}") for count in _COUNTS))
     )

@@ -26,11 +26,16 @@ def issues_inadequate_room(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.issues(rules.with_inadequate(*inputs))
 
 
-def issues_unwanted_slot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the classes, of any version, that start at eight on Saturday morning."""
+def issues_unwanted_slot(
+    spark: SparkSession,
+    data_dir: str,
+    weekday_name: str = rules.UNWANTED_WEEKDAY,
+    start: str = rules.UNWANTED_START,
+) -> DataFrame:
+    """Flag the classes, of any version, that start at eight on Saturday, or in another slot."""
     tables = Warehouse(spark, data_dir)
     inputs = map(tables.read, ("schedules", "weekdays"))
-    return rules.issues(rules.with_unwanted(*inputs))
+    return rules.issues(rules.with_unwanted(*inputs, weekday_name=weekday_name, start=start))
 
 
 def refresh_quality_issues(

@@ -112,7 +112,7 @@ def import_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         parsed.where("is_header")
         .select("version_id")
         .join(failures, "version_id", "left")
-        .select("version_id", status_by_fault().alias("status"), "cause", "outcome")
+        .select("version_id", status_by_fault(), "cause", "outcome")
         .join(counts, "version_id", "left")
         .fillna("loaded", "outcome")
         .fillna(0)

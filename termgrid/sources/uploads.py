@@ -105,11 +105,12 @@ def first_faults(records: DataFrame, position: str = "record_no") -> DataFrame:
 
 
 def status_by_fault() -> Column:
-    """The status that a version's ``fault`` earns it. A file that has not arrived is no error."""
+    """The ``status`` that a ``fault`` earns a version. A file that is yet to come is no error."""
     return (
         F.when(F.isnull("fault"), "processed")
         .when(F.col("fault").isin("missing", "empty"), "pending")
         .otherwise("error")
+        .alias("status")
     )
 
 

@@ -34,8 +34,8 @@ def watch_pending_versions(
     flagged = warehouse.read_written("quality_issues").join(
         warehouse.read_written("schedules").drop("version_id"), "schedule_id"
     )
-    shifts = warehouse.read("shifts").selectExpr("shift_id", "name AS shift_name")
-    rooms = warehouse.read("class_rooms").selectExpr("room_id", "name AS room_name")
+    shifts = warehouse.read_or_empty("shifts").selectExpr("shift_id", "name AS shift_name")
+    rooms = warehouse.read_or_empty("class_rooms").selectExpr("room_id", "name AS room_name")
     return (
         flagged.join(shifts, "shift_id")
         .join(rooms, "room_id", "left")

@@ -149,13 +149,16 @@ class Model:
     def __init__(self, folder, tables=NATURAL_KEYS):
         self.tables = {t: read_table(folder, t) if t in tables else [] for t in NATURAL_KEYS}
         self.classes = []
+        self._found = {}
 
     def find(self, table, **key):
-        if None in key.values():
-            return []
-        return [row for row in self.tables[table] if key.items() <= row.items()]
+        search = table, *key.items()
+        if search not in self._found:
+            self._found[search] = [row for row in self.tables[table] if key.items() <= row.items()]
+        return [] if None in key.values() else self._found[search]
 
     def add(self, table, **values):
+        self._found.clear()
         self.tables[table].append({id_of(table): 2**70 + len(self.tables[table]), **values})
         return self.tables[table][-1]
 
@@ -172,6 +175,7 @@ class Model:
         listing = {r["turno"] for r in rows if any(r[name] for name in FEATURE_LISTS.values())}
         if any(len(self.find("shifts", name=name)) > 1 for name in listing):
             self.tables = {table: stored[: before[table]] for table, stored in self.tables.items()}
+            self._found.clear()
             return None
         classes = list(self._classes(version_id, rows))
         self.classes += classes

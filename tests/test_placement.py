@@ -136,6 +136,22 @@ def test_repair_keeps_its_laws_and_resolves_most_problems(spark, request, tables
     assert after < before / 2
 
 
+def test_repair_searches_every_room_before_it_gives_up(spark, tmp_path):
+    week = [MONDAY + datetime.timedelta(day) for day in range(5)]
+    full, far = [100_000, 100_001], 200_000
+    classes = [(1, 1, "09:00:00", "10:00:00", MONDAY), (2, far, "08:00:00", "22:00:00", MONDAY)]
+    classes += [(room, room, "08:00:00", "22:00:00", day) for room in full for day in week]
+    folder = write_tables(
+        tmp_path,
+        schedule_versions=[(1, "processed")],
+        class_rooms=[(1, "Small", 10), *((room, "Large", 50) for room in [*full, far])],
+        shifts=[(1, "Big", 1, 1, 30)],
+        schedules=[(n, 1, *c[:2], None, *c[2:]) for n, c in enumerate(classes)],
+    )
+    moved = repair_timetable(spark, folder).where("change != 'none'").collect()
+    assert [(row.shift_id, row.room_id, row.change) for row in moved] == [(1, far, "room_and_time")]
+
+
 def test_repair_makes_the_smallest_change_that_helps(spark, tmp_path):
     def weekly(first_id, shift_id, room_id, weekday_id, start, end):
         days = (MONDAY + datetime.timedelta(weekday_id - 1 + 7 * week) for week in range(3))

@@ -1,5 +1,7 @@
 """Every job that has a statement in SQL returns what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from termgrid.catalog import JOBS
@@ -9,11 +11,30 @@ from tests.tables import bag, connect
 STATEMENTS = sql_statements(without_ids=True)
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected jobs, started side by side: on small tables they mostly wait for planning."""
+
+    def run(name, folder):
+        return JOBS[name](spark, folder).toArrow()
+
+    cases = [t.callspec.params for t in request.session.items if t.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
-def test_job_agrees_with_its_statement(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    expected = connect(folder).sql(STATEMENTS[name])
-    rows = bag(JOBS[name](spark, folder).select(expected.columns))
-    assert rows, "the tables should give the job something to find"
-    assert rows == bag(expected.fetchall())
+def test_job_agrees_with_its_statement(results, request, tables, name):
+    expected = connect(request.getfixturevalue(tables)).sql(STATEMENTS[name])
+    result = results[name, tables].result()
+    assert len(result) > 0, "the tables should give the job something to find"
+    assert bag(result.select(expected.columns).to_pylist()) == bag(expected.fetchall())
+    for new_ids in result.drop_columns(expected.columns).columns:
+        assert new_ids.null_count == 0 and len(new_ids.unique()) == len(result)
