@@ -12,8 +12,9 @@ versions there are.
 
 The iterations work on *claims*: the subjects or shifts that one version puts under one name. Only
 none, one and several need telling apart, so a claim keeps just the ``lowest`` and the ``highest``
-fingerprint of its members, and claims merge by minimum and maximum. The stored tables are the
-claims of a version that comes before all others and cannot fail.
+fingerprint of its members, and claims merge by minimum and maximum. Fingerprints are even, and a
+member that stands for several rows raises ``highest`` by one. The stored tables are the claims of
+a version that comes before all others and cannot fail.
 """
 
 from __future__ import annotations

@@ -15,6 +15,36 @@ from termgrid.schema import FEATURE_LISTS, SHIFT_FIELDS
 from termgrid.sources.warehouse import Warehouse
 
 
+def audit_batch_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per version whether its batches have all arrived, and how many came again or cut short.
+
+    Batches are numbered without gaps, so a gap is a batch that is still missing. A repeat was cut
+    short if some rows of its batch have come more often than others.
+    """
+    return (
+        Warehouse(spark, data_dir)
+        .read("batch_rows")
+        .groupBy("version_id", "batch_no", "row_id", "sent_at")
+        .count()
+        .groupBy("version_id", "batch_no")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.expr("max(count) > 1 AS repeated"),
+            F.expr("min(count) < max(count) AS cut_short"),
+            F.max("sent_at").alias("sent_at"),
+        )
+        .groupBy("version_id")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("batches"),
+            F.expr("bigint(max(batch_no)) - min(batch_no) + 1 - count(*) AS missing_batches"),
+            F.count_if("repeated").alias("repeated_batches"),
+            F.count_if("cut_short").alias("cut_short_batches"),
+            F.max("sent_at").alias("last_sent_at"),
+        )
+    )
+
+
 def validate_batch_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termgrid.functions.text import member_groups
 from termgrid.operators.components import with_components
-from termgrid.operators.intervals import clashing_bookings, clashing_rows, contested
+from termgrid.operators.intervals import clashing_bookings, clashing_rows, contested, timed
 from termgrid.operators.partitioning import union_all
 from termgrid.plans import views
 from termgrid.runtime import concurrently, materialize
@@ -16,13 +16,18 @@ from termgrid.sources.warehouse import Warehouse
 
 def room_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every pair of classes of different shifts that occupy one room at the same time."""
-    day = ["version_id", "room_id", "class_date"]
-    classes = (
-        views.timed_classes(Warehouse(spark, data_dir))
-        .where("room_id IS NOT NULL")
-        .select(*day, "schedule_id", "shift_id", "starts", "ends")
-    )
-    return clashing_rows(classes, day, "shift_id", "schedule_id")
+    classes = views.timed_classes(Warehouse(spark, data_dir))
+    return _double_bookings(classes, ["version_id", "room_id", "class_date"])
+
+
+def current_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the double bookings of the current timetable, also between classes of two versions.
+
+    An upload may cover only a share of a school, so its classes can collide with those that still
+    stand from an earlier one although neither version has a clash of its own.
+    """
+    classes = timed(views.current_classes(Warehouse(spark, data_dir)))
+    return _double_bookings(classes, ["room_id", "class_date"])
 
 
 def class_group_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +91,12 @@ def class_group_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _double_bookings(classes: DataFrame, day: list[str]) -> DataFrame:
+    in_rooms = classes.where("room_id IS NOT NULL")
+    intervals = in_rooms.select(*day, "schedule_id", "shift_id", "starts", "ends")
+    return clashing_rows(intervals, day, "shift_id", "schedule_id")
+
+
 def _room_clashes(tables: Warehouse) -> DataFrame:
     return _shift_clashes(views.timed_classes(tables).where("room_id IS NOT NULL"), "room_id")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,6 +161,30 @@ def audit_model_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_unused_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the dimension rows that no class of a processed version leads to.
+
+    Loads only ever add dimension rows, so misspelt and nameless ones pile up. A subject that only
+    unused shifts point to is unused as well, and so on up to the programmes.
+    """
+    tables = Warehouse(spark, data_dir)
+    classes = views.processed_classes(tables)
+    links = tables.read("schedule_features").join(classes, "schedule_id", "left_semi")
+
+    def unused_parents(table: str, used_rows: DataFrame) -> Iterator[DataFrame]:
+        for column in _POINTERS.get(table, ()):
+            if (parent := ID_OWNERS[column]) in NATURAL_KEYS:
+                rows, used_ids = tables.read(parent), used_rows.select(column).distinct()
+                yield rows.join(used_ids, column, "left_anti").selectExpr(
+                    f"'{parent}' AS table_name", f"{column} AS record_id", "name"
+                )
+                yield from unused_parents(parent, rows.join(used_ids, column, "left_semi"))
+
+    return union_all(
+        [*unused_parents("schedules", classes), *unused_parents("schedule_features", links)]
+    )
+
+
 def _dangling(tables: Warehouse, table: str, column: str) -> DataFrame:
     is_version = column == "version_id"
     targets = views.version_statuses(tables) if is_version else tables.read(ID_OWNERS[column])

@@ -37,8 +37,9 @@ def read_by_position(files: DataFrame) -> DataFrame:
 
     An unquoted empty field is null and a quoted one is ''. The header's text is ignored.
     """
-    texts = _records(_decode(files)).select(
-        "*", *(F.get("fields", place).alias(field.name) for place, field in enumerate(FIELDS))
+    value = "if(has_quotes OR get(fields, {0}) != '', get(fields, {0}), NULL) AS {1}"
+    texts = _records(_decode(files)).selectExpr(
+        "*", *(value.format(place, field.name) for place, field in enumerate(FIELDS))
     )
     record_fault = F.when(F.size("fields") != len(FIELDS), fault("field_count"))
     readers = {"integer": integer, "time": time_text}
@@ -153,17 +154,21 @@ def _records(decoded: DataFrame) -> DataFrame:
         .drop("text")
     )
     run = F.floor(F.col("record_no") / _RECORDS_PER_RUN)
-    return spread(records, "version_id", run).withColumn("fields", _fields(F.col("record")))
+    record = F.col("record")
+    return spread(records, "version_id", run).withColumns(
+        {"fields": _fields(record), "has_quotes": record.contains('"')}
+    )
 
 
 def _fields(record: Column) -> Column:
+    """A record's values. An unquoted empty one is null if the record has any quotes, else ''."""
+
     def value(raw: Column) -> Column:
         unquoted = F.replace(F.regexp_replace(raw, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
         return F.when(raw.contains('"'), unquoted).when(raw != "", raw)
 
-    minding_quotes = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(_FIELD), 1)
-    raws = F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, ";"))
-    return F.transform(raws, value)
+    raws = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), F.transform(raws, value)).otherwise(F.split(record, ";"))
 
 
 def _with_fault(records: DataFrame, values: list[Column], record_fault: Column) -> DataFrame:

@@ -3,7 +3,7 @@ import pytest
 from termgrid import cli
 from termgrid.catalog import JOBS
 from termgrid.sources.warehouse import Warehouse
-from tests.tables import bag, timetable_row, upload_file, write_table
+from tests.tables import bag, timetable_row, upload_file, write_table, write_tables
 
 
 def test_every_job_has_a_command_with_help(capsys):
@@ -20,6 +20,17 @@ def test_the_watcher_looks_every_five_seconds_unless_told_otherwise():
     assert cli.build_parser().parse_args([*command, "--once"]).interval is None
 
 
+def test_a_parameter_of_a_job_is_an_option(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        weekdays=[(1, "Sábado"), (2, "Sexta-feira")],
+        schedules=[(1, 1, 1, None, 1, "08:00:00"), (2, 1, 1, None, 2, "09:30:00")],
+    )
+    slot, report = ["--weekday-name", "Sexta-feira", "--start", "9:30"], str(tmp_path / "report")
+    cli.main(["issues_unwanted_slot", folder, *slot, "--save", report])
+    assert [row.schedule_id for row in spark.read.parquet(report).collect()] == [2]
+
+
 def test_files_from_a_folder_become_a_model_that_reports_can_read(spark, tmp_path, out_dir):
     seed, landing, report = (tmp_path / name for name in ("seed", "landing", "report"))
     write_table(seed / "class_rooms.parquet", "class_rooms", [(1, "A1", 10)])
