@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from termgrid.catalog import JOBS, Job
@@ -22,6 +23,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("termgrid").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if save:
         result.write.parquet(save)

@@ -34,7 +34,7 @@ def over_earlier_versions(
     if versions is not None and versions <= VERSIONS_PER_BLOCK:
         return rows.withColumns(running(f"PARTITION BY {key} ORDER BY version_id"))
 
-    blocked = rows.withColumn("_block", F.expr(f"version_id div {VERSIONS_PER_BLOCK}"))
+    blocked = rows.withColumn("_block", F.floor(F.col("version_id") / VERSIONS_PER_BLOCK))
     carried_in = (
         blocked.groupBy(key, "_block")
         .agg(*(F.expr(f"{how}({name}) AS {name}") for name, (how, _) in totals.items()))

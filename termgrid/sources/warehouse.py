@@ -14,6 +14,8 @@ from __future__ import annotations
 import bisect
 import copy
 import json
+import logging
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -33,6 +35,8 @@ VERSION_BUCKETS = 8
 # So many parts of one size are merged into one, which keeps a table's parts logarithmic in number.
 PARTS_PER_MERGE = 16
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class _Table:
@@ -265,6 +269,7 @@ class Load:
         filesystem.create_text(warehouse.spark, warehouse._manifest_path(self._number), text)
         warehouse._number, warehouse._manifest = self._number, self._manifest
         warehouse._opened.clear()
+        _log.info("Published load %d of %s", self._number, warehouse.folder)
 
     def _merge_small_parts(self, table: str) -> None:
         """Without this, a stream would leave its readers one more folder per micro-batch."""
@@ -283,7 +288,9 @@ class Load:
         if by_version:
             rows = rows.selectExpr("*", f"pmod(version_id, {VERSION_BUCKETS}) AS bucket")
             writer = rows.sortWithinPartitions("bucket", "version_id").write.partitionBy("bucket")
+        began = time.monotonic()
         writer.parquet(f"{self.warehouse.folder}/{part}")
+        _log.info("Wrote %s in %.1f s", part, time.monotonic() - began)
         return part
 
     def _numbered(self, table: str, rows: DataFrame) -> DataFrame:
