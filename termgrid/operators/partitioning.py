@@ -29,7 +29,7 @@ def join_lookup(
 
 
 def key_list(keys: DataFrame) -> DataFrame:
-    """Compute one numeric column of keys once, for semi and anti joins with many rows.
+    """Compute one numeric column of keys once, to select many rows by joining them to it.
 
     The keys are counted, and broadcast only if they are few. Otherwise the joins shuffle.
     """

@@ -17,7 +17,7 @@ from termgrid.operators import registration, rules
 from termgrid.operators.admission import ambiguous_versions
 from termgrid.operators.classes import build_classes
 from termgrid.operators.links import SlotPools, with_feature_ids, with_feature_names
-from termgrid.operators.partitioning import join_lookup, key_list, on_all_cores, union_all
+from termgrid.operators.partitioning import key_list, on_all_cores, union_all
 from termgrid.plans import views
 from termgrid.runtime import concurrently, materialize, new_folder
 from termgrid.schema import FEATURE_LISTS, SHIFT_FIELDS, columns_of
@@ -38,7 +38,7 @@ _COUNTS = [*ROW_COUNTS.values(), *rules.RULES]
 
 
 class _Judgement(NamedTuple):
-    """Each version's ``status``, ``cause`` and ``records``, and the processed ones' summary."""
+    """Each version's ``status``, ``cause`` and ``records``, and a summary of all rows."""
 
     verdicts: DataFrame
     descriptions: DataFrame
@@ -158,17 +158,15 @@ def _write_versions(load: Load, records: DataFrame, position: str) -> DataFrame:
         lambda: _judge(load.warehouse, records, position),
         lambda: load.look_up_ids(*(table for table in ROW_COUNTS if table != "schedule_features")),
     )
-    if descriptions.isEmpty():
+    processed = verdicts.where("status = 'processed'").select("version_id")
+    if processed.isEmpty():
         return verdicts.selectExpr("*", *(f"0L AS {count}" for count in _COUNTS))
 
-    added, accepted = concurrently(
-        spark,
-        lambda: _write_dimensions(load, descriptions),
-        lambda: key_list(verdicts.where("status = 'processed'").select("version_id")),
-    )
+    accepted = key_list(processed)
+    added = _write_dimensions(load, materialize(descriptions.join(accepted, "version_id")))
     added |= _write_facts(
         load,
-        records.where("NOT is_header").join(accepted, "version_id", "left_semi"),
+        records.where("NOT is_header").join(accepted, "version_id"),
         shifts=union_all([stored("shifts"), added["shifts"]]),
         features=union_all([stored("room_features"), added["room_features"]]),
     )
@@ -183,20 +181,23 @@ def _judge(tables: Warehouse, records: DataFrame, position: str) -> _Judgement:
         kinds.agg(F.min(position).alias(position), F.expr("count_if(NOT is_header) AS records"))
     )
 
-    versions = summary.groupBy("version_id").agg(F.sum("records").alias("records"))
-    faults = uploads.first_faults(summary, position)
-    rest = join_lookup(summary.where("NOT is_header"), faults, "version_id", "left_anti")
-    version_count, sound = concurrently(tables.spark, versions.count, lambda: materialize(rest))
+    versions = summary.groupBy("version_id").agg(
+        F.sum("records").alias("records"), *uploads.first_fault(position)
+    )
+    versions = materialize(versions)
+    descriptions = summary.where("NOT is_header").withColumn("lists_features", lists_features())
     ambiguous = ambiguous_versions(
-        sound.withColumn("lists_features", lists_features()),
-        version_count,
+        descriptions.join(versions.where("fault IS NULL"), "version_id", "left_semi"),
+        versions.count(),
         *map(tables.read_or_empty, ("academic_programs", "subjects", "class_groups", "shifts")),
     )
-    verdicts = versions.join(union_all([faults, ambiguous]), "version_id", "left")
-    return _Judgement(
-        verdicts.select("version_id", uploads.status_by_fault(), "cause", "records"),
-        sound.join(ambiguous, "version_id", "left_anti"),
+    verdicts = materialize(
+        versions.join(ambiguous.toDF("version_id", "ambiguity", "why"), "version_id", "left")
+        .withColumn("fault", F.coalesce("fault", "ambiguity"))
+        .withColumn("cause", F.coalesce("cause", "why"))
+        .select("version_id", uploads.status_by_fault(), "cause", "records")
     )
+    return _Judgement(verdicts, descriptions)
 
 
 def _write_dimensions(load: Load, descriptions: DataFrame) -> dict[str, DataFrame]:

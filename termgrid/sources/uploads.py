@@ -87,22 +87,19 @@ def with_staged_fault(rows: DataFrame, *rules: str) -> DataFrame:
     return checked.selectExpr(*rows.columns, "false AS is_header", "found.*")
 
 
+def first_fault(position: str) -> list[Column]:
+    """Aggregates of records: the first ``fault``, if any, and a ``cause`` to show the uploader."""
+    first = f"min(if(fault IS NULL, NULL, struct({position}, fault, field_name)))"
+    where = f"'in ' || {first}.field_name, 'at {position} ' || nullif({first}.{position}, 0)"
+    return [
+        F.expr(f"{first}.fault AS fault"),
+        F.expr(f"nullif(concat_ws(' ', {first}.fault, {where}), '') AS cause"),
+    ]
+
+
 def first_faults(records: DataFrame, position: str = "record_no") -> DataFrame:
-    """One row per faulty version: its first ``fault`` and a ``cause`` to show the uploader."""
-    first = F.min(F.struct(F.col(position).alias("at"), "fault", "field_name"))
-    cause = F.concat_ws(
-        " ",
-        "fault",
-        F.concat(F.lit("in "), "field_name"),
-        F.when(F.col("at") != 0, F.concat(F.lit(f"at {position} "), "at")),
-    )
-    return (
-        records.where("fault IS NOT NULL")
-        .groupBy("version_id")
-        .agg(first.alias("first"))
-        .select("version_id", "first.*")
-        .select("version_id", "fault", cause.alias("cause"))
-    )
+    """One row per faulty version, with its first ``fault`` and the ``cause``."""
+    return records.where("fault IS NOT NULL").groupBy("version_id").agg(*first_fault(position))
 
 
 def status_by_fault() -> Column:
