@@ -12,6 +12,7 @@ from termgrid.runtime import materialize
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**30
 _MOST_KEYS_TO_BROADCAST = 1_000_000
+_MOST_TASKS_PER_CORE = 3
 
 
 def join_lookup(
@@ -39,9 +40,9 @@ def key_list(keys: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all cores by ``keys``, ahead of work that is heavy for their size."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(max(configured, cores), cores * _MOST_TASKS_PER_CORE), *keys)
 
 
 def on_all_cores(rows: DataFrame, position: str) -> DataFrame:

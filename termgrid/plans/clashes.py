@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termgrid.functions.text import member_groups
 from termgrid.operators.components import with_components
 from termgrid.operators.intervals import clashing_bookings, clashing_rows, contested, timed
-from termgrid.operators.partitioning import union_all
+from termgrid.operators.partitioning import join_lookup, union_all
 from termgrid.plans import views
 from termgrid.runtime import concurrently, materialize
 from termgrid.sources.warehouse import Warehouse
@@ -73,17 +73,12 @@ def class_group_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     memberships = materialize(
         tables.read("class_groups")
         .join(tables.read("shifts").select("class_group_id").distinct(), "class_group_id")
-        .select(F.sort_array(member_groups("name")).alias("members"))
-        .distinct()
-    ).selectExpr("members", "explode(members) AS node")
-    # Ties are only listed within one name, so their number is bounded by the length of names.
-    groups = (
-        memberships.selectExpr("node", "explode(members) AS companion")
-        .groupBy("node")
-        .agg((F.count_distinct("companion") - 1).alias("direct_ties"))
+        .groupBy(F.sort_array(member_groups("name")).alias("members"))
+        .agg(F.min("class_group_id").alias("joint"))
+        .selectExpr("joint", "size(members) AS size", "members[0] AS hub", "explode(members) node")
     )
-    edges = memberships.selectExpr("node AS a", "members[0] AS b")
-    return with_components(groups, edges).selectExpr(
+    edges = memberships.selectExpr("node AS a", "hub AS b")
+    return with_components(_direct_ties(memberships), edges).selectExpr(
         "node AS member_group",
         "component AS block_name",
         "component_size AS block_size",
@@ -91,6 +86,29 @@ def class_group_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _direct_ties(memberships: DataFrame) -> DataFrame:
+    """With how many others each ``node`` shares a ``joint`` class group.
+
+    A node's largest class group counts by its size, so its members are never paired. Only the
+    node's smaller class groups are searched for further companions.
+    """
+    largest = memberships.groupBy("node").agg(F.max(F.struct("size", "joint")).alias("largest"))
+    companions = memberships.selectExpr("joint", "node AS companion")
+    further = (
+        join_lookup(memberships, largest, "node")
+        .where("joint != largest.joint")
+        .join(companions, "joint")
+        .select("node", "companion", "largest.joint")
+        .distinct()
+        .join(companions, ["joint", "companion"], "left_anti")
+        .groupBy("node")
+        .count()
+    )
+    return largest.join(further, "node", "left").selectExpr(
+        "node", "largest.size - 1 + coalesce(count, 0) AS direct_ties"
+    )
+
+
 def _double_bookings(classes: DataFrame, day: list[str]) -> DataFrame:
     in_rooms = classes.where("room_id IS NOT NULL")
     intervals = in_rooms.select(*day, "schedule_id", "shift_id", "starts", "ends")

@@ -63,7 +63,9 @@ def not_written_yet(tables: Warehouse, table: str, rows: DataFrame) -> DataFrame
 
 def within_range_of(history: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Bound a long history by the values of a few new rows, so that its scan skips most files."""
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    # Arrow keeps the time zone of a timestamp; as local time it could be an hour off.
+    bounds = rows.agg(F.min(column), F.max(column)).toArrow()
+    lowest, highest = (bound[0].as_py() for bound in bounds.columns)
     return history.where(F.col(column).between(lowest, highest))
 
 

@@ -75,6 +75,8 @@ class Warehouse:
             latest = filesystem.read_text(spark, self._manifest_path(self._number))
             self._manifest = _Manifest.parse(latest)
         if base is not None and (base := filesystem.qualified(spark, str(base))) != self.folder:
+            if not filesystem.exists(spark, base):
+                raise FileNotFoundError(f"There is no folder {base}.")
             self._manifest.base = base
         self._base = Warehouse(spark, self._manifest.base) if self._manifest.base else None
         self._opened: dict[str, DataFrame] = {}

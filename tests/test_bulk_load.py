@@ -135,7 +135,9 @@ def test_a_preview_of_a_history_too_long_for_one_block_foresees_the_statuses(
         monkeypatch.setattr(module, "VERSIONS_PER_BLOCK", 100)
     folder = write_tables(tmp_path, **tangled_tables(seed=2))
     preview = bulk_load.preview_pending_versions(spark, folder)
-    assert bag(preview.drop("cause")) == bag(row[:2] for row in one_by_one.load_queue(folder)[1])
+    records = {v: content.count(b"\n") - 1 for v, content in one_by_one.pending_files(folder)}
+    expected = [(v, status, records[v]) for v, status, *_ in one_by_one.load_queue(folder)[1]]
+    assert bag(preview.drop("cause")) == bag(expected)
 
 
 def test_a_failed_version_leaves_nothing_that_could_fail_the_next(spark, tmp_path):

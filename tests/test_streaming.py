@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the order of arrival, the stops and the crashes."""
 
+import datetime
 import time
 from pathlib import Path
 
@@ -65,6 +66,24 @@ def test_late_and_repeated_rows_count_once_across_crashes(
         assert warehouse.read_written("schedule_features").distinct().count() == len(links)
 
 
+def test_hours_stay_apart_when_local_clocks_go_back(spark, tmp_path, out_dir, monkeypatch):
+    def sent(row_id, hour):
+        moment = datetime.datetime(2025, 10, 26, hour, 30, tzinfo=datetime.timezone.utc)
+        return timetable_row(row_id=row_id, version_id=1, batch_no=1, sent_at=moment)
+
+    folder = write_tables(tmp_path, batch_rows=[sent(1, 0), sent(2, 1)])
+    try:
+        with monkeypatch.context() as patch:
+            patch.setenv("TZ", "WET0WEST,M3.5.0/1,M10.5.0")
+            time.tzset()
+            JOBS["stream_hourly_intake"](spark, folder, out_dir)
+            deliver(folder, "batch_rows", 1, [sent(3, 0), sent(4, 1)])
+            hours = JOBS["stream_hourly_intake"](spark, folder, out_dir)
+    finally:
+        time.tzset()
+    assert [row.distinct_rows for row in hours.collect()] == [2, 2]
+
+
 def test_the_watcher_publishes_the_same_issues_however_the_queue_is_cut(
     spark, tmp_path, out_dir, monkeypatch
 ):

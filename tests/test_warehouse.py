@@ -39,7 +39,9 @@ def test_the_second_of_two_writers_is_refused(spark, warehouse):
     assert names_in(spark, warehouse.folder) == ["quick", "stored"]
 
 
-def test_a_missing_table_is_an_error(warehouse):
+def test_a_missing_table_or_base_is_an_error(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="misspelt"):
+        Warehouse(spark, warehouse.folder, tmp_path / "misspelt")
     with pytest.raises(FileNotFoundError, match="quality_issues"):
         warehouse.read("quality_issues")
 
