@@ -42,7 +42,7 @@ def repair_timetable(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .select(*repair.SERIES, "problems")
         .join(moves.select(*repair.SERIES, F.struct("*").alias("to")), repair.SERIES, "left")
     )
-    affected = _new_places(classes.join(fates, repair.SERIES), warehouse.read("weekdays"))
+    affected = _new_places(join_lookup(classes, fates, repair.SERIES), warehouse.read("weekdays"))
     proposal = (
         views.processed_classes(warehouse)
         .join(affected, "schedule_id", "left")
