@@ -21,14 +21,18 @@ def with_components(nodes: DataFrame, edges: DataFrame, scope: Sequence[str] = (
     ``edges`` joins the nodes ``a`` and ``b``. Each value of the ``scope`` columns is a graph of
     its own.
     """
-    stars = _stars(edges, scope).selectExpr(*scope, "child AS node", "parent AS component")
-    labelled = nodes.join(stars, [*scope, "node"], "left").withColumn(
+    labelled = nodes.join(component_roots(edges, scope), [*scope, "node"], "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     sizes = labelled.groupBy(*scope, "component").agg(F.count("*").alias("component_size"))
     return join_lookup(labelled, sizes, [*scope, "component"])
 
 
+def component_roots(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``component`` of every ``node`` that ``edges`` connect with a lower one."""
+    return _stars(edges, scope).selectExpr(*scope, "child AS node", "parent AS component")
+
+
 def _stars(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Rewire edges, each from a higher ``child`` to a lower ``parent``, until they form stars."""
     oriented = edges.selectExpr(*scope, "greatest(a, b) AS child", "least(a, b) AS parent")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.runtime import materialize
@@ -62,6 +62,31 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def with_positions(
+    rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Number the rows of each ``group`` from 0 in ``order``, without gathering it in one task.
+
+    The rows are sorted across tasks and stored. Only the sizes of a group's runs then meet, to
+    tell each run where its numbers begin.
+    """
+    keys = [*group, *order]
+    stored = materialize(
+        rows.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumns({name: F.monotonically_increasing_id(), "_run": F.spark_partition_id()})
+    )
+    up_to_here = F.sum(F.count("*")).over(Window.partitionBy(*group).orderBy("_run"))
+    shifts = stored.groupBy(*group, "_run").agg(
+        (up_to_here - F.count("*") - F.min(name)).alias("_shift")
+    )
+    return (
+        join_lookup(stored, shifts, [*group, "_run"])
+        .withColumn(name, F.col(name) + F.col("_shift"))
+        .drop("_run", "_shift")
+    )
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with null in the columns that a part lacks."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termgrid.sources.filesystem import hadoop_path
 
+Keep = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -42,26 +46,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that writes a DataFrame to the shared folder and reads it back.
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table in the shared folder, and read it back.
 
-    Loops cut their lineage with this instead of ``materialize``: a written table has a true size,
-    whereas a checkpoint inherits its plan's estimate, which grows with every iteration. The
-    tables last until the block ends.
+    Unlike a checkpoint, the table is compressed by column, later steps read only the columns that
+    they use, and the planner knows its true size.
     """
-    folder = new_folder(spark, "scratch")
+    spark = rows.sparkSession
+    table = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "table")
+    rows.write.parquet(table, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(table)
 
-    def keep(rows: DataFrame) -> DataFrame:
-        table = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(table)
-        return spark.read.schema(rows.schema).parquet(table)
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Yield a function like ``store`` whose tables last only until the block ends.
+
+    Loops cut their lineage with this instead of ``materialize``, because a checkpoint inherits
+    its plan's size estimate, which grows with every iteration. Within the block Spark releases
+    the shuffle files of each step as it ends, so disks hold one step at a time, not all of them.
+    """
+    folder = new_folder(spark, "scratch")
     filesystem, made_here = hadoop_path(spark, folder)
     filesystem.mkdirs(made_here)
+    released_before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        yield keep
+        yield lambda rows: store(rows, folder)
     finally:
+        spark.conf.set(_RELEASE_SHUFFLES, released_before)
         filesystem.delete(made_here, True)
 
 
