@@ -1,35 +1,45 @@
 """Score quality by whether a text compresses better with a dictionary of good or of bad text.
 
-Two Zstandard dictionaries are built from labelled texts. A text's margin is the bytes that the
-good one saves over the bad one, per byte of text. A logistic curve, fitted on labelled texts that
-neither dictionary has seen, turns the margin into a probability.
+Zstandard dictionaries are built from labelled texts. A text's margin is the bytes that the good one
+saves over the bad one, per byte of text, and a logistic curve turns it into a probability. A text
+that mostly repeats itself leaves no dictionary much to save, so the curve reads the margin together
+with the compression ratio.
+
+The curve must be fitted on texts that the dictionaries have not seen. So each half of the labelled
+texts builds a pair of dictionaries and is measured by the other's; new texts get the mean of both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.llm.corpus import texts_of
+from termgrid.llm.words import slices
 from termgrid.runtime import scratch_tables
 
 _LEVEL = 3
 _CHUNK_BYTES = 2048
 
 
-class CompressionModel(NamedTuple):
-    """The two dictionaries, and the line that maps a margin to log-odds of good quality."""
+class Dictionaries(NamedTuple):
+    """The Zstandard dictionaries of bad and of good text."""
 
-    good: bytes
     bad: bytes
-    slope: float
-    intercept: float
+    good: bytes
+
+
+class CompressionModel(NamedTuple):
+    """Pairs of dictionaries, and the log-odds per margin, per log of the ratio and at zero."""
+
+    pairs: Sequence[Dictionaries]
+    coefficients: Sequence[float]
 
 
 def fit_compression_model(
@@ -37,13 +47,13 @@ def fit_compression_model(
     labels: DataFrame,
     max_examples: int = 8000,
     max_chunks: int = 2000,
-    dictionary_bytes: int = 112_640,
+    dictionary_bytes: int = 1 << 19,
 ) -> CompressionModel:
     """Learn from the documents whose ``label`` is 1 (good) or 0 (bad).
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Half of the
-    distinct texts calibrate the score. The others are cut into chunks of 2 kB, of which at most
-    ``max_chunks`` per class are fetched to build its dictionary.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and equal
+    texts among them count once. They are cut into chunks of 2 kB, of which at most ``max_chunks``
+    are fetched to build one dictionary.
 
     Other labels, null ones and those without a document are ignored; a document labelled both
     ways is bad. Without examples of both classes, every text gets the same score.
@@ -61,53 +71,50 @@ def fit_compression_model(
         examples = keep(
             texts_of(docs).join(F.broadcast(sample), "doc_id").select("label", "text").distinct()
         )
-        calibrates = F.pmod(F.xxhash64("text"), 2) == 0
-        bad, good = (
-            _dictionary(
-                examples.where(~calibrates & (F.col("label") == label)), max_chunks, dictionary_bytes
+        halves = [examples.where(F.pmod(F.xxhash64("text"), 2) == half) for half in (0, 1)]
+        pairs = [
+            Dictionaries(
+                _dictionary(half.where("label = 0"), max_chunks, dictionary_bytes),
+                _dictionary(half.where("label = 1"), max_chunks, dictionary_bytes),
             )
-            for label in (0, 1)
-        )
-        margin = _margin(docs.sparkSession, good, bad)
-        seen = examples.where(calibrates).select(margin.alias("margin"), "label").toArrow()
-    seen = seen.sort_by([("margin", "ascending"), ("label", "ascending")])
-    return CompressionModel(good, bad, *calibrate(seen["margin"].to_numpy(), seen["label"].to_numpy()))
+            for half in halves
+        ]
+        unseen = _measured(halves[0], pairs[1:]).union(_measured(halves[1], pairs[:1])).toArrow()
+    unseen = unseen.sort_by([(name, "ascending") for name in unseen.column_names])
+    inputs = np.column_stack([unseen["margin"].to_numpy(), np.log(unseen["ratio"].to_numpy())])
+    return CompressionModel(pairs, calibrate(inputs, unseen["label"].to_numpy()).tolist())
 
 
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
-    """Give each row's ``doc_id``, its whole text's ``margin`` and a ``score`` from 0 to 1.
+    """Give each row's ``doc_id``, its whole text's ``margin`` and ``ratio``, and a ``score``.
 
-    The score depends on the text alone, so equal texts tie. Null and empty texts have a margin of
-    0. Rows are scored one by one, so null and repeated ids pass through; other columns are ignored.
+    The score, from 0 to 1, depends on the text alone, so equal texts tie. Null and empty texts
+    have a margin of 0 and a ratio of 1. Rows are scored one by one, so null and repeated ids pass
+    through; other columns are ignored.
     """
-    margin = _margin(docs.sparkSession, model.good, model.bad)
-    log_odds = model.slope * F.col("margin") + model.intercept
-    return (
-        texts_of(docs)
-        .select("doc_id", margin.alias("margin"))
-        .withColumn("score", 1 / (1 + F.exp(-log_odds)))
-    )
+    per_margin, per_log_ratio, at_zero = model.coefficients
+    log_odds = per_margin * F.col("margin") + per_log_ratio * F.log("ratio") + at_zero
+    return _measured(texts_of(docs), model.pairs).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
-def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of Platt scaling, whose softened targets keep both finite."""
+def calibrate(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Platt scaling: a slope per column and an intercept, kept finite by softened targets."""
     good, bad = int(labels.sum()), int((1 - labels).sum())
-    prior = float(np.log((good + 1) / (bad + 1)))
-    if not good or not bad or margins.std() == 0:
-        return 0.0, prior
+    line = np.append(np.zeros(inputs.shape[1]), np.log((good + 1) / (bad + 1)))
+    if not good or not bad:
+        return line
     targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
-    inputs = np.column_stack([margins / margins.std(), np.ones(len(margins))])
+    inputs = np.column_stack([inputs, np.ones(len(inputs))])
 
-    def loss(line: np.ndarray) -> float:
-        return float((np.logaddexp(0, inputs @ line) - targets * (inputs @ line)).sum())
+    def loss(candidate: np.ndarray) -> float:
+        return float((np.logaddexp(0, inputs @ candidate) - targets * (inputs @ candidate)).sum())
 
-    line = np.array([0.0, prior])
-    for _ in range(50):
+    for _ in range(40):
         chance = (1 + np.tanh(inputs @ line / 2)) / 2
-        curvature = (inputs.T * (chance * (1 - chance))) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (chance - targets))
+        curvature = (inputs.T * (chance * (1 - chance))) @ inputs
+        step = np.linalg.pinv(curvature) @ (inputs.T @ (chance - targets))
         line = min((line - step / 2**halvings for halvings in range(12)), key=loss)
-    return float(line[0] / margins.std()), float(line[1])
+    return line
 
 
 def _dictionary(examples: DataFrame, max_chunks: int, size: int) -> bytes:
@@ -133,20 +140,28 @@ def _dictionary(examples: DataFrame, max_chunks: int, size: int) -> bytes:
         return everything[:size]
 
 
-def _margin(spark: SparkSession, good: bytes, bad: bytes) -> Column:
-    dictionaries = spark.sparkContext.broadcast((good, bad))
+def _measured(rows: DataFrame, pairs: Sequence[Dictionaries]) -> DataFrame:
+    """Replace each ``text`` by its ``margin`` and ``ratio``, averaged over the pairs."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_class = [[_compressor(content) for content in side] for side in zip(*pairs)]
+        for batch in slices(batches):
+            texts = batch["text"].cast(pa.large_binary()).to_pylist()
+            lengths = np.maximum([len(text) for text in texts], 1)
+            as_bad, as_good = (
+                np.mean([[len(one.compress(text)) for text in texts] for one in side], axis=0)
+                for side in by_class
+            )
+            yield (
+                batch.drop_columns("text")
+                .append_column("margin", (as_bad - as_good) / lengths)
+                .append_column("ratio", np.minimum(np.minimum(as_bad, as_good) / lengths, 1))
+            )
+
+    measured = rows.drop("text").selectExpr("*", "0D AS margin", "0D AS ratio")
+    return rows.mapInArrow(measure, measured.schema)
 
-    @F.arrow_udf("double")
-    def margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        as_good, as_bad = (
-            zstandard.ZstdCompressor(
-                level=_LEVEL, dict_data=zstandard.ZstdCompressionDict(content), write_dict_id=False
-            ).compress
-            for content in dictionaries.value
-        )
-        for batch in batches:
-            texts = (text.as_py() for text in batch)
-            margins = [(len(as_bad(text)) - len(as_good(text))) / max(len(text), 1) for text in texts]
-            yield pa.array(margins, pa.float64())
 
-    return margin(F.col("text").cast("binary"))
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    prepared = zstandard.ZstdCompressionDict(dictionary)
+    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=prepared, write_dict_id=False)
