@@ -62,6 +62,15 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     )
 
 
+def join_findings(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to a few narrow rows per ``doc_id``.
+
+    Findings grow with the corpus, so they are hashed partition by partition and never broadcast.
+    That also spares sorting the texts.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def with_rewritten_text(rows: DataFrame, text: Column) -> DataFrame:
     """Put ``text`` into the struct ``row``, and keep its ``n_chars`` true if it has one."""
     rows = rows.withColumn("row", F.col("row").withField("text", text))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from termgrid.llm.alignment import local_alignment
 from termgrid.llm.bloom import broadcast_filter, maybe_present
-from termgrid.llm.corpus import one_row_per_id, texts_of, whole_text
+from termgrid.llm.corpus import join_findings, one_row_per_id, texts_of, whole_text
 from termgrid.llm.words import Words, hash_strings, list_array, ngrams, slices, split_words
 from termgrid.operators.partitioning import join_lookup
 from termgrid.runtime import materialize, scratch_tables
@@ -115,7 +115,7 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The documents without a leak, with all their columns unchanged."""
-    return one_row_per_id(docs).join(leaks.select("doc_id"), "doc_id", "left_anti")
+    return join_findings(one_row_per_id(docs), leaks.select("doc_id"), "left_anti")
 
 
 def _words(texts: pa.Array) -> Words:

@@ -5,9 +5,10 @@ words along each chain are aligned, as long-read aligners do (Li, "Minimap2", 20
 minimizers, the least k-mer of every window, so any long enough shared run has the same seeds in
 both documents.
 
-An occurrence of a seed is matched with two earlier ones only: the first in the corpus and a recent
-one. Work thus grows with the copies of a passage instead of their square, and a first occurrence
-that is just a fragment hides nothing.
+One earlier source is enough to cut a passage, so the occurrences of a seed are not all paired. Each
+is matched with the first one in the corpus, the first that has the same words around it, and a
+recent one. Work thus grows with the copies of a passage instead of their square, and a first
+occurrence that is just a fragment hides nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.llm.chaining import align_chain, collinear_chains
-from termgrid.llm.corpus import SPACE, WORD, one_row_per_id, texts_of, without_positions
+from termgrid.llm.corpus import (
+    SPACE,
+    WORD,
+    join_findings,
+    one_row_per_id,
+    texts_of,
+    without_positions,
+)
 from termgrid.llm.words import Grams, ngrams, run_starts, slices, split_words
 from termgrid.operators.partitioning import join_lookup
 from termgrid.runtime import materialize, scratch_tables
@@ -94,7 +102,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return (
         one_row_per_id(docs)
         .select("doc_id", "text")
-        .join(gone, "doc_id", "left")
+        .transform(join_findings, gone, "left")
         .select(
             "doc_id",
             repeats.alias("repeats"),
@@ -119,20 +127,30 @@ def _seeds(texts: DataFrame, seeding: Seeding) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split_words(batch["text"]).folded()
-            kmers = ngrams(words.hashes(), words.offsets, seeding.words)
-            chosen = _minimizers(kmers, seeding)
+            hashes = words.hashes()
+            seeds = _minimizers(ngrams(hashes, words.offsets, seeding.words), seeding)
             yield pa.record_batch(
                 {
-                    "seed": kmers.hashes[chosen].view(np.int64),
-                    "doc_id": batch["doc_id"].take(kmers.rows[chosen]),
-                    "at": kmers.positions[chosen].astype(np.int32),
+                    "seed": seeds.hashes.view(np.int64),
+                    "doc_id": batch["doc_id"].take(seeds.rows),
+                    "at": seeds.positions.astype(np.int32),
+                    "context": _contexts(hashes, words.offsets, seeds, seeding),
                 }
             )
 
-    return texts.mapInArrow(emit, "seed long, doc_id long, at int")
+    return texts.mapInArrow(emit, "seed long, doc_id long, at int, context int")
+
+
+def _contexts(hashes: np.ndarray, offsets: np.ndarray, seeds: Grams, seeding: Seeding) -> np.ndarray:
+    """A checksum of the words within two windows of each seed."""
+    sums = np.cumsum(np.append(np.uint64(0), hashes))
+    begins = offsets[seeds.rows] + seeds.positions
+    low = np.maximum(begins - 2 * seeding.window, offsets[seeds.rows])
+    high = np.minimum(begins + seeding.words + 2 * seeding.window, offsets[seeds.rows + 1])
+    return (sums[high] - sums[low]).astype(np.int32)
 
 
-def _minimizers(kmers: Grams, seeding: Seeding) -> np.ndarray:
+def _minimizers(kmers: Grams, seeding: Seeding) -> Grams:
     """The k-mers that are the least of some window. A stutter of one k-mer is thinned out."""
     windows = max(0, len(kmers.hashes) - seeding.window + 1)
     shifted = [slice(by, by + windows) for by in range(seeding.window)]
@@ -143,10 +161,9 @@ def _minimizers(kmers: Grams, seeding: Seeding) -> np.ndarray:
     is_least = np.zeros(len(kmers.hashes), bool)
     for part in shifted:
         is_least[part] |= in_one_text & (kmers.hashes[part] == least)
-    chosen = np.flatnonzero(is_least)
-    hashes, rows, positions = (column[chosen] for column in kmers)
-    stretch = 2 * positions // seeding.reach
-    return chosen[run_starts(hashes) | run_starts(rows) | run_starts(stretch)]
+    hashes, rows, positions = (column[is_least] for column in kmers)
+    fresh = run_starts(hashes) | run_starts(rows) | run_starts(2 * positions // seeding.reach)
+    return Grams(hashes[fresh], rows[fresh], positions[fresh])
 
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
@@ -165,18 +182,24 @@ def _shared_seeds(seeds: DataFrame) -> DataFrame:
     lots = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0), F.col("lots") - 1))
     lots = lots.otherwise(F.array(F.pmod(F.hash("doc_id"), F.col("lots"))))
     return join_lookup(seeds, shared, "seed").select(
-        "seed", F.explode(lots).alias("lot"), "doc_id", "at"
+        "seed", F.explode(lots).alias("lot"), "doc_id", "at", "context"
     )
 
 
 def _anchors(shared: DataFrame) -> DataFrame:
-    """Match each occurrence with the first and the previous one in its lot."""
+    """Match each occurrence with three in its lot: the first, the first alike and the previous."""
     in_order = Window.partitionBy("seed", "lot").orderBy("doc_id", "at")
+    alike = Window.partitionBy("seed", "lot", "context").orderBy("doc_id", "at")
     place = F.struct("doc_id", "at")
-    first = F.first(place).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    partners = {
+        "first": F.first(place).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        "alike": F.first(place).over(alike.rowsBetween(Window.unboundedPreceding, 0)),
+        "previous": F.lag(place).over(in_order),
+    }
+    distinct = "array(first, nullif(alike, first), nullif(nullif(previous, first), alike))"
     return (
-        shared.withColumns({"first": first, "previous": F.lag(place).over(in_order)})
-        .selectExpr("doc_id", "at", "explode(array(first, nullif(previous, first))) AS source")
+        shared.withColumns(partners)
+        .selectExpr("doc_id", "at", f"explode({distinct}) AS source")
         .where("source.doc_id < doc_id")
         .selectExpr("doc_id", "at", "source.doc_id AS source_doc_id", "source.at AS source_at")
     )
