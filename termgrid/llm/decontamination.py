@@ -76,8 +76,9 @@ def find_leaks(
         aligned = _align(_seeded_pairs(passages, seeds, sensitivity).join(items, "item"))
 
         full_score = _MATCH * F.col("item_length")
+        least_score = F.lit(_MATCH * sensitivity.least_words)
         needed = F.least(
-            F.greatest(sensitivity.min_similarity * full_score, F.lit(_MATCH * sensitivity.least_words)),
+            F.greatest(sensitivity.min_similarity * full_score, least_score),
             F.lit(_MATCH * sensitivity.sure_words),
             full_score,
         )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.llm.corpus import WORD, let, whole_text
-from termgrid.operators.partitioning import join_lookup, with_costly_columns
+from termgrid.operators.partitioning import with_costly_columns
 from termgrid.runtime import materialize, scratch_tables
 
 # The characters counted as ``n_symbols``.
@@ -106,7 +106,7 @@ def keep_typical(docs: DataFrame, references: DataFrame, limits: Limits = Limits
 
 
 def jensen_shannon(shares: Column, reference: Column) -> Column:
-    """The distance of two arrays of shares: 0 if they are equal, 1 if they have nothing in common."""
+    """The distance of two arrays of shares: 0 if they are equal, 1 if they do not overlap."""
 
     def bits(own: Column, other: Column) -> Column:
         return F.when(own > 0, own * F.log2(2 * own / (own + other))).otherwise(0.0)

@@ -95,7 +95,8 @@ def _rewritten(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     rows = rows.join(removals, "doc_id", "left").fillna(0, ["n_exact_lines", "n_near_lines"])
     remaining = F.array_join(without_positions(F.split("text", "\n"), F.col("gone")), "\n")
-    return with_rewritten_text(rows, F.when(F.col("gone").isNull(), F.col("text")).otherwise(remaining))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(remaining)
+    return with_rewritten_text(rows, text)
 
 
 def _repeated_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
@@ -125,7 +126,8 @@ def _repeated_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFr
             .where("place != source")
             .select("place", "source", F.lit(0).alias("edits"))
         )
-        close = _close_lines(keep(_suspects(texts, keep(_sharing_a_segment(distinct)))), max_edits, keep)
+        suspects = keep(_suspects(texts, keep(_sharing_a_segment(distinct))))
+        close = _close_lines(suspects, max_edits, keep)
         return materialize(
             equal.unionByName(close).selectExpr(
                 "place.*",

@@ -123,8 +123,9 @@ def _final_nodes(sets: DataFrame, trees: int, node_weight: int, keep: Keep) -> D
         crowded = members.where(~small)
         if crowded.isEmpty():
             return union_all(final)
-        children = keep(_children(crowded.join(sets.select("doc_id", "tokens"), "doc_id"), _BRANCHES))
-        share_of_pairs = F.col("weight") / F.col("parent_load") * F.col("load") / F.col("parent_load")
+        sketched = crowded.join(sets.select("doc_id", "tokens"), "doc_id")
+        children = keep(_children(sketched, _BRANCHES))
+        share_of_pairs = F.expr("weight / parent_load * load / parent_load")
         dense = keep(
             children.groupBy("parent")
             .agg(F.sum(share_of_pairs).alias("pairs_left"))

@@ -61,7 +61,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.expr("aggregate(parts.ids, X'', (ids, more) -> ids || more) AS ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )
@@ -99,7 +99,9 @@ def best_fit(lengths: Iterable[int], capacity: int, open_bins: int) -> Iterator[
             open_count += 1
 
 
-def _cut_into_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+def _cut_into_pieces(
+    texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int
+) -> DataFrame:
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = texts.sparkSession.sparkContext.broadcast(definition)
 

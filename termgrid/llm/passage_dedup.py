@@ -85,9 +85,9 @@ def find_repeated_passages(
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Give each ``doc_id``, whether it ``repeats`` any passage, ``n_cut_words`` and the ``text`` left.
+    """Give each ``doc_id``, whether it ``repeats`` a passage, ``n_cut_words`` and the new ``text``.
 
-    A word goes with the white space after it. Texts without a passage, null ones too, are unchanged.
+    A word goes with the white space after it. Texts without a passage, even null, are unchanged.
     """
     gone = (
         _merged(passages)
@@ -141,7 +141,9 @@ def _seeds(texts: DataFrame, seeding: Seeding) -> DataFrame:
     return texts.mapInArrow(emit, "seed long, doc_id long, at int, context int")
 
 
-def _contexts(hashes: np.ndarray, offsets: np.ndarray, seeds: Grams, seeding: Seeding) -> np.ndarray:
+def _contexts(
+    hashes: np.ndarray, offsets: np.ndarray, seeds: Grams, seeding: Seeding
+) -> np.ndarray:
     """A checksum of the words within two windows of each seed."""
     sums = np.cumsum(np.append(np.uint64(0), hashes))
     begins = offsets[seeds.rows] + seeds.positions
@@ -211,7 +213,8 @@ def _chains(anchors: DataFrame, seeding: Seeding) -> DataFrame:
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, places, source_places = [], [], []
-            for row, pair in enumerate(zip(_lists(batch["places"]), _lists(batch["source_places"]))):
+            both_sides = zip(_lists(batch["places"]), _lists(batch["source_places"]))
+            for row, pair in enumerate(both_sides):
                 for found in collinear_chains(list(zip(*pair)), seeding.reach, seeding.reach):
                     if found[-1][0] - found[0][0] >= seeding.words:
                         rows.append(row)
@@ -260,7 +263,8 @@ def _excerpts(texts: DataFrame, chains: DataFrame, reach: int) -> DataFrame:
             every_side = pa.Table.from_struct_array(batch["sides"].flatten())
             every_side = every_side.append_column("row", batch["sides"].value_parent_indices())
             for part in every_side.to_batches(_EXCERPTS_PER_ROW):
-                spans = [slice(max(0, at[0] - reach), at[-1] + reach) for at in _lists(part["places"])]
+                places = _lists(part["places"])
+                spans = [slice(max(0, at[0] - reach), at[-1] + reach) for at in places]
                 rows = part["row"].to_pylist()
                 yield pa.record_batch(
                     {

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.llm.compression_quality import fit_compression_model, score_quality
-from termgrid.llm.corpus import one_row_per_id, read_documents, read_table, tokenizer_file, whole_text
+from termgrid.llm.corpus import (
+    one_row_per_id,
+    read_documents,
+    read_table,
+    tokenizer_file,
+    whole_text,
+)
 from termgrid.llm.decontamination import find_leaks, flag_contaminated
 from termgrid.llm.divergence import fit_references, judge_documents
 from termgrid.llm.line_dedup import dedup_lines
@@ -78,7 +84,9 @@ def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataF
     return cut_passages(docs, find_repeated_passages(docs))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences; give each piece's place and a checksum of its ids."""
     pieces = pack_documents(
         read_documents(spark, data_dir),
@@ -117,5 +125,5 @@ def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFra
 
 
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)

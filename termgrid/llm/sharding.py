@@ -70,7 +70,7 @@ def assign_shards(items: DataFrame, shards: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, places: DataFrame, folder: str) -> None:
-    """Write the documents to new Parquet folders ``shard=<n>``, their files in order of ``slot``."""
+    """Write the documents to new Parquet folders ``shard=<n>``, in the order of their ``slot``."""
     (
         one_row_per_id(docs.drop("shard", "slot"))
         .join(places.select("doc_id", "shard", "slot"), "doc_id")
@@ -110,7 +110,9 @@ def _minimax_cuts(ends: list[int], whole: list[bool], shards: int) -> list[int]:
     return _greedy_cuts(ends, whole, low, shards)
 
 
-def _greedy_cuts(ends: list[int], whole: list[bool], capacity: int, shards: int) -> list[int] | None:
+def _greedy_cuts(
+    ends: list[int], whole: list[bool], capacity: int, shards: int
+) -> list[int] | None:
     """Fill each shard as far as ``capacity`` allows; None if ``shards`` are not enough."""
     cuts, filled = [], 0
     while len(cuts) < shards:
@@ -141,7 +143,8 @@ def _finer_bounds(stretches: _Stretches, begins: np.ndarray, shards: int) -> lis
     counted = np.cumsum(stretches.groups)
     near = np.full(len(counted), len(counted) < shards)
     for begin in begins:
-        low = np.searchsorted(counted, counted[begin] - stretches.groups[begin] - _GROUPS_AROUND_CUT)
+        before = counted[begin] - stretches.groups[begin]
+        low = np.searchsorted(counted, before - _GROUPS_AROUND_CUT)
         high = np.searchsorted(counted, counted[begin] + _GROUPS_AROUND_CUT)
         near[low : high + 1] = True
     bounds = set(stretches.first.tolist())

@@ -45,7 +45,9 @@ def sketch_texts(texts: DataFrame, shingle_words: int) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, tokens array<int>")
+    return texts.mapInArrow(
+        sketch, "doc_id long, n_shingles long, digest binary, tokens array<int>"
+    )
 
 
 def link_within_tiles(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFrame:

@@ -203,7 +203,7 @@ def _feature_sums(texts: DataFrame, features: np.ndarray | None) -> DataFrame:
 
 
 def _feature_rows(texts: DataFrame, features: np.ndarray) -> DataFrame:
-    """Replace each ``text`` by a ``digest`` of it, its features' ``columns`` and their ``values``."""
+    """Replace each ``text`` by its ``digest``, its features' ``columns`` and their ``values``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

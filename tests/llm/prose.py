@@ -5,6 +5,8 @@ import re
 
 import pyarrow as pa
 
+from tests.tables import read_table
+
 _SYLLABLES = [start + vowel for start in "bdfgklmnprstvz" for vowel in "aeiou"]
 _FUNCTION_WORDS = "the of and to a in is that it for was on".split()
 
@@ -81,6 +83,10 @@ def odd_documents(spark):
 ODD_IDS = [-(2**63), 1, 2, 3, 4, 5, 6, 2**63 - 1]
 
 
+def sample_texts(folder):
+    return {row["doc_id"]: row["text"] for row in read_table(folder, "documents")}
+
+
 def by_id(result):
     rows = result.collect()
     keyed = {row.doc_id: row for row in rows}

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from termgrid.llm import toxicity
 from termgrid.llm.compression_quality import calibrate, fit_compression_model, score_quality
+from termgrid.llm.corpus import read_table
 from termgrid.llm.queries import quality_scores, toxicity_scores
 from termgrid.llm.toxicity import Sparse, fit_toxicity_model, minimise_pu_risk, score_toxicity
 from tests.llm.prose import by_id, documents, prose, words
@@ -29,7 +30,8 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark, rng, monkeypat
 
 def test_the_prior_correction_outweighs_unlabelled_texts_that_look_positive():
     def matrix(with_feature, height):
-        return Sparse(np.arange(with_feature), np.zeros(with_feature, int), np.ones(with_feature), height)
+        rows = np.arange(with_feature)
+        return Sparse(rows, np.zeros_like(rows), np.ones(with_feature), height)
 
     weight, bias = minimise_pu_risk(matrix(10, 10), matrix(300, 1000), 1, prior=0.3)
     assert bias < -2 and weight + bias > 2
@@ -41,10 +43,11 @@ def test_toxicity_of_odd_rows_and_of_an_empty_table(spark, odd, empty):
     confirmed = labels(spark, [(4, 1), (4, 1), (5, 1), (1, 1), (None, 1), (99, 1)])
     scores = score_toxicity(odd, fit_toxicity_model(odd, confirmed, prior=0.3)).collect()
     assert len(scores) == odd.count() and all(0 <= row.score <= 1 for row in scores)
-    assert {row.score for row in scores if row.doc_id in (1, 2, 3)} == {min(r.score for r in scores)}
+    lowest = min(row.score for row in scores)
+    assert {row.score for row in scores if row.doc_id in (1, 2, 3)} == {lowest}
     untrained = fit_toxicity_model(empty, confirmed, prior=0.3)
     assert score_toxicity(empty, untrained).count() == 0
-    assert [row.score for row in score_toxicity(odd, untrained).collect()] == pytest.approx([0.3] * 11)
+    assert all(row.score == pytest.approx(0.3) for row in score_toxicity(odd, untrained).collect())
 
 
 def test_calibration_recovers_the_curve_behind_the_labels():
@@ -75,7 +78,9 @@ def test_quality_of_odd_rows_and_of_an_empty_table(spark, odd, empty):
     assert {row.score for row in score_quality(odd, untrained).collect()} == {0.5}
 
 
-@pytest.mark.parametrize(("job", "label"), [(toxicity_scores, "toxic"), (quality_scores, "quality")])
+@pytest.mark.parametrize(
+    ("job", "label"), [(toxicity_scores, "toxic"), (quality_scores, "quality")]
+)
 def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir, job, label):
     known = spark.read.parquet(f"{large_dir}/labels.parquet")
     held_out = job(spark, large_dir).where("held_out").join(known, "doc_id")
@@ -85,7 +90,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir, job, label):
 
 @pytest.mark.parametrize("job", [toxicity_scores, quality_scores])
 def test_scores_ignore_held_out_labels_and_metadata(spark, small_dir, tmp_path, job):
-    docs, known = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs, known = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
     docs.select("doc_id", "text").repartition(9).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = "if(crc32(binary(string(doc_id))) % 5 = 0, 1 - {0}, {0}) AS {0}"
     known = known.selectExpr("doc_id", flipped.format("quality"), flipped.format("toxic"))

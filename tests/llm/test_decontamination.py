@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 import numpy as np
 
@@ -32,7 +33,7 @@ def test_edited_copies_get_the_score_of_aligning_the_whole_document(spark, rng):
         documents(spark, [" ".join(text) for text in texts]),
         benchmark(spark, [" ".join(item) for item in items]),
     )
-    assert sorted(leaks.select("doc_id", "item_id", "score", "start_word", "end_word").collect()) == [
+    assert sorted(leaks.drop("similarity").collect()) == [
         (i, i // 3, *local_alignment(np.array(items[i // 3]), np.array(texts[i]), 2, 1))
         for i in range(36)
     ]
@@ -60,9 +61,9 @@ def test_restyled_partial_and_mass_copies_are_caught_but_stock_phrases_are_not(s
 
 def test_odd_rows_and_odd_items(spark, odd):
     leaked = odd.where("doc_id = 4").first().text
-    items = benchmark(spark, [(None, leaked), (1, leaked), (1, leaked), (2, None), (3, ""), (4, "a")])
-    leaks = find_leaks(odd, items)
-    assert {row[:2] for row in leaks.collect()} == {(d, i) for d in (4, ODD_IDS[-1]) for i in (1, None)}
+    items = [(None, leaked), (1, leaked), (1, leaked), (2, None), (3, ""), (4, "a")]
+    leaks = find_leaks(odd, benchmark(spark, items))
+    assert {row[:2] for row in leaks.collect()} == set(product((4, ODD_IDS[-1]), (1, None)))
     assert sorted(by_id(flag_contaminated(odd, leaks))) == ODD_IDS
     assert sorted(by_id(drop_contaminated(odd, leaks))) == [ODD_IDS[0], 1, 2, 3, 5, 6]
 

@@ -38,7 +38,7 @@ def test_base_measures_match_brute_force(spark, rng):
 
 def test_jensen_shannon_distance_of_known_histograms(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
-    distances = spark.range(1).select([jensen_shannon(F.lit(p), F.lit(q)) for p, q in pairs]).first()
+    distances = spark.range(1).select([jensen_shannon(*map(F.lit, pair)) for pair in pairs]).first()
     assert list(distances) == pytest.approx([0, 1, math.sqrt(1.5 - 0.75 * math.log2(3))])
 
 
@@ -87,6 +87,6 @@ def test_the_sample_corpus_is_judged_without_python_and_agrees_with_its_labels(s
     plan = verdicts._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas"))
     labelled = verdicts.join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
-    shares = labelled.where("n_words >= 10").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    shares = labelled.where("n_words >= 10").groupBy("quality").agg(F.expr("avg(int(kept))"))
     kept = dict(shares.collect())
     assert kept[1] > 0.98 and kept[0] < 0.05

@@ -5,7 +5,7 @@ import pytest
 from termgrid.llm import near_dedup
 from termgrid.llm.near_dedup import find_near_duplicates, trees_for_recall
 from termgrid.llm.queries import near_duplicate_components
-from tests.llm.prose import ODD_IDS, by_id, documents, edited, split_words, words
+from tests.llm.prose import ODD_IDS, by_id, documents, edited, sample_texts, split_words, words
 
 
 def components_by_brute_force(texts, size):
@@ -33,7 +33,7 @@ def test_threshold_short_texts_case_and_chains(spark, rng):
     distinct = [f"w{number}" for number in range(104)]
     texts = [" ".join(distinct[:length]) for length in (104, 84)]
     texts += [" ".join(f"x{word}" for word in distinct[:length]) for length in (104, 83)]
-    texts += ["One two", "ONE\ttwo\n", "one two one", "É", "é", "", "", "a a a a a a a", "a a a a a"]
+    texts += ["One two", "ONE\ttwo\n", "one two one", "É", "é", "", "", "a " * 7, "a " * 5]
     sliding = words(rng, 400)
     texts += [" ".join(sliding[start : start + 100]) for start in rng.sample(range(0, 300, 8), 38)]
     found = assert_exact(spark, texts)
@@ -69,7 +69,8 @@ def test_a_huge_group_of_near_copies_costs_linear_work(spark, rng, monkeypatch):
 
 
 def test_more_recall_takes_more_trees():
-    assert trees_for_recall(0.8, 0.9) < trees_for_recall(0.8, 0.9999) > trees_for_recall(0.9, 0.9999)
+    assert trees_for_recall(0.8, 0.9) < trees_for_recall(0.8, 0.9999)
+    assert trees_for_recall(0.9, 0.9999) < trees_for_recall(0.8, 0.9999)
     with pytest.raises(ValueError, match="out of reach"):
         trees_for_recall(0.3, 0.99)
 
@@ -85,5 +86,5 @@ def test_an_empty_table(empty):
 
 
 def test_the_sample_corpus_matches_brute_force(spark, medium_dir):
-    texts = dict(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text").collect())
-    assert by_id(near_duplicate_components(spark, medium_dir)) == components_by_brute_force(texts, 4)
+    expected = components_by_brute_force(sample_texts(medium_dir), 4)
+    assert by_id(near_duplicate_components(spark, medium_dir)) == expected

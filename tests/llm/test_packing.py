@@ -12,7 +12,7 @@ from termgrid.llm import tokenizing
 from termgrid.llm.corpus import tokenizer_file
 from termgrid.llm.packing import assemble_sequences, best_fit, pack_documents
 from termgrid.llm.queries import TOKENIZER, packed_pieces
-from tests.llm.prose import ODD_IDS, documents, prose
+from tests.llm.prose import ODD_IDS, documents, prose, sample_texts
 
 
 def ids_of(texts, name=TOKENIZER):
@@ -76,7 +76,8 @@ def test_sequences_give_the_documents_back_whatever_the_partitions(spark, rng):
     tokens = {row[0]: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
     restored = defaultdict(list)
     for piece in sorted(pieces):
-        assert piece.start == len(restored[piece.doc_id]) and (piece.length == 32 or not piece.piece)
+        assert piece.start == len(restored[piece.doc_id])
+        assert piece.length == 32 or piece.piece == 0
         restored[piece.doc_id] += tokens[piece.sequence_id][piece.offset :][: piece.length].tolist()
     assert list(restored.values()) == [ids + [9] for ids in ids_of(texts)]
 
@@ -90,7 +91,7 @@ def test_odd_rows_and_an_empty_table(odd, empty):
 
 
 def test_the_sample_corpus_is_packed_tightly_with_true_checksums(spark, small_dir):
-    texts = dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
+    texts = sample_texts(small_dir)
     ids = {key: np.array([*own, 2], "<u4") for key, own in zip(texts, ids_of(texts.values()))}
     pieces = packed_pieces(spark, small_dir).collect()
     for piece in pieces:

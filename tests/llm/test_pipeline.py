@@ -32,7 +32,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, rng, tmp_path):
         assert result.columns == docs.columns
         assert sorted(by_id(result)) == [*range(20), *range(20 + removed, 25)]
     decode = Tokenizer.from_file(tokenizer_file(TOKENIZER)).decode
-    decoded = {key: decode(np.frombuffer(row.ids, "<u4")[:-1]) for key, row in by_id(packed).items()}
+    decoded = {i: decode(np.frombuffer(row.ids, "<u4")[:-1]) for i, row in by_id(packed).items()}
     assert decoded == dict(enumerate(clean)) | {24: "A last line that is its own."}
 
 

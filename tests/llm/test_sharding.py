@@ -50,7 +50,8 @@ def loads_of(spark, rows, shards):
 @pytest.mark.parametrize(("count", "shards"), [(3, 8), (50, 1), (60, 40), (3000, 13)])
 def test_the_largest_shard_is_as_small_as_possible(spark, rng, count, shards):
     ids = rng.sample(range(-(2**61), 2**61), count // 2) + list(range(count - count // 2))
-    loads_of(spark, [(i, rng.randrange(2 * count), int(rng.paretovariate(1.5) * 20) - 20) for i in ids], shards)
+    rows = [(i, rng.randrange(2 * count), int(rng.paretovariate(1.5) * 20) - 20) for i in ids]
+    loads_of(spark, rows, shards)
 
 
 def test_the_search_fetches_only_a_small_part_of_the_groups(spark, rng, monkeypatch):
@@ -80,7 +81,8 @@ def test_odd_rows_are_placed_and_written(spark, odd, empty, out_dir):
     assert placed[4].shard == placed[ODD_IDS[-1]].shard
     write_shards(odd, places, out_dir)
     written = by_id(spark.read.parquet(out_dir))
-    assert all((row.text, row.shard) == (written[i].text, written[i].shard) for i, row in placed.items())
+    for doc_id, row in placed.items():
+        assert (row.text, row.shard) == (written[doc_id].text, written[doc_id].shard)
     assert assign_shards(items(empty), 3).count() == 0
 
 
@@ -90,4 +92,4 @@ def test_the_sample_corpus_keeps_equal_texts_together(spark, medium_dir):
         content, place = row.text.encode(), placed[row.doc_id]
         assert place[1:4] == (len(content) + 16, zlib.crc32(content), "bytes")
         shards_of_text[row.text].add(place.shard)
-    assert {frozenset(own) for own in shards_of_text.values()} == {frozenset([n]) for n in range(40)}
+    assert set(map(tuple, shards_of_text.values())) == {(shard,) for shard in range(40)}
