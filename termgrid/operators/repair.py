@@ -11,8 +11,9 @@ Times are bitmaps of half hours, and rooms are bitmaps as in ``vacancies``.
 from __future__ import annotations
 
 import itertools
+import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.functions.clock import CLOSES, OPENS, clock_text, week_start
@@ -28,12 +29,18 @@ SERIES = ["version_id", "term", "shift_id", "series"]
 HOUSING_PROBLEMS = "array('overcrowded', 'inadequate')"
 
 _PROBLEMS = [*RULES, "room_clash", "group_clash"]
-_DAY = ["version_id", "term", "weekday"]
+_TERM = ["version_id", "term"]
+_DAY = [*_TERM, "weekday"]
 _TIME = ["weekday", "starts", "ends"]
 
 # Series without a room keep this imaginary word of one room, which is never booked.
 _NO_ROOM = -(2**63)
 
+# The one order in which competing series are served.
+_PRIORITY = "(xxhash64(shift_id, series), shift_id, series)"
+
+_log = logging.getLogger(__name__)
+
 
 def with_series(classes: DataFrame, members: DataFrame) -> DataFrame:
     """Add each timed class's ``term``, ``weekday``, ``series`` and ``attendees``.
@@ -89,10 +96,11 @@ def describe_series(classes: DataFrame, links: DataFrame) -> DataFrame:
 def choose_moves(series: DataFrame, packed: DataFrame, equipped: DataFrame) -> DataFrame:
     """A new ``weekday``, ``starts``, ``ends`` and ``room_id`` for series that have problems.
 
-    In each turn every waiting series bids for its least disruptive open place. Of the bids that
-    need one room or one group of students in the same half hour, one wins and is booked. A series
-    first tries other times only in its most promising words, and in all the rest if it finds
-    nothing there. The turns end when no series has an open place left.
+    In each turn every waiting series bids for its least disruptive open place. Rivals for the same
+    free rooms share them out, and of the bids that then need one room or one group of students in
+    the same half hour, one wins and is booked. A series first tries other times only in its most
+    promising words. Unless that solves all its problems, it searches every word before it settles
+    for less. The turns end when no series has an open place left.
     """
     spark = series.sparkSession
     seated = series.join(packed.drop("capacity"), ["version_id", "room_id"], "left").withColumns(
@@ -106,10 +114,14 @@ def choose_moves(series: DataFrame, packed: DataFrame, equipped: DataFrame) -> D
         )
         moves = []
         for turn in itertools.count():
-            bids = keep(_bids(_open_places(waiting, union_all([standing, *moves])), turn))
-            moves.append(keep(bids.join(_losers(bids), SERIES, "left_anti")))
+            terms = waiting.select(*_TERM).distinct()
+            booked = join_lookup(union_all([standing, *moves]), terms, _TERM, "left_semi")
+            bids = keep(_bids(_open_places(waiting, booked), turn))
+            claims = _share_out_rooms(bids, turn)
+            moves.append(keep(claims.join(_losers(claims), SERIES, "left_anti")))
             waiting = keep(_still_waiting(waiting, bids, moves[-1]))
             if waiting.isEmpty():
+                _log.info("Settled all moves in %d turns", turn + 1)
                 break
         chosen = union_all(moves).join(packed, [*vacancies.WORD, "bit"], "left")
         return materialize(chosen.select(*SERIES, *_TIME, "room_id"))
@@ -133,7 +145,8 @@ def _with_allowed_rooms(troubled: DataFrame, packed: DataFrame, equipped: DataFr
         .agg(F.bit_or("own").alias("own"), F.bit_or("rooms").alias("rooms"))
     )
     richest = allowed.groupBy(*SERIES).agg(
-        F.expr("max_by(word, (bit_count(rooms), xxhash64(series, word))) AS richest")
+        F.expr("max_by(word, (own = 0, bit_count(rooms), xxhash64(shift_id, word))) AS richest"),
+        F.expr("count_if(own = 0) > 1 AS narrowed"),
     )
     return (
         allowed.join(troubled.drop("word").join(richest, SERIES), SERIES)
@@ -143,6 +156,7 @@ def _with_allowed_rooms(troubled: DataFrame, packed: DataFrame, equipped: DataFr
             "own",
             f"if({may_stay}, rooms | own, rooms & ~own) AS rooms",
             "own != 0 OR word = richest AS any_time",
+            "narrowed",
             "badly_housed",
             f"struct({', '.join(_TIME)}) AS old",
             "attendees",
@@ -154,12 +168,13 @@ def _with_allowed_rooms(troubled: DataFrame, packed: DataFrame, equipped: DataFr
 
 
 def _still_waiting(waiting: DataFrame, bids: DataFrame, winners: DataFrame) -> DataFrame:
-    """Losers try again. A series that found no place goes on to the words it has not searched."""
+    """Losers try again. A series that made no bid goes on to the words it has not searched."""
     return (
         waiting.join(winners, SERIES, "left_anti")
         .join(bids.selectExpr(*SERIES, "true AS lost"), SERIES, "left")
-        .where("lost OR NOT any_time")
+        .where("lost OR narrowed")
         .withColumn("any_time", F.expr("any_time OR lost IS NULL"))
+        .withColumn("narrowed", F.expr("narrowed AND lost IS NOT NULL"))
         .drop("lost")
     )
 
@@ -225,29 +240,45 @@ def _students_busy(waiting: DataFrame, booked: DataFrame) -> DataFrame:
 def _bids(places: DataFrame, turn: int) -> DataFrame:
     """Prefer a place that solves all problems, then the same time, the same day, the same room.
 
-    The first turn goes on to ask for the nearest start and the tightest room. Later turns choose
-    among them by hash, so that the losers do not all meet again.
+    The first turn goes on to ask for the nearest start. Later turns choose among the starts by
+    hash, so that the losers do not all meet again. A bid names the ``best`` rooms at its time. A
+    series with words left to search makes none for a place that leaves a problem.
     """
     best = "nvl(nullif(free & if(badly_housed, ~own, own), 0), free) AS best"
+    leaves_a_problem = "badly_housed AND best = own"
     ranking = [
-        "badly_housed AND best = own",
+        leaves_a_problem,
         "NOT same_time",
         "weekday != old.weekday",
         "best != own",
         "0" if turn else "abs(starts - old.starts)",
         f"xxhash64(shift_id, series, weekday, starts, word, {turn})",
     ]
-    from_bit = f"int(pmod(xxhash64(shift_id, series, {turn}), 64))" if turn else "0"
-    room = vacancies.lowest_bit(F.expr(f"nvl(nullif(best & shiftleft(-1L, {from_bit}), 0), best)"))
     # A series that keeps its time has its students already.
     place = "weekday, starts, ends, word, best, if(same_time, NULL, attendees) AS attendees"
     return (
         places.selectExpr("*", best)
+        .where(f"NOT (narrowed AND {leaves_a_problem})")
         .groupBy(*SERIES)
         .agg(F.expr(f"min_by(struct({place}), struct({', '.join(ranking)})) AS place"))
         .select(*SERIES, "place.*")
-        .withColumn("bit", room)
-        .drop("best")
+    )
+
+
+def _share_out_rooms(bids: DataFrame, turn: int) -> DataFrame:
+    """Give the rivals for the same rooms at the same time one ``bit`` each, while rooms last.
+
+    The first turn begins with the tightest room; later ones begin at a hashed one.
+    """
+    contest = [*_DAY, "word", "starts", "ends", "best"]
+    rank = F.row_number().over(Window.partitionBy(*contest).orderBy(F.expr(_PRIORITY)))
+    rooms = F.bit_count("best")
+    skipped = F.pmod(F.xxhash64(*contest, F.lit(turn)), rooms) if turn else F.lit(0)
+    return (
+        bids.withColumn("rank", rank)
+        .where((F.col("rank") <= vacancies.ROOMS_PER_WORD) & (F.col("rank") <= rooms))
+        .withColumn("bit", vacancies.nth_bit(F.col("best"), (F.col("rank") - 1 + skipped) % rooms))
+        .drop("best", "rank")
     )
 
 
@@ -262,7 +293,7 @@ def _losers(bids: DataFrame) -> DataFrame:
             "weekday",
             "resource",
             f"explode(sequence(starts div {HALF_HOUR}, (ends - 1) div {HALF_HOUR})) AS half_hour",
-            "(xxhash64(shift_id, series), shift_id, series) AS priority",
+            f"{_PRIORITY} AS priority",
         )
     )
     cell = [*_DAY, "resource", "half_hour"]

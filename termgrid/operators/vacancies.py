@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.operators.intervals import per_hour
-from termgrid.operators.partitioning import join_lookup, union_all
+from termgrid.operators.partitioning import join_lookup, union_all, with_positions
 from termgrid.runtime import materialize, scratch_tables
 
 WORD = ["version_id", "word"]
@@ -22,11 +22,7 @@ SPAN = ["version_id", "class_date", "starts", "ends"]
 PROFILE = ["version_id", "enrollment", "features"]
 NEED = [*SPAN, "enrollment", "features"]
 
-# Rooms are ranked within blocks of ids of this many bits, so that no window grows with the data.
-_BLOCK_BITS = 16
-
-# How many classes may compete for one word on one day at a time; the others wait their turn.
-_BIDS_PER_TURN = 512
+ROOMS_PER_WORD = 64
 
 
 def pack_rooms(classes: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -36,16 +32,14 @@ def pack_rooms(classes: DataFrame, rooms: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
         .join(rooms.select("room_id", "capacity"), "room_id", "left")
-        .withColumn("block", F.shiftright("room_id", _BLOCK_BITS))
     )
-    by_capacity = Window.partitionBy("version_id", "block").orderBy("capacity", "room_id")
     return materialize(
-        used.withColumn("place", F.row_number().over(by_capacity) - 1).selectExpr(
+        with_positions(used, "place", ["version_id"], ["capacity", "room_id"]).selectExpr(
             "version_id",
             "room_id",
             "capacity",
-            f"shiftleft(block, {_BLOCK_BITS - 6}) + place div 64 AS word",
-            "shiftleft(1L, place & 63) AS bit",
+            f"place div {ROOMS_PER_WORD} AS word",
+            f"shiftleft(1L, int(place % {ROOMS_PER_WORD})) AS bit",
         )
     )
 
@@ -142,43 +136,50 @@ def assign_rooms(classes: DataFrame, packed: DataFrame, booked: DataFrame) -> Da
     not share rooms, so they decide side by side. Every word that gets a bid places a class, and
     the turns only end when no class has a vacant room left.
     """
-    classes = classes.select("schedule_id", *SPAN, "enrollment")
-    fitting = large_enough(classes.select("version_id", "enrollment").distinct(), packed)
-    options = vacant(classes.join(fitting, ["version_id", "enrollment"]), classes, booked)
+    need = [*SPAN, "enrollment"]
+    waiting = classes.select("schedule_id", *need)
+    needs = waiting.select(*need).distinct()
+    fitting = large_enough(needs.select("version_id", "enrollment").distinct(), packed)
+    options = vacant(needs.join(fitting, ["version_id", "enrollment"]), needs, booked)
     with scratch_tables(classes.sparkSession) as keep:
         options, placed = keep(options), []
         for turn in itertools.count():
-            placed.append(keep(_hand_out(_bids(options, turn))))
-            waiting = options.join(placed[-1], "schedule_id", "left_anti")
-            options = keep(vacant(waiting, options, placed[-1]))
+            bids = keep(_bids(waiting, options, need, turn))
+            placed.append(keep(_hand_out(bids)))
+            waiting = bids.join(placed[-1], "schedule_id", "left_anti").select(waiting.columns)
+            options = options.join(waiting.select(*need).distinct(), need)
+            options = keep(vacant(options, options, placed[-1]))
             if options.isEmpty():
                 break
         moves = union_all(placed).join(packed, [*WORD, "bit"])
         return materialize(moves.select("schedule_id", "room_id"))
 
 
+def nth_bit(bitmap: Column, n: Column) -> Column:
+    """The set bit of a bitmap that has ``n`` others below it."""
+    steps = F.array_repeat(F.lit(0), n.cast("int"))
+    return lowest_bit(F.aggregate(steps, bitmap, lambda bits, _: bits.bitwiseXOR(lowest_bit(bits))))
+
+
 def lowest_bit(bitmap: Column) -> Column:
     """The lowest set bit of a bitmap. Negating the top bit alone overflows; it is its own."""
     return bitmap.bitwiseAND(F.coalesce(F.try_subtract(F.lit(0), bitmap), bitmap))
 
 
-def _bids(options: DataFrame, turn: int) -> DataFrame:
-    """Each class picks one of its words by hash, so that like classes spread over all of them."""
-    pick = F.min_by(F.struct("word", "rooms"), F.xxhash64("schedule_id", "word", F.lit(turn)))
-    queue = Window.partitionBy(*WORD, "class_date").orderBy(
-        F.xxhash64("schedule_id"), "schedule_id"
-    )
-    return (
-        options.groupBy("schedule_id", *SPAN, "enrollment")
-        .agg(pick.alias("pick"))
-        .select("*", "pick.*")
-        .withColumn("place", F.row_number().over(queue))
-        .where(F.col("place") <= _BIDS_PER_TURN)
-    )
+def _bids(waiting: DataFrame, options: DataFrame, need: list[str], turn: int) -> DataFrame:
+    """Each class picks one of its need's words by hash, so that like classes spread over them."""
+    choices = options.groupBy(*need).agg(F.expr("sort_array(collect_list((word, rooms))) choices"))
+    pick = f"choices[int(pmod(xxhash64(schedule_id, {turn}), size(choices)))] AS pick"
+    picked = join_lookup(waiting, choices, need).selectExpr("*", pick)
+    return picked.select(*waiting.columns, "pick.*")
 
 
 def _hand_out(bids: DataFrame) -> DataFrame:
-    """Serve the bids with the fewest choices first, each with its smallest room still free."""
+    """Serve the bids with the fewest choices first, each with its smallest room still free.
+
+    Bids for the same rooms in the same span exclude each other, so of those no more than a word
+    has rooms can be served. Leaving the rest out bounds the queue and changes no outcome.
+    """
 
     def serve(served: Column, bid: Column) -> Column:
         during = F.filter(
@@ -199,8 +200,13 @@ def _hand_out(bids: DataFrame) -> DataFrame:
         ")))"
     )
     nobody = F.array().cast("array<struct<schedule_id bigint, starts int, ends int, bit bigint>>")
+    among_equals = Window.partitionBy(*SPAN, "word", "rooms").orderBy(
+        F.desc("enrollment"), "schedule_id"
+    )
     return (
-        bids.groupBy(*WORD, "class_date")
+        bids.withColumn("place", F.row_number().over(among_equals))
+        .where(F.col("place") <= ROOMS_PER_WORD)
+        .groupBy(*WORD, "class_date")
         .agg(queue.alias("queue"))
         .select(*WORD, "class_date", F.inline(F.aggregate("queue", nobody, serve)))
     )

@@ -1,12 +1,11 @@
 """Models learned from the stored timetable.
 
 Every fifth shift by id is held out as the test subset and never influences a model. The models
-are convex or start from a sorted summary, so the same input gives the same result.
+are convex or use no chance, so the same input gives the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termgrid.functions.clock import HOUR
 from termgrid.functions.text import member_groups
+from termgrid.operators.clustering import fit_centres, nearest_centre
 from termgrid.operators.intervals import timed
 from termgrid.operators.partitioning import join_lookup
 from termgrid.operators.rules import with_overcrowded
@@ -27,10 +27,6 @@ TEACHING_TYPES = ("T", "TP", "PL", "OT")
 
 _PERIODS = ("morning", "afternoon", "evening", "weekend")
 
-# Usage profiles are summed up on a grid with this many steps per share, which has fewer than
-# 25,000 cells that a profile can fall in, however many rooms there are.
-_PROFILE_STEPS = 32
-
 
 def estimate_missing_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every shift's enrolment, above all for those stored without one.
@@ -109,8 +105,7 @@ def predict_overcrowding_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_room_usage(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Group rooms by the shares of their classes held mornings, afternoons, evenings, weekends.
 
-    K-means runs on the weighted means of the cells of a grid of profiles, so its iterations do not
-    read the rooms again. Each room then joins the nearest centre.
+    Rooms with the same profile are counted together, and k-means runs on all distinct profiles.
     """
     shares = [f"{period}_share" for period in _PERIODS]
     rooms = materialize(
@@ -123,19 +118,9 @@ def cluster_room_usage(spark: SparkSession, data_dir: str, clusters: int = 4) ->
             *(F.expr(f"count_if(period = '{p}') / count(*) AS {p}_share") for p in _PERIODS),
         )
     )
-    cell = F.array(*(F.floor(F.col(share) * _PROFILE_STEPS) for share in shares)).alias("cell")
-    # Decimal sums do not depend on the order in which rooms are added up.
-    means = _vector(*(f"avg(cast({share} AS decimal(10, 9)))" for share in shares))
-    summary = materialize(
-        rooms.groupBy(cell)
-        .agg(F.count("*").alias("rooms"), means)
-        .coalesce(1)
-        .sortWithinPartitions("cell")
-    )
-    if summary.count() < 2:
-        return rooms.withColumn("cluster_no", F.lit(0))
-    model = KMeans(k=clusters, seed=1, weightCol="rooms", predictionCol="cluster_no").fit(summary)
-    return model.transform(rooms.select("*", _vector(*shares))).drop("features")
+    profiles = materialize(rooms.groupBy(*shares).agg(F.count("*").alias("rooms")))
+    centres = fit_centres(profiles, shares, "rooms", clusters)
+    return rooms.withColumn("cluster_no", nearest_centre(shares, centres))
 
 
 def _described_shifts(tables: Warehouse) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from termgrid.operators.clustering import fit_centres
 from termgrid.plans import learning
 from termgrid.plans.anomalies import flag_anomalous_versions
 from termgrid.statements import with_shared_views
@@ -75,6 +76,14 @@ def test_room_profiles_are_exact_and_clusters_repeatable(spark, odd_dir):
     assert bag(learning.cluster_room_usage(spark, odd_dir)) == bag(rooms)
 
 
+def test_close_profiles_are_still_told_apart_whatever_the_partitions(spark):
+    points = spark.range(3).selectExpr("0.5D + id / 1000 AS x", "1 - x AS y", "id + 1 AS weight")
+    centres = fit_centres(points.coalesce(1), ["x", "y"], "weight", clusters=4)
+    assert sorted(centres[:, 0]) == pytest.approx([0.5, 0.501, 0.502])
+    assert (fit_centres(points.repartition(3), ["x", "y"], "weight", clusters=4) == centres).all()
+    assert len(fit_centres(points.limit(0), ["x", "y"], "weight", clusters=4)) == 0
+
+
 @pytest.mark.parametrize(("shift_id", "estimate"), [(1, 30), (5, None)])
 def test_models_cope_with_a_single_shift(spark, tmp_path, shift_id, estimate):
     folder = write_tables(

@@ -1,9 +1,11 @@
 """Moves are free to differ, so they are held to their laws by brute force."""
 
 import datetime
+import logging
 
 import pytest
 
+from termgrid.operators.vacancies import pack_rooms
 from termgrid.plans.repair import repair_timetable
 from termgrid.plans.rooms import reassign_overcrowded_classes
 from termgrid.statements import with_shared_views
@@ -152,6 +154,56 @@ def test_repair_searches_every_room_before_it_gives_up(spark, tmp_path):
     assert [(row.shift_id, row.room_id, row.change) for row in moved] == [(1, far, "room_and_time")]
 
 
+@pytest.mark.parametrize(("full_rooms", "id_step"), [(2, 1), (2, 100_000), (200, 1)])
+def test_repair_does_not_settle_for_one_of_two_problems(spark, tmp_path, full_rooms, id_step):
+    days = [MONDAY + datetime.timedelta(day) for day in range(6)]
+    *full, free = (2 + number * id_step for number in range(full_rooms + 1))
+    classes = [(1, 1, 6, "08:00:00", "09:00:00", days[5])]
+    classes += [(free, free, None, "08:00:00", "22:00:00", days[5])]
+    classes += [(room, room, None, "08:00:00", "22:00:00", day) for room in full for day in days]
+    folder = write_tables(
+        tmp_path,
+        schedule_versions=[(1, "processed")],
+        weekdays=[(6, "Sábado", "Sáb")],
+        class_rooms=[(1, "Small", 10), *((room, "Large", 50) for room in [*full, free])],
+        shifts=[(1, "Big", 1, 1, 30)],
+        schedules=[(number, 1, *place) for number, place in enumerate(classes)],
+    )
+    (moved,) = repair_timetable(spark, folder).where("change != 'none'").collect()
+    assert moved.problems == ["overcrowded", "unwanted"]
+    assert (moved.room_id, moved.problems_left) == (free, [])
+
+
+def test_repair_settles_a_crowded_day_in_few_turns(spark, crowded_dir, caplog):
+    with caplog.at_level(logging.INFO, "termgrid.operators.repair"):
+        result = repair_timetable(spark, crowded_dir)
+    assert breaches(crowded_dir, result, PROPOSAL, REPAIR_BREACHES) == []
+    (turns,) = next(record.args for record in caplog.records if "turns" in record.msg)
+    assert turns <= 8
+
+
+def test_rooms_fill_their_words_however_sparse_their_ids(spark):
+    rooms = spark.range(640).selectExpr("1L version_id", "id * 65536 room_id", "id % 90 capacity")
+    words = pack_rooms(rooms, rooms).groupBy("word").count()
+    assert sorted(words.collect()) == [(word, 64) for word in range(10)]
+
+
+def test_any_number_of_rivals_is_served_in_one_order(spark, tmp_path):
+    rivals = {number: 11 + number % 3 for number in range(1500)}
+    evenings = [(2000 + n, 1, 99, n, 1, "20:00:00", "21:00:00", MONDAY) for n in range(1, 61)]
+    folder = write_tables(
+        tmp_path,
+        schedule_versions=[(1, "processed")],
+        shifts=[(size, "T", 1, 1, size) for size in (11, 12, 13)],
+        class_rooms=[(0, "Small", 10), *((n, "Large", 11 + n % 3) for n in range(1, 61))],
+        schedules=[(n, 1, size, 0, 1, "9:00", "11:00", MONDAY) for n, size in rivals.items()]
+        + evenings,
+    )
+    moved = reassign_overcrowded_classes(spark, folder).where("new_room_id IS NOT NULL").collect()
+    assert sorted(row.schedule_id for row in moved) == list(range(60))
+    assert all(row.enrollment == 11 + row.new_room_id % 3 for row in moved)
+
+
 def test_repair_makes_the_smallest_change_that_helps(spark, tmp_path):
     def weekly(first_id, shift_id, room_id, weekday_id, start, end):
         days = (MONDAY + datetime.timedelta(weekday_id - 1 + 7 * week) for week in range(3))
