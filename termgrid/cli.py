@@ -15,6 +15,7 @@ _HELP = {
     "data_dir": "folder of Parquet tables, or the output folder of an earlier job",
     "landing_dir": "folder of schedule_<version>.csv files",
     "out_dir": "folder to write to; use the same one again to carry on",
+    "version_ids": "work on these versions only",
     "interval": "how often to look for new arrivals (default: %(default)s)",
 }
 
@@ -55,6 +56,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(name, help=text)
         elif name == "out_dir":
             command.add_argument(flag, required=True, help=text)
+        elif name == "version_ids":
+            command.add_argument(flag, type=int, nargs="+", metavar="ID", help=text)
         elif name == "interval":
             command.add_argument(flag, default=POLL_INTERVAL, help=text)
             command.add_argument(

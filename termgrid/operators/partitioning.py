@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termgrid.runtime import materialize
+from termgrid.runtime import Keep, materialize
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**30
 _MOST_KEYS_TO_BROADCAST = 1_000_000
-_MOST_TASKS_PER_CORE = 3
+
+# ``monotonically_increasing_id`` holds the number of the task above this many bits.
+_ROW_BITS = 33
 
 
 def join_lookup(
@@ -39,10 +43,13 @@ def key_list(keys: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows out to all cores by ``keys``, ahead of work that is heavy for their size."""
+    """Deal rows out by ``keys``, ahead of work that is heavy for their size.
+
+    There are as many tasks as ``spark.sql.shuffle.partitions`` says, and at least one per core.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(max(configured, cores), cores * _MOST_TASKS_PER_CORE), *keys)
+    return rows.repartition(max(configured, cores), *keys)
 
 
 def on_all_cores(rows: DataFrame, position: str) -> DataFrame:
@@ -50,18 +57,51 @@ def on_all_cores(rows: DataFrame, position: str) -> DataFrame:
 
     Rows go in runs of neighbouring ``position``, which keeps partial aggregation effective.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.select(position).rdd.getNumPartitions() * 2 > cores:
+    if fills_the_cores(rows.select(position)):
         return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, F.shiftright(position, 10))
 
 
+def fills_the_cores(scan: DataFrame) -> bool:
+    """Whether a table is read by enough tasks to keep most cores busy."""
+    return scan.rdd.getNumPartitions() * 2 > scan.sparkSession.sparkContext.defaultParallelism
+
+
+def ascending_ranges(rows: DataFrame, column: str, rows_per_range: int) -> list[DataFrame]:
+    """Cut rows into ranges of a numeric column, each of about so many rows; at least one range."""
+    count = math.ceil(rows.count() / rows_per_range)
+    if count <= 1:
+        return [rows]
+    key = F.col(column)
+    quantiles = F.percentile_approx(key, [step / count for step in range(1, count)])
+    bounds = sorted(set(rows.agg(quantiles).first()[0]))
+    inner = (rows.where((key > low) & (key <= high)) for low, high in pairwise(bounds))
+    return [rows.where(key <= bounds[0]), *inner, rows.where(key > bounds[-1])]
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, where Spark would repeat them in each filter."""
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
 
 
+def with_serial_numbers(
+    rows: DataFrame, name: str, first: int, keep: Keep = materialize
+) -> DataFrame:
+    """Put gapless numbers from ``first`` on in front of the rows, in no order and with no shuffle.
+
+    Each task counts its own rows, and a retried task may do so differently. So the rows are stored
+    with ``keep`` first, and only then is each task's count shifted past those before it.
+    """
+    stored = keep(rows.select(F.monotonically_increasing_id().alias(name), "*"))
+    task = F.shiftright(name, _ROW_BITS)
+    sizes = dict(zip(*stored.groupBy(task).count().toArrow().to_pydict().values()))
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first)
+    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[task.cast("int")]
+    return stored.withColumn(name, start + F.col(name) % (1 << _ROW_BITS))
+
+
 def with_positions(
     rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -36,6 +36,27 @@ def unwanted(weekday_name: str = UNWANTED_WEEKDAY, start: str = UNWANTED_START)
     return F.coalesce(on_that_day & at_that_time, F.lit(False))
 
 
+def only_overcrowded(classes: DataFrame, shifts: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The classes that ``with_overcrowded`` flags, without carrying all others through joins."""
+    return (
+        classes.join(shifts.select("shift_id", "enrollment"), "shift_id")
+        .join(rooms.select("room_id", "capacity"), "room_id")
+        .where("enrollment > capacity")
+        .withColumn("overcrowded", F.lit(True))
+    )
+
+
+def only_unwanted(
+    classes: DataFrame, weekdays: DataFrame, weekday_name: str, start: str
+) -> DataFrame:
+    """The classes that ``with_unwanted`` flags, filtering both tables before they are joined."""
+    return (
+        classes.where(time_text("start_time") == time_text(F.lit(start)))
+        .join(weekdays.where(F.col("name") == weekday_name).select("weekday_id"), "weekday_id")
+        .withColumn("unwanted", F.lit(True))
+    )
+
+
 def with_overcrowded(classes: DataFrame, shifts: DataFrame, rooms: DataFrame) -> DataFrame:
     """Flag classes whose shift's ``enrollment`` exceeds their room's ``capacity``; add both."""
     return (

@@ -16,12 +16,13 @@ from termgrid.sources.warehouse import Warehouse
 
 
 def audit_batch_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell per version whether its batches have all arrived, and how many came again or cut short.
+    """Tell per version which batches are still missing, and how many came again or cut short.
 
-    Batches are numbered without gaps, so a gap is a batch that is still missing. A repeat was cut
-    short if some rows of its batch have come more often than others.
+    Batches are numbered from 1 without gaps, so each gap is one of the ``missing_ranges``. Missing
+    batches after the last one that has arrived cannot be seen. A repeat was cut short if some rows
+    of its batch have come more often than others.
     """
-    return (
+    batches = (
         Warehouse(spark, data_dir)
         .read("batch_rows")
         .groupBy("version_id", "batch_no", "row_id", "sent_at")
@@ -33,15 +34,22 @@ def audit_batch_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("min(count) < max(count) AS cut_short"),
             F.max("sent_at").alias("sent_at"),
         )
-        .groupBy("version_id")
+    )
+    return (
+        batches.groupBy("version_id")
         .agg(
             F.sum("row_count").alias("row_count"),
             F.count("*").alias("batches"),
-            F.expr("bigint(max(batch_no)) - min(batch_no) + 1 - count(*) AS missing_batches"),
             F.count_if("repeated").alias("repeated_batches"),
             F.count_if("cut_short").alias("cut_short_batches"),
             F.max("sent_at").alias("last_sent_at"),
         )
+        .join(_missing_ranges(batches), "version_id", "left")
+        .withColumn("missing_ranges", F.coalesce("missing_ranges", F.array()))
+        .withColumn(
+            "missing_batches",
+            F.expr("aggregate(missing_ranges, 0L, (sum, gap) -> sum + gap.last - gap.first + 1)"),
+        )
     )
 
 
@@ -175,3 +183,19 @@ def link_features_by_row(
     return links.join(stored, "feature_id", "left").select(
         "row_id", "feature_type", "feature_name", "stored_feature_id"
     )
+
+
+def _missing_ranges(batches: DataFrame) -> DataFrame:
+    """A gap begins or ends wherever only one of two neighbouring numbers has arrived."""
+    edges = (
+        batches.where("batch_no > 0")
+        .selectExpr("version_id", "explode(array(batch_no - 1, batch_no)) AS edge")
+        .groupBy("version_id", "edge")
+        .count()
+        .where("count = 1")
+        .groupBy("version_id")
+        .agg(F.expr("array_prepend(sort_array(collect_list(edge)), 0) AS edges"))
+    )
+    gap = "struct(edges[i - 1] + 1 AS first, edges[i] AS last)"
+    gaps = f"transform(sequence(1, size(edges) - 2, 2), i -> {gap})"
+    return edges.selectExpr("version_id", f"filter({gaps}, gap -> gap.last > 0) AS missing_ranges")

@@ -1,12 +1,14 @@
 """The bulk load: whole versions into the model, each one completely or not at all.
 
-The outcome is that of loading versions one after the other by rising id, but the number of Spark
-jobs does not depend on how many there are. First every version gets its verdict, then the sound
-ones are written together, and one publication shows their rows and all statuses at once.
+The outcome is that of loading versions one after the other by rising id, but they are loaded in
+large instalments. In each, every version first gets its verdict, then the sound ones are written
+together, and one publication shows their rows and all statuses at once. A crash loses only the
+instalment under way.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,9 @@ from termgrid.operators import registration, rules
 from termgrid.operators.admission import ambiguous_versions
 from termgrid.operators.classes import build_classes
 from termgrid.operators.links import SlotPools, with_feature_ids, with_feature_names
-from termgrid.operators.partitioning import key_list, on_all_cores, union_all
+from termgrid.operators.partitioning import ascending_ranges, key_list, on_all_cores, union_all
 from termgrid.plans import views
-from termgrid.runtime import concurrently, materialize, new_folder
+from termgrid.runtime import Keep, concurrently, materialize, new_folder, scratch_tables
 from termgrid.schema import FEATURE_LISTS, SHIFT_FIELDS, columns_of
 from termgrid.sources import landing, uploads
 from termgrid.sources.warehouse import Load, Warehouse
@@ -35,6 +37,12 @@ ROW_COUNTS = {
     "schedule_features": "feature_links",
 }
 _COUNTS = [*ROW_COUNTS.values(), *rules.RULES]
+OUTCOME_SCHEMA = "version_id bigint, status string, cause string, " + ", ".join(
+    f"{count} bigint" for count in ("records", *_COUNTS)
+)
+
+FILES_PER_INSTALMENT = 1_000_000
+ROWS_PER_INSTALMENT = 2_000_000_000
 
 
 class _Judgement(NamedTuple):
@@ -45,31 +53,42 @@ class _Judgement(NamedTuple):
 
 
 def process_pending_versions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_instalment: int = FILES_PER_INSTALMENT,
 ) -> DataFrame:
     """Make one pass over the upload queue: load what is pending and raise its quality issues.
 
     Gives each version's new status and what it added. A version whose file has not arrived stays
-    pending. The cause of every failure is kept in the table ``version_outcomes``.
+    pending, and a failed one is tried again once it is queued with another file. The cause of
+    every failure is kept in the table ``version_outcomes``.
     """
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    return load_uploads(warehouse, views.pending_uploads(warehouse)).selectExpr(
-        "version_id",
-        "status",
-        "new_shifts",
-        "classes",
-        "feature_links",
-        f"{' + '.join(rules.RULES)} AS issues",
-    )
+    return summary(load_uploads(warehouse, views.pending_uploads(warehouse), files_per_instalment))
 
 
 def process_landed_files(
     spark: SparkSession, data_dir: str, landing_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the ``schedule_<version>.csv`` files of a folder whose versions are not finished yet."""
+    """Load the ``schedule_<version>.csv`` files of a folder, whether they are queued or not.
+
+    Gives each file's status and what it added. A file is ``skipped`` if its version is processed
+    or being processed. One that has failed before stays an ``error`` until it changes.
+    """
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    files = landing.read_files(spark.read, landing_dir)
-    return load_uploads(warehouse, views.unfinished(warehouse, files))
+    files = landing.read_folder(spark, landing_dir)
+    taken = "coalesce(status IN ('processed', 'processing'), false) AS taken"
+    statuses = views.version_statuses(warehouse, needs_queue=False)
+    landed = materialize(files.join(statuses, "version_id", "left").selectExpr("version_id", taken))
+    free = key_list(landed.where("NOT taken").select("version_id"))
+    wanted = views.files_to_load(warehouse, files.join(free, "version_id", "left_semi"))
+    return (
+        landed.join(summary(load_uploads(warehouse, wanted)), "version_id", "left")
+        .withColumn("status", F.expr("coalesce(status, if(taken, 'skipped', 'error'))"))
+        .drop("taken")
+        .fillna(0)
+    )
 
 
 def preview_pending_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +106,17 @@ def resume_pending_versions(
 ) -> DataFrame:
     """Rehearse recovery: stop a pass between writing rows and setting statuses, then start again.
 
-    Gives the classes of the newly processed versions as a reader of the folder sees them. Recovery
-    needs no step of its own: the stopped pass's files were never published, so the next pass finds
-    the same versions pending and ignores what was left behind.
+    The pass publishes a third of the versions and stops in the second third. Gives the classes of
+    all newly processed versions as a reader of the folder sees them. Recovery needs no step of its
+    own: the next pass finds the published versions finished and ignores what was left behind.
     """
     stopped = Warehouse.for_output(spark, data_dir, out_dir)
-    write_uploads(stopped.begin(), views.pending_uploads(stopped))
+    files = views.pending_uploads(stopped)
+    thirds = ascending_ranges(files, "version_id", max(1, math.ceil(files.count() / 3)))
+    *finished, unfinished = thirds[:2]
+    for instalment in finished:
+        load_uploads(stopped, instalment)
+    write_uploads(stopped.begin(), unfinished)
 
     process_pending_versions(spark, data_dir, stopped.folder)
 
@@ -105,7 +129,10 @@ def resume_pending_versions(
 
 
 def backfill_staged_versions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rows_per_instalment: int = ROWS_PER_INSTALMENT,
 ) -> DataFrame:
     """Build a model of its own from the whole history in ``staging_rows``.
 
@@ -118,31 +145,57 @@ def backfill_staged_versions(
         source.read("class_rooms"),
         source.read("weekdays"),
         out_dir or new_folder(spark, "output"),
+        rows_per_instalment,
     )
     return outcomes.select("version_id", "status", *_COUNTS)
 
 
-def backfill(rows: DataFrame, rooms: DataFrame, weekdays: DataFrame, out_dir: str) -> DataFrame:
+def backfill(
+    rows: DataFrame,
+    rooms: DataFrame,
+    weekdays: DataFrame,
+    out_dir: str,
+    rows_per_instalment: int = ROWS_PER_INSTALMENT,
+) -> DataFrame:
     """Load staged rows into an empty folder, or into one that an earlier backfill began."""
     warehouse = Warehouse(rows.sparkSession, out_dir)
     if not warehouse.has("class_rooms"):
         with warehouse.begin() as load:
             load.append("class_rooms", rooms)
             load.append("weekdays", weekdays)
-    records = uploads.with_staged_fault(views.unfinished(warehouse, rows), "length", "time", "date")
-    with warehouse.begin() as load:
-        return set_statuses(load, _write_versions(load, records, "row_id"))
+    outcomes = []
+    rows = views.unfinished(warehouse, rows)
+    for part in ascending_ranges(rows, "version_id", rows_per_instalment):
+        records = uploads.with_staged_fault(part, "length", "time", "date")
+        with warehouse.begin() as load, scratch_tables(warehouse.spark) as keep:
+            outcomes.append(set_statuses(load, _write_versions(load, records, "row_id", keep)))
+    return union_all(outcomes)
 
 
-def load_uploads(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def load_uploads(
+    warehouse: Warehouse, files: DataFrame, files_per_instalment: int = FILES_PER_INSTALMENT
+) -> DataFrame:
     """Load and publish the ``binary_file`` of each ``version_id``, and return the outcomes."""
-    with warehouse.begin() as load:
-        return set_statuses(load, write_uploads(load, files))
+    outcomes = []
+    for instalment in ascending_ranges(files, "version_id", files_per_instalment):
+        with warehouse.begin() as load:
+            outcomes.append(settle_uploads(load, instalment))
+    return union_all(outcomes)
+
+
+def settle_uploads(load: Load, files: DataFrame) -> DataFrame:
+    """Write the sound files' rows, every file's outcome and the digests of the failed ones."""
+    outcomes = set_statuses(load, write_uploads(load, files))
+    failed = key_list(outcomes.where("status = 'error'").select("version_id"))
+    refused = files.join(failed, "version_id", "left_semi").select("version_id", uploads.digest())
+    load.append(views.REFUSED_FILES, refused)
+    return outcomes
 
 
 def write_uploads(load: Load, files: DataFrame) -> DataFrame:
     """Write the rows of the sound files, still unpublished, and return every file's outcome."""
-    return _write_versions(load, materialize(uploads.read_by_position(files)), "record_no")
+    with scratch_tables(files.sparkSession) as keep:
+        return _write_versions(load, keep(uploads.read_by_position(files)), "record_no", keep)
 
 
 def set_statuses(load: Load, outcomes: DataFrame) -> DataFrame:
@@ -150,7 +203,15 @@ def set_statuses(load: Load, outcomes: DataFrame) -> DataFrame:
     return load.upsert(views.VERSION_OUTCOMES, outcomes, ["version_id"])
 
 
-def _write_versions(load: Load, records: DataFrame, position: str) -> DataFrame:
+def summary(outcomes: DataFrame) -> DataFrame:
+    """Each version's ``status``, and the shifts, classes, links and issues that it added."""
+    issues = f"{' + '.join(rules.RULES)} AS issues"
+    return outcomes.selectExpr(
+        "version_id", "status", "new_shifts", "classes", "feature_links", issues
+    )
+
+
+def _write_versions(load: Load, records: DataFrame, position: str, keep: Keep) -> DataFrame:
     """Write the sound versions without publishing them, and return the outcome of every version."""
     spark, stored = records.sparkSession, load.warehouse.read_or_empty
     (verdicts, descriptions), _ = concurrently(
@@ -169,6 +230,7 @@ def _write_versions(load: Load, records: DataFrame, position: str) -> DataFrame:
         records.where("NOT is_header").join(accepted, "version_id"),
         shifts=union_all([stored("shifts"), added["shifts"]]),
         features=union_all([stored("room_features"), added["room_features"]]),
+        keep=keep,
     )
     return verdicts.join(_counts(added), "version_id", "left").fillna(0)
 
@@ -177,15 +239,15 @@ def _judge(tables: Warehouse, records: DataFrame, position: str) -> _Judgement:
     """Settle the verdicts on a summary of the records that lacks their dates, times and rooms."""
     described = ["version_id", *SHIFT_FIELDS, "inscritos_no_turno", *FEATURE_LISTS.values()]
     kinds = records.groupBy(*described, "is_header", "fault", "field_name")
-    summary = materialize(
+    counted = materialize(
         kinds.agg(F.min(position).alias(position), F.expr("count_if(NOT is_header) AS records"))
     )
 
-    versions = summary.groupBy("version_id").agg(
+    versions = counted.groupBy("version_id").agg(
         F.sum("records").alias("records"), *uploads.first_fault(position)
     )
     versions = materialize(versions)
-    descriptions = summary.where("NOT is_header").withColumn("lists_features", lists_features())
+    descriptions = counted.where("NOT is_header").withColumn("lists_features", lists_features())
     ambiguous = ambiguous_versions(
         descriptions.join(versions.where("fault IS NULL"), "version_id", "left_semi"),
         versions.count(),
@@ -220,15 +282,14 @@ def _write_dimensions(load: Load, descriptions: DataFrame) -> dict[str, DataFram
 
 
 def _write_facts(
-    load: Load, rows: DataFrame, shifts: DataFrame, features: DataFrame
+    load: Load, rows: DataFrame, shifts: DataFrame, features: DataFrame, keep: Keep
 ) -> dict[str, DataFrame]:
     """Write the classes, their links and their issues, and return the rows added to each table."""
     rooms, weekdays = map(load.warehouse.read_or_empty, ("class_rooms", "weekdays"))
     schedule_id, *class_columns = columns_of("schedules")
     for_rules = ["turno", *FEATURE_LISTS.values(), "enrollment", "capacity", "weekday_name"]
-    classes = load.with_new_ids(
-        "schedules", build_classes(rows, shifts, rooms, weekdays).select(*class_columns, *for_rules)
-    )
+    built = build_classes(rows, shifts, rooms, weekdays).select(*class_columns, *for_rules)
+    classes = load.with_new_ids("schedules", built, keep)
     added = {}
 
     def write(table: str, new_rows: DataFrame) -> None:

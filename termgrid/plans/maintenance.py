@@ -11,7 +11,7 @@ from termgrid.operators.partitioning import join_lookup, union_all
 from termgrid.plans import views
 from termgrid.runtime import concurrently, materialize
 from termgrid.schema import ID_OWNERS, NATURAL_KEYS, id_of
-from termgrid.sources.warehouse import Warehouse
+from termgrid.sources.warehouse import Load, Warehouse
 
 # The id columns with which each table points to others.
 _POINTERS = {
@@ -26,7 +26,13 @@ def merge_latest_enrollments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Give each stored shift the enrolment that its name was last uploaded with."""
-    warehouse = Warehouse.for_output(spark, data_dir, out_dir)
+    with Warehouse.for_output(spark, data_dir, out_dir).begin() as load:
+        return update_enrollments(load)
+
+
+def update_enrollments(load: Load) -> DataFrame:
+    """Replace the shifts, and give each one's old and new enrolment and whether it ``changed``."""
+    warehouse = load.warehouse
     shifts = warehouse.read_with_origin("shifts")
     latest = (
         warehouse.read("staging_rows")
@@ -41,8 +47,7 @@ def merge_latest_enrollments(
         .withColumnRenamed("enrollment", "old_enrollment")
         .withColumn("enrollment", F.coalesce("latest.inscritos_no_turno", "old_enrollment"))
     )
-    with warehouse.begin() as load:
-        load.replace("shifts", merged.select(shifts.columns))
+    load.replace("shifts", merged.select(shifts.columns))
     return merged.selectExpr(
         "shift_id",
         "old_enrollment",

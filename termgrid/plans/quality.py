@@ -1,29 +1,41 @@
-"""The quality issues of the stored model, and reports that sum them up."""
+"""The quality issues of the stored model, and reports that sum them up.
+
+The single rules judge the classes of every version, whatever its status, or of ``version_ids``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termgrid.operators import rules
 from termgrid.plans import views
-from termgrid.sources.warehouse import Warehouse
+from termgrid.plans.maintenance import update_enrollments
+from termgrid.runtime import materialize
+from termgrid.sources.warehouse import Load, Warehouse
 
 _EXCESS_STUDENTS = "sum(if(overcrowded, bigint(enrollment) - capacity, 0)) AS excess_students"
 
 
-def issues_overcrowded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the classes, of any version, whose shift has more students than the room holds."""
+def issues_overcrowded(
+    spark: SparkSession, data_dir: str, version_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Flag the classes whose shift has more students than the room holds."""
     tables = Warehouse(spark, data_dir)
-    inputs = map(tables.read, ("schedules", "shifts", "class_rooms"))
-    return rules.issues(rules.with_overcrowded(*inputs))
+    classes = _classes(tables, version_ids)
+    shifts, rooms = tables.read("shifts"), tables.read("class_rooms")
+    return rules.issues(rules.only_overcrowded(classes, shifts, rooms))
 
 
-def issues_inadequate_room(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the classes, of any version, whose room lacks a feature requested for them."""
+def issues_inadequate_room(
+    spark: SparkSession, data_dir: str, version_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Flag the classes whose room lacks a feature requested for them."""
     tables = Warehouse(spark, data_dir)
-    inputs = map(tables.read, ("schedules", "schedule_features"))
-    return rules.issues(rules.with_inadequate(*inputs))
+    classes = _classes(tables, version_ids)
+    return rules.issues(rules.with_inadequate(classes, _links(tables, classes, version_ids)))
 
 
 def issues_unwanted_slot(
@@ -31,20 +43,89 @@ def issues_unwanted_slot(
     data_dir: str,
     weekday_name: str = rules.UNWANTED_WEEKDAY,
     start: str = rules.UNWANTED_START,
+    version_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Flag the classes, of any version, that start at eight on Saturday, or in another slot."""
+    """Flag the classes that start at eight on Saturday, or in another slot."""
     tables = Warehouse(spark, data_dir)
-    inputs = map(tables.read, ("schedules", "weekdays"))
-    return rules.issues(rules.with_unwanted(*inputs, weekday_name=weekday_name, start=start))
+    classes = _classes(tables, version_ids)
+    return rules.issues(rules.only_unwanted(classes, tables.read("weekdays"), weekday_name, start))
 
 
 def refresh_quality_issues(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    version_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Replace ``quality_issues`` with what the three rules now find in the processed versions.
+
+    Given ``version_ids``, only those versions are read and only their issues are replaced.
+    """
+    warehouse = Warehouse.for_output(spark, data_dir, out_dir)
+    with warehouse.begin() as load:
+        if version_ids is None:
+            issues = rules.issues(_flagged(warehouse))
+            return load.replace("quality_issues", issues, by_version=True)
+        versions = views.processed_versions(warehouse).where(F.col("version_id").isin(*version_ids))
+        return recheck(load, versions, version_ids)
+
+
+def recheck_affected_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace ``quality_issues`` with what the three rules now find in the processed versions."""
+    """Update the enrolments, and recheck only the current versions of the shifts that change.
+
+    Gives every issue that ``quality_issues`` holds before or after, with its ``old_description``
+    and its ``description``. The table is built first if ``out_dir`` has none yet.
+    """
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
+    if not warehouse.has_written("quality_issues"):
+        refresh_quality_issues(spark, data_dir, warehouse.folder)
+        warehouse = Warehouse(spark, warehouse.folder)
+    before = warehouse.read("quality_issues").withColumnRenamed("description", "old_description")
+
+    # Shifts and issues are published together, or a crash would forget which versions are stale.
     with warehouse.begin() as load:
-        return load.replace("quality_issues", rules.issues(_flagged(warehouse)), by_version=True)
+        shifts = update_enrollments(load)
+        affected = materialize(
+            views.processed_classes(warehouse)
+            .join(shifts.where("changed"), "shift_id", "left_semi")
+            .groupBy("shift_id")
+            .agg(F.max("version_id").alias("version_id"))
+            .selectExpr("version_id", "true AS rechecked")
+            .distinct()
+        )
+        recheck(load, affected, shifts=shifts)
+
+    key = ["schedule_id", "issue_type", "version_id"]
+    return (
+        before.join(warehouse.read("quality_issues"), key, "full")
+        .join(affected, "version_id", "left")
+        .fillna(False, "rechecked")
+        .select(*key, "rechecked", "old_description", "description")
+    )
+
+
+def recheck(
+    load: Load,
+    versions: DataFrame,
+    within: Sequence[int] | None = None,
+    shifts: DataFrame | None = None,
+) -> DataFrame:
+    """Replace the issues of some ``versions`` by what the rules now find, and return those.
+
+    If the versions are known to lie ``within`` a few ids, only those are read. ``shifts`` stands
+    in for the stored table.
+    """
+    tables = load.warehouse
+    classes = _classes(tables, within).join(versions, "version_id", "left_semi")
+    flagged = rules.with_all_rules(
+        classes,
+        tables.read("shifts") if shifts is None else shifts,
+        *map(tables.read, ("class_rooms", "weekdays")),
+        _links(tables, classes, within),
+    )
+    return load.replace_versions("quality_issues", rules.issues(flagged), versions)
 
 
 def version_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +193,19 @@ def top_overcrowded_rooms(spark: SparkSession, data_dir: str, top: int = 5) -> D
     )
 
 
+def _classes(tables: Warehouse, version_ids: Sequence[int] | None) -> DataFrame:
+    if version_ids is None:
+        return tables.read("schedules")
+    classes = tables.read_version("schedules", *version_ids)
+    return classes.where(F.col("version_id").isin(*version_ids))
+
+
+def _links(tables: Warehouse, classes: DataFrame, version_ids: Sequence[int] | None) -> DataFrame:
+    if version_ids is None:
+        return tables.read("schedule_features")
+    links = tables.read_version("schedule_features", *version_ids)
+    return links.join(classes, "schedule_id", "left_semi")
+
+
 def _flagged(tables: Warehouse) -> DataFrame:
     return views.with_rules(tables, views.processed_classes(tables))

@@ -27,6 +27,10 @@ BATCH_FAILED = "Erro no processamento do lote."
 
 BATCH = ["version_id", "batch_no"]
 
+# The ids of the batch rows that have become classes, and what became of every row of a batch.
+_LOADED_ROWS = "loaded_batch_rows"
+_ROW_FATES = "batch_row_fates"
+
 
 def load_row_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each batch of ``batch_rows`` up to its first bad row, and report how far it got."""
@@ -54,28 +58,39 @@ def import_landed_files(
 def load_batches(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Load and publish batches of rows, and return their rows of the table ``batch_outcomes``.
 
-    A row that is delivered again, now or in a later call, makes no second class.
+    A batch is judged on all its rows that have been delivered, now or in an earlier call. A row
+    that comes again makes no second class, and none loads behind a bad row that is known.
     """
     checked = materialize(with_rejection(deliveries.distinct()))
-    rows = until_first_bad(checked, BATCH, "row_id", "reason IS NOT NULL")
     links = sum(F.size(clean_list_items(column)) for column in FEATURE_LISTS.values())
+    known = views.not_written_yet(warehouse, _ROW_FATES, checked).withColumns(
+        {"links": links, "loaded_before": F.lit(None).cast("boolean")}
+    )
+    if warehouse.has_written(_ROW_FATES):
+        earlier = warehouse.read_near(_ROW_FATES, checked)
+        earlier = join_lookup(earlier, checked.select(*BATCH).distinct(), BATCH, "left_semi")
+        known = union_all([known, earlier.withColumnRenamed("loaded", "loaded_before")])
+    rows = until_first_bad(known, BATCH, "row_id", "reason IS NOT NULL")
+    fresh = rows.where("loaded_before IS NULL")
     message = F.when(F.isnull("failed_row_id"), F.format_string(BATCH_LOADED, "row_count"))
     outcomes = (
-        rows.groupBy(*BATCH)
+        rows.withColumn("loaded", F.coalesce("loaded_before", "loaded"))
+        .groupBy(*BATCH)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if("loaded").alias("loaded_rows"),
-            F.sum(F.when(F.col("loaded"), links).otherwise(0)).alias("feature_links"),
+            F.sum(F.when(F.col("loaded"), F.col("links")).otherwise(0)).alias("feature_links"),
             F.min("stopped_at").alias("failed_row_id"),
         )
         .withColumn("message", message.otherwise(BATCH_FAILED))
     )
 
+    fates = fresh.select("row_id", *BATCH, "reason", "links", "loaded")
     with warehouse.begin() as load:
-        fresh = views.not_written_yet(warehouse, "schedules", rows.where("loaded"))
-        _, outcomes = concurrently(
+        *_, outcomes = concurrently(
             warehouse.spark,
-            lambda: write_rows(load, fresh, "row_id"),
+            lambda: write_batch_rows(load, fresh.where("loaded")),
+            lambda: load.append(_ROW_FATES, fates, bucket_by=views.VERSION_BLOCK),
             lambda: load.upsert("batch_outcomes", outcomes, BATCH),
         )
     return outcomes
@@ -85,11 +100,13 @@ def import_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Import and publish the ``binary_file`` of each ``version_id``, and return the outcomes.
 
     A file is ``unreadable``, has ``failed`` at a record or is ``loaded``. Only a loaded version
-    becomes processed; one without a file stays pending.
+    becomes processed; one without a file stays pending. Of a date, only the first three pieces
+    between slashes count.
     """
     parsed = materialize(read_by_header(files))
     unreadable = first_faults(parsed)
     readable = join_lookup(parsed.where("NOT is_header"), unreadable, "version_id", "left_anti")
+    readable = readable.withColumn("dia", F.substring_index("dia", "/", 3))
     checked = with_costly_columns(readable.drop("fault", "field_name"), found=import_fault())
     checked = materialize(checked.select("*", "found.*").drop("found"))
     records = until_first_bad(checked, ["version_id"], "record_no", "fault IS NOT NULL")
@@ -128,6 +145,16 @@ def import_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return outcomes
 
 
+def write_batch_rows(load: Load, rows: DataFrame) -> None:
+    """Like ``write_rows`` for the sound batch rows that have not become classes yet."""
+    fresh = views.not_written_yet(load.warehouse, _LOADED_ROWS, rows)
+    concurrently(
+        rows.sparkSession,
+        lambda: write_rows(load, fresh, "row_id"),
+        lambda: load.append(_LOADED_ROWS, fresh.select("row_id"), bucket_by=views.ROW_BLOCK),
+    )
+
+
 def write_rows(load: Load, rows: DataFrame, order: str) -> None:
     """Write a class and its links for each sound row, and whatever the rows name anew.
 

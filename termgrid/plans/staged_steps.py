@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.functions.text import lists_features
-from termgrid.operators import admission, registration
+from termgrid.operators import admission, registration, rules
 from termgrid.operators.classes import build_classes, with_class_times
 from termgrid.operators.links import SLOT, SlotPools, with_feature_ids
 from termgrid.operators.partitioning import join_lookup, on_all_cores, union_all
-from termgrid.runtime import materialize
+from termgrid.plans.quality import recheck
+from termgrid.runtime import materialize, new_folder
 from termgrid.schema import FEATURE_LISTS, columns_of
 from termgrid.sources.uploads import first_faults, with_staged_fault
-from termgrid.sources.warehouse import Warehouse
+from termgrid.sources.warehouse import Load, Warehouse
 
 
 def register_programs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,7 +88,8 @@ def link_features_by_slot(
 ) -> DataFrame:
     """Link each staged class to the stored features that any row of its slot lists.
 
-    The links replace the table ``staged_row_features``. A version is listed in
+    The links replace the table ``staged_row_features``. The classes that ``build_schedule`` has
+    made of these rows get them in ``schedule_features`` too, each link once. A version is listed in
     ``staged_row_features_refused`` instead if it has an unreadable time or date, or lists features
     for a name that several shifts share.
     """
@@ -114,9 +116,69 @@ def link_features_by_slot(
         named = SlotPools(classes).features("row_id")
         links = with_feature_ids(named, warehouse.read("room_features"))
         links = load.replace("staged_row_features", links, by_version=True)
+        _link_built_classes(load, links)
     return links.select("row_id", "feature_id", "feature_type", "version_id")
 
 
+def load_staged_in_steps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run all single steps in turn on one model, and raise the staged versions' quality issues.
+
+    Gives per staged version the classes built, their links of each type and their issues. Nothing
+    is rolled back: a version that is refused only for linking keeps its classes.
+    """
+    folder = out_dir or new_folder(spark, "output")
+    for step in (
+        register_programs,
+        register_subjects,
+        register_class_groups,
+        register_shifts,
+        build_schedule,
+        register_features,
+        link_features_by_slot,
+    ):
+        step(spark, data_dir, folder)
+
+    model = Warehouse(spark, folder)
+    versions = materialize(model.read("staging_rows").select("version_id").distinct())
+    with model.begin() as load:
+        recheck(load, versions)
+
+    links = {f"{kind}_links": F.col("feature_type") == kind for kind in FEATURE_LISTS}
+    issues = {rule: F.col("issue_type") == kind for rule, kind in rules.ISSUE_TYPES.items()}
+    facts = union_all(map(model.read, ("schedule_features", "quality_issues"))).drop("version_id")
+    classes = _built_classes(model)
+    counts = (
+        union_all([classes, facts.join(classes.drop("row_id"), "schedule_id")])
+        .groupBy("version_id")
+        .agg(
+            F.count("row_id").alias("classes"),
+            *(F.count_if(counted).alias(name) for name, counted in (links | issues).items()),
+        )
+    )
+    return versions.join(counts, "version_id", "left").fillna(0)
+
+
+def _built_classes(tables: Warehouse) -> DataFrame:
+    return (
+        tables.read_with_origin("schedules")
+        .where("staged_row_id IS NOT NULL")
+        .selectExpr("schedule_id", "version_id", "staged_row_id AS row_id")
+    )
+
+
+def _link_built_classes(load: Load, row_links: DataFrame) -> None:
+    tables = load.warehouse
+    origins = tables.read_with_origin("schedules").columns if tables.has("schedules") else []
+    if "staged_row_id" not in origins:
+        return
+    link = list(columns_of("schedule_features"))
+    links = row_links.drop("version_id").join(_built_classes(tables), "row_id")
+    missing = links.join(tables.read_or_empty("schedule_features"), link, "left_anti")
+    load.append("schedule_features", missing.select(*link, "version_id"), by_version=True)
+
+
 def _unreadable_versions(rows: DataFrame) -> DataFrame:
     return first_faults(with_staged_fault(on_all_cores(rows, "row_id"), "time", "date"), "row_id")
 

@@ -13,6 +13,9 @@ from termgrid.schema import FIELD_NAMES
 from termgrid.sources import landing, uploads
 from termgrid.sources.warehouse import Warehouse
 
+# A chunk of an exported file holds the classes whose ids differ only in this many bits.
+_CHUNK_BITS = 14
+
 
 def land_pending_uploads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -24,6 +27,7 @@ def land_pending_uploads(
     pending = views.pending_uploads(Warehouse(spark, data_dir)).selectExpr(
         "version_id", "binary_file AS content", "bigint(length(binary_file)) AS size_bytes"
     )
+    pending = pending.select("*", landing.file_name())
     folder = out_dir or new_folder(spark, "landing")
     receipts = landing.write_files(pending.where("size_bytes > 0"), folder)
     state = (
@@ -31,8 +35,12 @@ def land_pending_uploads(
         .when(F.col("size_bytes") == 0, "empty")
         .otherwise("ready")
     )
-    return pending.select("version_id", state.alias("state"), "size_bytes").join(
-        receipts, "version_id", "left"
+    return pending.join(receipts, "file_name", "left").select(
+        "version_id",
+        state.alias("state"),
+        "size_bytes",
+        F.when(F.col("size_bytes") > 0, F.col("file_name")).alias("file_name"),
+        "sha256",
     )
 
 
@@ -72,16 +80,12 @@ def diagnose_upload_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that repeat an earlier one byte for byte. Only their digests are shuffled."""
+    tables = Warehouse(spark, data_dir)
     digests = materialize(
-        Warehouse(spark, data_dir)
-        .read("schedule_versions")
+        views.queued_files(tables)
         .where("length(binary_file) > 0")
-        .selectExpr(
-            "version_id",
-            "status",
-            "bigint(length(binary_file)) AS size_bytes",
-            "sha2(binary_file, 256) AS digest",
-        )
+        .select("version_id", F.expr("bigint(length(binary_file)) AS size_bytes"), uploads.digest())
+        .join(views.version_statuses(tables), "version_id")
     )
     repeated = (
         digests.groupBy("digest")
@@ -106,8 +110,8 @@ def export_timetable_files(
 ) -> DataFrame:
     """Write each processed version to ``out_dir`` as an upload file, for correction and re-upload.
 
-    Gives the ``record`` of every class. Records are put together all over the cluster and then
-    streamed into their version's one file, which is never held in memory.
+    Gives the ``record`` of every class. Records are put together, sorted and encoded in chunks all
+    over the cluster. One task only joins a version's chunks, and never holds the file in memory.
     """
     tables = Warehouse(spark, data_dir)
     classes = with_feature_names(
@@ -116,18 +120,22 @@ def export_timetable_files(
         tables.read("room_features"),
     )
     records = materialize(classes.select("schedule_id", "version_id", _record().alias("record")))
-    headers = records.select("version_id", F.lit(uploads.HEADER_LINE).alias("record")).distinct()
-    lines = (
-        spread(union_all([headers, records]), "version_id")
-        .sortWithinPartitions("version_id", F.asc_nulls_first("schedule_id"))
-        .select("version_id", F.concat("record", F.lit("\n")).cast("binary").alias("content"))
+    lines = "array_join(sort_array(collect_list((schedule_id, record))).record, '\\n') || '\\n'"
+    bodies = records.groupBy(
+        "version_id", F.shiftright("schedule_id", _CHUNK_BITS).alias("chunk")
+    ).agg(F.expr(f"binary({lines}) AS content"))
+    header = F.lit(f"{uploads.HEADER_LINE}\n".encode()).alias("content")
+    headers = records.select("version_id").distinct().select("*", header)
+    chunks = spread(union_all([headers, bodies]), "version_id").sortWithinPartitions(
+        "version_id", F.asc_nulls_first("chunk")
     )
-    landing.write_files(lines, out_dir or new_folder(spark, "export"))
+    folder = out_dir or new_folder(spark, "export")
+    landing.write_files(chunks.select(landing.file_name(), "content"), folder)
     return records
 
 
 def _stored_files(tables: Warehouse) -> DataFrame:
-    return tables.read("schedule_versions").where("binary_file IS NOT NULL")
+    return views.queued_files(tables).where("binary_file IS NOT NULL")
 
 
 def _write_sound_files(warehouse: Warehouse, table: str, records: DataFrame) -> DataFrame:

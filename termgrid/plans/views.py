@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termgrid.functions.text import member_groups
 from termgrid.operators.classes import describe_shifts, in_latest_version
 from termgrid.operators.intervals import timed
-from termgrid.operators.partitioning import join_lookup
+from termgrid.operators.partitioning import join_lookup, key_list
 from termgrid.operators.rules import with_all_rules
+from termgrid.sources import uploads
 from termgrid.sources.warehouse import Warehouse
 
 # The upload queue belongs to whoever uploads. Loads record the statuses they set in this table.
 VERSION_OUTCOMES = "version_outcomes"
 
+# The files that have taken the place of queued ones, and the digests of all that failed to load.
+CORRECTED_FILES = "corrected_files"
+REFUSED_FILES = "refused_files"
+
+# What jobs must remember of a feed is kept in blocks of neighbouring keys, so that new rows are
+# looked up in their own blocks only. The blocks wrap around, which bounds the number of folders.
+ROW_BLOCK = "pmod(shiftright(row_id, 20), 1024)"
+VERSION_BLOCK = "pmod(shiftright(version_id, 10), 1024)"
+
 # A class as its readers know it, without any id of the model.
 TIMETABLE_COLUMNS = [
     "version_id",
@@ -33,10 +42,11 @@ TIMETABLE_COLUMNS = [
 ]
 
 
-def version_statuses(tables: Warehouse) -> DataFrame:
+def version_statuses(tables: Warehouse, needs_queue: bool = True) -> DataFrame:
     """Each version's ``status``: the one a load has set, or else the one in the upload queue."""
     if not tables.has(VERSION_OUTCOMES):
-        return tables.read("schedule_versions").select("version_id", "status")
+        read = tables.read if needs_queue else tables.read_or_empty
+        return read("schedule_versions").select("version_id", "status")
     outcomes = tables.read(VERSION_OUTCOMES).selectExpr("version_id", "status AS outcome")
     return (
         tables.read_or_empty("schedule_versions")
@@ -53,26 +63,53 @@ def unfinished(tables: Warehouse, rows: DataFrame) -> DataFrame:
     return join_lookup(rows, finished, "version_id", "left_anti")
 
 
+def files_to_load(tables: Warehouse, files: DataFrame) -> DataFrame:
+    """The files of unfinished versions, and new files of those that the bulk load has refused.
+
+    Only ids and digests are joined, so no file moves while the wanted ids can be broadcast.
+    """
+    if not tables.has(VERSION_OUTCOMES):
+        return files
+    wanted = unfinished(tables, files.select("version_id"))
+    if tables.has(REFUSED_FILES):
+        failed = tables.read(VERSION_OUTCOMES).where("status = 'error' AND classes = 0")
+        failed = failed.join(tables.read(REFUSED_FILES), "version_id", "left_semi")
+        again = files.join(key_list(failed.select("version_id")), "version_id", "left_semi")
+        wanted = wanted.union(untried(tables, again).select("version_id"))
+    return files.join(key_list(wanted), "version_id", "left_semi")
+
+
+def untried(tables: Warehouse, files: DataFrame) -> DataFrame:
+    """The ``version_id`` and ``digest`` of the files with content that have not failed before."""
+    digests = files.where("length(binary_file) > 0").select("version_id", uploads.digest())
+    if not tables.has(REFUSED_FILES):
+        return digests
+    return digests.join(tables.read(REFUSED_FILES), digests.columns, "left_anti")
+
+
 def not_written_yet(tables: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """The rows whose ``row_id`` no earlier load has written to a table of this warehouse."""
-    if not tables.has_written(table) or "row_id" not in tables.read_written(table).columns:
+    """The rows whose ``row_id`` no earlier load has written to a table that is kept in blocks."""
+    if not tables.has_written(table):
         return rows
-    written = within_range_of(tables.read_written(table), rows, "row_id")
-    return rows.join(written.select("row_id"), "row_id", "left_anti")
+    return rows.join(tables.read_near(table, rows).select("row_id"), "row_id", "left_anti")
+
 
+def queued_files(tables: Warehouse, condition: str = "true") -> DataFrame:
+    """The ``version_id`` and ``binary_file`` of the queue entries that meet ``condition``.
 
-def within_range_of(history: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Bound a long history by the values of a few new rows, so that its scan skips most files."""
-    # Arrow keeps the time zone of a timestamp; as local time it could be an hour off.
-    bounds = rows.agg(F.min(column), F.max(column)).toArrow()
-    lowest, highest = (bound[0].as_py() for bound in bounds.columns)
-    return history.where(F.col(column).between(lowest, highest))
+    A corrected file takes the place of its version's entry, and always counts.
+    """
+    queued = tables.read("schedule_versions").where(condition).select("version_id", "binary_file")
+    if not tables.has(CORRECTED_FILES):
+        return queued
+    corrected = tables.read(CORRECTED_FILES)
+    replaced = key_list(corrected.select("version_id"))
+    return queued.join(replaced, "version_id", "left_anti").unionByName(corrected)
 
 
 def pending_uploads(tables: Warehouse) -> DataFrame:
     """The ``version_id`` and ``binary_file`` of the queued versions that wait to be loaded."""
-    pending = tables.read("schedule_versions").where("status = 'pending'")
-    return unfinished(tables, pending.select("version_id", "binary_file"))
+    return files_to_load(tables, queued_files(tables, "status = 'pending'"))
 
 
 def processed_versions(tables: Warehouse) -> DataFrame:

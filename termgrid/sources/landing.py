@@ -10,43 +10,52 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from termgrid.runtime import materialize
 from termgrid.sources import filesystem
 
-_FILE_NAME = "schedule_{}.csv"
-_RECEIPT = "version_id bigint, file_name string, sha256 string"
+# A version file's name, and the pattern that finds its version at the end of a path.
+_FILE_NAME = "schedule_%s.csv"
+_VERSION_IN_PATH = r"/schedule_([1-9][0-9]{0,17})\.csv\z"
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``version_id`` and ``binary_file`` of every version file of a folder, even if empty."""
+    files = read_files(spark.read, folder)
+    # Spark lists empty files but starts no task for them.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.select(_version_in_path()).dropna().join(files, "version_id", "left_anti")
+    return files.union(materialize(empty).withColumn("binary_file", F.lit(b"")))
 
 
 def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The ``version_id`` and ``binary_file`` of every file with content in a landing folder.
+    """The ``version_id`` and ``binary_file`` of every version file with content in a folder.
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``.
+    ``reader`` is ``spark.read`` or ``spark.readStream``. Files of any other name are ignored.
     """
     return (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(str(folder), pathGlobFilter=_FILE_NAME.format("*"))
-        .select(
-            F.regexp_extract("path", r"_(-?[0-9]+)\.csv\z", 1)
-            .try_cast("bigint")
-            .alias("version_id"),
-            F.col("content").alias("binary_file"),
-        )
+        .load(str(folder), pathGlobFilter=_FILE_NAME % "*")
+        .select(_version_in_path(), F.col("content").alias("binary_file"))
         .where("version_id IS NOT NULL")
     )
 
 
+def file_name() -> Column:
+    """The ``file_name`` of a ``version_id``."""
+    return F.format_string(_FILE_NAME, "version_id").alias("file_name")
+
+
 def write_files(chunks: DataFrame, folder: str) -> DataFrame:
-    """Write each version's file and return its ``version_id``, ``file_name`` and ``sha256``.
+    """Write files into a folder, and return each one's ``file_name`` and ``sha256``.
 
-    ``chunks`` has a ``version_id`` and binary ``content``; the chunks of a version must follow
-    each other in one partition. Spark has no writer for raw bytes, so executors stream them out
+    ``chunks`` has a ``file_name`` and binary ``content``; the chunks of a file must follow each
+    other in one partition. Spark has no writer for raw bytes, so executors stream them out
     themselves. A file gets its name only once it is complete, which makes retried tasks and
     reruns harmless.
     """
@@ -54,25 +63,24 @@ def write_files(chunks: DataFrame, folder: str) -> DataFrame:
     uri = quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pieces() -> Iterator[tuple[int, bytes]]:
+        def pieces() -> Iterator[tuple[str, bytes]]:
             for batch in batches:
-                runs = pc.run_end_encode(batch["version_id"])
-                bounds = itertools.pairwise([0, *runs.run_ends.to_pylist()])
-                for version_id, (start, end) in zip(runs.values.to_pylist(), bounds, strict=True):
-                    yield version_id, b"".join(batch["content"][start:end].to_pylist())
+                yield from zip(batch["file_name"].to_pylist(), batch["content"].to_pylist())
 
         storage, root = FileSystem.from_uri(uri)
         storage.create_dir(root)
-        for version_id, version_pieces in itertools.groupby(pieces(), lambda piece: piece[0]):
-            name, digest = _FILE_NAME.format(version_id), hashlib.sha256()
-            draft = f"{root}/.{name}.{uuid.uuid4().hex}"
+        for name, own_pieces in itertools.groupby(pieces(), lambda piece: piece[0]):
+            draft, digest = f"{root}/.{name}.{uuid.uuid4().hex}", hashlib.sha256()
             with storage.open_output_stream(draft, compression=None) as stream:
-                for _, content in version_pieces:
+                for _, content in own_pieces:
                     stream.write(content)
                     digest.update(content)
             storage.move(draft, f"{root}/{name}")
-            yield pa.RecordBatch.from_pylist(
-                [{"version_id": version_id, "file_name": name, "sha256": digest.hexdigest()}]
-            )
+            yield pa.record_batch({"file_name": [name], "sha256": [digest.hexdigest()]})
+
+    receipt = "file_name string, sha256 string"
+    return materialize(chunks.select("file_name", "content").mapInArrow(write, receipt))
+
 
-    return materialize(chunks.select("version_id", "content").mapInArrow(write, _RECEIPT))
+def _version_in_path() -> Column:
+    return F.regexp_extract("path", _VERSION_IN_PATH, 1).try_cast("bigint").alias("version_id")

@@ -10,7 +10,7 @@ the fault of the file as a whole, so that every file has a row even if it has no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from termgrid.functions.clock import time_text
 from termgrid.functions.faults import bulk_fault, fault
 from termgrid.functions.text import integer
-from termgrid.operators.partitioning import spread, with_costly_columns
+from termgrid.operators.partitioning import fills_the_cores, spread, with_costly_columns
 from termgrid.schema import FIELDS
 
 HEADER_LINE = ";".join(field.header for field in FIELDS)
@@ -28,7 +28,8 @@ _RECORD = r'((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))*+)\r?\n'
 _FIELD = r'((?:[^";]++|"[^"]*+")*+);'
 _QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
 
-# The records of a long file are dealt out to tasks in runs of this length.
+# The records of a file longer than this are dealt out to tasks in runs.
+_LONG_FILE_BYTES = 16 << 20
 _RECORDS_PER_RUN = 2048
 
 
@@ -38,7 +39,7 @@ def read_by_position(files: DataFrame) -> DataFrame:
     An unquoted empty field is null and a quoted one is ''. The header's text is ignored.
     """
     value = "if(has_quotes OR get(fields, {0}) != '', get(fields, {0}), NULL) AS {1}"
-    texts = _records(_decode(files)).selectExpr(
+    texts = _records(files, _decode).selectExpr(
         "*", *(value.format(place, field.name) for place, field in enumerate(FIELDS))
     )
     record_fault = F.when(F.size("fields") != len(FIELDS), fault("field_count"))
@@ -56,29 +57,12 @@ def read_by_header(files: DataFrame) -> DataFrame:
     Empty and missing fields are ''. The faults are those of the file, a ``header`` that lacks or
     repeats a name among them, and a ``field_count`` above the header's.
     """
-    wanted = F.lit([field.header for field in FIELDS])
-    header = F.col("header")
-    found = F.filter(header, lambda name: F.array_contains(wanted, name))
-    header_fault = F.when(F.sort_array(found) != F.sort_array(wanted), "header")
-    headed = (
-        _decode(files)
-        .withColumn("header", _fields(F.regexp_extract("text", _RECORD, 1)))
-        .select(
-            "version_id",
-            "text",
-            F.coalesce("file_fault", header_fault).alias("file_fault"),
-            F.size(header).alias("width"),
-            F.transform(wanted, lambda name: F.array_position(header, name) - 1)
-            .cast("array<int>")
-            .alias("places"),
-        )
-    )
     values = [
         F.expr(f"coalesce(get(fields, places[{place}]), '')").alias(field.name)
         for place, field in enumerate(FIELDS)
     ]
     too_wide = F.when(F.size("fields") > F.col("width"), fault("field_count"))
-    return _with_fault(_records(headed), values, too_wide)
+    return _with_fault(_records(files, _decode_with_header), values, too_wide)
 
 
 def with_staged_fault(rows: DataFrame, *rules: str) -> DataFrame:
@@ -112,6 +96,11 @@ def status_by_fault() -> Column:
     )
 
 
+def digest() -> Column:
+    """The ``digest`` of a ``binary_file``, which tells files apart without moving them."""
+    return F.sha2("binary_file", 256).alias("digest")
+
+
 def format_record(values: Sequence[Column]) -> Column:
     """The record that reads back as ``values``, without its line end."""
 
@@ -142,19 +131,52 @@ def _decode(files: DataFrame) -> DataFrame:
     )
 
 
-def _records(decoded: DataFrame) -> DataFrame:
-    """Only cutting a file at its line ends happens in one task; fields are parsed all over."""
-    cut = F.regexp_extract_all("text", F.lit(_RECORD), 1)
-    records = (
-        decoded.select("*", F.posexplode_outer(cut).alias("record_no", "record"))
-        .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
-        .drop("text")
+def _decode_with_header(files: DataFrame) -> DataFrame:
+    """Like ``_decode``, with the header's ``width`` and the ``places`` of the 13 fields in it."""
+    wanted = F.lit([field.header for field in FIELDS])
+    header = F.col("header")
+    found = F.filter(header, lambda name: F.array_contains(wanted, name))
+    header_fault = F.when(F.sort_array(found) != F.sort_array(wanted), "header")
+    return (
+        _decode(files)
+        .withColumn("header", _fields(F.regexp_extract("text", _RECORD, 1)))
+        .select(
+            "version_id",
+            "text",
+            F.coalesce("file_fault", header_fault).alias("file_fault"),
+            F.size(header).alias("width"),
+            F.transform(wanted, lambda name: F.array_position(header, name) - 1)
+            .cast("array<int>")
+            .alias("places"),
+        )
     )
-    run = F.floor(F.col("record_no") / _RECORDS_PER_RUN)
+
+
+def _records(files: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A file is parsed by the task that reads it, unless it is long or few tasks read the files.
+
+    Then only cutting it at its line ends happens there, and its records are dealt out.
+    """
+
+    def cut(some: DataFrame) -> DataFrame:
+        lines = F.regexp_extract_all("text", F.lit(_RECORD), 1)
+        return (
+            decode(some)
+            .select("*", F.posexplode_outer(lines).alias("record_no", "record"))
+            .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
+            .drop("text")
+        )
+
+    def dealt_out(some: DataFrame) -> DataFrame:
+        return spread(cut(some), "version_id", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
+
+    if fills_the_cores(files.select("version_id")):
+        long = F.coalesce(F.length("binary_file"), F.lit(0)) > _LONG_FILE_BYTES
+        records = cut(files.where(~long)).union(dealt_out(files.where(long)))
+    else:
+        records = dealt_out(files)
     record = F.col("record")
-    return spread(records, "version_id", run).withColumns(
-        {"fields": _fields(record), "has_quotes": record.contains('"')}
-    )
+    return records.withColumns({"fields": _fields(record), "has_quotes": record.contains('"')})
 
 
 def _fields(record: Column) -> Column:

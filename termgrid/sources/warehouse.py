@@ -17,14 +17,14 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termgrid.operators.partitioning import union_all
-from termgrid.runtime import materialize, new_folder
+from termgrid.operators.partitioning import join_lookup, union_all, with_serial_numbers
+from termgrid.runtime import Keep, materialize, new_folder
 from termgrid.schema import TABLES, columns_of, id_of
 from termgrid.sources import filesystem
 
@@ -45,6 +45,8 @@ class _Table:
     columns: dict[str, str] = field(default_factory=dict)
     replaces_base: bool = False
     by_version: bool = False
+    # An SQL expression with few values that names the folder of each row within its part.
+    bucket_by: str | None = None
     upsert_key: list[str] = field(default_factory=list)
 
 
@@ -110,19 +112,36 @@ class Warehouse:
 
     def read_with_origin(self, table: str) -> DataFrame:
         """All rows of a table, including the columns in which loads note where a row is from."""
-        return self._scan(table, self._existing_paths(table)).drop("_load")
+        return _current(self._scan(table, self._existing_paths(table)))
 
-    def read_written(self, table: str) -> DataFrame:
-        """Like ``read_with_origin``, but only the rows published in this very folder."""
-        return self._scan(table, self._own_paths(table)).drop("_load")
+    def read_written(self, table: str, or_else: str = "") -> DataFrame:
+        """Like ``read_with_origin``, but only the rows published in this very folder.
 
-    def read_version(self, table: str, version_id: int) -> DataFrame:
-        """The rows published here for one version, opening only the files that can hold them."""
-        paths = self._own_paths(table)
+        ``or_else`` is the schema of the empty result if nothing has been published yet.
+        """
+        if or_else and not self.has_written(table):
+            return self.spark.createDataFrame([], or_else).limit(0)
+        return _current(self._scan(table, self._own_paths(table)))
+
+    def read_version(self, table: str, *version_ids: int) -> DataFrame:
+        """The rows of some versions, opening only the buckets published here that can hold them.
+
+        Rows that do not name their version, like the links of a plain table, are all included.
+        """
+        paths = self._existing_paths(table)
         if self._entry(table).by_version:
-            buckets = (f"{path}/bucket={version_id % VERSION_BUCKETS}" for path in paths)
-            paths = [bucket for bucket in buckets if filesystem.exists(self.spark, bucket)]
-        return self._scan(table, paths).drop("_load").where(F.col("version_id") == version_id)
+            buckets = {version_id % VERSION_BUCKETS for version_id in version_ids}
+            inherited = paths[: len(paths) - len(self._own_paths(table))]
+            paths = inherited + self._own_buckets(table, buckets)
+        rows = self._scan(table, paths)
+        if "version_id" in rows.columns:
+            rows = rows.where(F.col("version_id").isin(*version_ids) | F.isnull("version_id"))
+        return _current(rows)
+
+    def read_near(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows published here in the buckets that ``rows`` would be written to."""
+        touched = rows.selectExpr(self._entry(table).bucket_by).distinct().toArrow()[0].to_pylist()
+        return _current(self._scan(table, self._own_buckets(table, touched)))
 
     def feed_of(self, table: str) -> str:
         """Where the files of an incoming table arrive: its plain file or folder."""
@@ -176,6 +195,10 @@ class Warehouse:
         parts = self._entry(table).parts if self.has_written(table) else ()
         return [f"{self.folder}/{part}" for part in parts]
 
+    def _own_buckets(self, table: str, buckets: Collection[int]) -> list[str]:
+        folders = (f"{path}/bucket={n}" for path in self._own_paths(table) for n in sorted(buckets))
+        return [folder for folder in folders if filesystem.exists(self.spark, folder)]
+
     def _loads_so_far(self) -> int:
         return self._number + (self._base._loads_so_far() if self._base else 0)
 
@@ -215,14 +238,22 @@ class Load:
         if error_type is None:
             self.publish()
 
-    def append(self, table: str, rows: DataFrame, by_version: bool = False) -> DataFrame:
-        """Add rows to a table; ``by_version`` lays them out for ``Warehouse.read_version``."""
-        part = self._write_part(table, rows, by_version)
+    def append(
+        self, table: str, rows: DataFrame, by_version: bool = False, bucket_by: str | None = None
+    ) -> DataFrame:
+        """Add rows to a table.
+
+        ``by_version`` lays them out for ``Warehouse.read_version``. ``bucket_by`` does so for
+        ``Warehouse.read_near``, and must be the same whenever the table is added to.
+        """
         inherited = _Table(columns=dict(self.warehouse._entry(table).columns))
         entry = self._manifest.tables.setdefault(table, inherited)
         entry.by_version = by_version and (entry.by_version or not entry.parts)
+        entry.bucket_by = f"pmod(version_id, {VERSION_BUCKETS})" if by_version else bucket_by
+        stamped = self._stamped(rows) if "_supersedes" in entry.columns else rows
+        part = self._write_part(table, stamped, entry.bucket_by)
         entry.parts[part] = 1
-        entry.columns.update(rows.dtypes)
+        entry.columns.update(stamped.dtypes)
         reader = self.warehouse.spark.read.schema(rows.schema)
         return reader.parquet(f"{self.warehouse.folder}/{part}", recursiveFileLookup=True)
 
@@ -231,20 +262,32 @@ class Load:
         self._manifest.tables[table] = _Table(replaces_base=True)
         return self.append(table, rows, by_version)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def replace_versions(self, table: str, rows: DataFrame, versions: DataFrame) -> DataFrame:
+        """Make ``rows`` all that a table holds for the ``versions``; other files stay untouched."""
+        marks = versions.selectExpr("version_id", "true AS _supersedes")
+        written = self.append(table, self._stamped(union_all([rows, marks])), by_version=True)
+        return written.where("_supersedes IS NULL").select(rows.columns)
+
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], bucket_by: str | None = None
+    ) -> DataFrame:
         """Add rows to a table, superseding the earlier ones that have the same key."""
-        order = F.lit(self.warehouse._loads_so_far()).cast("bigint")
-        written = self.append(table, rows.withColumn("_load", order))
+        written = self.append(table, self._stamped(rows), bucket_by=bucket_by)
         self._manifest.tables[table].upsert_key = list(key)
         return written.drop("_load")
 
     def create(self, table: str, rows: DataFrame, by_version: bool = False) -> DataFrame:
         """Add rows to a table of the model under new ids."""
-        return self.append(table, self._numbered(table, rows), by_version)
+        return self.append(table, self.with_new_ids(table, rows), by_version)
 
-    def with_new_ids(self, table: str, rows: DataFrame) -> DataFrame:
-        """Give rows their ids before they are appended to a table, so that others can use them."""
-        return materialize(self._numbered(table, rows))
+    def with_new_ids(self, table: str, rows: DataFrame, keep: Keep = materialize) -> DataFrame:
+        """Number rows on from the highest id in use, which a load can do once per table."""
+        if table in self._numbered_tables:
+            raise ValueError(f"This load has already given out ids of {table}.")
+        self._numbered_tables.add(table)
+        self.look_up_ids(table)
+        _, highest = self._manifest.id_marks[id_of(table)]
+        return with_serial_numbers(rows, id_of(table), highest + 1, keep)
 
     def look_up_ids(self, *tables: str) -> None:
         """Find the highest ids in use in one Spark job; else each table needs a job of its own."""
@@ -281,33 +324,23 @@ class Load:
             if entry.parts[latest[0]] > entry.parts[latest[-1]]:
                 break
             rows = self.warehouse._scan(table, [f"{self.warehouse.folder}/{p}" for p in latest])
-            merged = self._write_part(table, rows.hint("rebalance"), entry.by_version)
+            merged = self._write_part(table, rows.hint("rebalance"), entry.bucket_by)
             entry.parts[merged] = sum(entry.parts.pop(part) for part in latest)
 
-    def _write_part(self, table: str, rows: DataFrame, by_version: bool) -> str:
+    def _write_part(self, table: str, rows: DataFrame, bucket_by: str | None) -> str:
         part = f"{_part_prefix(table, self._number)}-{uuid.uuid4().hex[:12]}"
         writer = rows.write
-        if by_version:
-            rows = rows.selectExpr("*", f"pmod(version_id, {VERSION_BUCKETS}) AS bucket")
-            writer = rows.sortWithinPartitions("bucket", "version_id").write.partitionBy("bucket")
+        if bucket_by:
+            order = ["bucket", "version_id"] if "version_id" in rows.columns else ["bucket"]
+            rows = rows.selectExpr("*", f"{bucket_by} AS bucket")
+            writer = rows.sortWithinPartitions(*order).write.partitionBy("bucket")
         began = time.monotonic()
         writer.parquet(f"{self.warehouse.folder}/{part}")
         _log.info("Wrote %s in %.1f s", part, time.monotonic() - began)
         return part
 
-    def _numbered(self, table: str, rows: DataFrame) -> DataFrame:
-        """Number rows above every id in use, which a load can do once per table.
-
-        Each task numbers its own rows, and a retried task may do so in another order. The result
-        must therefore go straight to storage, and be read from there by whatever needs the ids.
-        """
-        if table in self._numbered_tables:
-            raise ValueError(f"This load has already given out ids of {table}.")
-        self._numbered_tables.add(table)
-        self.look_up_ids(table)
-        column = id_of(table)
-        _, highest = self._manifest.id_marks[column]
-        return rows.selectExpr(f"monotonically_increasing_id() + {highest + 1}L AS {column}", "*")
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_load", F.lit(self.warehouse._loads_so_far()).cast("bigint"))
 
     def _ids_in_use(self, table: str) -> list[DataFrame]:
         """Where a table's highest id can be: in what was added since the last look, or anywhere.
@@ -323,5 +356,17 @@ class Load:
         return [warehouse.read(user).select(column) for user in users]
 
 
+def _current(rows: DataFrame) -> DataFrame:
+    """Leave out the rows that were written before their version was replaced."""
+    if "_supersedes" not in rows.columns:
+        return rows.drop("_load")
+    marks = rows.where("_supersedes").groupBy("version_id").agg(F.max("_load").alias("_replaced"))
+    return (
+        join_lookup(rows.where("_supersedes IS NULL"), marks, "version_id", "left")
+        .where("_replaced IS NULL OR _load >= _replaced")
+        .select(rows.drop("_load", "_supersedes").columns)
+    )
+
+
 def _part_prefix(table: str, load_number: int) -> str:
     return f"{table}/{load_number:010d}"

@@ -2,29 +2,39 @@
 
 Rows may come late or again after any delay and must still count exactly, so no watermark could
 ever release a stream's state. The jobs therefore keep what they must remember in the tables they
-publish, and each micro-batch looks up only the range of keys that it touches.
+publish, and each micro-batch looks up only the blocks of keys that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from termgrid.schema import TABLES
 from termgrid.sources.warehouse import Load, Warehouse
 
 POLL_INTERVAL = "5 seconds"
 
+# The setting that bounds the bytes of one micro-batch; a larger backlog is drained in several.
+BATCH_SIZE_SETTING = "spark.termgrid.maxBytesPerTrigger"
+_DEFAULT_BATCH_BYTES = 64 << 30
+
 Handler = Callable[[Load, DataFrame], None]
 
 
+def reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that takes a bounded amount of them at a time."""
+    most_bytes = spark.conf.get(BATCH_SIZE_SETTING, str(_DEFAULT_BATCH_BYTES))
+    return spark.readStream.option("maxBytesPerTrigger", most_bytes)
+
+
 def read_feed(warehouse: Warehouse, table: str) -> DataFrame:
     """The rows of an incoming table, as its Parquet files arrive."""
     folder, _, name = warehouse.feed_of(table).rpartition("/")
     # Written as a pattern, the path may name a single file as well as a folder of them.
-    return warehouse.spark.readStream.schema(TABLES[table]).parquet(f"{folder}/{{{name}}}")
+    return reader(warehouse.spark).schema(TABLES[table]).parquet(f"{folder}/{{{name}}}")
 
 
 def start(

@@ -28,6 +28,22 @@ _NAME_TABLES = {
 
 _ROOM_DAY = ["version_id", "sala_aula", "class_date"]
 
+_NAME_BLOCK = "pmod(xxhash64(name), 16)"
+_WEEK_BLOCK = "pmod(unix_seconds(hour_start) div 604800, 1024)"
+
+_SCHEMAS = {
+    "new_names": "kind string, name string, first_row_id bigint, row_count bigint",
+    "issue_alerts": "row_id bigint, issue_type string, version_id bigint, turno string",
+    "hourly_intake": (
+        "hour_start timestamp, deliveries bigint, distinct_rows bigint, batches bigint, "
+        "versions bigint, bad_time_rows bigint"
+    ),
+    "room_clashes": (
+        "row_id_a bigint, row_id_b bigint, version_id bigint, sala_aula string, class_date date, "
+        "overlap_seconds int"
+    ),
+}
+
 
 def stream_register_dimensions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
@@ -99,7 +115,7 @@ def _keep_table(
     warehouse: Warehouse, table: str, rows: DataFrame, handle: feed.Handler, interval: str | None
 ) -> DataFrame:
     feed.start(warehouse, table, rows, handle, interval).awaitTermination()
-    return warehouse.read_written(table)
+    return warehouse.read_written(table, _SCHEMAS[table])
 
 
 def _register_names(load: Load, deliveries: DataFrame) -> None:
@@ -123,7 +139,7 @@ def _register_names(load: Load, deliveries: DataFrame) -> None:
         .distinct()
     )
     fresh = views.not_written_yet(warehouse, "new_name_rows", mentions)
-    counts = load.append("new_name_rows", fresh).selectExpr(
+    counts = load.append("new_name_rows", fresh, bucket_by=views.ROW_BLOCK).selectExpr(
         "kind", "name", "row_id AS first_row_id", "1L AS row_count"
     )
     totals = (
@@ -131,7 +147,7 @@ def _register_names(load: Load, deliveries: DataFrame) -> None:
         .groupBy("kind", "name")
         .agg(F.min("first_row_id").alias("first_row_id"), F.sum("row_count").alias("row_count"))
     )
-    load.upsert("new_names", totals, ["kind", "name"])
+    load.upsert("new_names", totals, ["kind", "name"], _NAME_BLOCK)
 
 
 def _raise_alerts(load: Load, rows: DataFrame) -> None:
@@ -151,7 +167,8 @@ def _raise_alerts(load: Load, rows: DataFrame) -> None:
         .where("issue_type IS NOT NULL")
         .distinct()
     )
-    load.append("issue_alerts", views.not_written_yet(warehouse, "issue_alerts", alerts))
+    fresh = views.not_written_yet(warehouse, "issue_alerts", alerts)
+    load.append("issue_alerts", fresh, bucket_by=views.ROW_BLOCK)
 
 
 def _count_intake(load: Load, deliveries: DataFrame) -> None:
@@ -167,10 +184,11 @@ def _count_intake(load: Load, deliveries: DataFrame) -> None:
         ]
     )
     sums = [F.sum(count).alias(count) for count in ("deliveries", "distinct_rows", "bad_time_rows")]
+    per_batch = counts.groupBy(*batch).agg(*sums)
     _, touched = concurrently(
         warehouse.spark,
-        lambda: load.append("intake_rows", fresh.select("row_id")),
-        lambda: load.append("batch_intake", counts.groupBy(*batch).agg(*sums)),
+        lambda: load.append("intake_rows", fresh.select("row_id"), bucket_by=views.ROW_BLOCK),
+        lambda: load.append("batch_intake", per_batch, bucket_by=_WEEK_BLOCK),
     )
     hours = (
         _with_earlier(warehouse, "batch_intake", touched, ["hour_start"])
@@ -189,7 +207,8 @@ def _find_clashes(load: Load, deliveries: DataFrame) -> None:
     """``room_bookings`` remembers the bookings. A pair is written when its second row arrives."""
     warehouse = load.warehouse
     fresh = views.not_written_yet(warehouse, "room_bookings", deliveries.distinct())
-    fresh = load.append("room_bookings", fresh).withColumn("fresh", F.lit(True))
+    fresh = load.append("room_bookings", fresh, bucket_by=views.VERSION_BLOCK)
+    fresh = fresh.withColumn("fresh", F.lit(True))
     bookings = _with_earlier(warehouse, "room_bookings", fresh, _ROOM_DAY).fillna(False, "fresh")
     clashes = clashing_rows(bookings, _ROOM_DAY, "turno", "row_id", wanted="a.fresh OR b.fresh")
     load.append("room_clashes", clashes)
@@ -199,5 +218,5 @@ def _with_earlier(warehouse: Warehouse, table: str, rows: DataFrame, key: list[s
     """``rows`` together with the published rows of a table that share a key with them."""
     if not warehouse.has_written(table):
         return rows
-    nearby = views.within_range_of(warehouse.read_written(table), rows, key[0])
+    nearby = warehouse.read_near(table, rows)
     return union_all([rows, join_lookup(nearby, rows.select(*key).distinct(), key, "left_semi")])

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termgrid.operators.resolution import with_rejection
 from termgrid.plans import views
-from termgrid.plans.row_load import write_rows
+from termgrid.plans.row_load import write_batch_rows
 from termgrid.runtime import concurrently, materialize
+from termgrid.schema import TABLES
 from termgrid.sources.warehouse import Load, Warehouse
 from termgrid.streaming import feed
 
@@ -23,13 +24,13 @@ def stream_row_batches(
     deliveries = feed.read_feed(warehouse, "batch_rows")
     feed.start(warehouse, "row_batches", deliveries, _load_rows, interval).awaitTermination()
 
-    shifts = warehouse.read("shifts").selectExpr("shift_id", "name AS shift_name")
-    rooms = warehouse.read("class_rooms").selectExpr("room_id", "name AS room_name")
+    shifts = warehouse.read_or_empty("shifts").selectExpr("shift_id", "name AS shift_name")
+    rooms = warehouse.read_or_empty("class_rooms").selectExpr("room_id", "name AS room_name")
     return (
-        warehouse.read_written("schedules")
+        warehouse.read_written("schedules", f"{TABLES['schedules']}, row_id bigint")
         .where("row_id IS NOT NULL")
         .join(shifts, "shift_id")
-        .join(warehouse.read("weekdays"), "weekday_id")
+        .join(warehouse.read_or_empty("weekdays"), "weekday_id")
         .join(rooms, "room_id", "left")
         .selectExpr(
             "row_id",
@@ -47,10 +48,9 @@ def stream_row_batches(
 def _load_rows(load: Load, deliveries: DataFrame) -> None:
     warehouse = load.warehouse
     rows = materialize(with_rejection(deliveries.distinct()))
-    sound = views.not_written_yet(warehouse, "schedules", rows.where("reason IS NULL"))
     bad = views.not_written_yet(warehouse, "quarantined_rows", rows.where("reason IS NOT NULL"))
     concurrently(
         warehouse.spark,
-        lambda: write_rows(load, sound, "row_id"),
-        lambda: load.append("quarantined_rows", bad),
+        lambda: write_batch_rows(load, rows.where("reason IS NULL")),
+        lambda: load.append("quarantined_rows", bad, bucket_by=views.ROW_BLOCK),
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termgrid.operators.partitioning import key_list
 from termgrid.plans import views
-from termgrid.plans.bulk_load import set_statuses, write_uploads
+from termgrid.plans.bulk_load import OUTCOME_SCHEMA, settle_uploads
 from termgrid.sources import landing
 from termgrid.sources.warehouse import Load, Warehouse
 from termgrid.streaming import feed
@@ -18,10 +19,12 @@ def start_watcher(
 ) -> StreamingQuery:
     """Start loading pending versions as files are added to ``schedule_versions``.
 
-    A failed version publishes nothing but its status. A finished version is never loaded again;
-    one that still lacks its file is taken up when the queue repeats it with a file.
+    A failed version publishes nothing but its status. A processed version is never loaded again;
+    one that failed or lacks its file is taken up when the queue repeats it with a new file.
     """
-    queue = feed.read_feed(warehouse, "schedule_versions").where("status = 'pending'")
+    entry = "xxhash64(version_id, _metadata.file_path, _metadata.row_index) AS entry"
+    queue = feed.read_feed(warehouse, "schedule_versions").selectExpr("*", entry)
+    queue = queue.where("status = 'pending'")
     return feed.start(warehouse, "watcher", queue, _load_arrivals, interval)
 
 
@@ -60,15 +63,21 @@ def watch_landing_folder(
 ) -> DataFrame:
     """Load ``schedule_<version>.csv`` files as they are moved into a folder; give the outcomes."""
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
-    files = landing.read_files(spark.readStream, landing_dir)
+    files = landing.read_files(feed.reader(spark), landing_dir)
     feed.start(warehouse, "landing", files, _load_files, interval).awaitTermination()
-    return warehouse.read_written(views.VERSION_OUTCOMES)
+    return warehouse.read_written(views.VERSION_OUTCOMES, OUTCOME_SCHEMA)
+
+
+def latest_entries(arrivals: DataFrame) -> DataFrame:
+    """Of each version the latest ``entry`` with a file, chosen without shuffling any file."""
+    latest = F.expr("max_by(entry, (length(binary_file) > 0, uploaded_at, entry)) AS entry")
+    chosen = key_list(arrivals.groupBy("version_id").agg(latest).select("entry"))
+    return arrivals.join(chosen, "entry", "left_semi").select("version_id", "binary_file")
 
 
 def _load_arrivals(load: Load, arrivals: DataFrame) -> None:
-    latest_file = F.expr("max_by(binary_file, (length(binary_file) > 0, uploaded_at))")
-    _load_files(load, arrivals.groupBy("version_id").agg(latest_file.alias("binary_file")))
+    _load_files(load, latest_entries(arrivals))
 
 
 def _load_files(load: Load, files: DataFrame) -> None:
-    set_statuses(load, write_uploads(load, views.unfinished(load.warehouse, files)))
+    settle_uploads(load, views.files_to_load(load.warehouse, files))

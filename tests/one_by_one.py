@@ -281,18 +281,19 @@ def pending_files(folder):
 
 def load_queue(folder):
     """The model after a pass over the upload queue, and each version's outcome."""
-    model, outcomes = Model(folder), []
-    for version_id, content in pending_files(folder):
-        rows, faults = by_position(content)
-        loaded = None if faults else model.load_version(version_id, rows)
-        if loaded:
-            added, classes = loaded
-            issues = sum(len(c.issues()) for c in classes)
-            counts = added["shifts"], len(classes), count_links(classes), issues
-            outcomes.append((version_id, "processed", *counts))
-        else:
-            outcomes.append((version_id, "error" if content else "pending", 0, 0, 0, 0))
-    return model, outcomes
+    model = Model(folder)
+    return model, [load_file(model, *pending) for pending in pending_files(folder)]
+
+
+def load_file(model, version_id, content):
+    """Bulk-load one file into the model, and give the version's outcome."""
+    rows, faults = by_position(content)
+    loaded = None if faults else model.load_version(version_id, rows)
+    if not loaded:
+        return version_id, "error" if content else "pending", 0, 0, 0, 0
+    added, classes = loaded
+    issues = sum(len(c.issues()) for c in classes)
+    return version_id, "processed", added["shifts"], len(classes), count_links(classes), issues
 
 
 def count_links(classes):

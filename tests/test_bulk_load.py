@@ -121,11 +121,15 @@ def test_a_second_pass_adds_nothing(spark, loaded, medium_dir):
     assert contents(spark, loaded[0], tables) == before
 
 
-def test_verdicts_on_tangled_versions_are_those_of_loading_in_order(spark, tmp_path):
+@pytest.mark.parametrize(("files", "instalments"), [(1000, 1), (200, 2)])
+def test_verdicts_on_tangled_versions_are_those_of_loading_in_order(
+    spark, tmp_path, out_dir, files, instalments
+):
     folder = write_tables(tmp_path, **tangled_tables(seed=1))
     expected = one_by_one.load_queue(folder)[1]
     assert 0.2 < sum(row[1] == "error" for row in expected) / len(expected) < 0.8
-    assert bag(bulk_load.process_pending_versions(spark, folder)) == bag(expected)
+    assert bag(bulk_load.process_pending_versions(spark, folder, out_dir, files)) == bag(expected)
+    assert len(list(Path(out_dir, "_published").glob("*.json"))) == instalments
 
 
 def test_a_preview_of_a_history_too_long_for_one_block_foresees_the_statuses(
@@ -148,9 +152,13 @@ def test_a_failed_version_leaves_nothing_that_could_fail_the_next(spark, tmp_pat
     assert outcomes[-1].cause == "several shifts are named T5"
 
 
-def test_resuming_gives_the_timetable_of_an_uninterrupted_pass(spark, odd_dir):
+def test_resuming_gives_the_timetable_of_an_uninterrupted_pass(spark, odd_dir, out_dir):
     expected = bag(one_by_one.load_queue(odd_dir)[0].timetable())
-    assert expected and bag(bulk_load.resume_pending_versions(spark, odd_dir)) == expected
+    assert expected and bag(bulk_load.resume_pending_versions(spark, odd_dir, out_dir)) == expected
+    files = Warehouse(spark, out_dir).read_written("schedules").inputFiles()
+    published = sorted({Path(file).parents[1].name for file in files})
+    written = sorted(part.name for part in Path(out_dir, "schedules").iterdir())
+    assert (len(written), len(published)) == (3, 2) and published[0] == written[0]
 
 
 def test_a_stopped_pass_stays_hidden_and_finished_versions_stay_untouched(spark, tmp_path, out_dir):
@@ -190,7 +198,8 @@ def test_a_backfill_equals_loading_the_history_in_order(spark, medium_dir, out_d
                 *map(issues.count, ("sobrelotação", "desadequado", "horário indesejado")),
             )
         )
-    assert bag(bulk_load.backfill_staged_versions(spark, medium_dir, out_dir)) == bag(expected)
+    in_halves = bulk_load.backfill_staged_versions(spark, medium_dir, out_dir, len(rows) // 2 + 1)
+    assert bag(in_halves) == bag(expected)
 
     version_id = model.classes[0].version_id
     classes = Warehouse(spark, out_dir).read_version("schedules", version_id)

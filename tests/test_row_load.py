@@ -46,6 +46,28 @@ def test_batches_load_as_row_by_row_and_only_once(spark, odd_dir, out_dir):
     assert_holds_model(spark, out_dir, model)
 
 
+def test_a_batch_is_judged_on_the_rows_of_all_calls(spark, tmp_path, out_dir):
+    rows = [timetable_row(row_id=n, version_id=1, batch_no=1 + n // 4) for n in range(1, 7)]
+    rows[1]["fim"] = "10h"
+    warehouse = Warehouse(spark, out_dir, write_tables(tmp_path, batch_rows=rows))
+    row_load.load_batches(warehouse, warehouse.read("batch_rows").where("row_id IN (1, 2, 4, 5)"))
+    row_load.load_batches(warehouse, warehouse.read("batch_rows").where("row_id IN (1, 3, 4, 6)"))
+    assert bag(warehouse.read("batch_outcomes")) == bag(
+        [
+            (1, 1, 3, 1, 0, 2, "Erro no processamento do lote."),
+            (1, 2, 3, 3, 0, None, "Batch de 3 linhas processado com sucesso."),
+        ]
+    )
+    assert bag(warehouse.read_written("schedules").select("row_id")) == bag(zip([1, 4, 5, 6]))
+
+
+def test_an_import_reads_only_the_first_three_pieces_of_a_date(spark, tmp_path):
+    days = ("1/2/2026/x", "1//2026", "1/2", "31/2/2026/x")
+    content = upload_file([timetable_row(dia=day) for day in days])
+    folder = write_tables(tmp_path, schedule_versions=[(1, "pending", None, content)])
+    assert bag(row_load.import_uploads_by_header(spark, folder)) == bag([(1, "failed", 4, 3, 2, 0)])
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_files_import_as_record_by_record(spark, request, tables, out_dir):
     def is_bad(row):
@@ -60,6 +82,7 @@ def test_files_import_as_record_by_record(spark, request, tables, out_dir):
         if rows is None:
             expected.append((version_id, "unreadable", 0, 0, 0, 0))
             continue
+        rows = [row | {"dia": "/".join(row["dia"].split("/")[:3])} for row in rows]
         loaded = rows[: next((n for n, row in enumerate(rows) if is_bad(row)), len(rows))]
         for row in loaded:
             model.load_row(version_id, row)

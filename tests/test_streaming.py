@@ -11,7 +11,7 @@ from termgrid.catalog import JOBS
 from termgrid.plans import views
 from termgrid.sources.warehouse import Load, Warehouse
 from termgrid.statements import sql_statements
-from termgrid.streaming import watcher
+from termgrid.streaming import feed, watcher
 from tests import one_by_one
 from tests.odd_tables import odd_tables
 from tests.tables import bag, connect, timetable_row, upload_file, write_table, write_tables
@@ -105,10 +105,11 @@ def test_the_watcher_publishes_the_same_issues_however_the_queue_is_cut(
     assert expected and bag(run()) == bag(expected)
 
 
-def test_a_running_watcher_loads_a_late_file_and_no_version_twice(spark, tmp_path, out_dir):
+def test_a_running_watcher_loads_late_and_corrected_files_once(spark, tmp_path, out_dir):
     sound = upload_file([timetable_row()])
     first = [(1, "pending", None, None), (2, "pending", None, b'"'), (3, "pending", None, sound)]
-    folder = write_tables(tmp_path, schedule_versions=first)
+    unchanged = (4, "pending", None, b'"')
+    folder = write_tables(tmp_path, schedule_versions=[*first, unchanged])
 
     def wait_for_batch(number):
         deadline = time.monotonic() + 300
@@ -119,14 +120,59 @@ def test_a_running_watcher_loads_a_late_file_and_no_version_twice(spark, tmp_pat
     stream = watcher.start_watcher(Warehouse.for_output(spark, folder, out_dir), "1 second")
     try:
         wait_for_batch(0)
-        again = [(1, "pending", None, b""), *((n, "pending", None, sound) for n in (1, 2, 3))]
-        deliver(folder, "schedule_versions", 1, again)
+        again = [(1, "pending", None, b""), *((n, "pending", None, sound) for n in (1, 2, 2, 3))]
+        deliver(folder, "schedule_versions", 1, [*again, unchanged])
         wait_for_batch(1)
     finally:
         stream.stop()
 
     warehouse = Warehouse(spark, out_dir)
     assert bag(warehouse.read(views.VERSION_OUTCOMES).select("version_id", "status")) == bag(
-        [(1, "processed"), (2, "error"), (3, "processed")]
+        [(1, "processed"), (2, "processed"), (3, "processed"), (4, "error")]
     )
-    assert bag(warehouse.read("schedules").select("version_id")) == bag([(1,), (3,)])
+    assert bag(warehouse.read("schedules").select("version_id")) == bag([(1,), (2,), (3,)])
+    assert bag(warehouse.read(views.REFUSED_FILES).select("version_id")) == bag([(2,), (4,)])
+
+
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name.startswith("stream_")])
+def test_a_feed_without_files_gives_an_empty_result(spark, name, odd_dir, tmp_path):
+    (tmp_path / "batch_rows.parquet").mkdir()
+    result = JOBS[name](spark, str(tmp_path))
+    assert result.isEmpty() and result.columns == connect(odd_dir).sql(STATEMENTS[name]).columns
+
+
+def test_a_very_late_row_opens_only_its_own_block_of_the_history(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    def sent(week, number):
+        moment = datetime.datetime(2025, 1, 6, 9) + datetime.timedelta(weeks=week)
+        return timetable_row(row_id=(week << 20) + number, version_id=1, batch_no=1, sent_at=moment)
+
+    def recording(warehouse, table, rows):
+        nearby = read_near(warehouse, table, rows)
+        opened[table] = len({Path(file).parent for file in nearby.inputFiles()})
+        return nearby
+
+    folder = write_tables(tmp_path, batch_rows=[sent(week, 0) for week in range(40)])
+    JOBS["stream_hourly_intake"](spark, folder, out_dir)
+    opened, read_near = {}, Warehouse.read_near
+    monkeypatch.setattr(Warehouse, "read_near", recording)
+    deliver(folder, "batch_rows", 1, [sent(0, 0), sent(0, 1), sent(39, 1)])
+    hours = JOBS["stream_hourly_intake"](spark, folder, out_dir).sort("hour_start").collect()
+    assert opened == {"intake_rows": 2, "batch_intake": 2}
+    assert [row.distinct_rows for row in hours] == [2, *[1] * 38, 2]
+
+
+def test_a_backlog_is_drained_in_bounded_micro_batches(spark, tmp_path, out_dir):
+    folder = write_tables(tmp_path, batch_rows=[timetable_row(row_id=0)])
+    for number in (1, 2):
+        deliver(folder, "batch_rows", number, [timetable_row(row_id=number)])
+    warehouse, sizes = Warehouse(spark, out_dir, folder), []
+    spark.conf.set(feed.BATCH_SIZE_SETTING, "1")
+    try:
+        rows = feed.read_feed(warehouse, "batch_rows")
+    finally:
+        spark.conf.unset(feed.BATCH_SIZE_SETTING)
+    stream = feed.start(warehouse, "test", rows, lambda _, batch: sizes.append(batch.count()), None)
+    stream.awaitTermination()
+    assert sizes == [1, 1, 1]

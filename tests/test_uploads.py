@@ -124,8 +124,11 @@ def test_landed_files_equal_the_uploads_also_after_a_rerun(spark, corpus_dir, tm
     assert bag(landing.read_files(spark.read, str(target))) == bag(expected.items())
 
 
-def test_exported_files_hold_the_header_and_the_records_also_after_a_rerun(spark, odd_dir, out_dir):
-    for _ in range(2):
+def test_exported_files_hold_the_header_and_the_records_whatever_their_chunks(
+    spark, odd_dir, out_dir, monkeypatch
+):
+    for bits in (14, 2):
+        monkeypatch.setattr(uploads, "_CHUNK_BITS", bits)
         records = uploads.export_timetable_files(spark, odd_dir, out_dir)
         expected = defaultdict(lambda: f"{HEADER_LINE}\n")
         for row in records.sort("schedule_id").collect():

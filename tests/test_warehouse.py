@@ -63,11 +63,18 @@ def test_many_loads_keep_ids_unique_upserts_current_and_parts_few(spark, warehou
 
     added = warehouse.read_written("academic_programs")
     ids = [row.program_id for row in added.collect()]
-    assert len(set(ids)) == len(ids) == 20 and min(ids) > 90
+    assert sorted(ids) == list(range(91, 111))
     assert len({file.rpartition("/")[0] for file in added.inputFiles()}) == 2
     assert sorted(row.latest for row in warehouse.read("totals").collect()) == [7, 8, 9, 9]
 
 
+def test_ids_have_no_gaps_between_tasks(spark, warehouse):
+    names = spark.range(0, 100, 1, 10).where("id < 20 OR id >= 50").selectExpr("string(id) name")
+    with warehouse.begin() as load:
+        added = load.create("academic_programs", names)
+    assert sorted(row.program_id for row in added.collect()) == list(range(91, 161))
+
+
 def test_reading_a_version_opens_only_its_bucket(spark, warehouse):
     with warehouse.begin() as load:
         written = load.append("facts", spark.range(-20, 20, 1, 1).toDF("version_id"), True)
@@ -103,6 +110,28 @@ def test_steps_run_into_one_folder_build_on_each_other(spark, tmp_path):
     assert staged_steps.build_schedule(spark, folder, folder).count() == 1
 
 
+def test_links_made_in_steps_reach_their_classes_and_the_rules_once(spark, tmp_path, out_dir):
+    wish = {"caracteristicas_pedidas": "Projetor, Quadro", "caracteristicas_reais": "Quadro"}
+    versions = {
+        1: [wish, {}, {"dia_da_semana": "Sáb", "inicio": "8:00", "sala_aula": None}],
+        2: [wish | {"turno": "T2"}, {"turno": "T2", "turma": "F2"}],
+        3: [{"dia": "31/02/2026"}],
+    }
+    rows = [
+        timetable_row(row_id=10 * version_id + number, version_id=version_id, **fields)
+        for version_id, changes in versions.items()
+        for number, fields in enumerate(changes)
+    ]
+    folder = write_tables(
+        tmp_path, staging_rows=rows, class_rooms=[(1, "A1", 15)], weekdays=[(1, "Sábado", "Sáb")]
+    )
+    for _ in range(2):
+        assert bag(staged_steps.load_staged_in_steps(spark, folder, out_dir)) == bag(
+            [(1, 3, 4, 2, 2, 2, 1), (2, 4, 0, 0, 4, 0, 0), (3, 0, 0, 0, 0, 0, 0)]
+        )
+    assert quality.issues_inadequate_room(spark, out_dir, [1]).count() == 2
+
+
 def test_upkeep_changes_the_model_once(spark, odd_dir, out_dir):
     def changes():
         rooms = dicts(maintenance.merge_duplicate_rooms(spark, odd_dir, out_dir))
