@@ -9,22 +9,27 @@ lack function words, move the second. Everything is a Spark SQL expression, and
 from __future__ import annotations
 
 import math
+import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termgrid.llm.corpus import WORD, let, whole_text
+from termgrid.llm.corpus import let, whole_text
 from termgrid.operators.partitioning import with_costly_columns
 from termgrid.runtime import materialize, scratch_tables
 
 # The characters counted as ``n_symbols``.
 SYMBOLS = "#*$%&|<>"
 
-# Plain characters are letters that are not capitals, and digits that only continue a number. The
-# other classes are given as the contents of a pattern's brackets. All else is a class of symbols.
-_PLAIN = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+|(?<=[0-9])[0-9]+"
-_OTHER_CLASSES = {
+# Most of a text: spaces, small ASCII letters, and digits that only continue a number. Listed one by
+# one, the letters are matched by a table lookup.
+_PLAIN = f"[ {string.ascii_lowercase}]+|(?<=[0-9])[0-9]+"
+
+# The character classes, as the contents of a pattern's brackets. All else is a class of symbols.
+_CLASSES = {
+    "lower case": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     "white space": r"\x20\x09-\x0D\p{Z}",
     "upper case": r"\p{Lu}\p{Lt}",
     "numbers": r"\p{N}",
@@ -44,7 +49,13 @@ MEASURES = (
     "word_distance",
 )
 
-_WINDOW = 5
+_BREAKS = "\t\n\x0b\x0c\r"
+_LETTER = r"[\p{L}\p{M}]"
+
+# Joining each run of words with the one that begins so many words later gives runs of 2, 4 and 5.
+_WINDOW_STEPS = (1, 2, 1)
+_WINDOW = 1 + sum(_WINDOW_STEPS)
+
 _LONGEST_COMMON_WORD = 40
 _MOST_LANGUAGES_TO_BROADCAST = 10_000
 
@@ -75,9 +86,10 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_documents: int =
     language share one for characters only.
     """
     texts = docs.select(_language(docs).alias("lang"), whole_text().alias("text"))
-    shares = with_costly_columns(texts.where("text != ''"), shares=_char_shares(F.col("text")))
+    marked = with_costly_columns(texts.where("text != ''"), marks=_marks())
+    shares = with_costly_columns(marked, shares=_char_shares())
     # Rounded shares take at most 1,001 values, which bounds the state of an exact median.
-    medians = [F.median(F.round(F.col("shares")[i], 3)) for i in range(len(_OTHER_CLASSES) + 2)]
+    medians = [F.median(F.round(F.col("shares")[i], 3)) for i in range(len(_CLASSES) + 1)]
     characters = (
         shares.groupBy("lang")
         .agg(F.count("*").alias("texts"), F.array(*medians).alias("medians"))
@@ -122,27 +134,24 @@ def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame
         F.struct("*").alias("row"), _language(docs).alias("lang"), whole_text().alias("text")
     ).join(references, "lang", "left")
 
-    text, words, tokens = F.col("text"), F.col("words"), F.col("tokens")
-    rows = with_costly_columns(
-        rows, words=F.regexp_extract_all(text, F.lit(WORD), 0), tokens=_tokens(text)
-    )
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    words = F.array_remove(F.split("spaced", " "), "")
+    rows = with_costly_columns(rows, spaced=_spaced(), marks=_marks())
+    rows = with_costly_columns(rows, words=words, n_chars=F.length("text"))
+    lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(f" {_BREAKS}")) != "")
     rows = with_costly_columns(
         rows,
-        n_chars=F.length(text),
-        n_tokens=F.size(tokens),
-        n_words=F.size(words).cast("long"),
-        word_chars=F.length(F.concat_ws("", words)).cast("long"),
-        n_symbols=F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"),
+        n_words=F.size("words").cast("long"),
+        word_chars=(F.col("n_chars") + 1 - _occurrences(F.col("spaced"), F.lit(" "))),
+        n_symbols=F.length(F.regexp_replace("marks", f"[^{SYMBOLS}]+", "")).cast("long"),
         n_dup_lines=let(lines, _surplus).cast("long"),
-        n_repeat_words=_repeat_words(words).cast("long"),
+        n_repeat_words=_repeat_words(F.col("words")).cast("long"),
         char_distance=F.when(
-            F.length(text) >= max(limits.min_chars, 1),
-            jensen_shannon(_char_shares(text), F.col("char_shares")),
+            F.col("n_chars") >= max(limits.min_chars, 1),
+            jensen_shannon(_char_shares(), F.col("char_shares")),
         ),
         word_distance=F.when(
-            F.size(tokens) >= max(limits.min_tokens, 1),
-            jensen_shannon(_word_shares(tokens, F.col("common_words")), F.col("word_shares")),
+            F.size("words") >= max(limits.min_tokens, 1),
+            jensen_shannon(_word_shares(), F.col("word_shares")),
         ),
     )
 
@@ -155,20 +164,22 @@ def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     )
     odd_chars = too_far("char_distance", limits.max_char_distance, "char_shares", "n_chars")
-    odd_words = too_far("word_distance", limits.max_word_distance, "word_shares", "n_tokens")
+    odd_words = too_far("word_distance", limits.max_word_distance, "word_shares", "n_words")
     return rows.withColumns(
         {"base_failed": base_failed, "kept": ~(base_failed | odd_chars | odd_words)}
     )
 
 
 def _word_references(texts: DataFrame, common_words: int) -> DataFrame:
+    """A word is known by the letters that it begins with, in lower case."""
+    beginnings = F.regexp_extract_all(F.lower(_spaced()), F.lit(f" (?=[^ ])({_LETTER}*)"), 1)
     counts = (
         texts.where("lang != ''")
-        .select("lang", F.explode(_tokens(F.col("text"))).alias("word"))
+        .select("lang", F.explode(beginnings).alias("word"))
         .groupBy("lang", "word")
         .count()
     )
-    fits = F.length("word") <= _LONGEST_COMMON_WORD
+    fits = F.length("word").between(1, _LONGEST_COMMON_WORD)
     by_count = Window.partitionBy("lang").orderBy(fits.desc(), F.desc("count"), "word")
     entry = F.when(fits, F.struct("rank", "word", "count"))
     commonest = (
@@ -190,53 +201,63 @@ def _language(docs: DataFrame) -> Column:
     return F.coalesce(stated, F.lit(""))
 
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+def _spaced() -> Column:
+    """The ``text`` with a space in front and spaces for all other white space."""
+    return F.concat(F.lit(" "), F.regexp_replace("text", f"[{_BREAKS}]", " "))
 
 
-def _char_shares(text: Column) -> Column:
-    """Most characters are plain or spaces, so only the few others are classified further."""
+def _marks() -> Column:
+    """The few characters of the ``text`` that are not plain, and so need classifying."""
+    return F.regexp_replace("text", _PLAIN, "")
 
-    def counts(unspaced: Column, others: Column) -> Column:
-        white_space, *marks = (
-            F.length(F.regexp_replace(others, f"[^{members}]+", ""))
-            for members in _OTHER_CLASSES.values()
-        )
-        spaces = F.octet_length(text) - F.octet_length(unspaced)
-        return F.array(F.length(unspaced) - F.length(others), spaces + white_space, *marks)
 
-    by_class = let(
-        F.replace(text, F.lit(" "), F.lit("")),
-        lambda unspaced: let(
-            F.regexp_replace(unspaced, _PLAIN, ""),
-            lambda others: counts(unspaced, others),
-        ),
+def _char_shares() -> Column:
+    lower_case, white_space, *others = (
+        F.length(F.regexp_replace("marks", f"[^{members}]+", "")) for members in _CLASSES.values()
     )
-    return _shares_and_rest(by_class, F.length(text))
+    plain = F.length("text") - F.length("marks")
+    counts = let(
+        _occurrences(F.col("text"), F.lit(" ")),
+        lambda spaces: F.array(plain - spaces + lower_case, spaces + white_space, *others),
+    )
+    return _shares_and_rest(counts, F.length("text"))
 
 
-def _word_shares(tokens: Column, common_words: Column) -> Column:
+def _word_shares() -> Column:
+    """One scan picks out the common words, and only those are counted one by one."""
+    pattern = F.concat(F.lit(" (?:"), F.array_join("common_words", "|"), F.lit(f")(?!{_LETTER})"))
+    found = F.array_join(F.regexp_extract_all(F.lower("spaced"), pattern, 0), " ")
+    space = F.lit(" ")
     counts = let(
-        F.filter(tokens, lambda token: F.array_contains(common_words, token)),
+        F.concat(found, space),
         lambda common: F.transform(
-            common_words, lambda word: F.size(common) - F.size(F.array_remove(common, word))
+            "common_words", lambda word: _occurrences(common, F.concat(space, word, space))
         ),
     )
-    return _shares_and_rest(counts, F.size(tokens))
+    return _shares_and_rest(counts, F.size("words"))
+
+
+def _occurrences(text: Column, part: Column) -> Column:
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, part, F.lit("")))
+    return (removed / F.octet_length(part)).cast("long")
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so long texts cost n log n."""
+    """Sorting the windows' hashes puts equal ones side by side, so long texts cost n log n."""
 
     def covered(windows: Column) -> Column:
         placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("at")))
         starts = F.sort_array(let(F.sort_array(placed), _with_an_equal_neighbour)["at"])
         return F.when(_surplus(windows) > 0, let(starts, _covered_words)).otherwise(0)
 
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - _WINDOW + 1),
-        lambda first: F.concat_ws(" ", F.slice(words, first, _WINDOW)),
-    )
+    def joined(runs: Column, step: int) -> Column:
+        def with_later(once: Column) -> Column:
+            first, later = (F.slice(once, 1 + skip, F.size(once) - step) for skip in (0, step))
+            return F.zip_with(first, later, lambda a, b: F.xxhash64(a, b))
+
+        return let(runs, with_later)
+
+    windows = reduce(joined, _WINDOW_STEPS, words)
     return F.when(F.size(words) > _WINDOW, let(windows, covered)).otherwise(0)
 
 
