@@ -15,10 +15,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termgrid.llm.corpus import one_row_per_id, texts_of
+from termgrid.llm.corpus import join_findings, one_row_per_id, texts_of
 from termgrid.llm.shingles import MINWISE_TOKENS, link_within_tiles, sketch_texts
 from termgrid.operators.components import component_roots
 from termgrid.operators.partitioning import join_lookup, union_all
@@ -65,10 +65,10 @@ def find_near_duplicates(
             )
         )
         bundles = keep(_bundles(_final_nodes(sets, trees, node_weight, keep)))
-        candidates = keep(texts.join(bundles, "doc_id", "left_semi"))
+        candidates = keep(join_findings(texts, bundles, "left_semi"))
 
         def link(tiles: DataFrame) -> DataFrame:
-            return link_within_tiles(tiles.join(candidates, "doc_id"), shingle_words, threshold)
+            return link_within_tiles(join_findings(candidates, tiles), shingle_words, threshold)
 
         linked = keep(link(_tiles_around_pivots(bundles, node_weight)))
         crossings = keep(_tiles_across_blocks(linked, node_weight))
@@ -91,7 +91,7 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, with all their columns unchanged."""
     surplus = find_near_duplicates(docs, **settings).where("NOT kept").select("doc_id")
-    return one_row_per_id(docs).join(surplus, "doc_id", "left_anti")
+    return join_findings(one_row_per_id(docs), surplus, "left_anti")
 
 
 def trees_for_recall(threshold: float, recall: float) -> int:
@@ -163,21 +163,21 @@ def _bundles(final_nodes: DataFrame) -> DataFrame:
     """Merge the nodes that have the same lowest id.
 
     The trees find a group of near copies again and again; this has its texts fetched and compared
-    about once instead.
+    about once instead. A member's ``company`` is the load of all its nodes, in any bundle.
     """
     return final_nodes.groupBy(F.col("anchor").alias("bundle"), "doc_id", "weight").agg(
-        F.count("*").alias("nodes")
+        F.sum(F.sum("load")).over(Window.partitionBy("doc_id")).alias("company")
     )
 
 
 def _tiles_around_pivots(bundles: DataFrame, node_weight: int) -> DataFrame:
     """Deal a bundle into as many tiles as its weight needs, each with a copy of its pivot.
 
-    The pivot is the member found in most of the bundle's nodes, hence the most like the others.
+    The pivot is the member with the most company, hence the one most like the others.
     """
     plans = bundles.groupBy("bundle").agg(
         F.ceil(F.sum("weight") / node_weight).alias("tiles"),
-        F.min_by("doc_id", F.struct(-F.col("nodes"), "doc_id")).alias("pivot"),
+        F.min_by("doc_id", F.struct(-F.col("company"), "doc_id")).alias("pivot"),
     )
     is_pivot = F.col("doc_id") == F.col("pivot")
     tiles = F.when(is_pivot, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(
