@@ -12,6 +12,8 @@ texts builds a pair of dictionaries and is measured by the other's; new texts ge
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -72,13 +74,7 @@ def fit_compression_model(
             texts_of(docs).join(F.broadcast(sample), "doc_id").select("label", "text").distinct()
         )
         halves = [examples.where(F.pmod(F.xxhash64("text"), 2) == half) for half in (0, 1)]
-        pairs = [
-            Dictionaries(
-                _dictionary(half.where("label = 0"), max_chunks, dictionary_bytes),
-                _dictionary(half.where("label = 1"), max_chunks, dictionary_bytes),
-            )
-            for half in halves
-        ]
+        pairs = [_dictionaries(half, max_chunks, dictionary_bytes) for half in halves]
         unseen = _measured(halves[0], pairs[1:]).union(_measured(halves[1], pairs[:1])).toArrow()
     unseen = unseen.sort_by([(name, "ascending") for name in unseen.column_names])
     inputs = np.column_stack([unseen["margin"].to_numpy(), np.log(unseen["ratio"].to_numpy())])
@@ -117,10 +113,24 @@ def calibrate(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return line
 
 
-def _dictionary(examples: DataFrame, max_chunks: int, size: int) -> bytes:
+def _dictionaries(examples: DataFrame, max_chunks: int, size: int) -> Dictionaries:
+    """Both get the same size, or the class with more examples would win by vocabulary alone.
+
+    Samples that are too small or too few for the trainer serve as dictionaries as they are.
+    """
+    samples = [_chunks(examples.where(F.col("label") == label), max_chunks) for label in (0, 1)]
+    available = min(sum(map(len, chunks)) for chunks in samples)
+    if available > size:
+        with suppress(zstandard.ZstdError):
+            train = partial(zstandard.train_dictionary, size, k=256, d=8, level=_LEVEL)
+            return Dictionaries(*(train(chunks).as_bytes() for chunks in samples))
+    return Dictionaries(*(b"".join(chunks)[: min(size, available)] for chunks in samples))
+
+
+def _chunks(examples: DataFrame, max_chunks: int) -> list[bytes]:
     content = F.col("content")
     starts = F.sequence(F.lit(1), F.length(content), F.lit(_CHUNK_BYTES))
-    chunks = (
+    return (
         examples.where("text != ''")
         .select(F.col("text").cast("binary").alias("content"))
         .select(content, F.explode(starts).alias("start"))
@@ -130,14 +140,6 @@ def _dictionary(examples: DataFrame, max_chunks: int, size: int) -> bytes:
         .toArrow()["chunk"]
         .to_pylist()
     )
-    everything = b"".join(chunks)
-    if len(everything) <= size:
-        return everything
-    try:
-        return zstandard.train_dictionary(size, chunks, k=256, d=8, level=_LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        # The trainer refuses samples that are too few; plain text is a valid dictionary too.
-        return everything[:size]
 
 
 def _measured(rows: DataFrame, pairs: Sequence[Dictionaries]) -> DataFrame:
