@@ -1,7 +1,7 @@
 """Quality rules that reject texts which are distributed unlike their language.
 
 A text is summed up in two histograms: its characters by class, and its words by which of the
-language's commonest words they are. Each is compared with the language's reference by
+language's commonest short words they are. Each is compared with the language's reference by
 Jensen-Shannon distance. Shouting and symbol noise move the first; menus and keyword lists, which
 lack function words, move the second. Everything is a Spark SQL expression, and no text is shuffled.
 """
@@ -13,6 +13,7 @@ import string
 from dataclasses import dataclass
 from functools import reduce
 
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,14 +24,15 @@ from termgrid.runtime import materialize, scratch_tables
 # The characters counted as ``n_symbols``.
 SYMBOLS = "#*$%&|<>"
 
-# Most of a text: spaces, small ASCII letters, and digits that only continue a number. Listed one by
-# one, the letters are matched by a table lookup.
-_PLAIN = f"[ {string.ascii_lowercase}]+|(?<=[0-9])[0-9]+"
+_BREAKS = "\t\n\x0b\x0c\r"
+
+# Most of a text: white space, small ASCII letters, and digits that only continue a number.
+_PLAIN = f"[ {_BREAKS}{string.ascii_lowercase}]+|(?<=[0-9])[0-9]+"
 
 # The character classes, as the contents of a pattern's brackets. All else is a class of symbols.
 _CLASSES = {
     "lower case": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
-    "white space": r"\x20\x09-\x0D\p{Z}",
+    "white space": r"\p{Z}",
     "upper case": r"\p{Lu}\p{Lt}",
     "numbers": r"\p{N}",
     "punctuation": r""".,;:'"…、。，：；\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}""",
@@ -49,14 +51,15 @@ MEASURES = (
     "word_distance",
 )
 
-_BREAKS = "\t\n\x0b\x0c\r"
 _LETTER = r"[\p{L}\p{M}]"
 
 # Joining each run of words with the one that begins so many words later gives runs of 2, 4 and 5.
 _WINDOW_STEPS = (1, 2, 1)
 _WINDOW = 1 + sum(_WINDOW_STEPS)
 
-_LONGEST_COMMON_WORD = 40
+# Function words, which tell prose from lists, are short.
+_LONGEST_COMMON_WORD = 5
+
 _MOST_LANGUAGES_TO_BROADCAST = 10_000
 
 
@@ -86,7 +89,8 @@ def fit_references(docs: DataFrame, common_words: int = 16, min_documents: int =
     language share one for characters only.
     """
     texts = docs.select(_language(docs).alias("lang"), whole_text().alias("text"))
-    marked = with_costly_columns(texts.where("text != ''"), marks=_marks())
+    n_spaces = _occurrences(_spaced(), F.lit(" ")) - 1
+    marked = with_costly_columns(texts.where("text != ''"), marks=_marks(), n_spaces=n_spaces)
     shares = with_costly_columns(marked, shares=_char_shares())
     # Rounded shares take at most 1,001 values, which bounds the state of an exact median.
     medians = [F.median(F.round(F.col("shares")[i], 3)) for i in range(len(_CLASSES) + 1)]
@@ -134,14 +138,15 @@ def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame
         F.struct("*").alias("row"), _language(docs).alias("lang"), whole_text().alias("text")
     ).join(references, "lang", "left")
 
-    words = F.array_remove(F.split("spaced", " "), "")
     rows = with_costly_columns(rows, spaced=_spaced(), marks=_marks())
-    rows = with_costly_columns(rows, words=words, n_chars=F.length("text"))
+    rows = with_costly_columns(rows, pieces=F.split("spaced", " "), n_chars=F.length("text"))
+    words = F.array_remove("pieces", "")
+    rows = with_costly_columns(rows, words=words, n_spaces=F.size("pieces") - 2)
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(f" {_BREAKS}")) != "")
     rows = with_costly_columns(
         rows,
         n_words=F.size("words").cast("long"),
-        word_chars=(F.col("n_chars") + 1 - _occurrences(F.col("spaced"), F.lit(" "))),
+        word_chars=(F.col("n_chars") - F.col("n_spaces")).cast("long"),
         n_symbols=F.length(F.regexp_replace("marks", f"[^{SYMBOLS}]+", "")).cast("long"),
         n_dup_lines=let(lines, _surplus).cast("long"),
         n_repeat_words=_repeat_words(F.col("words")).cast("long"),
@@ -171,13 +176,19 @@ def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame
 
 
 def _word_references(texts: DataFrame, common_words: int) -> DataFrame:
-    """A word is known by the letters that it begins with, in lower case."""
-    beginnings = F.regexp_extract_all(F.lower(_spaced()), F.lit(f" (?=[^ ])({_LETTER}*)"), 1)
+    """A word is known by the letters that it begins with, in lower case.
+
+    Its first few characters tell which short word it is, if any, so those are what is counted.
+    """
+    letters = F.regexp_extract(F.lower("beginning"), f"^{_LETTER}*", 0)
     counts = (
         texts.where("lang != ''")
-        .select("lang", F.explode(beginnings).alias("word"))
-        .groupBy("lang", "word")
+        .select("lang", F.explode(F.split(_spaced(), " ")).alias("word"))
+        .where("word != ''")
+        .groupBy("lang", F.substring("word", 1, _LONGEST_COMMON_WORD + 1).alias("beginning"))
         .count()
+        .groupBy("lang", letters.alias("word"))
+        .agg(F.sum("count").alias("count"))
     )
     fits = F.length("word").between(1, _LONGEST_COMMON_WORD)
     by_count = Window.partitionBy("lang").orderBy(fits.desc(), F.desc("count"), "word")
@@ -212,15 +223,25 @@ def _marks() -> Column:
 
 
 def _char_shares() -> Column:
-    lower_case, white_space, *others = (
-        F.length(F.regexp_replace("marks", f"[^{members}]+", "")) for members in _CLASSES.values()
-    )
-    plain = F.length("text") - F.length("marks")
-    counts = let(
-        _occurrences(F.col("text"), F.lit(" ")),
-        lambda spaces: F.array(plain - spaces + lower_case, spaces + white_space, *others),
+    """A table turns Latin-1 marks into the numbers of their classes; only others need patterns."""
+    latin = "".join(map(chr, range(1, 256)))
+    patterns = [*(f"[{members}]" for members in _CLASSES.values()), "(?s)."]
+    numbers = (next(i for i, own in enumerate(patterns) if regex.match(own, c)) for c in latin)
+
+    def counts(coded: Column, others: Column) -> Column:
+        lower_case, white_space, *further = (
+            _occurrences(coded, F.lit(str(number)))
+            + F.length(F.regexp_replace(others, f"[^{members}]+", ""))
+            for number, members in enumerate(_CLASSES.values())
+        )
+        plain = F.length("text") - F.length("marks") - F.col("n_spaces")
+        return F.array(plain + lower_case, F.col("n_spaces") + white_space, *further)
+
+    by_class = let(
+        F.translate("marks", latin, "".join(map(str, numbers))),
+        lambda coded: let(F.regexp_replace(coded, r"\d+", ""), lambda rest: counts(coded, rest)),
     )
-    return _shares_and_rest(counts, F.length("text"))
+    return _shares_and_rest(by_class, F.length("text"))
 
 
 def _word_shares() -> Column:
@@ -243,17 +264,19 @@ def _occurrences(text: Column, part: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the windows' hashes puts equal ones side by side, so long texts cost n log n."""
+    """Sorting the windows' hashes puts equal ones side by side, so long texts cost n log n.
+
+    The last few windows run past the end, each by another amount, and so equal no other.
+    """
 
     def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("at")))
-        starts = F.sort_array(let(F.sort_array(placed), _with_an_equal_neighbour)["at"])
-        return F.when(_surplus(windows) > 0, let(starts, _covered_words)).otherwise(0)
+        repeated = let(_repeated_positions(windows), _covered_words)
+        return F.when(_surplus(windows) > 0, repeated).otherwise(0)
 
     def joined(runs: Column, step: int) -> Column:
         def with_later(once: Column) -> Column:
-            first, later = (F.slice(once, 1 + skip, F.size(once) - step) for skip in (0, step))
-            return F.zip_with(first, later, lambda a, b: F.xxhash64(a, b))
+            later = F.slice(once, 1 + step, F.size(once))
+            return F.zip_with(once, later, lambda a, b: F.xxhash64(a, b))
 
         return let(runs, with_later)
 
@@ -261,12 +284,24 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) > _WINDOW, let(windows, covered)).otherwise(0)
 
 
-def _with_an_equal_neighbour(placed: Column) -> Column:
-    return F.filter(
-        placed,
-        lambda own, i: (own["window"] == F.get(placed, i - 1)["window"])
-        | (own["window"] == F.get(placed, i + 1)["window"]),
-    )
+def _repeated_positions(hashes: Column) -> Column:
+    """Each hash carries its position in its low bits, since numbers sort faster than pairs."""
+
+    def repeated(keys: Column, low_bits: Column) -> Column:
+        def equal(key: Column, other: Column) -> Column:
+            own, others = (hashes[one.bitwiseAND(low_bits)] for one in (key, other))
+            return (key.bitwiseOR(low_bits) == other.bitwiseOR(low_bits)) & (own == others)
+
+        found = F.filter(
+            keys, lambda key, i: equal(key, F.get(keys, i - 1)) | equal(key, F.get(keys, i + 1))
+        )
+        return F.sort_array(F.transform(found, lambda key: key.bitwiseAND(low_bits)))
+
+    def by_sorting(low_bits: Column) -> Column:
+        keys = F.transform(hashes, lambda own, at: own.bitwiseOR(low_bits) - low_bits + at)
+        return let(F.sort_array(keys), lambda once: repeated(once, low_bits))
+
+    return let(F.pow(F.lit(2), F.length(F.bin(F.size(hashes)))).cast("long") - 1, by_sorting)
 
 
 def _covered_words(starts: Column) -> Column:
