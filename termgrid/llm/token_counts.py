@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.llm.corpus import texts_of
+from termgrid.llm.tokenizing import byte_level_pieces
 from termgrid.llm.words import encode_words
 
 # A word is a run of letters and digits, or any other single character but white space.
@@ -100,9 +101,7 @@ def read_vocabulary(path: str) -> tuple[list[bytes], list[bytes]]:
         return _by_marker([piece.encode() for piece in model["vocab"]], marker)
     if (tokenizer["pre_tokenizer"] or {}).get("type") != "ByteLevel":
         raise ValueError(f"{path} holds neither a word-piece nor a byte-level vocabulary.")
-    alphabet = _byte_level_alphabet()
-    pieces = [bytes(alphabet[letter] for letter in piece) for piece in model["vocab"]]
-    continuing, initial = _by_marker(pieces, b" ")
+    continuing, initial = _by_marker(list(byte_level_pieces(model["vocab"])), b" ")
     return initial + [bytes([byte]) for byte in range(256)], continuing
 
 
@@ -149,12 +148,3 @@ def _by_marker(pieces: list[bytes], marker: bytes) -> tuple[list[bytes], list[by
         [piece for piece in pieces if not piece.startswith(marker)],
         [piece.removeprefix(marker) for piece in pieces if piece.startswith(marker)],
     )
-
-
-def _byte_level_alphabet() -> dict[str, int]:
-    """Visible Latin-1 characters stand for their own byte; the other bytes follow from U+0100."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    hidden = sorted(set(range(256)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {
-        chr(256 + rank): byte for rank, byte in enumerate(hidden)
-    }

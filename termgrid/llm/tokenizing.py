@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
-from itertools import chain
+import re
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from termgrid.llm.words import list_array
@@ -15,16 +17,23 @@ from termgrid.llm.words import list_array
 # The bytes that a white-space character can begin with in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
+# How byte-level tokenizers split a text before they merge its bytes.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 _MOST_REMEMBERED_CHUNKS = 1_000_000
 _CHUNKS_PER_CALL = 256
 
+# tiktoken runs out of stack on very long runs of one kind of character.
+_LONGEST_MERGED = 20_000
+
 
 class Encoder:
     """Gives the ids that a tokenizer's JSON ``definition`` gives, without added special tokens.
 
     A plain byte-level tokenizer always begins a new token at the space before a word. Texts are
     then cut there into chunks, and each distinct chunk is encoded once, which is several times
-    faster. Any other tokenizer gets whole texts.
+    faster. Chunks in Latin script, where no two versions of Unicode disagree, are merged by
+    tiktoken from the same vocabulary, which is faster again. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -33,6 +42,9 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._in_chunks = _begins_tokens_at_spaces(settings)
+        self._merger = _rank_merger(settings) if self._in_chunks else None
+        added = (re.escape(token["content"]) for token in settings["added_tokens"])
+        self._beyond_latin = re.compile("|".join([r"[^\x00-\u024f]", *added]))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -79,11 +91,14 @@ class Encoder:
         return list_array(np.searchsorted(covered, offsets, side="right"), ids)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()
-        ]
+        ids = [self._encode_one(text) for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(ids), np.uint32), np.cumsum([0, *map(len, ids)])
 
+    def _encode_one(self, text: str) -> list[int]:
+        if self._merger and len(text) <= _LONGEST_MERGED and not self._beyond_latin.search(text):
+            return self._merger.encode_ordinary(text)
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _spaces_before_words(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_inner_space = data == ord(" ")
         is_inner_space[offsets[offsets > 0] - 1] = False
@@ -95,6 +110,29 @@ class Encoder:
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
 
+def byte_level_pieces(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """A byte-level vocabulary with its tokens as the bytes that they stand for.
+
+    Visible Latin-1 characters stand for their own byte; the other bytes follow from U+0100.
+    """
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    table = dict(enumerate(hidden, 256))
+    return {token.translate(table).encode("latin-1"): id_ for token, id_ in vocabulary.items()}
+
+
+def _rank_merger(settings: dict) -> tiktoken.Encoding | None:
+    """tiktoken merges by rising id, so it only stands in if the merges are numbered that way."""
+    vocabulary = settings["model"]["vocab"]
+    merged = ["".join(merge).replace(" ", "") for merge in settings["model"]["merges"]]
+    if not all(vocabulary[a] < vocabulary[b] for a, b in pairwise(merged)):
+        return None
+    tokens = chain(merged, (token for token in vocabulary if len(token) == 1))
+    ranks = byte_level_pieces({token: vocabulary[token] for token in tokens})
+    return tiktoken.Encoding(
+        "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+    )
+
+
 def _begins_tokens_at_spaces(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (

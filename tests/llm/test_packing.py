@@ -51,10 +51,11 @@ def test_the_fullest_bin_closes_first():
     assert list(best_fit([8, 6, 7, 2], 10, open_bins=3))[-1] == (0, 8)
 
 
+@pytest.mark.parametrize("further", [[], [*"\u2003\u3000\ufeff漢\U0001f600", "<|endoftext|>"]])
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
-def test_the_encoder_gives_the_ids_of_the_tokenizer(rng, name, monkeypatch):
+def test_the_encoder_gives_the_ids_of_the_tokenizer(rng, name, further, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MOST_REMEMBERED_CHUNKS", 500)
-    parts = [*"     \n\t\r\x00\x1c\x85\xa0 　﻿'<.7é漢\U0001f600", "'s", "the", "<|endoftext|>"]
+    parts = [*"     \n\t\r\x00\x1c\x85\xa0'<.7²éǅ", "'s", "the", *further]
     with open(tokenizer_file(name), encoding="utf-8") as definition:
         encoder = tokenizing.Encoder(definition.read())
     for size in (1, 300, 300, 1, 300):
@@ -63,6 +64,13 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(rng, name, monkeypatch):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == ids_of(texts, name)
 
 
+def test_the_encoder_takes_very_long_runs():
+    texts = [" " * 300_000 + "x", "a" * 300_000, "7 " * 100_000]
+    with open(tokenizer_file(TOKENIZER), encoding="utf-8") as definition:
+        ids, offsets = tokenizing.Encoder(definition.read()).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == ids_of(texts)
+
+
 def test_sequences_give_the_documents_back_whatever_the_partitions(spark, rng):
     texts = [prose(rng, rng.randrange(1, 50)) for _ in range(400)] + [" a" * 31, " a" * 32]
     packings = []
