@@ -179,7 +179,7 @@ def test_repair_settles_a_crowded_day_in_few_turns(spark, crowded_dir, caplog):
         result = repair_timetable(spark, crowded_dir)
     assert breaches(crowded_dir, result, PROPOSAL, REPAIR_BREACHES) == []
     (turns,) = next(record.args for record in caplog.records if "turns" in record.msg)
-    assert turns <= 8
+    assert turns <= 4
 
 
 def test_rooms_fill_their_words_however_sparse_their_ids(spark):
