@@ -53,13 +53,13 @@ MEASURES = (
 
 _LETTER = r"[\p{L}\p{M}]"
 
-# Joining each run of words with the one that begins so many words later gives runs of 2, 4 and 5.
-_WINDOW_STEPS = (1, 2, 1)
-_WINDOW = 1 + sum(_WINDOW_STEPS)
+_WINDOW = 5
 
 # Function words, which tell prose from lists, are short.
 _LONGEST_COMMON_WORD = 5
 
+_COMMON_WORDS = 16
+_MIN_DOCUMENTS = 8
 _MOST_LANGUAGES_TO_BROADCAST = 10_000
 
 
@@ -81,25 +81,19 @@ class Limits:
     chance_factor: float = 2.0
 
 
-def fit_references(docs: DataFrame, common_words: int = 16, min_documents: int = 8) -> DataFrame:
+def fit_references(
+    docs: DataFrame, common_words: int = _COMMON_WORDS, min_documents: int = _MIN_DOCUMENTS
+) -> DataFrame:
     """Learn each ``lang``'s ``char_shares``, ``common_words`` and ``word_shares`` from all texts.
 
     The character shares are medians over the texts, so a minority of junk does not move them. A
     language with fewer than ``min_documents`` non-empty texts gets no reference. Texts without a
     language share one for characters only.
     """
-    texts = docs.select(_language(docs).alias("lang"), whole_text().alias("text"))
+    texts = _texts(docs).where("text != ''")
     n_spaces = _occurrences(_spaced(), F.lit(" ")) - 1
-    marked = with_costly_columns(texts.where("text != ''"), marks=_marks(), n_spaces=n_spaces)
-    shares = with_costly_columns(marked, shares=_char_shares())
-    # Rounded shares take at most 1,001 values, which bounds the state of an exact median.
-    medians = [F.median(F.round(F.col("shares")[i], 3)) for i in range(len(_CLASSES) + 1)]
-    characters = (
-        shares.groupBy("lang")
-        .agg(F.count("*").alias("texts"), F.array(*medians).alias("medians"))
-        .where(F.col("texts") >= min_documents)
-        .select("lang", _scaled(F.col("medians"), _total(F.col("medians"))).alias("char_shares"))
-    )
+    marked = with_costly_columns(texts, marks=_marks(), n_spaces=n_spaces)
+    characters = _char_references(with_costly_columns(marked, shares=_char_shares()), min_documents)
     with scratch_tables(docs.sparkSession):
         return materialize(characters.join(_word_references(texts, common_words), "lang", "left"))
 
@@ -116,6 +110,20 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
     return _judged(docs, references, limits).select("row.doc_id", *MEASURES)
 
 
+def judge_corpus(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The same as ``judge_documents`` against the corpus's own references, in one scan less.
+
+    The character references are taken from the measured histograms instead of the texts.
+    """
+    with scratch_tables(docs.sparkSession) as keep:
+        texts = _texts(docs).withColumn("row", F.struct("row.doc_id"))
+        words = keep(_word_references(texts, _COMMON_WORDS))
+        measured = keep(_measured(_with_references(texts, words), limits))
+        characters = keep(_char_references(measured.where("n_chars > 0"), _MIN_DOCUMENTS))
+        verdicts = _verdicts(_with_references(measured, characters), limits)
+        return materialize(verdicts.select("row.doc_id", *MEASURES))
+
+
 def keep_typical(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns unchanged."""
     return _judged(docs, references, limits).where("kept").select("row.*")
@@ -132,32 +140,50 @@ def jensen_shannon(shares: Column, reference: Column) -> Column:
 
 
 def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame:
+    return _verdicts(_measured(_with_references(_texts(docs), references), limits), limits)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    stated = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
+    language = F.coalesce(stated, F.lit("")).alias("lang")
+    return docs.select(F.struct("*").alias("row"), language, whole_text().alias("text"))
+
+
+def _with_references(rows: DataFrame, references: DataFrame) -> DataFrame:
     if references.count() <= _MOST_LANGUAGES_TO_BROADCAST:
         references = F.broadcast(references)
-    rows = docs.select(
-        F.struct("*").alias("row"), _language(docs).alias("lang"), whole_text().alias("text")
-    ).join(references, "lang", "left")
+    return rows.join(references, "lang", "left")
+
 
-    rows = with_costly_columns(rows, spaced=_spaced(), marks=_marks())
+def _measured(texts: DataFrame, limits: Limits) -> DataFrame:
+    """Replace each ``text`` by its counts, its character ``shares`` and its ``word_distance``."""
+    rows = with_costly_columns(texts, spaced=_spaced(), marks=_marks())
     rows = with_costly_columns(rows, pieces=F.split("spaced", " "), n_chars=F.length("text"))
     words = F.array_remove("pieces", "")
     rows = with_costly_columns(rows, words=words, n_spaces=F.size("pieces") - 2)
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(f" {_BREAKS}")) != "")
-    rows = with_costly_columns(
+    return with_costly_columns(
         rows,
         n_words=F.size("words").cast("long"),
         word_chars=(F.col("n_chars") - F.col("n_spaces")).cast("long"),
         n_symbols=F.length(F.regexp_replace("marks", f"[^{SYMBOLS}]+", "")).cast("long"),
         n_dup_lines=let(lines, _surplus).cast("long"),
         n_repeat_words=_repeat_words(F.col("words")).cast("long"),
-        char_distance=F.when(
-            F.col("n_chars") >= max(limits.min_chars, 1),
-            jensen_shannon(_char_shares(), F.col("char_shares")),
-        ),
+        shares=_char_shares(),
         word_distance=F.when(
             F.size("words") >= max(limits.min_tokens, 1),
             jensen_shannon(_word_shares(), F.col("word_shares")),
         ),
+    ).drop("text", "spaced", "marks", "pieces", "words", "common_words")
+
+
+def _verdicts(measured: DataFrame, limits: Limits) -> DataFrame:
+    char_distance = F.when(
+        F.col("n_chars") >= max(limits.min_chars, 1),
+        jensen_shannon(F.col("shares"), F.col("char_shares")),
+    )
+    rows = with_costly_columns(measured, char_distance=char_distance).withColumn(
+        "word_distance", F.when(F.col("char_shares").isNotNull(), F.col("word_distance"))
     )
 
     def too_far(distance: str, limit: float, reference: str, draws: str) -> Column:
@@ -175,6 +201,17 @@ def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame
     )
 
 
+def _char_references(histograms: DataFrame, min_documents: int) -> DataFrame:
+    # Rounded shares take at most 1,001 values, which bounds the state of an exact median.
+    medians = [F.median(F.round(F.col("shares")[i], 3)) for i in range(len(_CLASSES) + 1)]
+    return (
+        histograms.groupBy("lang")
+        .agg(F.count("*").alias("texts"), F.array(*medians).alias("medians"))
+        .where(F.col("texts") >= min_documents)
+        .select("lang", _scaled(F.col("medians"), _total(F.col("medians"))).alias("char_shares"))
+    )
+
+
 def _word_references(texts: DataFrame, common_words: int) -> DataFrame:
     """A word is known by the letters that it begins with, in lower case.
 
@@ -207,11 +244,6 @@ def _word_references(texts: DataFrame, common_words: int) -> DataFrame:
     )
 
 
-def _language(docs: DataFrame) -> Column:
-    stated = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
-    return F.coalesce(stated, F.lit(""))
-
-
 def _spaced() -> Column:
     """The ``text`` with a space in front and spaces for all other white space."""
     return F.concat(F.lit(" "), F.regexp_replace("text", f"[{_BREAKS}]", " "))
@@ -266,21 +298,21 @@ def _occurrences(text: Column, part: Column) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Sorting the windows' hashes puts equal ones side by side, so long texts cost n log n.
 
-    The last few windows run past the end, each by another amount, and so equal no other.
+    A few windows run past an end of the text, each by another amount, and so equal no other.
     """
 
     def covered(windows: Column) -> Column:
         repeated = let(_repeated_positions(windows), _covered_words)
         return F.when(_surplus(windows) > 0, repeated).otherwise(0)
 
-    def joined(runs: Column, step: int) -> Column:
-        def with_later(once: Column) -> Column:
-            later = F.slice(once, 1 + step, F.size(once))
-            return F.zip_with(once, later, lambda a, b: F.xxhash64(a, b))
+    def joined(runs: Column, padding: list) -> Column:
+        def with_earlier(once: Column) -> Column:
+            return F.zip_with(F.concat(F.lit(padding), once), once, lambda a, b: F.xxhash64(a, b))
 
-        return let(runs, with_later)
+        return let(runs, with_earlier)
 
-    windows = reduce(joined, _WINDOW_STEPS, words)
+    # Joining each run of words with the one so many places before it gives runs of 2, 4 and 5.
+    windows = reduce(joined, ([""], [0, 0], [0]), words)
     return F.when(F.size(words) > _WINDOW, let(windows, covered)).otherwise(0)
 
 

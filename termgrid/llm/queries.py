@@ -14,7 +14,7 @@ from termgrid.llm.corpus import (
     whole_text,
 )
 from termgrid.llm.decontamination import find_leaks, flag_contaminated
-from termgrid.llm.divergence import fit_references, judge_documents
+from termgrid.llm.divergence import judge_corpus
 from termgrid.llm.line_dedup import dedup_lines
 from termgrid.llm.near_dedup import find_near_duplicates
 from termgrid.llm.packing import pack_documents
@@ -32,8 +32,7 @@ _RECORD_OVERHEAD_BYTES = 16
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every text, and tell whether it is distributed like the rest of its language."""
-    docs = read_documents(spark, data_dir)
-    return judge_documents(docs, fit_references(docs))
+    return judge_corpus(read_documents(spark, data_dir))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from termgrid.llm.divergence import fit_references, jensen_shannon, judge_documents, keep_typical
+from termgrid.llm.corpus import read_documents
+from termgrid.llm.divergence import (
+    fit_references,
+    jensen_shannon,
+    judge_corpus,
+    judge_documents,
+    keep_typical,
+)
 from termgrid.llm.queries import quality_verdicts
 from tests.llm.prose import by_id, documents, prose, sentences, split_words, words
 
@@ -34,6 +41,7 @@ def test_base_measures_match_brute_force(spark, rng):
     judged = by_id(judge_documents(docs, fit_references(docs)))
     assert [judged[i][1:7] for i in range(len(texts))] == [base_measures(text) for text in texts]
     assert not any(row.kept and row.base_failed for row in judged.values())
+    assert by_id(judge_corpus(docs)) == judged
 
 
 def test_jensen_shannon_distance_of_known_histograms(spark):
@@ -66,12 +74,13 @@ def test_each_language_has_its_own_reference_and_a_rare_one_has_none(spark, rng)
     assert common.keys() == {"en", "ne"} and "the" in common["en"] and "eht" in common["ne"]
     judged = by_id(judge_documents(docs, references))
     assert all(row.kept for row in judged.values()) and judged[30].word_distance is None
+    assert by_id(judge_corpus(docs)) == judged
 
 
 def test_odd_rows_are_judged_one_by_one_and_keep_their_columns(odd):
     references = fit_references(odd)
     judged = judge_documents(odd, references).collect()
-    assert len(judged) == odd.count()
+    assert len(judged) == odd.count() and Counter(judge_corpus(odd).collect()) == Counter(judged)
     assert {row.doc_id for row in judged if not row.kept} == {1, 2, 3}
     kept = keep_typical(odd, references)
     assert kept.columns == odd.columns
@@ -79,11 +88,13 @@ def test_odd_rows_are_judged_one_by_one_and_keep_their_columns(odd):
 
 
 def test_an_empty_table(empty):
-    assert judge_documents(empty, fit_references(empty)).count() == 0
+    assert judge_documents(empty, fit_references(empty)).count() == judge_corpus(empty).count() == 0
 
 
 def test_the_sample_corpus_is_judged_without_python_and_agrees_with_its_labels(spark, medium_dir):
-    verdicts = quality_verdicts(spark, medium_dir)
+    docs = read_documents(spark, medium_dir)
+    verdicts = judge_documents(docs, fit_references(docs))
+    assert by_id(quality_verdicts(spark, medium_dir)) == by_id(verdicts)
     plan = verdicts._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas"))
     labelled = verdicts.join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
