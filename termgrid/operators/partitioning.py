@@ -34,7 +34,7 @@ def join_lookup(
 
 
 def key_list(keys: DataFrame) -> DataFrame:
-    """Compute one numeric column of keys once, to select many rows by joining them to it.
+    """Compute numeric keys once, each with at most one more number, to join many rows to them.
 
     The keys are counted, and broadcast only if they are few. Otherwise the joins shuffle.
     """
