@@ -5,6 +5,9 @@ saves over the bad one, per byte of text, and a logistic curve turns it into a p
 that mostly repeats itself leaves no dictionary much to save, so the curve reads the margin together
 with the compression ratio.
 
+A text is compressed in short frames that know nothing of each other. In one long frame the
+compressor soon learns the text's own habits, and from there on both dictionaries do equally well.
+
 The curve must be fitted on texts that the dictionaries have not seen. So each half of the labelled
 texts builds a pair of dictionaries and is measured by the other's; new texts get the mean of both.
 """
@@ -13,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +30,11 @@ from termgrid.runtime import scratch_tables
 
 _LEVEL = 3
 _CHUNK_BYTES = 2048
+_FRAME_BYTES = 256
+
+# A dictionary that holds all of its sample would get code tables that suit no unseen text.
+_SAMPLE_BYTES_PER_DICTIONARY_BYTE = 4
+_SMALLEST_TRAINED_BYTES = 1024
 
 
 class Dictionaries(NamedTuple):
@@ -120,10 +127,15 @@ def _dictionaries(examples: DataFrame, max_chunks: int, size: int) -> Dictionari
     """
     samples = [_chunks(examples.where(F.col("label") == label), max_chunks) for label in (0, 1)]
     available = min(sum(map(len, chunks)) for chunks in samples)
-    if available > size:
+    trained_size = min(size, available // _SAMPLE_BYTES_PER_DICTIONARY_BYTE)
+
+    def train(chunks: list[bytes]) -> bytes:
+        frames = [frame for chunk in chunks for frame in _frames(chunk)]
+        return zstandard.train_dictionary(trained_size, frames, k=256, d=8, level=_LEVEL).as_bytes()
+
+    if trained_size >= _SMALLEST_TRAINED_BYTES:
         with suppress(zstandard.ZstdError):
-            train = partial(zstandard.train_dictionary, size, k=256, d=8, level=_LEVEL)
-            return Dictionaries(*(train(chunks).as_bytes() for chunks in samples))
+            return Dictionaries(*map(train, samples))
     return Dictionaries(*(b"".join(chunks)[: min(size, available)] for chunks in samples))
 
 
@@ -150,8 +162,9 @@ def _measured(rows: DataFrame, pairs: Sequence[Dictionaries]) -> DataFrame:
         for batch in slices(batches):
             texts = batch["text"].cast(pa.large_binary()).to_pylist()
             lengths = np.maximum([len(text) for text in texts], 1)
+            framed = [_frames(text) for text in texts]
             as_bad, as_good = (
-                np.mean([[len(one.compress(text)) for text in texts] for one in side], axis=0)
+                np.mean([_compressed_sizes(one, framed) for one in side], axis=0)
                 for side in by_class
             )
             yield (
@@ -164,6 +177,15 @@ def _measured(rows: DataFrame, pairs: Sequence[Dictionaries]) -> DataFrame:
     return rows.mapInArrow(measure, measured.schema)
 
 
+def _frames(text: bytes) -> list[bytes]:
+    """All of a text in frames; an empty text is one empty frame."""
+    return [text[at : at + _FRAME_BYTES] for at in range(0, len(text) or 1, _FRAME_BYTES)]
+
+
+def _compressed_sizes(compressor: zstandard.ZstdCompressor, framed: list[list[bytes]]) -> list[int]:
+    return [sum(map(len, map(compressor.compress, frames))) for frames in framed]
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     prepared = zstandard.ZstdCompressionDict(dictionary)
     return zstandard.ZstdCompressor(level=_LEVEL, dict_data=prepared, write_dict_id=False)

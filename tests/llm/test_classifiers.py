@@ -88,6 +88,15 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir, job, label):
     assert predicted[1] > 0.85 and predicted[0] < 0.1
 
 
+def test_a_few_hundred_labels_teach_the_quality_of_other_texts(spark, medium_dir, large_dir):
+    few, many = (read_table(spark, folder, "documents") for folder in (medium_dir, large_dir))
+    taught = read_table(spark, medium_dir, "labels").withColumnRenamed("quality", "label")
+    scores = score_quality(many.join(few, "text", "left_anti"), fit_compression_model(few, taught))
+    judged = scores.join(read_table(spark, large_dir, "labels"), "doc_id")
+    passed = dict(judged.groupBy("quality").agg(F.expr("avg(int(score >= 0.3))")).collect())
+    assert passed[1] > 0.98 and passed[0] < 0.15
+
+
 @pytest.mark.parametrize("job", [toxicity_scores, quality_scores])
 def test_scores_ignore_held_out_labels_and_metadata(spark, small_dir, tmp_path, job):
     docs, known = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
