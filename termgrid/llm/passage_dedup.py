@@ -31,7 +31,7 @@ from termgrid.llm.corpus import (
     without_positions,
 )
 from termgrid.llm.words import Grams, ngrams, run_starts, slices, split_words
-from termgrid.operators.partitioning import join_lookup
+from termgrid.operators.partitioning import join_lookup, key_list
 from termgrid.runtime import materialize, scratch_tables
 
 _OCCURRENCES_PER_TASK = 4096
@@ -244,17 +244,25 @@ def _excerpts(texts: DataFrame, chains: DataFrame, reach: int) -> DataFrame:
     """The hashed ``words`` around each side of each chain, from ``first_word`` on.
 
     A text is split into words once for many chains. One that very many chains refer to is copied
-    to several rows.
+    to several rows, which go to different tasks.
     """
     sides = chains.selectExpr(
         "chain", "stack(2, doc_id, places, source_doc_id, source_places) AS (doc_id, places)"
     )
-    copies = sides.groupBy("doc_id").agg(F.ceil(F.count("*") / _EXCERPTS_PER_ROW).alias("copies"))
+    popular = key_list(
+        sides.groupBy("doc_id")
+        .agg(F.ceil(F.count("*") / _EXCERPTS_PER_ROW).alias("copies"))
+        .where("copies > 1")
+    )
+    copies = F.coalesce("copies", F.lit(1))
     wanted = (
-        join_lookup(sides, copies, "doc_id")
-        .groupBy("doc_id", F.pmod(F.xxhash64("chain"), F.col("copies")).alias("copy"))
+        sides.join(popular, "doc_id", "left")
+        .groupBy("doc_id", F.pmod(F.xxhash64("chain"), copies).alias("copy"))
         .agg(F.collect_list(F.struct("chain", "places")).alias("sides"))
     )
+    copied = texts.join(popular, "doc_id", "left").select(
+        "doc_id", "text", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy")
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -276,7 +284,7 @@ def _excerpts(texts: DataFrame, chains: DataFrame, reach: int) -> DataFrame:
                     }
                 )
 
-    return texts.join(wanted.drop("copy"), "doc_id").mapInArrow(
+    return copied.join(wanted, ["doc_id", "copy"]).mapInArrow(
         cut, "chain long, doc_id long, places array<int>, first_word long, words binary"
     )
 
