@@ -7,8 +7,10 @@ both documents.
 
 One earlier source is enough to cut a passage, so the occurrences of a seed are not all paired. Each
 is matched with the first one in the corpus, the first that has the same words around it, and a
-recent one. Work thus grows with the copies of a passage instead of their square, and a first
-occurrence that is just a fragment hides nothing.
+recent one. Work thus grows with the copies of a passage instead of their square.
+
+All three may be mere fragments, so exact repeats do not depend on them: every window of the least
+length that the chains leave uncut is looked up by its hash among the windows of all documents.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termgrid.llm.bloom import broadcast_filter, maybe_present
 from termgrid.llm.chaining import align_chain, collinear_chains
 from termgrid.llm.corpus import (
     SPACE,
@@ -30,9 +33,9 @@ from termgrid.llm.corpus import (
     texts_of,
     without_positions,
 )
-from termgrid.llm.words import Grams, ngrams, run_starts, slices, split_words
+from termgrid.llm.words import GOLDEN, Grams, mix, ngrams, run_starts, slices, split_words
 from termgrid.operators.partitioning import join_lookup, key_list
-from termgrid.runtime import materialize, scratch_tables
+from termgrid.runtime import Keep, materialize, scratch_tables
 
 _OCCURRENCES_PER_TASK = 4096
 _EXCERPTS_PER_ROW = 1024
@@ -69,6 +72,7 @@ def find_repeated_passages(
     ``end_word``; the ``source_`` columns give the earlier one. Its ``score`` is its equal words
     less twice its edits, and no end of it scores below 0. Words are compared without case and
     punctuation. Passages with different sources may overlap; repeats within a document don't count.
+    They cover every run of ``min_words`` words that an earlier document has unchanged.
 
     Null and empty texts have no passages. Rows without an id are left out, rows that share one
     count once (see ``one_row_per_id``), and other columns are ignored.
@@ -77,10 +81,13 @@ def find_repeated_passages(
         raise ValueError("min_words is too short to be sure of two separate seeds.")
     texts = texts_of(one_row_per_id(docs))
     with scratch_tables(docs.sparkSession) as keep:
-        with scratch_tables(docs.sparkSession) as keep_briefly:
-            shared = keep(_shared_seeds(keep_briefly(_seeds(texts, seeding))))
-        chains = keep(_chains(_anchors(shared), seeding))
-        passages = _align(_excerpts(texts, chains, seeding.reach), seeding.reach, min_words)
+        with scratch_tables(docs.sparkSession) as keep_shared:
+            with scratch_tables(docs.sparkSession) as keep_briefly:
+                shared = keep_shared(_shared_seeds(keep_briefly(_seeds(texts, seeding))))
+            chains = keep(_chains(_anchors(shared), seeding))
+            stretches = keep(_stretches(shared, seeding, min_words))
+        aligned = keep(_align(_excerpts(texts, chains, seeding.reach), seeding.reach, min_words))
+        passages = aligned.unionByName(_exact_repeats(texts, stretches, aligned, min_words, keep))
         return materialize(passages.groupBy(*_PASSAGE[:-1]).agg(F.max("score").alias("score")))
 
 
@@ -184,7 +191,7 @@ def _shared_seeds(seeds: DataFrame) -> DataFrame:
     lots = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0), F.col("lots") - 1))
     lots = lots.otherwise(F.array(F.pmod(F.hash("doc_id"), F.col("lots"))))
     return join_lookup(seeds, shared, "seed").select(
-        "seed", F.explode(lots).alias("lot"), "doc_id", "at", "context"
+        "seed", F.explode(lots).alias("lot"), "doc_id", "at", "context", "first"
     )
 
 
@@ -315,6 +322,120 @@ def _align(excerpts: DataFrame, reach: int, min_words: int) -> DataFrame:
     )
 
 
+def _stretches(shared: DataFrame, seeding: Seeding, min_words: int) -> DataFrame:
+    """The spans of each document that other documents may have (``shared``), or ``earlier`` ones.
+
+    Equal words have equal minimizers, so an exact repeat has a shared seed in each of its windows
+    of k-mers, in both documents. No repeat or source thus lies outside these spans.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("at")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    at = until = F.col("at")
+    kinds = {"shared": F.lit(True), "earlier": F.col("first") < F.col("doc_id")}
+    starts = {}
+    for kind, counts in kinds.items():
+        continues = at - F.max(F.when(counts, until)).over(before) <= seeding.window
+        shared = shared.withColumn(kind, F.when(counts & ~continues.eqNullSafe(True), at))
+        starts[kind] = F.when(counts, F.max(kind).over(so_far))
+    span = F.struct("start_word", "end_word")
+    return (
+        shared.withColumns(starts | {"until": until})
+        .unpivot(["doc_id", "until"], list(kinds), "kind", "start")
+        .where("start IS NOT NULL")
+        .groupBy("doc_id", "kind", "start")
+        .agg((F.max("until") + seeding.words + seeding.window - 1).alias("end_word"))
+        .withColumn("start_word", F.greatest(F.col("start") - seeding.window + 1, F.lit(0)))
+        .where(F.col("end_word") - F.col("start_word") >= min_words)
+        .groupBy("doc_id")
+        .agg(*(F.collect_list(F.when(F.col("kind") == kind, span)).alias(kind) for kind in kinds))
+    )
+
+
+def _exact_repeats(
+    texts: DataFrame, stretches: DataFrame, found: DataFrame, length: int, keep: Keep
+) -> DataFrame:
+    """The windows of ``length`` words that an earlier document has and ``found`` does not cover.
+
+    The source of a window is its first occurrence. Windows that follow each other in both documents
+    form one passage.
+    """
+
+    def table(batch: pa.RecordBatch, windows: Grams, chosen: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "hash": windows.hashes[chosen].view(np.int64),
+                "doc_id": batch["doc_id"].take(windows.rows[chosen]),
+                "at": windows.positions[chosen],
+            }
+        )
+
+    def uncut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            windows = _windows(batch["text"], length)
+            earlier, cut = (_within(windows, batch[name], length) for name in ("earlier", "cut"))
+            yield table(batch, windows, earlier & ~cut)
+
+    def asked_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            windows = _windows(batch["text"], length)
+            shared = np.flatnonzero(_within(windows, batch["shared"], length))
+            yield table(batch, windows, shared[maybe_present(hashes.value, windows.hashes[shared])])
+
+    schema = "hash long, doc_id long, at long"
+    spans = F.collect_list(F.struct("start_word", "end_word")).alias("cut")
+    stretches = stretches.join(_merged(found).groupBy("doc_id").agg(spans), "doc_id", "left")
+    suspects = keep(join_findings(texts, stretches))
+    wanted = keep(suspects.where("size(earlier) > 0").mapInArrow(uncut, schema))
+    hashes = broadcast_filter(wanted.select("hash"))
+    sources = (
+        suspects.mapInArrow(asked_for, schema)
+        .groupBy("hash")
+        .agg(F.min(F.struct("doc_id", "at")).alias("source"))
+    )
+    diagonal = "doc_id", "source_doc_id", "shift"
+    rank = F.row_number().over(Window.partitionBy(*diagonal).orderBy("at"))
+    return (
+        join_lookup(wanted, sources, "hash")
+        .where("source.doc_id < doc_id")
+        .selectExpr("doc_id", "at", "source.doc_id AS source_doc_id", "source.at - at AS shift")
+        .withColumn("run", F.col("at") - rank)
+        .groupBy(*diagonal, "run")
+        .agg(F.min("at").alias("start_word"), (F.max("at") + length).alias("end_word"))
+        .selectExpr(
+            *_PASSAGE[:4],
+            "start_word + shift AS source_start_word",
+            "end_word + shift AS source_end_word",
+            "end_word - start_word AS score",
+        )
+    )
+
+
+def _windows(texts: pa.Array, length: int) -> Grams:
+    """A hash of the ``length`` words from each word on, by doubling the width of the windows."""
+    words = split_words(texts).folded()
+    hashes, width = words.hashes(), 1
+    while width < length:
+        step = min(width, length - width)
+        hashes = mix(hashes[:-step] * GOLDEN + hashes[step:])
+        width += step
+    rows = words.rows()
+    starts = np.flatnonzero(rows[: len(hashes)] == rows[length - 1 :])
+    return Grams(hashes[starts], rows[starts], starts - words.offsets[rows[starts]])
+
+
+def _within(windows: Grams, spans: pa.ListArray, length: int) -> np.ndarray:
+    """Whether the ``spans`` of its text together cover all the words of each window."""
+    within = np.zeros(len(windows.rows), bool)
+    by_row = np.split(within, np.searchsorted(windows.rows, np.arange(1, len(spans))))
+    for own, listed in zip(by_row, spans.to_pylist(), strict=True):
+        start = end = 0
+        for low, high in sorted((span["start_word"], span["end_word"]) for span in listed or ()):
+            start, end = low if low > end else max(start, end - length), max(end, high)
+            own[start : max(start, end - length + 1)] = True
+    return within
+
+
 def _lists(column: pa.ListArray) -> Iterator[list[int]]:
     values, offsets = column.values.to_numpy(), column.offsets.to_numpy().tolist()
     return (values[start:end].tolist() for start, end in zip(offsets, offsets[1:]))

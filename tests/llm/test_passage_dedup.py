@@ -17,6 +17,19 @@ def own_words(name, count):
     return [f"{name}x{number}" for number in range(count)]
 
 
+def exact_repeats(texts):
+    first_seen, repeated = {}, defaultdict(set)
+    for doc_id, every in enumerate(texts):
+        for at in range(len(every) - 49):
+            if first_seen.setdefault(tuple(every[at : at + 50]), doc_id) < doc_id:
+                repeated[doc_id].update(range(at, at + 50))
+    return repeated
+
+
+def amid_own_words(parts):
+    return [own_words(f"a{i}", 30) + part + own_words(f"b{i}", 30) for i, part in enumerate(parts)]
+
+
 def test_exact_passages_are_found_to_the_word_and_cut(spark, rng):
     passage, other = words(rng, 50), words(rng, 300)
     texts = [
@@ -63,6 +76,20 @@ def test_a_hot_seed_and_its_source_are_split_over_tasks(spark, rng, monkeypatch)
     assert covered_words(passages) == {doc_id: set(range(80)) for doc_id in range(1, 300)}
 
 
+def test_passages_made_of_frequent_lines_match_brute_force(spark, rng):
+    parts = []
+    for number in range(40):
+        one, other = words(rng, 25), words(rng, 24 + number % 4)
+        parts += [one, other, one + other, one, other, one + other]
+    texts = amid_own_words(parts)
+    passages = find_repeated_passages(documents(spark, [" ".join(text) for text in texts]))
+    covered = covered_words(passages)
+    assert len(covered) == 30 and covered == exact_repeats(texts)
+    for doc_id, start, end, source, source_start, source_end, score in passages.collect():
+        assert texts[doc_id][start:end] == texts[source][source_start:source_end]
+        assert score == end - start
+
+
 def test_odd_rows(odd):
     result = by_id(cut_passages(odd, find_repeated_passages(odd)))
     assert sorted(result) == ODD_IDS
