@@ -6,8 +6,8 @@ minimizers, the least k-mer of every window, so any long enough shared run has t
 both documents.
 
 One earlier source is enough to cut a passage, so the occurrences of a seed are not all paired. Each
-is matched with the first one in the corpus, the first that has the same words around it, and a
-recent one. Work thus grows with the copies of a passage instead of their square.
+is matched with the first one in the corpus, the first that has the same words around it, and the
+previous one. Work thus grows with the copies of a passage instead of their square.
 
 All three may be mere fragments, so exact repeats do not depend on them: every window of the least
 length that the chains leave uncut is looked up by its hash among the windows of all documents.
@@ -34,7 +34,7 @@ from termgrid.llm.corpus import (
     without_positions,
 )
 from termgrid.llm.words import GOLDEN, Grams, mix, ngrams, run_starts, slices, split_words
-from termgrid.operators.partitioning import join_lookup, key_list
+from termgrid.operators.partitioning import join_lookup, key_list, with_positions
 from termgrid.runtime import Keep, materialize, scratch_tables
 
 _OCCURRENCES_PER_TASK = 4096
@@ -176,38 +176,45 @@ def _minimizers(kmers: Grams, seeding: Seeding) -> Grams:
 
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """The occurrences of the seeds that several documents have, dealt into bounded ``lot``s.
+    """The occurrences of the seeds that several documents have, with the ``first`` of those.
 
-    Every lot of a seed gets the occurrences in its first document. The number of lots is a power
-    of two, so that the seeds of one passage tend to deal their documents alike.
+    A seed is ``hot`` if it has too many occurrences for one task.
     """
     counts = (
         seeds.groupBy("seed")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
         .where("first < last")
     )
-    doublings = F.greatest(F.ceil(F.log2(F.col("n") / _OCCURRENCES_PER_TASK)), F.lit(0))
-    shared = counts.select("seed", "first", F.pow(F.lit(2), doublings).cast("int").alias("lots"))
-    lots = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0), F.col("lots") - 1))
-    lots = lots.otherwise(F.array(F.pmod(F.hash("doc_id"), F.col("lots"))))
-    return join_lookup(seeds, shared, "seed").select(
-        "seed", F.explode(lots).alias("lot"), "doc_id", "at", "context", "first"
-    )
+    shared = counts.select("seed", "first", (F.col("n") > _OCCURRENCES_PER_TASK).alias("hot"))
+    return join_lookup(seeds, shared, "seed")
 
 
 def _anchors(shared: DataFrame) -> DataFrame:
-    """Match each occurrence with three in its lot: the first, the first alike and the previous."""
-    in_order = Window.partitionBy("seed", "lot").orderBy("doc_id", "at")
-    alike = Window.partitionBy("seed", "lot", "context").orderBy("doc_id", "at")
+    """Match each occurrence with three in the corpus: the first, the first alike and the previous.
+
+    Hot seeds get the same partners as the others, by aggregates and joins that many tasks share.
+    """
+    in_order = Window.partitionBy("seed").orderBy("doc_id", "at")
+    alike = Window.partitionBy("seed", "context").orderBy("doc_id", "at")
     place = F.struct("doc_id", "at")
     partners = {
         "first": F.first(place).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
         "alike": F.first(place).over(alike.rowsBetween(Window.unboundedPreceding, 0)),
         "previous": F.lag(place).over(in_order),
     }
+    occurrence = "seed", "context", "doc_id", "at"
+    matched = shared.where("NOT hot").select(*occurrence).withColumns(partners)
+
+    hot = shared.where("hot").select(*occurrence)
+    ranked = with_positions(hot, "rank", ["seed"], ["doc_id", "at"])
+    previous = ranked.select("seed", (F.col("rank") + 1).alias("rank"), place.alias("previous"))
+    joined = ranked.join(previous, ["seed", "rank"]).drop("rank")
+    for name, key in {"first": ["seed"], "alike": ["seed", "context"]}.items():
+        joined = join_lookup(joined, hot.groupBy(key).agg(F.min(place).alias(name)), key)
+
     distinct = "array(first, nullif(alike, first), nullif(nullif(previous, first), alike))"
     return (
-        shared.withColumns(partners)
+        matched.unionByName(joined)
         .selectExpr("doc_id", "at", f"explode({distinct}) AS source")
         .where("source.doc_id < doc_id")
         .selectExpr("doc_id", "at", "source.doc_id AS source_doc_id", "source.at AS source_at")

@@ -90,6 +90,21 @@ def test_passages_made_of_frequent_lines_match_brute_force(spark, rng):
         assert score == end - start
 
 
+def test_passages_do_not_depend_on_the_occurrences_per_task(spark, rng, monkeypatch):
+    one, other, copied = words(rng, 40), words(rng, 40), words(rng, 52)
+    parts = [copied[:49], copied[3:], *[copied] * 40]
+    for edits in (0, 0, 2, 3):
+        parts += [one, other] * 15 + [edited(rng, one + other, edits)]
+    texts = amid_own_words(parts)
+    docs = documents(spark, [" ".join(text) for text in texts])
+    whole = find_repeated_passages(docs)
+    covered = covered_words(whole)
+    assert all(repeated <= covered[doc_id] for doc_id, repeated in exact_repeats(texts).items())
+    for occurrences in (1, 35):
+        monkeypatch.setattr(passage_dedup, "_OCCURRENCES_PER_TASK", occurrences)
+        assert sorted(find_repeated_passages(docs).collect()) == sorted(whole.collect())
+
+
 def test_odd_rows(odd):
     result = by_id(cut_passages(odd, find_repeated_passages(odd)))
     assert sorted(result) == ODD_IDS
