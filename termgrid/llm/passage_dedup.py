@@ -135,17 +135,18 @@ def _seeds(texts: DataFrame, seeding: Seeding) -> DataFrame:
         for batch in slices(batches):
             words = split_words(batch["text"]).folded()
             hashes = words.hashes()
-            seeds = _minimizers(ngrams(hashes, words.offsets, seeding.words), seeding)
+            seeds, stutters = _minimizers(ngrams(hashes, words.offsets, seeding.words), seeding)
             yield pa.record_batch(
                 {
                     "seed": seeds.hashes.view(np.int64),
                     "doc_id": batch["doc_id"].take(seeds.rows),
                     "at": seeds.positions.astype(np.int32),
+                    "stutter": stutters.astype(np.int32),
                     "context": _contexts(hashes, words.offsets, seeds, seeding),
                 }
             )
 
-    return texts.mapInArrow(emit, "seed long, doc_id long, at int, context int")
+    return texts.mapInArrow(emit, "seed long, doc_id long, at int, stutter int, context int")
 
 
 def _contexts(
@@ -159,8 +160,12 @@ def _contexts(
     return (sums[high] - sums[low]).astype(np.int32)
 
 
-def _minimizers(kmers: Grams, seeding: Seeding) -> Grams:
-    """The k-mers that are the least of some window. A stutter of one k-mer is thinned out."""
+def _minimizers(kmers: Grams, seeding: Seeding) -> tuple[Grams, np.ndarray]:
+    """The k-mers that are the least of some window.
+
+    A stutter of one k-mer is thinned out, so each seed comes with the distance to the last
+    occurrence that it stands for.
+    """
     windows = max(0, len(kmers.hashes) - seeding.window + 1)
     shifted = [slice(by, by + windows) for by in range(seeding.window)]
     least = kmers.hashes[shifted[0]].copy()
@@ -172,7 +177,8 @@ def _minimizers(kmers: Grams, seeding: Seeding) -> Grams:
         is_least[part] |= in_one_text & (kmers.hashes[part] == least)
     hashes, rows, positions = (column[is_least] for column in kmers)
     fresh = run_starts(hashes) | run_starts(rows) | run_starts(2 * positions // seeding.reach)
-    return Grams(hashes[fresh], rows[fresh], positions[fresh])
+    stutters = positions[np.roll(fresh, -1)] - positions[fresh]
+    return Grams(hashes[fresh], rows[fresh], positions[fresh]), stutters
 
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
@@ -338,7 +344,7 @@ def _stretches(shared: DataFrame, seeding: Seeding, min_words: int) -> DataFrame
     in_order = Window.partitionBy("doc_id").orderBy("at")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    at = until = F.col("at")
+    at, until = F.col("at"), F.col("at") + F.col("stutter")
     kinds = {"shared": F.lit(True), "earlier": F.col("first") < F.col("doc_id")}
     starts = {}
     for kind, counts in kinds.items():

@@ -105,6 +105,18 @@ def test_passages_do_not_depend_on_the_occurrences_per_task(spark, rng, monkeypa
         assert sorted(find_repeated_passages(docs).collect()) == sorted(whole.collect())
 
 
+def test_repeats_of_periodic_text_match_brute_force(spark, rng):
+    parts = []
+    for number, period in enumerate([1, 1, 1, 2, 2, 3, 5, 7, 10, 11]):
+        run = own_words(f"p{number}", period) * 200
+        parts += [run[:length] for length in (23, 150, 20, 135, 20, 50, 49, 200)]
+    texts = [own_words(f"d{i}", rng.randrange(40)) + part for i, part in enumerate(parts)]
+    covered = covered_words(find_repeated_passages(documents(spark, [" ".join(t) for t in texts])))
+    expected = exact_repeats(texts)
+    assert sum(len(expected[doc_id] - covered[doc_id]) for doc_id in expected) == 0
+    assert covered == expected
+
+
 def test_odd_rows(odd):
     result = by_id(cut_passages(odd, find_repeated_passages(odd)))
     assert sorted(result) == ODD_IDS
@@ -123,7 +135,7 @@ def test_every_exact_repeat_in_the_sample_corpus_is_covered(spark, medium_dir):
         every = split_words(text)
         for at in range(len(every) - 49):
             window = tuple(every[at : at + 50])
-            if first_seen.setdefault(hash(window), doc_id) < doc_id and len(set(window)) > 10:
+            if first_seen.setdefault(hash(window), doc_id) < doc_id:
                 expected[doc_id].update(range(at, at + 50))
     covered = covered_words(find_repeated_passages(docs))
     assert expected and all(expected[doc_id] <= covered[doc_id] for doc_id in expected)
