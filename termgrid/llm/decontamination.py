@@ -3,10 +3,10 @@
 The rare word n-grams of each item are its seeds. Passages of the corpus are joined to the items
 whose seeds they hold, and each such pair is scored by Smith-Waterman alignment of their words.
 
-An n-gram is rare if its words are rare in the corpus and few items hold it. Its own count in the
-corpus plays no part, because an item that has leaked a million times must still be found. The
-corpus is scanned twice and only passages with seeds are shuffled. The benchmark may have any size:
-just two Bloom filters are broadcast.
+An n-gram is rare if its words are rare in the corpus. Its own count there plays no part, because an
+item that has leaked a million times must still be found, and so must a text that many items share.
+The corpus is scanned twice and only passages with seeds are shuffled. The benchmark may have any
+size: just two Bloom filters are broadcast.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.llm.alignment import local_alignment
 from termgrid.llm.bloom import broadcast_filter, maybe_present
-from termgrid.llm.corpus import join_findings, one_row_per_id, texts_of, whole_text
+from termgrid.llm.corpus import join_findings, let, one_row_per_id, texts_of, whole_text
 from termgrid.llm.words import Words, hash_strings, list_array, ngrams, slices, split_words
 from termgrid.operators.partitioning import join_lookup
 from termgrid.runtime import materialize, scratch_tables
@@ -31,14 +31,17 @@ from termgrid.runtime import materialize, scratch_tables
 _MATCH, _EDIT = 2, 1
 _MIN_SEEDS = 2
 
+# Stands for the hash of any word of an item that the passage lacks.
+_ABSENT = 0
+
 
 @dataclass(frozen=True)
 class Sensitivity:
     """What seeds an alignment, and what score makes it a leak.
 
-    A seed has ``seed_words`` words that together are ``seed_bits`` unlikely, and lies in at most
-    ``seed_items`` items. Whatever those limits, an item keeps its rarest n-grams. A passage
-    reaches ``reach`` words beyond its seeds and needs two seeds of an item.
+    A seed has ``seed_words`` words that together are ``seed_bits`` unlikely, however many items
+    hold it. Whatever that limit, an item keeps its rarest n-grams. A passage reaches ``reach``
+    words beyond its seeds and needs two seeds of an item.
 
     An equal word scores 2 and an edit -1. A leak has ``min_similarity`` of its item's full score,
     or the score of ``sure_words`` equal words. It needs that of ``least_words`` equal words,
@@ -47,7 +50,6 @@ class Sensitivity:
 
     seed_words: int = 3
     seed_bits: float = 28.0
-    seed_items: int = 8
     reach: int = 32
     min_similarity: float = 0.5
     sure_words: int = 13
@@ -179,9 +181,8 @@ def _rare_seeds(items: DataFrame, counts: DataFrame, sensitivity: Sensitivity) -
     )
     holders = grams.groupBy("seed").agg(F.count("*").alias("holders"))
     enough_bits = F.least(F.lit(sensitivity.seed_bits), F.median("bits").over(item))
-    few_holders = F.greatest(F.lit(sensitivity.seed_items), F.min("holders").over(item))
     rank = F.row_number().over(item.orderBy("holders", F.desc("bits"), "seed"))
-    rare = (F.col("bits") >= enough_bits) & (F.col("holders") <= few_holders)
+    rare = F.col("bits") >= enough_bits
     return (
         join_lookup(grams, holders, "seed")
         .withColumn("chosen", rare | (rank <= _MIN_SEEDS))
@@ -248,7 +249,26 @@ def _seeded_pairs(passages: DataFrame, seeds: DataFrame, sensitivity: Sensitivit
     )
 
 
+def _pattern() -> Column:
+    """All that an alignment with the passage's ``words`` can tell of the ``item_words``.
+
+    Words that the passage lacks are edits whatever they are, and at the ends they do not count.
+    """
+
+    def trimmed(masked: Column) -> Column:
+        present = F.transform(masked, lambda word: word != _ABSENT)
+        first, from_end = (F.array_position(side, True) for side in (present, F.reverse(present)))
+        return F.slice(masked, F.greatest(first, F.lit(1)), F.size(masked) - from_end - first + 2)
+
+    def if_present(word: Column) -> Column:
+        return F.when(F.array_contains("words", word), word).otherwise(_ABSENT)
+
+    return let(F.transform("item_words", if_present), trimmed)
+
+
 def _align(pairs: DataFrame) -> DataFrame:
+    """Align a passage once for all the items that differ only in words which it lacks."""
+
     @F.arrow_udf("array<long>")
     def align(items: pa.Array, passages: pa.Array) -> pa.Array:
         alignments = [
@@ -258,11 +278,16 @@ def _align(pairs: DataFrame) -> DataFrame:
         return pa.array(alignments, pa.list_(pa.int64()))
 
     # Marked so that Spark does not align a second time for the filter on the score.
-    alignment = align.asNondeterministic()("item_words", "words")
-    return pairs.withColumn("alignment", alignment).selectExpr(
+    alignment = align.asNondeterministic()("pattern", "words")
+    item = F.struct("item_id", F.size("item_words").alias("item_length"))
+    alike = (
+        pairs.withColumn("pattern", _pattern())
+        .groupBy("doc_id", "first_word", "words", "pattern")
+        .agg(F.collect_list(item).alias("items"))
+    )
+    return alike.withColumn("alignment", alignment).selectExpr(
         "doc_id",
-        "item_id",
-        "size(item_words) AS item_length",
+        "inline(items)",
         "alignment[0] AS score",
         "first_word + alignment[1] AS start_word",
         "first_word + alignment[2] AS end_word",

@@ -59,6 +59,25 @@ def test_restyled_partial_and_mass_copies_are_caught_but_stock_phrases_are_not(s
     assert {flags[doc_id].item_id for doc_id in range(5, len(texts))} == {5}
 
 
+def test_a_passage_that_many_items_share_is_a_leak_of_each(spark, rng):
+    passage, before, after = words(rng, 60), words(rng, 20), words(rng, 20)
+    questions = [passage + words(rng, 8 + number) for number in range(9)]
+    variants = [[*before, str(number), *after] for number in range(30)]
+    items = questions + variants
+    copies = [passage, questions[4], [*before, "99", *after], variants[7]]
+    texts = [words(rng, 50) + copy + words(rng, 50) for copy in [*copies, []]]
+    leaks = find_leaks(
+        documents(spark, [" ".join(text) for text in texts]),
+        benchmark(spark, [" ".join(item) for item in items]),
+    )
+    pairs = [*product((0, 1), range(9)), *product((2, 3), range(9, 39))]
+    assert leaks.count() == len(pairs)
+    assert sorted(leaks.drop("similarity").collect()) == [
+        (i, j, *local_alignment(np.array(items[j]), np.array(texts[i]), 2, 1)) for i, j in pairs
+    ]
+    assert all(row.similarity == row.score / 2 / len(items[row.item_id]) for row in leaks.collect())
+
+
 def test_odd_rows_and_odd_items(spark, odd):
     leaked = odd.where("doc_id = 4").first().text
     items = [(None, leaked), (1, leaked), (1, leaked), (2, None), (3, ""), (4, "a")]
