@@ -1,7 +1,7 @@
 """Quality rules that reject texts which are distributed unlike their language.
 
 A text is summed up in two histograms: its characters by class, and its words by which of the
-language's commonest short words they are. Each is compared with the language's reference by
+language's commonest words they are. Each is compared with the language's reference by
 Jensen-Shannon distance. Shouting and symbol noise move the first; menus and keyword lists, which
 lack function words, move the second. Everything is a Spark SQL expression, and no text is shuffled.
 """
@@ -55,9 +55,6 @@ _LETTER = r"[\p{L}\p{M}]"
 
 _WINDOW = 5
 
-# Function words, which tell prose from lists, are short.
-_LONGEST_COMMON_WORD = 5
-
 _COMMON_WORDS = 16
 _MIN_DOCUMENTS = 8
 _MOST_LANGUAGES_TO_BROADCAST = 10_000
@@ -215,19 +212,19 @@ def _char_references(histograms: DataFrame, min_documents: int) -> DataFrame:
 def _word_references(texts: DataFrame, common_words: int) -> DataFrame:
     """A word is known by the letters that it begins with, in lower case.
 
-    Its first few characters tell which short word it is, if any, so those are what is counted.
+    Spellings are counted first, so that the letters are picked out once for each.
     """
-    letters = F.regexp_extract(F.lower("beginning"), f"^{_LETTER}*", 0)
+    letters = F.regexp_extract(F.lower("spelling"), f"^{_LETTER}*", 0)
     counts = (
         texts.where("lang != ''")
-        .select("lang", F.explode(F.split(_spaced(), " ")).alias("word"))
-        .where("word != ''")
-        .groupBy("lang", F.substring("word", 1, _LONGEST_COMMON_WORD + 1).alias("beginning"))
+        .select("lang", F.explode(F.split(_spaced(), " ")).alias("spelling"))
+        .where("spelling != ''")
+        .groupBy("lang", "spelling")
         .count()
         .groupBy("lang", letters.alias("word"))
         .agg(F.sum("count").alias("count"))
     )
-    fits = F.length("word").between(1, _LONGEST_COMMON_WORD)
+    fits = F.col("word") != ""
     by_count = Window.partitionBy("lang").orderBy(fits.desc(), F.desc("count"), "word")
     entry = F.when(fits, F.struct("rank", "word", "count"))
     commonest = (

@@ -77,6 +77,18 @@ def test_each_language_has_its_own_reference_and_a_rare_one_has_none(spark, rng)
     assert by_id(judge_corpus(docs)) == judged
 
 
+def test_common_words_are_counted_whole_whatever_their_length(spark, rng):
+    common = ["zwischen", "zwischendurch", "gegenüber", "lang" * 12]
+    frequent = [word for rank, word in enumerate(common) for _ in range(20 - rank)]
+    texts = [sentences(rng.sample(frequent + words(rng, 26), 100)) for _ in range(20)]
+    docs = documents(spark, [*texts, prose(rng, 100)], lang=["de"] * 21)
+    reference = fit_references(docs).first()
+    assert reference.common_words[:4] == common
+    assert reference.word_shares[:4] == pytest.approx([20 * n / 2100 for n in (20, 19, 18, 17)])
+    judged = by_id(judge_corpus(docs))
+    assert judged[0].word_distance < 0.28 < judged[20].word_distance
+
+
 def test_odd_rows_are_judged_one_by_one_and_keep_their_columns(odd):
     references = fit_references(odd)
     judged = judge_documents(odd, references).collect()
