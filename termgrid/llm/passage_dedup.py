@@ -371,7 +371,8 @@ def _exact_repeats(
     """The windows of ``length`` words that an earlier document has and ``found`` does not cover.
 
     The source of a window is its first occurrence. Windows that follow each other in both documents
-    form one passage.
+    form one passage. Periodic text has the same window over and over, so a document looks each of
+    its different windows up once, for all its ``places``.
     """
 
     def table(batch: pa.RecordBatch, windows: Grams, chosen: np.ndarray) -> pa.RecordBatch:
@@ -387,7 +388,13 @@ def _exact_repeats(
         for batch in slices(batches):
             windows = _windows(batch["text"], length)
             earlier, cut = (_within(windows, batch[name], length) for name in ("earlier", "cut"))
-            yield table(batch, windows, earlier & ~cut)
+            chosen = np.flatnonzero(earlier & ~cut)
+            chosen = chosen[np.lexsort((windows.hashes[chosen], windows.rows[chosen]))]
+            fresh = run_starts(windows.hashes[chosen]) | run_starts(windows.rows[chosen])
+            offsets = np.append(np.flatnonzero(fresh), len(chosen)).astype(np.int32)
+            places = pa.ListArray.from_arrays(offsets, windows.positions[chosen])
+            different = table(batch, windows, chosen[fresh]).drop_columns("at")
+            yield different.append_column("places", places)
 
     def asked_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -395,14 +402,14 @@ def _exact_repeats(
             shared = np.flatnonzero(_within(windows, batch["shared"], length))
             yield table(batch, windows, shared[maybe_present(hashes.value, windows.hashes[shared])])
 
-    schema = "hash long, doc_id long, at long"
     spans = F.collect_list(F.struct("start_word", "end_word")).alias("cut")
     stretches = stretches.join(_merged(found).groupBy("doc_id").agg(spans), "doc_id", "left")
     suspects = keep(join_findings(texts, stretches))
-    wanted = keep(suspects.where("size(earlier) > 0").mapInArrow(uncut, schema))
+    later = suspects.where("size(earlier) > 0")
+    wanted = keep(later.mapInArrow(uncut, "hash long, doc_id long, places array<long>"))
     hashes = broadcast_filter(wanted.select("hash"))
     sources = (
-        suspects.mapInArrow(asked_for, schema)
+        suspects.mapInArrow(asked_for, "hash long, doc_id long, at long")
         .groupBy("hash")
         .agg(F.min(F.struct("doc_id", "at")).alias("source"))
     )
@@ -411,6 +418,7 @@ def _exact_repeats(
     return (
         join_lookup(wanted, sources, "hash")
         .where("source.doc_id < doc_id")
+        .withColumn("at", F.explode("places"))
         .selectExpr("doc_id", "at", "source.doc_id AS source_doc_id", "source.at - at AS shift")
         .withColumn("run", F.col("at") - rank)
         .groupBy(*diagonal, "run")

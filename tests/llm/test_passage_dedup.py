@@ -117,6 +117,21 @@ def test_repeats_of_periodic_text_match_brute_force(spark, rng):
     assert covered == expected
 
 
+def test_a_window_that_recurs_in_a_document_is_looked_up_once(spark, monkeypatch):
+    join_lookup, looked_up = passage_dedup.join_lookup, []
+
+    def recording(rows, lookup, on):
+        if on == "hash":
+            looked_up.extend(rows.select("doc_id", "hash").collect())
+        return join_lookup(rows, lookup, on)
+
+    monkeypatch.setattr(passage_dedup, "join_lookup", recording)
+    texts = amid_own_words([own_words("p", 2) * times for times in (10, 30, *[10, 400] * 5)])
+    covered = covered_words(find_repeated_passages(documents(spark, [" ".join(t) for t in texts])))
+    assert covered == exact_repeats(texts)
+    assert 0 < len(looked_up) == len(set(looked_up))
+
+
 def test_odd_rows(odd):
     result = by_id(cut_passages(odd, find_repeated_passages(odd)))
     assert sorted(result) == ODD_IDS
