@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.functions.text import list_items
-from termgrid.operators.partitioning import join_lookup, key_list, with_costly_columns
+from termgrid.operators.partitioning import join_lookup, with_costly_columns, with_maybe_among
 from termgrid.runtime import materialize
 from termgrid.schema import FEATURE_LISTS
 
@@ -30,17 +30,20 @@ class SlotPools:
     """The features of rows as the bulk load sees them: pooled within each slot.
 
     ``rows`` has the columns of ``SLOT`` and both feature lists, and is read several times. A row
-    with a null in its slot has no features. Few rows share their slot, so only those are pooled;
-    all others need no more than their own lists.
+    with a null in its slot has no features. Only slots whose rows differ in their lists need
+    pooling; all other rows stay where they are and need no more than their own lists.
     """
 
     def __init__(self, rows: DataFrame):
         # A hash is cheaper to count than a slot, and a collision only pools a row with itself.
         hashed = rows.withColumn("hash", F.xxhash64(*SLOT))
-        counts = hashed.where(HAS_SLOT).groupBy("hash").count()
-        shared = key_list(counts.where("count > 1").select("hash"))
-        self._alone = hashed.join(shared, "hash", "left_anti").drop("hash")
-        self._sharing = materialize(hashed.join(shared, "hash", "left_semi").drop("hash"))
+        lists = F.xxhash64(*(F.coalesce(column, F.lit("")) for column in FEATURE_LISTS.values()))
+        slots = hashed.where(HAS_SLOT).select("hash", lists.alias("lists")).groupBy("hash")
+        mixed = slots.agg(F.expr("min(lists) != max(lists) AS mixed")).where("mixed")
+        flagged = with_maybe_among(hashed, "mixed", mixed)
+        pooled = F.expr(f"mixed AND {HAS_SLOT}")
+        self._alone = flagged.where(~pooled).select(rows.columns)
+        self._sharing = materialize(flagged.where(pooled).select(rows.columns))
 
     def features(self, row_id: str) -> DataFrame:
         """Each row's id and version per ``feature_type`` and ``feature_name`` of its slot."""
@@ -50,7 +53,7 @@ class SlotPools:
 
     def with_missing(self) -> DataFrame:
         """Add ``missing_by_slot``, the pooled requested items that are not real ones, and whether
-        the row is ``alone`` in its slot.
+        the row was judged ``alone``, on its own lists.
         """
         own = F.when(F.expr(HAS_SLOT), missing_in_row(list_items)).otherwise(0)
         per_slot = (

@@ -21,7 +21,14 @@ from termgrid.operators.classes import build_classes
 from termgrid.operators.links import SlotPools, with_feature_ids, with_feature_names
 from termgrid.operators.partitioning import ascending_ranges, key_list, on_all_cores, union_all
 from termgrid.plans import views
-from termgrid.runtime import Keep, concurrently, materialize, new_folder, scratch_tables
+from termgrid.runtime import (
+    Keep,
+    bounded_tasks,
+    concurrently,
+    materialize,
+    new_folder,
+    scratch_tables,
+)
 from termgrid.schema import FEATURE_LISTS, SHIFT_FIELDS, columns_of
 from termgrid.sources import landing, uploads
 from termgrid.sources.warehouse import Load, Warehouse
@@ -168,7 +175,8 @@ def backfill(
     for part in ascending_ranges(rows, "version_id", rows_per_instalment):
         records = uploads.with_staged_fault(part, "length", "time", "date")
         with warehouse.begin() as load, scratch_tables(warehouse.spark) as keep:
-            outcomes.append(set_statuses(load, _write_versions(load, records, "row_id", keep)))
+            written = _write_versions(load, records, part.count(), "row_id", keep)
+            outcomes.append(set_statuses(load, written))
     return union_all(outcomes)
 
 
@@ -195,7 +203,8 @@ def settle_uploads(load: Load, files: DataFrame) -> DataFrame:
 def write_uploads(load: Load, files: DataFrame) -> DataFrame:
     """Write the rows of the sound files, still unpublished, and return every file's outcome."""
     with scratch_tables(files.sparkSession) as keep:
-        return _write_versions(load, keep(uploads.read_by_position(files)), "record_no", keep)
+        records = keep(uploads.read_by_position(files))
+        return _write_versions(load, records, records.count(), "record_no", keep)
 
 
 def set_statuses(load: Load, outcomes: DataFrame) -> DataFrame:
@@ -211,27 +220,31 @@ def summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _write_versions(load: Load, records: DataFrame, position: str, keep: Keep) -> DataFrame:
+def _write_versions(
+    load: Load, records: DataFrame, record_count: int, position: str, keep: Keep
+) -> DataFrame:
     """Write the sound versions without publishing them, and return the outcome of every version."""
     spark, stored = records.sparkSession, load.warehouse.read_or_empty
-    (verdicts, descriptions), _ = concurrently(
-        spark,
-        lambda: _judge(load.warehouse, records, position),
-        lambda: load.look_up_ids(*(table for table in ROW_COUNTS if table != "schedule_features")),
-    )
-    processed = verdicts.where("status = 'processed'").select("version_id")
-    if processed.isEmpty():
-        return verdicts.selectExpr("*", *(f"0L AS {count}" for count in _COUNTS))
-
-    accepted = key_list(processed)
-    added = _write_dimensions(load, materialize(descriptions.join(accepted, "version_id")))
-    added |= _write_facts(
-        load,
-        records.where("NOT is_header").join(accepted, "version_id"),
-        shifts=union_all([stored("shifts"), added["shifts"]]),
-        features=union_all([stored("room_features"), added["room_features"]]),
-        keep=keep,
-    )
+    numbered = [table for table in ROW_COUNTS if table != "schedule_features"]
+    with bounded_tasks(spark, record_count):
+        (verdicts, descriptions), _ = concurrently(
+            spark,
+            lambda: _judge(load.warehouse, records, position),
+            lambda: load.look_up_ids(*numbered),
+        )
+        processed = verdicts.where("status = 'processed'").select("version_id")
+        if processed.isEmpty():
+            return verdicts.selectExpr("*", *(f"0L AS {count}" for count in _COUNTS))
+
+        accepted = key_list(processed)
+        added = _write_dimensions(load, materialize(descriptions.join(accepted, "version_id")))
+        added |= _write_facts(
+            load,
+            records.where("NOT is_header").join(accepted, "version_id"),
+            shifts=union_all([stored("shifts"), added["shifts"]]),
+            features=union_all([stored("room_features"), added["room_features"]]),
+            keep=keep,
+        )
     return verdicts.join(_counts(added), "version_id", "left").fillna(0)
 
 
