@@ -23,7 +23,7 @@ from termgrid.operators.partitioning import (
 )
 from termgrid.operators.resolution import first_per_key
 from termgrid.operators.similarity import within_one_edit
-from termgrid.runtime import materialize
+from termgrid.runtime import bounded_tasks, materialize
 from termgrid.schema import FEATURE_LISTS, FIELD_NAMES, WEEKDAY_ABBREVIATIONS
 from termgrid.sources.warehouse import Warehouse
 
@@ -86,19 +86,20 @@ def profile_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Weekly classes repeat in all but their date, so without it few different rows are left.
     undated = [name for name in FIELD_NAMES if name != "dia"]
-    return (
-        union_all([value_counts(undated), value_counts(["dia"])])
-        .groupBy("version_id", "field_name", "value")
-        .agg(F.sum("rows").alias("rows"))
-        .groupBy("version_id", "field_name")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.expr("sum(if(value IS NULL, rows, 0)) AS null_count"),
-            F.expr("sum(if(value = '', rows, 0)) AS empty_count"),
-            F.count("value").alias("distinct_count"),
-            F.max(F.length("value")).alias("max_length"),
+    with bounded_tasks(spark, rows.count()):
+        return materialize(
+            union_all([value_counts(undated), value_counts(["dia"])])
+            .groupBy("version_id", "field_name", "value")
+            .agg(F.sum("rows").alias("rows"))
+            .groupBy("version_id", "field_name")
+            .agg(
+                F.sum("rows").alias("row_count"),
+                F.expr("sum(if(value IS NULL, rows, 0)) AS null_count"),
+                F.expr("sum(if(value = '', rows, 0)) AS empty_count"),
+                F.count("value").alias("distinct_count"),
+                F.max(F.length("value")).alias("max_length"),
+            )
         )
-    )
 
 
 def reconcile_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from termgrid import runtime
 from termgrid.operators import partitioning
 from termgrid.operators.links import SlotPools
-from tests.tables import bag
+from termgrid.plans import staging_checks
+from tests.tables import bag, timetable_row, write_tables
 from tests.work import measured, settings
 
 SLOT_ROWS = (
@@ -21,6 +22,15 @@ def noise(seed):
     return random.Random(seed).randbytes(500).hex()
 
 
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """A session with one shuffle partition, in which 500 rows fill a task."""
+    monkeypatch.setattr(runtime, "_ROWS_PER_TASK", 500)
+    chosen = {"shuffle.partitions": "1", "adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, chosen):
+        yield
+
+
 def test_rows_that_agree_with_their_slot_are_not_shuffled(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "_MOST_KEYS_TO_BROADCAST", 10)
     rows = [(n, 1, f"T{n // 2}", "9", "10", "day", noise(n // 2), None) for n in range(1000)]
@@ -51,3 +61,13 @@ def test_task_sizes_only_shrink_and_are_put_back_after_an_error(spark):
             assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(1 << 20)
             raise OSError("made-up failure")
         assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("count", [1000, 8000])
+def test_a_profile_of_more_rows_has_no_larger_tasks(spark, tmp_path, small_tasks, count):
+    rows = [timetable_row(row_id=n, version_id=1, turno=f"T{n:04}") for n in range(count)]
+    folder = write_tables(tmp_path, staging_rows=rows)
+    with measured(spark) as work:
+        profile = bag(staging_checks.profile_staged_columns(spark, folder))
+    assert profile.total() == 13 and (1, "turno", count, 0, 0, count, 5) in profile
+    assert 0 < work.most_rows < 750
