@@ -20,6 +20,7 @@ from termgrid.operators.partitioning import (
     on_all_cores,
     union_all,
     with_costly_columns,
+    with_maybe_among,
 )
 from termgrid.operators.resolution import first_per_key
 from termgrid.operators.similarity import within_one_edit
@@ -55,24 +56,32 @@ def find_ambiguous_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the records that a version repeats, comparing readable times and dates by value."""
-    rows = with_class_times(Warehouse(spark, data_dir).read("staging_rows"))
+    """Find the records that a version repeats, comparing readable times and dates by value.
+
+    Hashes are counted first, so only the rows that may repeat are shuffled and compared in full.
+    """
+    staged = Warehouse(spark, data_dir).read("staging_rows")
     by_value = {
         "inicio": F.coalesce("start_time", "inicio"),
         "fim": F.coalesce("end_time", "fim"),
         "dia": F.when(F.isnull("class_date"), F.col("dia")),
     }
-    return (
-        rows.withColumns(by_value)
-        .groupBy("version_id", "class_date", *FIELD_NAMES)
-        .agg(
-            F.min("row_id").alias("first_row_id"),
-            F.max("row_id").alias("last_row_id"),
-            F.count("*").alias("copies"),
+    record = ["version_id", "class_date", *FIELD_NAMES]
+    rows = with_class_times(staged).withColumns(by_value).withColumn("hash", F.xxhash64(*record))
+    with bounded_tasks(spark, staged.count()):
+        repeated = rows.groupBy("hash").count().where("count > 1")
+        return materialize(
+            with_maybe_among(rows, "may_repeat", repeated)
+            .where("may_repeat")
+            .groupBy(*record)
+            .agg(
+                F.min("row_id").alias("first_row_id"),
+                F.max("row_id").alias("last_row_id"),
+                F.count("*").alias("copies"),
+            )
+            .where("copies > 1")
+            .select("first_row_id", "last_row_id", "version_id", "turno", "copies")
         )
-        .where("copies > 1")
-        .select("first_row_id", "last_row_id", "version_id", "turno", "copies")
-    )
 
 
 def profile_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:

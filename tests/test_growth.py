@@ -71,3 +71,17 @@ def test_a_profile_of_more_rows_has_no_larger_tasks(spark, tmp_path, small_tasks
         profile = bag(staging_checks.profile_staged_columns(spark, folder))
     assert profile.total() == 13 and (1, "turno", count, 0, 0, count, 5) in profile
     assert 0 < work.most_rows < 750
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_only_rows_that_may_repeat_are_shuffled_whole(spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(partitioning, "_MOST_KEYS_TO_BROADCAST", words)
+    rows = [timetable_row(row_id=n, version_id=1, curso=noise(n)) for n in range(1000)]
+    rows.append(rows[7] | {"row_id": 1000, "inicio": "9:00", "dia": "6/10/2025"})
+    # These two differ but have one hash, because hashing skips nulls.
+    rows.append(timetable_row(row_id=1001, version_id=1, turno="X", turma=None))
+    rows.append(timetable_row(row_id=1002, version_id=1, turno=None, turma="X"))
+    folder = write_tables(tmp_path, staging_rows=rows)
+    with measured(spark) as work:
+        assert bag(staging_checks.find_repeated_rows(spark, folder)) == bag([(7, 1000, 1, "T1", 2)])
+    assert 0 < work.shuffled_bytes < 100 * len(rows)
