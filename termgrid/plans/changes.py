@@ -11,7 +11,7 @@ from termgrid.operators.partitioning import on_all_cores, with_costly_columns
 from termgrid.operators.resolution import first_per_key
 from termgrid.operators.rules import RULES, count_by_rule
 from termgrid.plans import views
-from termgrid.runtime import materialize
+from termgrid.runtime import bounded_tasks, materialize
 from termgrid.sources.warehouse import Warehouse
 
 
@@ -53,7 +53,7 @@ def class_changes_between_versions(spark: SparkSession, data_dir: str) -> DataFr
     open_slot = [F.expr(f"if(before = after, NULL, {part})") for part in slot]
     step = ["turno", "later", "earlier"]
     sums = [F.sum(count).alias(count) for count in ("before", "after")]
-    return (
+    changes = (
         with_costly_columns(on_all_cores(rows, "row_id"), **slot)
         .join(roles, ["turno", "version_id"])
         .groupBy(*step, *slot, "sala_aula")
@@ -75,6 +75,9 @@ def class_changes_between_versions(spark: SparkSession, data_dir: str) -> DataFr
             "before - paired AS removed",
         )
     )
+    # A row is compared twice: with the version before its own, and with the one after.
+    with bounded_tasks(spark, 2 * rows.count()):
+        return materialize(changes)
 
 
 def issue_changes_between_versions(spark: SparkSession, data_dir: str) -> DataFrame:

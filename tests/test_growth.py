@@ -7,8 +7,8 @@ import pytest
 from termgrid import runtime
 from termgrid.operators import partitioning
 from termgrid.operators.links import SlotPools
-from termgrid.plans import staging_checks
-from tests.tables import bag, timetable_row, write_tables
+from termgrid.plans import changes, staging_checks
+from tests.tables import bag, timetable_row, write_table, write_tables
 from tests.work import measured, settings
 
 SLOT_ROWS = (
@@ -85,3 +85,19 @@ def test_only_rows_that_may_repeat_are_shuffled_whole(spark, tmp_path, monkeypat
     with measured(spark) as work:
         assert bag(staging_checks.find_repeated_rows(spark, folder)) == bag([(7, 1000, 1, "T1", 2)])
     assert 0 < work.shuffled_bytes < 100 * len(rows)
+
+
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_comparing_more_classes_makes_no_larger_tasks(spark, tmp_path, small_tasks, count):
+    rows = [
+        timetable_row(row_id=2 * n + version, version_id=version, sala_aula=f"A{n + version}")
+        for n in range(count)
+        for version in (1, 2)
+    ]
+    folder, files = write_tables(tmp_path), spark.sparkContext.defaultParallelism
+    for n in range(files):
+        write_table(f"{folder}/staging_rows.parquet/{n}.parquet", "staging_rows", rows[n::files])
+    with measured(spark) as work:
+        found = bag(changes.class_changes_between_versions(spark, folder))
+    assert found == bag([("T1", 2, 1, count - 1, 1, 0, 0)])
+    assert 0 < work.most_rows < 750
