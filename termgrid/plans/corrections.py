@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termgrid.operators.partitioning import key_list
 from termgrid.plans import bulk_load, views
+from termgrid.runtime import many_small_files, materialize, scratch_tables
 from termgrid.sources import landing, uploads
 from termgrid.sources.warehouse import Warehouse
 
@@ -22,11 +23,13 @@ def retry_corrected_versions(
     bulk_load.load_uploads(warehouse, views.pending_uploads(warehouse))
 
     files = landing.read_folder(spark, landing_dir)
+    with many_small_files(spark):
+        landed = materialize(files.select("version_id"))
     first_statuses = (
         views.version_statuses(warehouse)
         .toDF("version_id", "first_status")
         .join(warehouse.read("schedule_versions"), "version_id", "left_semi")
-        .join(files, "version_id", "left_semi")
+        .join(landed, "version_id", "left_semi")
     )
     retries = bulk_load.summary(bulk_load.load_uploads(warehouse, requeue(warehouse, files)))
     return (
@@ -54,13 +57,15 @@ def requeue(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         unloaded = unloaded.join(in_part, "version_id", "left_anti")
     unloaded = key_list(unloaded.select("version_id"))
     queued = views.queued_files(warehouse).join(unloaded, "version_id", "left_semi")
-    corrected = (
-        views.untried(warehouse, files.join(unloaded, "version_id", "left_semi"))
-        .join(queued.select("version_id", uploads.digest().alias("old_digest")), "version_id")
-        .where("digest IS DISTINCT FROM old_digest")
-    )
-    corrected = files.join(key_list(corrected.select("version_id")), "version_id", "left_semi")
-    with warehouse.begin() as load:
+    with warehouse.begin() as load, scratch_tables(warehouse.spark) as keep:
+        with many_small_files(warehouse.spark):
+            offered = keep(files.join(unloaded, "version_id", "left_semi"))
+        changed = (
+            views.untried(warehouse, offered)
+            .join(queued.select("version_id", uploads.digest().alias("old_digest")), "version_id")
+            .where("digest IS DISTINCT FROM old_digest")
+        )
+        corrected = offered.join(key_list(changed.select("version_id")), "version_id", "left_semi")
         written = load.upsert(views.CORRECTED_FILES, corrected, ["version_id"])
         waiting = written.selectExpr("version_id", "'pending' AS status", "0L AS classes")
         bulk_load.set_statuses(load, waiting)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from termgrid.runtime import materialize
+from termgrid.runtime import many_small_files, materialize
 from termgrid.sources import filesystem
 
 # A version file's name, and the pattern that finds its version at the end of a path.
@@ -27,9 +27,11 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``version_id`` and ``binary_file`` of every version file of a folder, even if empty."""
     files = read_files(spark.read, folder)
     # Spark lists empty files but starts no task for them.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    paths = pa.array(filesystem.input_files(files), pa.string())
+    listed = spark.createDataFrame(pa.table({"path": paths}))
     empty = listed.select(_version_in_path()).dropna().join(files, "version_id", "left_anti")
-    return files.union(materialize(empty).withColumn("binary_file", F.lit(b"")))
+    with many_small_files(spark):
+        return files.union(materialize(empty).withColumn("binary_file", F.lit(b"")))
 
 
 def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

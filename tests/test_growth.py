@@ -7,7 +7,9 @@ import pytest
 from termgrid import runtime
 from termgrid.operators import partitioning
 from termgrid.operators.links import SlotPools
-from termgrid.plans import changes, staging_checks
+from termgrid.plans import changes, corrections, staging_checks
+from termgrid.sources.landing import read_folder
+from termgrid.sources.warehouse import Warehouse
 from tests.tables import bag, timetable_row, write_table, write_tables
 from tests.work import measured, settings
 
@@ -101,3 +103,18 @@ def test_comparing_more_classes_makes_no_larger_tasks(spark, tmp_path, small_tas
         found = bag(changes.class_changes_between_versions(spark, folder))
     assert found == bag([("T1", 2, 1, count - 1, 1, 0, 0)])
     assert 0 < work.most_rows < 750
+
+
+def test_many_corrected_files_are_queued_by_few_tasks(spark, tmp_path, out_dir):
+    versions = range(1, 1001)
+    folder = write_tables(tmp_path, schedule_versions=[(n, "error", None, b"x") for n in versions])
+    landed = tmp_path / "landed files"
+    landed.mkdir()
+    for n in versions:
+        (landed / f"schedule_{n}.csv").write_bytes(b"x" * (n % 3))
+    with settings(spark, {"files.maxPartitionBytes": "16m"}), measured(spark) as work:
+        files = read_folder(spark, str(landed))
+        queued = bag(corrections.requeue(Warehouse(spark, out_dir, folder), files))
+    assert queued == bag((n, b"xx") for n in versions if n % 3 == 2)
+    assert files.count() == len(versions)
+    assert 0 < work.tasks < len(versions) / 4
