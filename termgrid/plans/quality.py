@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termgrid.operators import rules
+from termgrid.operators.partitioning import key_list
 from termgrid.plans import views
 from termgrid.plans.maintenance import update_enrollments
 from termgrid.runtime import materialize
@@ -118,7 +119,8 @@ def recheck(
     in for the stored table.
     """
     tables = load.warehouse
-    classes = _classes(tables, within).join(versions, "version_id", "left_semi")
+    wanted = key_list(versions.select("version_id"))
+    classes = _classes(tables, within).join(wanted, "version_id", "left_semi")
     flagged = rules.with_all_rules(
         classes,
         tables.read("shifts") if shifts is None else shifts,

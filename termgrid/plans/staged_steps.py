@@ -14,7 +14,7 @@ from termgrid.operators.classes import build_classes, with_class_times
 from termgrid.operators.links import SLOT, SlotPools, with_feature_ids
 from termgrid.operators.partitioning import join_lookup, on_all_cores, union_all
 from termgrid.plans.quality import recheck
-from termgrid.runtime import materialize, new_folder
+from termgrid.runtime import bounded_tasks, materialize, new_folder, scratch_tables
 from termgrid.schema import FEATURE_LISTS, columns_of
 from termgrid.sources.uploads import first_faults, with_staged_fault
 from termgrid.sources.warehouse import Load, Warehouse
@@ -67,7 +67,7 @@ def build_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     warehouse = Warehouse.for_output(spark, data_dir, out_dir)
     rows = warehouse.read("staging_rows")
-    with warehouse.begin() as load:
+    with bounded_tasks(spark, rows.count()), warehouse.begin() as load:
         skipped = load.replace("schedules_refused", _unreadable_versions(rows))
         if warehouse.has_written("schedules"):
             built = warehouse.read_written("schedules").select("version_id").distinct()
@@ -79,7 +79,9 @@ def build_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             *map(warehouse.read, ("shifts", "class_rooms", "weekdays")),
         )
         classes = classes.selectExpr("row_id AS staged_row_id", *class_columns)
-        written = load.create("schedules", classes, by_version=True)
+        with scratch_tables(spark) as keep:
+            numbered = load.with_new_ids("schedules", classes, keep)
+            written = load.append("schedules", numbered, by_version=True)
     return written.selectExpr("staged_row_id AS row_id", *class_columns, schedule_id)
 
 
@@ -106,9 +108,13 @@ def link_features_by_slot(
     )
     refused = union_all([_unreadable_versions(rows), admission.as_faults(ambiguous)])
 
-    with warehouse.begin() as load:
+    with (
+        bounded_tasks(spark, rows.count()),
+        warehouse.begin() as load,
+        scratch_tables(spark) as keep,
+    ):
         refused = load.replace("staged_row_features_refused", refused)
-        classes = materialize(
+        classes = keep(
             with_class_times(on_all_cores(rows, "row_id").join(refused, "version_id", "left_anti"))
             .transform(join_lookup, shift_names, "turno", "left_semi")
             .select("row_id", *SLOT, *FEATURE_LISTS.values())
@@ -129,7 +135,7 @@ def load_staged_in_steps(
     is rolled back: a version that is refused only for linking keeps its classes.
     """
     folder = out_dir or new_folder(spark, "output")
-    for step in (
+    steps = (
         register_programs,
         register_subjects,
         register_class_groups,
@@ -137,19 +143,25 @@ def load_staged_in_steps(
         build_schedule,
         register_features,
         link_features_by_slot,
-    ):
-        step(spark, data_dir, folder)
+    )
+    with bounded_tasks(spark, Warehouse(spark, folder, data_dir).read("staging_rows").count()):
+        for step in steps:
+            step(spark, data_dir, folder)
 
-    model = Warehouse(spark, folder)
-    versions = materialize(model.read("staging_rows").select("version_id").distinct())
-    with model.begin() as load:
-        recheck(load, versions)
+        model = Warehouse(spark, folder)
+        versions = materialize(model.read("staging_rows").select("version_id").distinct())
+        with model.begin() as load:
+            recheck(load, versions)
+        return materialize(versions.join(_built_counts(model), "version_id", "left").fillna(0))
 
+
+def _built_counts(model: Warehouse) -> DataFrame:
     links = {f"{kind}_links": F.col("feature_type") == kind for kind in FEATURE_LISTS}
     issues = {rule: F.col("issue_type") == kind for rule, kind in rules.ISSUE_TYPES.items()}
     facts = union_all(map(model.read, ("schedule_features", "quality_issues"))).drop("version_id")
     classes = _built_classes(model)
-    counts = (
+    facts = _from_first_class(facts, classes)
+    return (
         union_all([classes, facts.join(classes.drop("row_id"), "schedule_id")])
         .groupBy("version_id")
         .agg(
@@ -157,7 +169,6 @@ def load_staged_in_steps(
             *(F.count_if(counted).alias(name) for name, counted in (links | issues).items()),
         )
     )
-    return versions.join(counts, "version_id", "left").fillna(0)
 
 
 def _built_classes(tables: Warehouse) -> DataFrame:
@@ -168,14 +179,22 @@ def _built_classes(tables: Warehouse) -> DataFrame:
     )
 
 
+def _from_first_class(facts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Drop the ``facts`` whose id is too low to match any of the ``classes``, ahead of a join."""
+    lowest = classes.agg(F.min("schedule_id")).first()[0]
+    return facts.where(F.col("schedule_id") >= F.lit(lowest))
+
+
 def _link_built_classes(load: Load, row_links: DataFrame) -> None:
     tables = load.warehouse
     origins = tables.read_with_origin("schedules").columns if tables.has("schedules") else []
     if "staged_row_id" not in origins:
         return
     link = list(columns_of("schedule_features"))
-    links = row_links.drop("version_id").join(_built_classes(tables), "row_id")
-    missing = links.join(tables.read_or_empty("schedule_features"), link, "left_anti")
+    classes = _built_classes(tables)
+    links = row_links.drop("version_id").join(classes, "row_id")
+    stored = _from_first_class(tables.read_or_empty("schedule_features"), classes)
+    missing = links if stored.isEmpty() else links.join(stored, link, "left_anti")
     load.append("schedule_features", missing.select(*link, "version_id"), by_version=True)
 
 

@@ -7,7 +7,7 @@ import pytest
 from termgrid import runtime
 from termgrid.operators import partitioning
 from termgrid.operators.links import SlotPools
-from termgrid.plans import changes, corrections, staging_checks
+from termgrid.plans import changes, corrections, staged_steps, staging_checks
 from termgrid.sources.landing import read_folder
 from termgrid.sources.warehouse import Warehouse
 from tests.tables import bag, timetable_row, write_table, write_tables
@@ -118,3 +118,21 @@ def test_many_corrected_files_are_queued_by_few_tasks(spark, tmp_path, out_dir):
     assert queued == bag((n, b"xx") for n in versions if n % 3 == 2)
     assert files.count() == len(versions)
     assert 0 < work.tasks < len(versions) / 4
+
+
+def test_linking_new_classes_does_not_move_the_links_of_old_ones(spark, tmp_path, out_dir):
+    old_links = [(n, 1, "real") for n in range(50_000)]
+    folder = write_tables(
+        tmp_path,
+        staging_rows=[timetable_row(row_id=1, version_id=1, caracteristicas_pedidas="Quadro")],
+        shifts=[(1, "T1", 1, 1, 20)],
+        room_features=[(1, "Quadro")],
+        schedule_features=old_links,
+    )
+    staged_steps.build_schedule(spark, folder, out_dir)
+    for _ in range(2):
+        with settings(spark, {"autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+            staged_steps.link_features_by_slot(spark, folder, out_dir)
+        links = Warehouse(spark, out_dir).read("schedule_features")
+        assert bag(links) == bag([*old_links, (50_000, 1, "requested")])
+        assert 0 < work.shuffled_bytes < len(old_links)
