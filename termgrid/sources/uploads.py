@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from termgrid.functions.clock import time_text
 from termgrid.functions.faults import bulk_fault, fault
 from termgrid.functions.text import integer
-from termgrid.operators.partitioning import fills_the_cores, spread, with_costly_columns
+from termgrid.operators.partitioning import (
+    fills_the_cores,
+    is_lopsided,
+    spread,
+    with_costly_columns,
+)
 from termgrid.schema import FIELDS
 
 HEADER_LINE = ";".join(field.header for field in FIELDS)
@@ -155,7 +160,9 @@ def _decode_with_header(files: DataFrame) -> DataFrame:
 def _records(files: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """A file is parsed by the task that reads it, unless it is long or few tasks read the files.
 
-    Then only cutting it at its line ends happens there, and its records are dealt out.
+    Then only cutting it at its line ends happens there, and its records are dealt out. Pending
+    files tend to lie together at the end of the queue; if a few of many tasks hold them, they are
+    dealt out whole.
     """
 
     def cut(some: DataFrame) -> DataFrame:
@@ -172,7 +179,10 @@ def _records(files: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> Data
 
     if fills_the_cores(files.select("version_id")):
         long = F.coalesce(F.length("binary_file"), F.lit(0)) > _LONG_FILE_BYTES
-        records = cut(files.where(~long)).union(dealt_out(files.where(long)))
+        short = files.where(~long)
+        if is_lopsided(files.select("version_id")):
+            short = spread(short, "version_id")
+        records = cut(short).union(dealt_out(files.where(long)))
     else:
         records = dealt_out(files)
     record = F.col("record")

@@ -3,14 +3,16 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from termgrid import runtime
 from termgrid.operators import partitioning
 from termgrid.operators.links import SlotPools
 from termgrid.plans import changes, corrections, staged_steps, staging_checks
 from termgrid.sources.landing import read_folder
+from termgrid.sources import uploads
 from termgrid.sources.warehouse import Warehouse
-from tests.tables import bag, timetable_row, write_table, write_tables
+from tests.tables import bag, timetable_row, upload_file, write_table, write_tables
 from tests.work import measured, settings
 
 SLOT_ROWS = (
@@ -136,3 +138,14 @@ def test_linking_new_classes_does_not_move_the_links_of_old_ones(spark, tmp_path
         links = Warehouse(spark, out_dir).read("schedule_features")
         assert bag(links) == bag([*old_links, (50_000, 1, "requested")])
         assert 0 < work.shuffled_bytes < len(old_links)
+
+
+def test_files_that_lie_together_in_the_queue_are_parsed_by_many_tasks(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    queue = spark.range(0, 200 * tasks, 1, tasks).toDF("version_id")
+    queue = queue.withColumn("binary_file", F.lit(upload_file([timetable_row()] * 2)))
+    records = uploads.read_by_position(queue.where("version_id < 200"))
+    assert bag(records.select("version_id", "record_no", "fault")) == bag(
+        (version_id, record_no, None) for version_id in range(200) for record_no in range(3)
+    )
+    assert max(bag(records.select(F.spark_partition_id())).values()) < 200
