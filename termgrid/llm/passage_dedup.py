@@ -372,7 +372,7 @@ def _exact_repeats(
 
     The source of a window is its first occurrence. Windows that follow each other in both documents
     form one passage. Periodic text has the same window over and over, so a document looks each of
-    its different windows up once, for all its ``places``.
+    its different windows up once, with only the ``places`` that it takes to cover the words of all.
     """
 
     def table(batch: pa.RecordBatch, windows: Grams, chosen: np.ndarray) -> pa.RecordBatch:
@@ -391,6 +391,8 @@ def _exact_repeats(
             chosen = np.flatnonzero(earlier & ~cut)
             chosen = chosen[np.lexsort((windows.hashes[chosen], windows.rows[chosen]))]
             fresh = run_starts(windows.hashes[chosen]) | run_starts(windows.rows[chosen])
+            needed = _covering(windows.positions[chosen], fresh, length)
+            chosen, fresh = chosen[needed], fresh[needed]
             offsets = np.append(np.flatnonzero(fresh), len(chosen)).astype(np.int32)
             places = pa.ListArray.from_arrays(offsets, windows.positions[chosen])
             different = table(batch, windows, chosen[fresh]).drop_columns("at")
@@ -432,6 +434,18 @@ def _exact_repeats(
     )
 
 
+def _covering(places: np.ndarray, fresh: np.ndarray, length: int) -> np.ndarray:
+    """Mark enough places of each window of ``length`` words to cover the same words as all do.
+
+    A window's ``places`` ascend from a ``fresh`` one. Where they are evenly spaced, both ends are
+    marked, and between them the farthest place that leaves no gap after the one marked before.
+    """
+    gaps = np.where(np.roll(fresh, -1), length, np.roll(places, -1) - places)
+    uneven = run_starts(gaps)
+    steps = np.arange(len(places)) - np.flatnonzero(uneven)[np.cumsum(uneven) - 1]
+    return steps % np.maximum(length // gaps, 1) == 0
+
+
 def _windows(texts: pa.Array, length: int) -> Grams:
     """A hash of the ``length`` words from each word on, by doubling the width of the windows."""
     words = split_words(texts).folded()

@@ -132,6 +132,43 @@ def test_a_window_that_recurs_in_a_document_is_looked_up_once(spark, monkeypatch
     assert 0 < len(looked_up) == len(set(looked_up))
 
 
+def test_copies_of_periodic_text_are_covered_by_few_places(spark, monkeypatch):
+    join_lookup, places = passage_dedup.join_lookup, []
+
+    def recording(rows, lookup, on):
+        if on == "hash":
+            places.extend(row.places for row in rows.collect())
+        return join_lookup(rows, lookup, on)
+
+    monkeypatch.setattr(passage_dedup, "join_lookup", recording)
+    parts = []
+    for period in (1, 2, 3, 7):
+        run = own_words(f"p{period}", period) * 1000
+        parts += [run[:20], run[:50], run[:777], *[run[:1000]] * 5]
+    texts = amid_own_words(parts)
+    passages = find_repeated_passages(documents(spark, [" ".join(text) for text in texts]))
+    assert covered_words(passages) == exact_repeats(texts)
+    for doc_id, start, end, source, source_start, source_end, score in passages.collect():
+        assert texts[doc_id][start:end] == texts[source][source_start:source_end]
+        assert score == end - start
+    assert 0 < max(map(len, places)) <= 21
+    assert passages.count() <= 25 * len(texts)
+
+
+def test_periodic_text_with_breaks_matches_brute_force(spark, rng, monkeypatch):
+    align = passage_dedup._align
+    monkeypatch.setattr(passage_dedup, "_align", lambda *arguments: align(*arguments).limit(0))
+    texts = []
+    for period in [*range(1, 30), 49, 50, 51] * 4:
+        run, text = own_words(f"p{period}", period) * 300, []
+        for _ in range(rng.randint(1, 4)):
+            text += run[rng.randrange(period) :][: rng.choice([49, 50, 51, 100, 101, 237])]
+            text += own_words("break", rng.randrange(3))
+        texts.append(text)
+    covered = covered_words(find_repeated_passages(documents(spark, [" ".join(t) for t in texts])))
+    assert covered == exact_repeats(texts)
+
+
 def test_odd_rows(odd):
     result = by_id(cut_passages(odd, find_repeated_passages(odd)))
     assert sorted(result) == ODD_IDS
